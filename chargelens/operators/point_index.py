@@ -1,0 +1,175 @@
+"""Exact nearest-neighbour search among points `x`, `y`, `z`, at any density, with joins alone.
+
+Space is cut into cubes, and those into smaller cubes level by level until none is crowded. A probe
+is compared with the points of a cube only if that cube holds few. Of a crowded cube it sees just
+the bounding box and one sample point of each part, and moves on to the parts that may still hold
+something nearer than the best sample. A dense city thus costs a few more levels, never all pairs.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chargelens.functions.sphere import AXES
+from chargelens.operators.joins import broadcast_if_small, union_all
+from chargelens.operators.partitions import spread
+from chargelens.storage.scratch import materialize
+
+CUBE = tuple(f"cube_{axis}" for axis in AXES)
+CROWDED_ABOVE = 64
+
+_CELL = ["level", *CUBE]
+_SPLIT_BITS = 2
+_SPLIT = 2**_SPLIT_BITS
+# Below this level cubes would be finer than the coordinates themselves.
+_DEEPEST_LEVEL = 20
+# Keeps a rounding error from hiding a cube that the search radius just touches.
+_MARGIN = 1e-9
+
+
+def _length(parts: Sequence[str]) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'({part}) * ({part})' for part in parts)})")
+
+
+def distance(one: str, other: str) -> Column:
+    """The distance between two points, given by the prefixes of their coordinate columns."""
+    return _length([f"{one}{axis} - {other}{axis}" for axis in AXES])
+
+
+def gap(low: str, high: str, other_low: str, other_high: str) -> Column:
+    """The least distance between two boxes, given by the prefixes of their corners' columns."""
+    return _length(
+        [f"greatest({low}{a} - {other_high}{a}, {other_low}{a} - {high}{a}, 0)" for a in AXES]
+    )
+
+
+def cube_of(edge: float | Column) -> dict[str, Column]:
+    return {cube: F.floor(F.col(axis) / edge) for cube, axis in zip(CUBE, AXES)}
+
+
+def box_and_sample() -> list[Column]:
+    """Aggregates for the corners `low_` and `high_` of some points, and one `sample_` of them."""
+    return [
+        aggregate(axis).alias(f"{prefix}_{axis}")
+        for prefix, aggregate in (("low", F.min), ("high", F.max), ("sample", F.first))
+        for axis in AXES
+    ]
+
+
+class PointIndex:
+    """Points with a `label`, indexed in cubes whose largest have the side `top_edge`.
+
+    Of points at one position only the least label is kept.
+    """
+
+    def __init__(self, points: DataFrame, top_edge: float, crowded_above: int = CROWDED_ABOVE):
+        distinct = points.groupBy(*AXES).agg(F.min("label").alias("label"))
+        self._points = materialize(distinct, "points")
+        self._top_edge = top_edge
+        self._crowded_above = crowded_above
+        self._depth = self._find_depth()
+
+    def nearest(self, probes: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
+        """Per distinct probe key: the `label` and `distance` of the nearest point within `radius`.
+
+        Both are null if there is none. A key must stand for one position.
+        """
+        # The samples of the cubes around a probe bound its search, which then starts at the level
+        # whose cubes are just wider than that bound.
+        samples = self._cells.select(*_CELL, *(f"sample_{axis}" for axis in AXES))
+        bounded = materialize(
+            self._on_every_level(spread(probes, *keys))
+            .join(broadcast_if_small(samples), _CELL, "left")
+            .groupBy(*keys, *AXES)
+            .agg(F.least(F.min(distance("", "sample_")), F.lit(radius)).alias("bound")),
+            "probes",
+        )
+        reach = F.col("bound") + _MARGIN
+        fitting = F.floor(F.log(float(_SPLIT), self._top_edge / (2 * reach)))
+        visits = bounded.withColumn(
+            "level", F.greatest(F.least(fitting, F.lit(self._depth)), F.lit(0)).cast("int")
+        )
+        for cube, axis in zip(CUBE, AXES):
+            ends = (F.floor((F.col(axis) + side * reach) / self._edge()) for side in (-1, 1))
+            visits = visits.withColumn(cube, F.explode(F.sequence(*ends)))
+        matches = self.matches(visits, keys).unionByName(
+            bounded.select(*keys), allowMissingColumns=True
+        )
+        return matches.groupBy(*keys).agg(F.min("match").alias("match")).select(*keys, "match.*")
+
+    def matches(self, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Search the cubes that probes visit, given as `level` and `CUBE`, within their `bound`.
+
+        Returns a few `match` structs of `distance` and `label` per probe, the nearest among them.
+        """
+        all_visits = [visits.select(*keys, *AXES, "bound", *_CELL)]
+        for _ in range(self._depth):
+            finer = materialize(self._descend(all_visits[-1], keys), "visits")
+            all_visits.append(finer.drop("crowded"))
+            if finer.where("crowded").isEmpty():
+                break
+        return (
+            union_all(all_visits)
+            .join(self._uncrowded_points(), _CELL)
+            .withColumn("distance", distance("", "point_"))
+            .where("distance <= bound")
+            .select(*keys, F.struct("distance", "label").alias("match"))
+        )
+
+    def _descend(self, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Turn visits to crowded cubes into visits to those of their parts that can still win."""
+        best_sample = F.min(distance("", "sample_")).over(Window.partitionBy(*keys))
+        return (
+            visits.join(broadcast_if_small(self._parts), _CELL)
+            .withColumn("gap", gap("", "", "low_", "high_"))
+            .where("gap <= bound")
+            .withColumn("bound", F.least("bound", best_sample))
+            .where("gap <= bound")
+            .select(*keys, *AXES, "bound", "part.*", "crowded")
+        )
+
+    def _edge(self) -> Column:
+        edges = [self._top_edge / _SPLIT**level for level in range(self._depth + 1)]
+        return F.lit(edges)[F.col("level")]
+
+    def _on_every_level(self, points: DataFrame) -> DataFrame:
+        levels = F.explode(F.lit(list(range(self._depth + 1))))
+        return points.withColumn("level", levels).withColumns(cube_of(self._edge()))
+
+    def _find_depth(self) -> int:
+        """The first level without a crowded cube."""
+        level = 0
+        while level < _DEEPEST_LEVEL:
+            cubes = self._points.groupBy(*cube_of(self._top_edge / _SPLIT**level).values())
+            fullest = cubes.count().agg(F.max("count")).first()[0] or 0
+            if fullest <= self._crowded_above:
+                return level
+            # Points on a surface thin out by about the square of the split per level.
+            level += math.ceil(math.log(fullest / self._crowded_above, _SPLIT**2))
+        return _DEEPEST_LEVEL
+
+    @cached_property
+    def _cells(self) -> DataFrame:
+        crowded = (F.count("*") > self._crowded_above) & (F.col("level") < self._depth)
+        cubes = self._on_every_level(self._points).groupBy(*_CELL)
+        return materialize(cubes.agg(crowded.alias("crowded"), *box_and_sample()), "cubes")
+
+    def _crowded(self) -> DataFrame:
+        return broadcast_if_small(self._cells.where("crowded").select(*_CELL))
+
+    @cached_property
+    def _parts(self) -> DataFrame:
+        """The cubes inside crowded ones: each as `part`, under the key of the cube that holds it."""
+        parent = {cube: F.shiftright(cube, _SPLIT_BITS) for cube in CUBE}
+        keyed = self._cells.withColumns(
+            {"part": F.struct(*_CELL), "level": F.col("level") - 1, **parent}
+        )
+        return materialize(keyed.join(self._crowded(), _CELL, "left_semi"), "cube-parts")
+
+    def _uncrowded_points(self) -> DataFrame:
+        placed = self._on_every_level(self._points)
+        placed = placed.withColumnsRenamed({axis: f"point_{axis}" for axis in AXES})
+        return placed.join(self._crowded(), _CELL, "left_anti") if self._depth else placed
