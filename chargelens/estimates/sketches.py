@@ -72,14 +72,15 @@ def busiest_cities(stations: DataFrame, share: float = NOTABLE_SHARE) -> DataFra
     listed, tracked = int(2 / share), int(16 / share)
     # The state code has no spaces, so the first one ends it.
     city = "concat_ws(' ', state_fips, city_key)"
-    partial = (
+    accumulated = F.expr(f"approx_top_k_accumulate({city}, {tracked}) AS sketch")
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    return (
         in_named_cities(stations)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate({city}, {tracked}) AS sketch"), F.count("*").alias("row_count"))
-    )
-    return (
-        partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), *sums("row_count"))
-        .where("row_count > 0")
+        .agg(accumulated, F.count("*").alias("row_count"))
+        # Without a key, a task that has no sketch to combine would fail.
+        .groupBy(F.lit("nation"))
+        .agg(combined, *sums("row_count"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "row_count")
         .where(F.col("count") >= F.col("row_count") * share * 0.75)
         .selectExpr(
