@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.measures import PORT_TIERS, ports
-from chargelens.functions.text import split_codes
+from chargelens.functions.text import all_matches, split_codes
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def tokens() -> Column:
     def size_class(tier: str) -> Column:
         return F.ceil(F.log2(F.greatest(ports(tier), F.lit(0)) + 1.0))
 
-    words = F.regexp_extract_all(F.lower(text("station_name")), F.lit(r"\p{L}+"), 0)
+    words = all_matches(F.lower(text("station_name")), r"\p{L}+")
     facts = F.array(
         F.concat(F.lit("network="), text("ev_network")),
         F.concat_ws("/", F.lit("ports"), *map(size_class, PORT_TIERS)),

@@ -5,8 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word starts after ASCII white space or ASCII punctuation other than ' ` and =.
-_WORD_START = r"(?<=[\s\p{Punct}&&[^'`=]])"
+# A word ends with ASCII white space or ASCII punctuation other than ' ` and =.
+_WORD = r"(?s).*?[\s\p{Punct}&&[^'`=]]|.+"
+# A code runs from comma to comma, without the spaces at either end.
+_CODE = "[^, ](?:[^,]*[^, ])?"
+
+
+def all_matches(text: Column | str, pattern: str) -> Column:
+    """Unlike `split`, this compiles its pattern once instead of for every row."""
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def blank_to_null(text: Column) -> Column:
@@ -21,7 +28,7 @@ def join_list(items: Column) -> Column:
 
 def split_codes(text: Column) -> Column:
     """The distinct upper-cased codes of a comma-separated list, without padding or empty ones."""
-    return F.array_except(F.split(F.upper(F.trim(text)), " *, *"), F.array(F.lit("")))
+    return F.array_distinct(all_matches(F.upper(text), _CODE))
 
 
 def city_key(city: Column | str = "city") -> Column:
@@ -35,7 +42,7 @@ def title_case(lowered: Column | str) -> Column:
     `initcap` would break words at spaces only.
     """
     words = F.transform(
-        F.split(lowered, _WORD_START),
+        all_matches(lowered, _WORD),
         lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))),
     )
     return F.array_join(words, "")

@@ -7,13 +7,13 @@ most one row per snapshot, however hot the key.
 from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargelens.operators.joins import broadcast_if_small
 from chargelens.operators.latest import greatest_per_key
 from chargelens.schemas import STATION_COLUMNS
+from chargelens.sources.inputs import small_frame
 from chargelens.storage.tables import Table
 
 APPLIED_NOTE = "applied_through"
@@ -34,11 +34,12 @@ def not_yet_applied(snapshots: DataFrame, target: Table) -> DataFrame:
 
 def with_neighbour_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Add the `previous_date` and `next_date` of each row's snapshot, null at either end."""
-    padded = pa.array([None, *dates, None], pa.date32())
-    calendar = pa.table(
-        {"snapshot_date": padded[1:-1], "previous_date": padded[:-2], "next_date": padded[2:]}
+    calendar = small_frame(
+        rows.sparkSession,
+        zip(dates, [None, *dates], [*dates[1:], None]),
+        "snapshot_date date, previous_date date, next_date date",
     )
-    return rows.join(broadcast_if_small(rows.sparkSession.createDataFrame(calendar)), "snapshot_date")
+    return rows.join(broadcast_if_small(calendar), "snapshot_date")
 
 
 def with_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:

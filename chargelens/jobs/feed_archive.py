@@ -32,15 +32,17 @@ class FeedArchive:
             station_feed.is_faulty(), F.array_join(faults, ",")
         )
         is_set_aside = F.col("reason").isNotNull()
+        content = F.coalesce(F.to_json("record"), "unopened_body")
         rows = (
             station_feed.parse_records(files)
-            .withColumn("reason", station_feed.computed_once(reason))
+            # As a generator's output, the reason is not computed again by the filter.
+            .withColumn("reason", F.explode(F.array(reason)))
             .where(is_set_aside | station_feed.in_scope())
             .select(
                 *_ORIGIN,
                 *station_feed.station_columns(),
                 "reason",
-                F.when(is_set_aside, F.coalesce("record", "unopened_body")).alias("content"),
+                F.when(is_set_aside, content).alias("content"),
             )
         )
         shelf = F.when(is_set_aside, _QUARANTINE).otherwise(_RECORDS)

@@ -9,6 +9,7 @@ from chargelens.jobs.rebuild_requests import RebuildRequests
 from chargelens.jobs.small_loads import load_csv, refresh_population
 from chargelens.jobs.station_refresh import StationRefresh, refresh_stations
 from chargelens.quality.report import CheckReport
+from chargelens.schemas import STATIONS
 from chargelens.sources.csv_files import REGISTRATIONS_CSV, STATES_CSV
 from chargelens.sources.inputs import Inputs
 from chargelens.storage.warehouse import RAW, Warehouse
@@ -20,8 +21,11 @@ def version_store(warehouse: Warehouse) -> str:
 
 
 def refresh_raw_stations(landing: Inputs, warehouse: Warehouse) -> StationRefresh:
+    """Run the daily station job on the warehouse's raw layer."""
     target = warehouse.table(RAW, "stations").location
-    return refresh_stations(landing, target, version_store(warehouse))
+    refresh = refresh_stations(landing, target, version_store(warehouse))
+    warehouse.ensure_table(RAW, "stations", STATIONS)
+    return refresh
 
 
 def answer_rebuild_requests(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.jobs.small_loads import newest_loadable
-from chargelens.operators.joins import join_null_safe, without_keys
+from chargelens.jobs.small_loads import newest_rows
+from chargelens.operators.joins import join_null_safe, narrowed_to, without_keys
 from chargelens.operators.latest import greatest_per_key
 from chargelens.schemas import STATION_COLUMNS
 from chargelens.sources.csv_files import REGISTRATIONS_CSV
@@ -37,7 +37,11 @@ def upsert_stations(updates: DataFrame, target: KeyedTable) -> None:
     candidates = greatest_per_key(
         updates.select(*STATION_COLUMNS, "update_id"), ["id"], DELIVERY_ORDER
     )
-    stored = target.read().groupBy("id").agg(F.struct(F.max("updated_at").alias("at")).alias("stored"))
+    stored = (
+        narrowed_to(target.read(), updates, "id")
+        .groupBy("id")
+        .agg(F.struct(F.max("updated_at").alias("at")).alias("stored"))
+    )
     # Inside a struct a null time compares lowest instead of making the comparison unknown.
     is_newer = F.struct(F.col("updated_at").alias("at")) > F.col("stored")
     action = F.when(F.col("stored").isNull(), "inserted").when(is_newer, "updated")
@@ -50,11 +54,9 @@ def merge_registrations(registrations: DataFrame, revisions: DataFrame, target:
 
     The file's rows replace all rows of their state and year; the other years are kept.
     """
-    csv = REGISTRATIONS_CSV
-    newest = newest_loadable(csv.audit_revisions(revisions), "revision_id", csv.file_name)
-    incoming = csv.read_rows(revisions.where(F.col("revision_id") == newest))
+    incoming, _ = newest_rows(REGISTRATIONS_CSV, revisions)
     registrations = registrations.select(*incoming.columns)
     known = registrations.select(*REGISTRATION_KEY, F.lit("restated").alias("action")).distinct()
     published = join_null_safe(incoming, known, REGISTRATION_KEY, "left").fillna("added", "action")
     kept = without_keys(registrations, incoming, REGISTRATION_KEY)
-    target.replace(published.unionByName(kept.withColumn("action", F.lit("kept"))), delivery=newest)
+    target.replace(published.unionByName(kept.withColumn("action", F.lit("kept"))))

@@ -35,6 +35,12 @@ def _loaded_csv(spark: SparkSession, folder: str, csv: CsvFile) -> DataFrame:
     return warehouse.read(SOURCE_LAYERS[csv.table], csv.table)
 
 
+def _archive(spark: SparkSession, folder: str) -> FeedArchive:
+    archive = FeedArchive(spark, scratch_path(spark, "feed-archive"))
+    archive.backfill(Inputs(spark, folder).read("station_payloads"))
+    return archive
+
+
 def station_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The raw station table after the daily job has settled every poll."""
     home = scratch_path(spark, "station-refresh")
@@ -103,9 +109,12 @@ def feeds_to_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every sound, in-scope record of every landed file, read from the typed archive."""
-    archive = FeedArchive(spark, scratch_path(spark, "feed-archive"))
-    archive.backfill(Inputs(spark, folder).read("station_payloads"))
-    return archive.records()
+    return _archive(spark, folder).records()
+
+
+def station_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and records that the archive sets aside, each with the reason."""
+    return _archive(spark, folder).quarantine().drop("content")
 
 
 def station_dedup(spark: SparkSession, folder: str) -> DataFrame:

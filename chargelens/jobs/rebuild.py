@@ -76,18 +76,18 @@ def expose_staging(warehouse: Warehouse) -> None:
         _publish_view(warehouse, name)
 
 
-def attach(warehouse: Warehouse) -> None:
-    """Make a warehouse that was built earlier known to this session's catalog."""
+def attach(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make a built warehouse known to this session's catalog, and return its tables by name."""
     for name in (*models_in(CURATED), *models_in(ANALYTICS)):
         warehouse.ensure_table(MODEL_LAYERS[name], name)
     expose_staging(warehouse)
+    layers = SOURCE_LAYERS | MODEL_LAYERS
+    return {name: warehouse.read(layer, name) for name, layer in layers.items()}
 
 
 def check_warehouse(warehouse: Warehouse) -> CheckReport:
     """Run the declared checks on the models as they are published."""
-    attach(warehouse)
-    layers = SOURCE_LAYERS | MODEL_LAYERS
-    return _check({name: warehouse.read(layer, name) for name, layer in layers.items()}, warehouse)
+    return _check(attach(warehouse), warehouse)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ malformed delivery is rejected whole and the table stays as it was.
 """
 
 import logging
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,43 +19,55 @@ from chargelens.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def newest_loadable(audits: DataFrame, number: str, source: str) -> int | None:
-    """The greatest `number` among audited deliveries that can be loaded."""
-    is_loadable = F.col("is_loadable")
-    newest, rejected = audits.agg(
-        F.max(F.when(is_loadable, F.col(number))), F.count_if(~is_loadable)
-    ).first()
-    log.info("%s: rejected %d deliveries; the newest loadable one is %s", source, rejected, newest)
-    return newest
+class Deliveries(NamedTuple):
+    """The numbers of a source's newest delivery and of its newest well-formed one."""
+
+    newest: int | None
+    newest_loadable: int | None
 
+    @property
+    def is_current(self) -> bool:
+        """Whether something was delivered and the last delivery could be loaded."""
+        return self.newest is not None and self.newest == self.newest_loadable
 
-def refresh_population(payloads: DataFrame, warehouse: Warehouse, acs_year: int) -> int | None:
-    """Replace the raw population table and return the payload it came from, if any."""
-    newest = newest_loadable(population_feed.audit_payloads(payloads), "payload_id", "population")
 
-    def read(payload_id: int) -> DataFrame:
-        payload = payloads.where(F.col("payload_id") == payload_id)
-        return population_feed.read_population(payload, acs_year)
+def sum_up(audits: DataFrame, number: str, source: str) -> Deliveries:
+    """Reduce audited deliveries, told apart by the column `number`, to the two that matter."""
+    is_loadable = F.col("is_loadable")
+    *numbers, rejected = audits.agg(
+        F.max(number), F.max(F.when(is_loadable, F.col(number))), F.count_if(~is_loadable)
+    ).first()
+    deliveries = Deliveries(*numbers)
+    log.info("%s: %s, %d rejected", source, deliveries, rejected)
+    return deliveries
+
 
-    _publish(warehouse, "state_population", newest, read)
-    return newest
+def newest_rows(csv: CsvFile, revisions: DataFrame) -> tuple[DataFrame, Deliveries]:
+    """The rows of the newest well-formed revision of a file; none if there is no such revision."""
+    deliveries = sum_up(csv.audit_revisions(revisions), "revision_id", csv.file_name)
+    chosen = revisions.where(F.col("revision_id") == deliveries.newest_loadable)
+    return csv.read_rows(chosen), deliveries
 
 
-def load_csv(csv: CsvFile, revisions: DataFrame, warehouse: Warehouse) -> int | None:
-    """Replace the table that `csv` fills and return the revision it came from, if any."""
-    newest = newest_loadable(csv.audit_revisions(revisions), "revision_id", csv.file_name)
+def load_csv(csv: CsvFile, revisions: DataFrame, warehouse: Warehouse) -> Deliveries:
+    """Replace the table that `csv` fills."""
+    rows, deliveries = newest_rows(csv, revisions)
+    _publish(warehouse, csv.table, rows, deliveries)
+    return deliveries
 
-    def read(revision_id: int) -> DataFrame:
-        return csv.read_rows(revisions.where(F.col("revision_id") == revision_id))
 
-    _publish(warehouse, csv.table, newest, read)
-    return newest
+def refresh_population(payloads: DataFrame, warehouse: Warehouse, acs_year: int) -> Deliveries:
+    """Replace the raw population table, stamping its rows with the year that they count."""
+    deliveries = sum_up(population_feed.audit_payloads(payloads), "payload_id", "population")
+    chosen = payloads.where(F.col("payload_id") == deliveries.newest_loadable)
+    rows = population_feed.read_population(chosen, acs_year)
+    _publish(warehouse, "state_population", rows, deliveries)
+    return deliveries
 
 
-def _publish(
-    warehouse: Warehouse, name: str, delivery: int | None, read: Callable[[int], DataFrame]
-) -> None:
-    if delivery is None:
-        warehouse.ensure_table(SOURCE_LAYERS[name], name, INPUT_TABLES[name])
+def _publish(warehouse: Warehouse, name: str, rows: DataFrame, deliveries: Deliveries) -> None:
+    layer = SOURCE_LAYERS[name]
+    if deliveries.newest_loadable is None:
+        warehouse.ensure_table(layer, name, INPUT_TABLES[name])
     else:
-        warehouse.publish_table(SOURCE_LAYERS[name], name, read(delivery), delivery=delivery)
+        warehouse.publish_table(layer, name, rows, delivery=deliveries.newest_loadable)

@@ -2,7 +2,7 @@
 
 The steps are ordered so that a stop at any point is repaired by running the job again:
 
-1. judge the polls that are not yet logged, reading only pulls that pass the version gate;
+1. judge the polls that are not yet logged, reading no file while the version is unchanged;
 2. replace the table with the last pull that loads, which supersedes any earlier one of a backlog;
 3. ask for the models to be rebuilt;
 4. log the polls and store the version, in one commit.
@@ -10,17 +10,16 @@ The steps are ordered so that a stop at any point is repaired by running the job
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from itertools import dropwhile
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargelens.jobs.rebuild_requests import RebuildRequests
 from chargelens.schemas import STATIONS
 from chargelens.sources import station_feed
-from chargelens.sources.inputs import Inputs
+from chargelens.sources.inputs import Inputs, small_frame
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -30,14 +29,8 @@ FAILED, SKIPPED, REJECTED, LOADED = "failed", "skipped", "rejected", "loaded"
 # Polls are the job's control records, one a day; a longer backlog is settled in several passes.
 POLLS_PER_PASS = 1000
 
-_LOG_SCHEMA = pa.schema(
-    {
-        "poll_id": pa.int64(),
-        "version": pa.string(),
-        "outcome": pa.string(),
-        "stored_version": pa.string(),
-        "table_rows": pa.int64(),
-    }
+_LOG_SCHEMA = (
+    "poll_id bigint, version string, outcome string, stored_version string, table_rows bigint"
 )
 
 
@@ -51,28 +44,42 @@ class Run(NamedTuple):
     table_rows: int = 0
 
 
-def judge_polls(polls: Sequence[Row], last: Run, pull_rows: Mapping[int, int | None]) -> list[Run]:
+def judge_polls(polls: Sequence[Row], last: Run, sound_pulls: Mapping[int, int]) -> list[Run]:
     """Apply the version gate to polls in order, starting from the state after `last`.
 
-    `pull_rows` holds the size of each audited pull, or None if it is unsound. A pull that has not
-    been audited is presumed sound. Versions are opaque: any other one loads, even an older one.
+    `sound_pulls` holds the rows that each sound pull would load. Versions are opaque: any other
+    one than the stored loads, even an older one.
     """
     runs = []
     for poll_id, version in polls:
-        rows = pull_rows.get(poll_id, 0)
         unchanged = (last.stored_version, last.table_rows)
         if version is None:
             last = Run(poll_id, version, FAILED, *unchanged)
         elif version == last.stored_version:
             last = Run(poll_id, version, SKIPPED, *unchanged)
-        elif rows is None:
+        elif poll_id not in sound_pulls:
             last = Run(poll_id, version, REJECTED, *unchanged)
         else:
-            last = Run(poll_id, version, LOADED, version, rows)
+            last = Run(poll_id, version, LOADED, version, sound_pulls[poll_id])
         runs.append(last)
     return runs
 
 
+def _sound_pulls(polls: Sequence[Row], stored: str | None, files: DataFrame) -> dict[int, int]:
+    """Audit, in one job, the pulls from the first on that announces another version."""
+    answered = (poll for poll in polls if poll.version is not None)
+    poll_ids = [poll.poll_id for poll in dropwhile(lambda poll: poll.version == stored, answered)]
+    if not poll_ids:
+        return {}
+    sound = {}
+    for audit in station_feed.audit_pulls(station_feed.of_polls(files, poll_ids)).collect():
+        if audit.is_sound:
+            sound[audit.poll_id] = audit.records_in_scope
+        else:
+            log.info("Unsound pull: %s", audit.asDict())
+    return sound
+
+
 class StationRefresh:
     """The raw station table at `target`, with its run log and version under `version_store`.
 
@@ -88,7 +95,7 @@ class StationRefresh:
     ):
         self.spark = spark
         self.stations = Table(spark, target, STATIONS)
-        self.run_log = Table(spark, f"{version_store}/run_log", from_arrow_schema(_LOG_SCHEMA))
+        self.run_log = Table(spark, f"{version_store}/run_log", _LOG_SCHEMA)
         self.rebuild_requests = RebuildRequests(spark, version_store)
         self._on_load = on_load or (lambda run: self.rebuild_requests.add())
 
@@ -104,34 +111,19 @@ class StationRefresh:
         last = self.last_run()
         if last.poll_id is not None:
             polls = polls.where(F.col("poll_id") > last.poll_id)
-        waiting = polls.select("poll_id", station_feed.poll_version()).orderBy("poll_id")
-        runs = self._judge(waiting.take(POLLS_PER_PASS), last, files)
+        versions = polls.select("poll_id", station_feed.poll_version().alias("version"))
+        waiting = versions.orderBy("poll_id").take(POLLS_PER_PASS)
+        runs = judge_polls(waiting, last, _sound_pulls(waiting, last.stored_version, files))
         if loads := [run for run in runs if run.outcome == LOADED]:
-            pull = files.where(F.col("poll_id") == loads[-1].poll_id)
+            pull = station_feed.of_polls(files, [loads[-1].poll_id])
             self.stations.replace(station_feed.read_stations(pull))
             self._on_load(loads[-1])
         if runs:
             self._record(runs)
         return len(runs)
 
-    @staticmethod
-    def _judge(polls: Sequence[Row], last: Run, files: DataFrame) -> list[Run]:
-        """Audit all pulls that would load in one job; a rejection may let further ones through."""
-        pull_rows: dict[int, int | None] = {}
-        while True:
-            runs = judge_polls(polls, last, pull_rows)
-            presumed = [r.poll_id for r in runs if r.outcome == LOADED and r.poll_id not in pull_rows]
-            if not presumed:
-                return runs
-            audits = station_feed.audit_pulls(files.where(F.col("poll_id").isin(presumed)))
-            sound = dict(audits.where("is_sound").select("poll_id", "records_in_scope").collect())
-            pull_rows |= {poll_id: sound.get(poll_id) for poll_id in presumed}
-
     def _record(self, runs: Sequence[Run]) -> None:
-        entries = pa.Table.from_pylist([run._asdict() for run in runs], _LOG_SCHEMA)
-        self.run_log.append(
-            self.spark.createDataFrame(entries).coalesce(1), last_run=runs[-1]._asdict()
-        )
+        self.run_log.append(small_frame(self.spark, runs, _LOG_SCHEMA), last_run=runs[-1]._asdict())
         for run in runs:
             log.info("Poll %d (version %s): %s", run.poll_id, run.version, run.outcome)
 

@@ -23,6 +23,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a large table the shuffle of a join with a few `wanted` rows.
+
+    If those are few enough to broadcast, rows with other keys are dropped where they lie.
+    Otherwise all rows are returned, so the join that follows must not rely on this.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys where null equals null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

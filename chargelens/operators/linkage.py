@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.sphere import AXES
@@ -16,12 +16,12 @@ from chargelens.operators.point_index import (
     distance,
     gap,
 )
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize, materialize_all
 
-# A hop spans at most this many cubes along an axis.
-_REACH = 2
-# Neighbouring cubes are looked for within blocks of 2**3 cubes a side.
-_BLOCK_BITS = 3
+# Neighbouring cubes are looked for within blocks whose side is this many hops.
+_BLOCK_HOPS = 12
+# Keeps rounding errors from making a cube too wide or a reach too short.
+_SLACK = 1 + 1e-9
 
 
 def linked_clusters(points: DataFrame, hop: float) -> DataFrame:
@@ -33,67 +33,73 @@ def linked_clusters(points: DataFrame, hop: float) -> DataFrame:
     being compared, so only links between neighbouring cubes have to be found, and a pile of any
     size at one spot is a single node of the graph.
     """
-    edge = hop / math.sqrt(len(AXES)) * (1 - 1e-9)
+    edge = hop / math.sqrt(len(AXES)) / _SLACK
     points = points.select("id", *AXES).withColumns(cube_of(edge))
     cubes = materialize(
         points.groupBy(*CUBE).agg(F.min("id").alias("leader"), *box_and_sample()), "cubes"
     )
-    members = points.join(broadcast_if_small(cubes.select(*CUBE, "leader")), list(CUBE))
-    anchors = materialize(
-        members.groupBy("id").agg(
-            F.min("leader").alias("cluster"), (F.min("leader") != F.max("leader")).alias("scattered")
-        ),
-        "anchors",
+    leaders = broadcast_if_small(cubes.select(*CUBE, "leader"))
+    anchors = (
+        points.join(leaders, list(CUBE))
+        .groupBy("id")
+        .agg(F.min("leader").alias("cluster"), F.expr("min(leader) != max(leader) AS scattered"))
     )
-    scattered = broadcast_if_small(anchors.where("scattered"))
-    shared_ids = members.join(scattered, "id").selectExpr("cluster AS a", "leader AS b")
-    links = _links_between_cubes(points, cubes, edge, hop).union(shared_ids)
-    return relabel(anchors.drop("scattered"), "cluster", connected_components(links))
+    anchors, pairs = materialize_all(anchors=anchors, pairs=_neighbouring_cubes(cubes, hop))
 
+    # First the links that are certain: cubes that share an id, or whose samples are a hop apart.
+    scattered = points.join(broadcast_if_small(anchors.where("scattered")), "id")
+    shared_ids = scattered.join(leaders, list(CUBE)).selectExpr("cluster AS a", "leader AS b")
+    certain = connected_components(pairs.where("linked").select("a", "b").union(shared_ids))
+    # In a dense area those connect everything already, and its points need no search at all.
+    in_doubt = relabel(relabel(pairs.where("NOT linked"), "a", certain), "b", certain)
+    in_doubt = materialize(in_doubt.where("a != b"), "pairs-in-doubt")
+    found = connected_components(_search_for_links(points, in_doubt, edge, hop))
+    return relabel(relabel(anchors.drop("scattered"), "cluster", certain), "cluster", found)
 
-def _links_between_cubes(points: DataFrame, cubes: DataFrame, edge: float, hop: float) -> DataFrame:
-    """The leaders `a` and `b` of cubes that hold two points at most `hop` apart.
 
-    The sample points settle most pairs. For the rest, one cube's points search the other cube.
-    """
-    pairs = materialize(_neighbouring_cubes(cubes, hop), "cube-pairs")
-    undecided = pairs.where("NOT linked")
-    searched = broadcast_if_small(undecided.select("other.*"))
+def _search_for_links(points: DataFrame, pairs: DataFrame, edge: float, hop: float) -> DataFrame:
+    """The pairs in which a point of the one cube finds a point of the `other` within a hop."""
+    searched = broadcast_if_small(pairs.select("other.*"))
     targets = points.join(searched, list(CUBE), "left_semi").withColumnRenamed("id", "label")
     visits = (
-        points.join(broadcast_if_small(undecided), list(CUBE))
+        points.join(broadcast_if_small(pairs), list(CUBE))
         .select("a", "b", F.struct(*AXES).alias("probe"), *AXES, "other.*")
         .distinct()
         .withColumns({"level": F.lit(0), "bound": F.lit(hop)})
     )
-    found = PointIndex(targets, edge).matches(visits, ["a", "b", "probe"])
-    return pairs.where("linked").select("a", "b").union(found.select("a", "b"))
+    return PointIndex(targets, edge).matches(visits, ["a", "b", "probe"])
 
 
 def _neighbouring_cubes(cubes: DataFrame, hop: float) -> DataFrame:
-    """Each cube with every later, `other` cube whose points' box is within a hop of its own.
+    """Each cube with every `other` cube of a greater leader whose points' box is within a hop.
 
-    Geometry bounds the cubes in a block, however many points they hold.
+    A cube is at home in the block of its sample, and reaches into the blocks where the sample of
+    a neighbour could lie. Geometry bounds the cubes in a block, however many points they hold.
     """
-    blocks = {f"block_{axis}": F.col(cube) for axis, cube in zip(AXES, CUBE)}
+
+    def block(coordinate: Column) -> Column:
+        return F.floor(coordinate / (_BLOCK_HOPS * hop))
+
     at_home = cubes.select(
-        *(F.shiftright(cube, _BLOCK_BITS).alias(block) for block, cube in blocks.items()),
-        F.struct(*CUBE).alias("other"),
-        F.struct("*").alias("its"),
+        F.xxhash64(*(block(F.col(f"sample_{axis}")) for axis in AXES)).alias("block"),
+        *(F.col(name).alias(f"its_{name}") for name in cubes.columns),
     )
+    reach = hop * (1 + 1 / math.sqrt(len(AXES))) * _SLACK
     reaching = cubes
-    for block, cube in blocks.items():
-        ends = (F.shiftright(cube + side * _REACH, _BLOCK_BITS) for side in (-1, 1))
-        reaching = reaching.withColumn(block, F.explode(F.sequence(*ends)))
+    for axis in AXES:
+        blocks = F.sequence(block(F.col(f"low_{axis}") - reach), block(F.col(f"high_{axis}") + reach))
+        reaching = reaching.withColumn(f"block_{axis}", F.explode(blocks))
+    other = F.struct(*(F.col(f"its_{cube}").alias(cube) for cube in CUBE))
     return (
-        reaching.join(at_home, list(blocks))
-        .where(F.struct(*CUBE) < F.col("other"))
-        .where(gap("low_", "high_", "its.low_", "its.high_") <= hop)
+        reaching.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in AXES)))
+        .join(at_home, "block")
+        .where("leader < its_leader")
+        .where(gap("low_", "high_", "its_low_", "its_high_") <= hop)
         .select(
             F.col("leader").alias("a"),
-            F.col("its.leader").alias("b"),
+            F.col("its_leader").alias("b"),
             *CUBE,
-            "other",
-            (distance("sample_", "its.sample_") <= hop).alias("linked"),
+            other.alias("other"),
+            (distance("sample_", "its_sample_") <= hop).alias("linked"),
         )
     )

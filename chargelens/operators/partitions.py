@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 
 from chargelens.operators.joins import estimated_bytes
 
-# Spark does not split files finer than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# By default Spark cuts files into splits between these sizes.
+SMALLEST_SPLIT_BYTES = 4 << 20
+FULL_SPLIT_BYTES = 128 << 20
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows out by `keys` if their files are too small to occupy every core.
+def spread(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
+    """Share rows out by `keys` if their files are too small to give every core a split.
 
     Larger inputs already are parallel and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * split_bytes else rows

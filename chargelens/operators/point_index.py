@@ -21,7 +21,7 @@ from chargelens.storage.scratch import materialize
 CUBE = tuple(f"cube_{axis}" for axis in AXES)
 CROWDED_ABOVE = 64
 
-_CELL = ["level", *CUBE]
+_CUBE_KEY = [*CUBE, "level"]
 _SPLIT_BITS = 2
 _SPLIT = 2**_SPLIT_BITS
 # Below this level cubes would be finer than the coordinates themselves.
@@ -50,6 +50,11 @@ def cube_of(edge: float | Column) -> dict[str, Column]:
     return {cube: F.floor(F.col(axis) / edge) for cube, axis in zip(CUBE, AXES)}
 
 
+def address() -> Column:
+    """A cube as one number to join on. A clash of hashes only brings more points into a search."""
+    return F.xxhash64(*_CUBE_KEY).alias("address")
+
+
 def box_and_sample() -> list[Column]:
     """Aggregates for the corners `low_` and `high_` of some points, and one `sample_` of them."""
     return [
@@ -65,11 +70,10 @@ class PointIndex:
     Of points at one position only the least label is kept.
     """
 
-    def __init__(self, points: DataFrame, top_edge: float, crowded_above: int = CROWDED_ABOVE):
+    def __init__(self, points: DataFrame, top_edge: float):
         distinct = points.groupBy(*AXES).agg(F.min("label").alias("label"))
         self._points = materialize(distinct, "points")
         self._top_edge = top_edge
-        self._crowded_above = crowded_above
         self._depth = self._find_depth()
 
     def nearest(self, probes: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
@@ -79,10 +83,11 @@ class PointIndex:
         """
         # The samples of the cubes around a probe bound its search, which then starts at the level
         # whose cubes are just wider than that bound.
-        samples = self._cells.select(*_CELL, *(f"sample_{axis}" for axis in AXES))
+        samples = self._cubes.select(address(), *(f"sample_{axis}" for axis in AXES))
         bounded = materialize(
             self._on_every_level(spread(probes, *keys))
-            .join(broadcast_if_small(samples), _CELL, "left")
+            .select(*keys, *AXES, address())
+            .join(broadcast_if_small(samples), "address", "left")
             .groupBy(*keys, *AXES)
             .agg(F.least(F.min(distance("", "sample_")), F.lit(radius)).alias("bound")),
             "probes",
@@ -105,7 +110,7 @@ class PointIndex:
 
         Returns a few `match` structs of `distance` and `label` per probe, the nearest among them.
         """
-        all_visits = [visits.select(*keys, *AXES, "bound", *_CELL)]
+        all_visits = [visits.select(*keys, *AXES, "bound", address())]
         for _ in range(self._depth):
             finer = materialize(self._descend(all_visits[-1], keys), "visits")
             all_visits.append(finer.drop("crowded"))
@@ -113,7 +118,7 @@ class PointIndex:
                 break
         return (
             union_all(all_visits)
-            .join(self._uncrowded_points(), _CELL)
+            .join(self._uncrowded_points(), "address")
             .withColumn("distance", distance("", "point_"))
             .where("distance <= bound")
             .select(*keys, F.struct("distance", "label").alias("match"))
@@ -123,12 +128,13 @@ class PointIndex:
         """Turn visits to crowded cubes into visits to those of their parts that can still win."""
         best_sample = F.min(distance("", "sample_")).over(Window.partitionBy(*keys))
         return (
-            visits.join(broadcast_if_small(self._parts), _CELL)
+            visits.withColumnRenamed("address", "parent")
+            .join(broadcast_if_small(self._parts), "parent")
             .withColumn("gap", gap("", "", "low_", "high_"))
             .where("gap <= bound")
             .withColumn("bound", F.least("bound", best_sample))
             .where("gap <= bound")
-            .select(*keys, *AXES, "bound", "part.*", "crowded")
+            .select(*keys, *AXES, "bound", "address", "crowded")
         )
 
     def _edge(self) -> Column:
@@ -145,31 +151,29 @@ class PointIndex:
         while level < _DEEPEST_LEVEL:
             cubes = self._points.groupBy(*cube_of(self._top_edge / _SPLIT**level).values())
             fullest = cubes.count().agg(F.max("count")).first()[0] or 0
-            if fullest <= self._crowded_above:
+            if fullest <= CROWDED_ABOVE:
                 return level
             # Points on a surface thin out by about the square of the split per level.
-            level += math.ceil(math.log(fullest / self._crowded_above, _SPLIT**2))
+            level += math.ceil(math.log(fullest / CROWDED_ABOVE, _SPLIT**2))
         return _DEEPEST_LEVEL
 
     @cached_property
-    def _cells(self) -> DataFrame:
-        crowded = (F.count("*") > self._crowded_above) & (F.col("level") < self._depth)
-        cubes = self._on_every_level(self._points).groupBy(*_CELL)
+    def _cubes(self) -> DataFrame:
+        crowded = (F.count("*") > CROWDED_ABOVE) & (F.col("level") < self._depth)
+        cubes = self._on_every_level(self._points).groupBy(*_CUBE_KEY)
         return materialize(cubes.agg(crowded.alias("crowded"), *box_and_sample()), "cubes")
 
-    def _crowded(self) -> DataFrame:
-        return broadcast_if_small(self._cells.where("crowded").select(*_CELL))
-
     @cached_property
     def _parts(self) -> DataFrame:
-        """The cubes inside crowded ones: each as `part`, under the key of the cube that holds it."""
-        parent = {cube: F.shiftright(cube, _SPLIT_BITS) for cube in CUBE}
-        keyed = self._cells.withColumns(
-            {"part": F.struct(*_CELL), "level": F.col("level") - 1, **parent}
-        )
-        return materialize(keyed.join(self._crowded(), _CELL, "left_semi"), "cube-parts")
+        """The cubes inside crowded ones, each with its own `address` and its `parent`'s."""
+        parent = F.xxhash64(*(F.shiftright(cube, _SPLIT_BITS) for cube in CUBE), F.col("level") - 1)
+        crowded = broadcast_if_small(self._cubes.where("crowded").select(address().alias("parent")))
+        parts = self._cubes.select("*", address(), parent.alias("parent")).drop(*_CUBE_KEY)
+        return materialize(parts.join(crowded, "parent", "left_semi"), "cube-parts")
 
     def _uncrowded_points(self) -> DataFrame:
         placed = self._on_every_level(self._points)
-        placed = placed.withColumnsRenamed({axis: f"point_{axis}" for axis in AXES})
-        return placed.join(self._crowded(), _CELL, "left_anti") if self._depth else placed
+        if self._depth:
+            crowded = broadcast_if_small(self._cubes.where("crowded").select(*_CUBE_KEY))
+            placed = placed.join(crowded, _CUBE_KEY, "left_anti")
+        return placed.select(address(), "label", *(F.col(a).alias(f"point_{a}") for a in AXES))

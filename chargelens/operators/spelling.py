@@ -3,6 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.operators.joins import narrowed_to
+from chargelens.storage.scratch import materialize
+
+
+def _is_letter(text: Column, place: Column) -> Column:
+    return ~F.substr(text, place, F.lit(1)).between("0", "9")
+
 
 def one_edit_apart(words: DataFrame, group: str, word: str) -> DataFrame:
     """Pair each row (`left`) with every row of its `group` (`right`) whose word is one edit away.
@@ -10,35 +17,36 @@ def one_edit_apart(words: DataFrame, group: str, word: str) -> DataFrame:
     An edit adds, drops or replaces a letter, or swaps two neighbouring letters. Digits are never
     edited, since they tell apart things of one name. Words must be unique within a group.
 
-    Words meet on shared patterns instead of being compared with each other. A pattern is a word
-    with one wildcard, so the alphabet bounds how many words can share it.
+    Words are not compared with each other. They meet on a shared `rest`, which is the word whole or
+    with one letter dropped, so alphabet and word length bound how many can meet. Nearly every rest
+    belongs to one word alone, which a count over their hashes shows before any row is shuffled.
     """
     text, place = F.col(word), F.col("place")
-
-    def letter_at(index: Column) -> Column:
-        letter = F.substr(text, index, F.lit(1))
-        return F.when((letter != "") & ~letter.between("0", "9"), letter)
-
-    def spliced(middle: Column, resume_at: Column) -> Column:
-        return F.concat(F.left(text, place - 1), middle, F.substr(text, resume_at))
-
-    here, following, wildcard = letter_at(place), letter_at(place + 1), F.lit("\0")
-    replaced = F.when(here.isNotNull(), spliced(wildcard, place + 1))
-    inserted = spliced(wildcard, place)
-    # Both orders of two neighbouring letters give the same pattern.
-    in_any_order = F.concat(wildcard, F.least(here, following), F.greatest(here, following), wildcard)
-    swapped = F.when(here != following, spliced(in_any_order, place + 2))
-
-    patterns = (
-        words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .withColumn("pattern", F.explode(F.array(replaced, inserted, swapped)))
-        .dropna(subset="pattern")
-        .select(group, "pattern", F.struct(*words.columns).alias("row"))
+    rests = (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("dropped", F.when(place > 0, F.substr(text, place, F.lit(1))))
+        .where((place == 0) | _is_letter(text, place))
+        .withColumn("rest", F.concat(F.left(text, place - 1), F.substr(text, place + 1)))
+        .withColumn("hash", F.xxhash64(group, "rest"))
     )
+    shared = materialize(rests.groupBy("hash").count().where("count > 1"), "shared-rests")
+    rests = narrowed_to(rests, shared, "hash")
+    meeting = ["hash", group, "rest"]
+
+    def side(name: str) -> DataFrame:
+        row = F.struct(*words.columns).alias(name)
+        return rests.select(*meeting, row, F.struct(place, "dropped").alias(f"{name}_edit"))
+
+    one, other = F.col("left_edit"), F.col("right_edit")
+    added_or_dropped = (one.place == 0) | (other.place == 0)
+    replaced = one.place == other.place
+    moved_by_one = (F.abs(one.place - other.place) == 1) & (one.dropped == other.dropped)
+    swapped = moved_by_one & _is_letter(F.col("rest"), F.least(one.place, other.place))
     return (
-        patterns.withColumnRenamed("row", "left")
-        .join(patterns.withColumnRenamed("row", "right"), [group, "pattern"])
+        side("left")
+        .join(side("right"), meeting)
         .where(F.col("left")[word] != F.col("right")[word])
+        .where(added_or_dropped | replaced | swapped)
         .select("left", "right")
         .distinct()
     )

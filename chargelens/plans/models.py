@@ -5,11 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.concurrency import map_concurrently
 from chargelens.defaults import AS_OF
 from chargelens.plans import facts, marts, staging
 from chargelens.sources.inputs import Inputs
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize_all
 from chargelens.storage.warehouse import ANALYTICS, CURATED, RAW, STAGING
 
 SOURCE_LAYERS = {
@@ -55,13 +54,7 @@ class Models(dict[str, DataFrame]):
 
     def keep(self, names: Sequence[str]) -> None:
         """Compute these models once, side by side, for the several plans that will read them."""
-        plans = [(name, self[name]) for name in names]
-
-        def store(plan: tuple[str, DataFrame]) -> None:
-            name, rows = plan
-            self[name] = materialize(rows, name)
-
-        map_concurrently(self["dim_states"].sparkSession, store, plans)
+        self.update(zip(names, materialize_all(**{name: self[name] for name in names})))
 
     def __missing__(self, name: str) -> DataFrame:
         return self.setdefault(name, self._plan(name))

@@ -1,6 +1,5 @@
 """Kinds of data check, and how to evaluate many of them in one pass over a table."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 from chargelens.functions.text import sql_literal
 from chargelens.operators.joins import broadcast_if_small
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -23,11 +24,11 @@ class RowCheck:
     def failure(self) -> str:
         return f"NOT ({self.rule})"
 
-    def prepare(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def prepare(self, rows: DataFrame, tables: Tables) -> DataFrame:
         """The rows with whatever `failure` needs besides their own columns."""
         return rows
 
-    def violations(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return self.prepare(rows, tables).where(self.failure).select(*rows.columns)
 
 
@@ -46,7 +47,7 @@ class ParentCheck(RowCheck):
     def failure(self) -> str:
         return f"{self.column_name} IS NOT NULL AND {self._match} IS NULL"
 
-    def prepare(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def prepare(self, rows: DataFrame, tables: Tables) -> DataFrame:
         keys = tables[self.parent].select(F.col(self.parent_column).alias(self._match)).distinct()
         condition = F.col(self.column_name) == F.col(self._match)
         return rows.join(broadcast_if_small(keys), condition, "left")
@@ -68,7 +69,7 @@ class KeyCheck:
     def rule(self) -> str:
         return f"UNIQUE ({', '.join(self.columns)})"
 
-    def violations(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return rows.groupBy(*self.columns).agg(F.count("*").alias("row_count")).where(self.failure)
 
 
@@ -104,29 +105,12 @@ def unique_combination(*columns: str) -> KeyCheck:
     return KeyCheck("unique_combination", columns, "row_count > 1")
 
 
-def evaluate(rows: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: `kind`, `column_name`, `rule`, `failures` and `passed`.
+def count_failures(rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """A single row with each check's number of failures, in the order of `checks`.
 
     The table is read once, however many checks it has. `tables` supplies their parent tables.
     """
-    described = [{"kind": c.kind, "column_name": c.column_name, "rule": c.rule} for c in checks]
-    descriptions = F.from_json(
-        F.lit(json.dumps(described)), "array<struct<kind: string, column_name: string, rule: string>>"
-    )
-    counts = ", ".join(f"coalesce(_failures{index}, 0)" for index in range(len(checks)))
-    return (
-        _count_failures(rows, checks, tables)
-        .selectExpr(f"posexplode(array({counts})) AS (position, failures)")
-        .withColumn("check", descriptions[F.col("position")])
-        .selectExpr("check.*", "failures", "failures = 0 AS passed")
-    )
-
-
-def _count_failures(
-    rows: DataFrame, checks: Sequence[Check], tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """A single row with a column `_failures<i>` for the i-th check."""
-    named = {f"_failures{index}": check for index, check in enumerate(checks)}
+    named = {f"failures_{index}": check for index, check in enumerate(checks)}
     row_checks = {name: check for name, check in named.items() if isinstance(check, RowCheck)}
     key_checks = {name: check for name, check in named.items() if isinstance(check, KeyCheck)}
     for check in row_checks.values():
@@ -146,10 +130,6 @@ def _count_failures(
     groups = rows.groupingSets([list(key) for key in keys], *columns).agg(
         F.grouping_id().alias("_set"), F.count("*").alias("row_count"), *map(F.expr, failing_rows)
     )
-    return groups.selectExpr(
-        *(f"sum({name}) FILTER (WHERE {in_set(keys[0])}) AS {name}" for name in row_checks),
-        *(
-            f"count_if({in_set(check.columns)} AND {check.failure}) AS {name}"
-            for name, check in key_checks.items()
-        ),
-    )
+    totals = {name: f"sum({name}) FILTER (WHERE {in_set(keys[0])})" for name in row_checks}
+    totals |= {n: f"count_if({in_set(c.columns)} AND {c.failure})" for n, c in key_checks.items()}
+    return groups.selectExpr(*(f"coalesce({totals[name]}, 0) AS {name}" for name in named))

@@ -12,7 +12,7 @@ from chargelens.storage.scratch import materialize
 
 def reconcile_counts(files: DataFrame) -> DataFrame:
     """Each file's declared record count beside the records it holds."""
-    return station_feed.open_envelopes(files).select(
+    return station_feed.open_envelopes(files, "struct<id: variant>").select(
         "file_id", "poll_id", "declared_count", "actual_count", "verdict"
     )
 
@@ -30,13 +30,12 @@ def key_drift(files: DataFrame) -> DataFrame:
     """Per pull and top-level record key: how often it is present, absent, null and empty."""
     name, value = F.col("field_name"), F.col("value")
     # Every record also yields a null name, whose count is the number of the pull's records.
-    names = F.array_union(F.map_keys("entries"), F.array(F.lit(None)))
+    names = F.array_union(F.map_keys("record"), F.array(F.lit(None)))
     counts = materialize(
-        station_feed.split_records(station_feed.open_envelopes(files))
+        station_feed.parse_records(files, "map<string, variant>")
         .where(station_feed.is_record())
-        .select("poll_id", F.from_json("record", "map<string, variant>").alias("entries"))
         .withColumn("field_name", F.explode_outer(names))
-        .withColumn("value", F.try_element_at("entries", name))
+        .withColumn("value", F.try_element_at("record", name))
         .groupBy("poll_id", "field_name")
         .agg(
             F.count("*").alias("present"),

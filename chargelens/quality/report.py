@@ -1,19 +1,25 @@
 """The check job: evaluate the declared checks, store one result each, and sum them up."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import union_all
-from chargelens.quality.checks import evaluate
+from chargelens.concurrency import map_concurrently
+from chargelens.quality.checks import Tables, count_failures
 from chargelens.quality.suite import SUITE
+from chargelens.sources.inputs import small_frame
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+_RESULT_SCHEMA = (
+    "model string, kind string, column_name string, rule string, failures bigint, passed boolean"
+)
+
 
 @dataclass(frozen=True)
 class CheckReport:
@@ -40,20 +46,21 @@ class CheckReport:
         )
 
 
-def run_checks(
-    models: Mapping[str, DataFrame], target: Table, names: Iterable[str] = tuple(SUITE)
-) -> CheckReport:
-    """Check the named models and replace `target` with the results.
+def run_checks(models: Tables, target: Table, names: Iterable[str] = tuple(SUITE)) -> CheckReport:
+    """Check the named models side by side and replace `target` with the results.
 
     A failing check is reported; it stops no other check and changes no model.
     """
-    target.replace(
-        union_all(
-            evaluate(models[name], SUITE[name], models).select(F.lit(name).alias("model"), "*")
-            for name in names
-        ).repartition(1)
-    )
-    results = target.read()
-    report = CheckReport(results, results.where(~F.col("passed")).count())
-    log.info("%d checks failed; results are in %s", report.failed_checks, target.location)
+
+    def results_of(model: str) -> list[tuple]:
+        (counts,) = count_failures(models[model], SUITE[model], models).collect()
+        return [
+            (model, check.kind, check.column_name, check.rule, failures, failures == 0)
+            for check, failures in zip(SUITE[model], counts)
+        ]
+
+    results = list(chain(*map_concurrently(target.spark, results_of, list(names))))
+    target.replace(small_frame(target.spark, results, _RESULT_SCHEMA))
+    report = CheckReport(target.read(), sum(not passed for *_, passed in results))
+    log.info("%d of %d checks failed; see %s", report.failed_checks, len(results), target.location)
     return report

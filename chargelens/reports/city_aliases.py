@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.sphere import AXES, cartesian, chord_km, has_position, straight_km
-from chargelens.functions.text import title_case
+from chargelens.functions.text import all_matches, title_case
 from chargelens.operators.joins import broadcast_if_small, join_null_safe
 from chargelens.operators.spelling import one_edit_apart
 from chargelens.plans.facts import in_named_cities
@@ -48,12 +48,14 @@ _PLAIN_LETTERS = {
     for letter in map(chr, range(0xDF, 0x180))
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
 }
+# Apostrophes, and accents that are written as characters of their own.
+_SILENT_MARKS = r"['`’\p{InCombiningDiacriticalMarks}]"
 
 
 def reading(city_key: Column) -> Column:
     """A lower-case name as bare letters and digits, with its abbreviations written out."""
     plain = F.translate(city_key, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    words = F.split(F.regexp_replace(plain, r"['`’̀-ͯ]", ""), r"[^\p{L}\p{M}\p{N}]+")
+    words = all_matches(F.regexp_replace(plain, _SILENT_MARKS, ""), r"[\p{L}\p{M}\p{N}]+")
     full = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
     spelt = F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(full, w), w)), "")
     return F.coalesce(F.nullif(spelt, F.lit("")), city_key)

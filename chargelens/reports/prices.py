@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.measures import growth_pct
+from chargelens.functions.text import all_matches
 from chargelens.operators.joins import broadcast_if_small, join_null_safe
 from chargelens.storage.scratch import materialize
 
@@ -49,7 +50,7 @@ def price_quotes(text: Column) -> Column:
     that only says charging is free is a session price of 0.
     """
     lowered = F.regexp_replace(F.lower(text), _FREE_OF_CHARGE, r"\$0 per session")
-    quotes = F.transform(F.regexp_extract_all(lowered, F.lit(_QUOTE), 0), _read_quote)
+    quotes = F.transform(all_matches(lowered, _QUOTE), _read_quote)
     return F.filter(quotes, lambda quote: quote["price_kind"].isNotNull())
 
 

@@ -1,8 +1,12 @@
-"""The folder of input tables."""
+"""The folder of input tables, and the few rows that a job itself produces."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chargelens.schemas import INPUT_TABLES
 
@@ -26,3 +30,10 @@ class Inputs:
         pattern = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(INPUT_TABLES[table]).options(**options)
         return reader.parquet(pattern)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Log entries and the like as a DataFrame. Going through Arrow needs no Python on executors."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct))).coalesce(1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.schemas import INPUT_TABLES
-from chargelens.sources.inputs import Inputs
+from chargelens.sources.inputs import Inputs, small_frame
 from chargelens.sources.station_feed import HTTP_OK
 
 # Per table: the columns that take a file's text and its modification time.
@@ -31,16 +31,34 @@ class LandedFiles(Inputs):
     def read(self, table: str) -> DataFrame:
         if table not in _FILE_COLUMNS:
             return super().read(table)
-        files = self.spark.read.text(f"{self.folder}/{table}", wholetext=True)
+        files = self._texts(table)
         text_column, time_column = _FILE_COLUMNS[table]
         values: dict[str, Column] = {
             text_column: F.col("value"),
-            time_column: F.col("_metadata.file_modification_time"),
-            "file_name": F.col("_metadata.file_name"),
-            "file_id": F.xxhash64(F.substring_index("_metadata.file_path", "/", -2)),
+            time_column: F.col("modified_at"),
+            "file_name": F.substring_index("path", "/", -1),
+            "file_id": F.xxhash64("path"),
             "http_status": F.lit(HTTP_OK),
             **{name: F.col(name) for name in files.columns},
         }
         return files.select(
             *(values[f.name].cast(f.dataType).alias(f.name) for f in INPUT_TABLES[table])
         )
+
+    def _texts(self, table: str) -> DataFrame:
+        """Every file's text as `value`, with its `path` and the columns that its folders name."""
+
+        def path(uri: str) -> Column:
+            return F.substring_index(uri, f"/{table}/", -1).alias("path")
+
+        scan = self.spark.read.text(f"{self.folder}/{table}", wholetext=True)
+        modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+        filled = scan.select("*", path("_metadata.file_path"), modified_at)
+        # Spark lists a file of no bytes but yields no row for it, and such a file must fail its pull.
+        listed = small_frame(self.spark, zip(scan.inputFiles()), "uri string").select(path("uri"))
+        folders = F.str_to_map("path", F.lit("/"), F.lit("="))
+        empty = listed.withColumns(
+            {f.name: folders[f.name].cast(f.dataType) for f in scan.drop("value").schema}
+        )
+        empty = empty.join(filled, empty.columns, "left_anti").withColumn("value", F.lit(""))
+        return filled.unionByName(empty, allowMissingColumns=True)

@@ -1,10 +1,11 @@
 """The station feed: version replies and landed JSON files.
 
-A file is `{"total_results": n, "fuel_stations": [record, ...]}`. It is parsed in two steps, each
-with a declared schema: the envelope into record texts, then every record into variants. Variants
-keep what a typed read would blur: a missing key against a null, and `"2"` against `2`.
+A file is `{"total_results": n, "fuel_stations": [record, ...]}`. It is parsed once, with a declared
+schema whose leaves are variants. They keep what a typed read would blur: a missing key against a
+null, and `"2"` against `2`.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +19,13 @@ from chargelens.functions.strict_json import (
     parse_exactly,
 )
 from chargelens.functions.text import blank_to_null, join_list
-from chargelens.operators.partitions import spread
+from chargelens.operators.partitions import FULL_SPLIT_BYTES, spread
 from chargelens.schemas import PUBLIC_ACCESS, STATION_COLUMNS, STATIONS, STATUS_CODES
 
 HTTP_OK = 200
 UNREADABLE, INCOMPLETE, MISMATCH, OK = "unreadable", "incomplete", "mismatch", "ok"
 
 _CONNECTORS = "ev_connector_types"
-_ENVELOPE = "struct<total_results: variant, fuel_stations: array<string>>"
-_RECORD = ", ".join(f"{name} variant" for name in (*STATION_COLUMNS, "fuel_type_code", "country"))
-
 # The records that belong in the warehouse: public electric stations in the US.
 _SCOPE = {
     "fuel_type_code": ("ELEC",),
@@ -36,8 +34,13 @@ _SCOPE = {
     "status_code": STATUS_CODES,
 }
 
+_READ_KEYS = dict.fromkeys([*STATION_COLUMNS, *_SCOPE])
+_RECORD = f"struct<{', '.join(f'{key}: variant' for key in _READ_KEYS)}>"
+
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_INSTANT = _DAY + "T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_CLOCK = "[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_TIME_PATTERNS = {"date": _DAY, "timestamp": f"{_DAY}T{_CLOCK}{_ZONE}"}
 
 
 class _Field(NamedTuple):
@@ -48,17 +51,22 @@ class _Field(NamedTuple):
 
     @property
     def variant(self) -> str:
-        return f"fields.{self.name}"
+        return f"record.{self.name}"
 
     def as_type(self, sql_type: str) -> str:
         return f"try_cast({self.variant} AS {sql_type})"
 
     def converted(self) -> str:
-        if self.sql_type != "timestamp":
+        """The value as the column's type. Spark's casts are lenient, so patterns guard times."""
+        if self.sql_type not in _TIME_PATTERNS:
             return self.as_type(self.sql_type)
-        # ISO 8601 may leave out the seconds, which Spark's cast needs before a zone.
-        with_seconds = f"regexp_replace({self.as_type('string')}, '(T..:..)([Z+-])', '$1:00$2')"
-        return f"coalesce({self.as_type('timestamp')}, try_cast({with_seconds} AS timestamp))"
+        pattern = _TIME_PATTERNS[self.sql_type]
+        text = rf"regexp_extract({self.as_type('string')}, r'^{pattern}\z', 0)"
+        if self.sql_type == "date":
+            return f"try_cast({text} AS date)"
+        # ISO 8601 may leave out the seconds, which the cast needs before a zone.
+        with_seconds = f"regexp_replace({text}, '(T..:..)([Z+-])', '$1:00$2')"
+        return f"coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp))"
 
     def fits(self) -> str:
         """Whether the value suits the column; null if the key is missing."""
@@ -75,9 +83,7 @@ class _Field(NamedTuple):
         elif self.sql_type == "string":
             test = f"{kind} = 'STRING'"
         else:
-            pattern = _DAY if self.sql_type == "date" else _INSTANT
-            real = f"{self.converted()} IS NOT NULL"
-            test = rf"({text} RLIKE r'^{pattern}\z' AND {real}) OR {text} = ''"
+            test = f"{self.converted()} IS NOT NULL OR {text} = ''"
         return f"is_variant_null({self.variant}) OR {test}"
 
     def fault(self) -> str:
@@ -97,23 +103,24 @@ class _Field(NamedTuple):
 _FIELDS = [_Field(field.name, field.dataType.simpleString()) for field in STATIONS]
 
 
-def computed_once(costly: Column) -> Column:
-    """The value as a generator's output, which later filters read instead of computing it again."""
-    return F.explode(F.array(costly))
-
-
 def poll_version() -> Column:
     """The version that a poll's reply announces; null if the poll failed."""
     reply = parse_exactly(F.col("reply"), "struct<last_updated: variant>")
     return F.when(F.col("http_status") == HTTP_OK, json_string(reply["last_updated"]))
 
 
-def open_envelopes(files: DataFrame) -> DataFrame:
-    """Per file: its `records` as texts, both counts, a `verdict`, and the body if it has no list."""
-    body, document = F.col("body"), F.col("document")
-    # The second parse is only reached by the few files that failed the first.
-    readable = body.rlike(r"^\s*\{") & (is_exact(document) | is_json(body))
-    envelope = F.col("envelope")
+def of_polls(files: DataFrame, poll_ids: Sequence[int]) -> DataFrame:
+    """The files of some polls. Those of a single poll lie in only a few of the table's splits."""
+    pulls = files.where(F.col("poll_id").isin(*poll_ids))
+    return spread(pulls, "file_id", split_bytes=FULL_SPLIT_BYTES) if len(poll_ids) == 1 else pulls
+
+
+def open_envelopes(files: DataFrame, record_type: str = _RECORD) -> DataFrame:
+    """Per file: its `records`, both counts, a `verdict`, and its body if it has no list of records.
+
+    A record that is not a JSON object is null.
+    """
+    body, document, envelope = F.col("body"), F.col("document"), F.col("envelope")
     total, records = envelope["total_results"], envelope["fuel_stations"]
     declared = F.when(F.schema_of_variant(total) == "BIGINT", total.cast("long"))
     actual = F.array_size(records).cast("long")
@@ -123,10 +130,11 @@ def open_envelopes(files: DataFrame) -> DataFrame:
         .when(declared != actual, MISMATCH)
         .otherwise(INCOMPLETE)
     )
+    opened = F.when(is_exact(document), document["value"]).otherwise(_salvage(body, record_type))
     return (
         spread(files, "file_id")
-        .withColumn("document", parse_document(body, _ENVELOPE))
-        .withColumn("envelope", F.when(readable, document["value"]))
+        .withColumn("document", parse_document(body, _envelope_type(record_type)))
+        .withColumn("envelope", opened)
         .select(
             "file_id",
             "poll_id",
@@ -139,17 +147,27 @@ def open_envelopes(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(envelopes: DataFrame) -> DataFrame:
-    """One row per `record` text. A file without records keeps one row with a null index."""
-    return envelopes.select(
-        "*", F.posexplode_outer("records").alias("record_index", "record")
-    ).drop("records")
+def _envelope_type(record_type: str) -> str:
+    return f"struct<total_results: variant, fuel_stations: array<{record_type}>>"
+
+
+def _salvage(body: Column, record_type: str) -> Column:
+    """The slower read of a file that is off the schema: record by record, if it is an object."""
+    envelope = parse_document(body, _envelope_type("string"))["value"]
+    records = F.transform(envelope["fuel_stations"], lambda text: F.from_json(text, record_type))
+    return F.when(
+        body.rlike(r"^\s*\{") & is_json(body),
+        F.struct(envelope["total_results"].alias("total_results"), records.alias("fuel_stations")),
+    )
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """The rows of `split_records` with the `fields` that the expressions below read."""
-    fields = computed_once(F.from_json("record", _RECORD))
-    return split_records(open_envelopes(files)).withColumn("fields", fields)
+def parse_records(files: DataFrame, record_type: str = _RECORD) -> DataFrame:
+    """One row per `record`. A file without records keeps one row, with a null `record_index`."""
+    return (
+        open_envelopes(files, record_type)
+        .select("*", F.posexplode_outer("records").alias("record_index", "record"))
+        .drop("records")
+    )
 
 
 def is_record() -> Column:
@@ -170,7 +188,7 @@ def field_faults() -> Column:
 def in_scope() -> Column:
     wanted = F.lit(True)
     for name, values in _SCOPE.items():
-        wanted &= F.col(f"fields.{name}").cast("string").isin(*values)
+        wanted &= F.col(f"record.{name}").cast("string").isin(*values)
     return wanted
 
 

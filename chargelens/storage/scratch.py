@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargelens.concurrency import map_concurrently
 from chargelens.storage.files import Folder
 
 SETTING = "spark.checkpoint.dir"
@@ -48,6 +49,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, name))
 
 
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    return map_concurrently(spark, lambda name: materialize(frames[name], name), list(frames))
+
+
 @contextmanager
 def temporarily_stored(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """As `materialize`, but the copy goes when the block ends, as a long-running job needs."""

@@ -98,8 +98,7 @@ class Table:
         """Folders of earlier or failed writes, for a retention policy to remove."""
         commit = self.current()
         used = {"/".join(path.split("/")[:2]) for path in (*commit.parts.values(), *commit.changes)}
-        written = (f"data/{name}" for name in self._folder.names("data/*"))
-        return [self._resolve(folder) for folder in written if folder not in used]
+        return [self._resolve(name) for name in self._folder.names("data/*") if name not in used]
 
     def _schema(self, commit: Commit) -> StructType | str:
         if commit.schema is not None:

@@ -70,10 +70,16 @@ class Warehouse:
         self._register(layer, name, folder, rows.schema)
 
     def _register(self, layer: str, name: str, folder: str, schema: StructType) -> None:
-        sql_name = self.sql_name(layer, name)
+        """Move the catalog entry to `folder` in one step, unless the table's columns have changed."""
+        catalog, sql_name = self.spark.catalog, self.sql_name(layer, name)
         with self._catalog_lock:
             self.create_layer(layer)
-            if self.spark.catalog.tableExists(sql_name):
-                self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {sql_literal(folder)}")
-            else:
-                self.spark.catalog.createTable(sql_name, folder, "parquet", schema.toNullable())
+            if catalog.tableExists(sql_name):
+                if catalog.getTable(sql_name).tableType != "EXTERNAL":
+                    raise ValueError(f"{sql_name} was not published by this warehouse")
+                if self.spark.table(sql_name).schema.simpleString() == schema.simpleString():
+                    self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {sql_literal(folder)}")
+                    return
+                # Dropping an external table leaves its files alone.
+                self.spark.sql(f"DROP TABLE {sql_name}")
+            catalog.createTable(sql_name, folder, "parquet", schema.toNullable())

@@ -19,10 +19,22 @@ from chargelens.storage.tables import KeyedTable
 from chargelens.streaming.job import StreamJob
 
 
-class CurrentStations(StreamJob):
-    """The newest delivery of every station, and how many `deliveries` it has had."""
+class MergedAggregate(StreamJob):
+    """A job whose `transform` aggregates the stream by the key of its `table`."""
 
     output_mode = "update"
+    table: KeyedTable
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class CurrentStations(MergedAggregate):
+    """The newest delivery of every station, and how many `deliveries` it has had."""
+
     has_large_state = True
 
     def __init__(self, spark: SparkSession, location: str):
@@ -34,14 +46,10 @@ class CurrentStations(StreamJob):
         deliveries = stream.select(*STATION_COLUMNS, "update_id")
         return greatest_per_key(deliveries, ["id"], DELIVERY_ORDER, count_as="deliveries")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch)
-
 
-class DailyActivity(StreamJob):
+class DailyActivity(MergedAggregate):
     """Deliveries and their delay per state and UTC day of change. Late rows correct earlier days."""
 
-    output_mode = "update"
     KEY = ("state_fips", "change_day")
     SCHEMA = (
         "state_fips string, change_day date, deliveries bigint, unavailable_deliveries bigint, "
@@ -66,6 +74,3 @@ class DailyActivity(StreamJob):
                 F.max(delay).alias("max_delay_seconds"),
             )
         )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch)

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +34,10 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of the transformed stream."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has to show so far, read from its stored tables."""
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for instance with `processingTime="1 minute"`."""
         writer = (
@@ -46,10 +49,9 @@ class StreamJob(ABC):
         with self._state_store():
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def drain(self, stream: DataFrame) -> Self:
+    def drain(self, stream: DataFrame) -> None:
         """Work off everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self
 
     @contextmanager
     def _state_store(self) -> Iterator[None]:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from chargelens.concurrency import map_concurrently
 from chargelens.functions.text import names_where
+from chargelens.operators.joins import narrowed_to
 from chargelens.plans.staging import with_state_keys
 from chargelens.quality.station_audits import REQUIRED_COLUMNS
 from chargelens.schemas import (
@@ -46,11 +47,11 @@ class DistinctVersions(StreamJob):
             return
         records = batch.distinct().withColumn("fingerprint", _fingerprint())
         if self.log.exists():
-            known = self.log.read().select(F.col("fingerprint").alias("known"))
+            known = narrowed_to(self.log.read(), batch, "id").selectExpr("fingerprint AS known")
             records = records.join(known, F.col("fingerprint") == F.col("known"), "left_anti")
         self.log.append(records, batch_id=batch_id)
 
-    def read(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self.log.read().select(*STATION_COLUMNS)
 
 
@@ -85,3 +86,6 @@ class QualityGate(StreamJob):
         map_concurrently(
             self.spark, lambda table: table.append(shares[table], batch_id=batch_id), behind
         )
+
+    def result(self) -> DataFrame:
+        return self.quarantine.read().select("update_id", "id", "reasons")

@@ -4,59 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.sources.inputs import Inputs
 from chargelens.storage.scratch import scratch_path
-from chargelens.streaming.aggregates import CurrentStations, DailyActivity
-from chargelens.streaming.logs import DistinctVersions, QualityGate
-from chargelens.streaming.state_totals import LiveStateTotals, PullStream
-from chargelens.streaming.transitions import StatusTransitions
+from chargelens.streaming.launch import prepare_stream
 
 
-def _updates(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).stream("station_updates")
-
-
-def _states(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).read("dim_states")
+def _drained(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    job, stream = prepare_stream(name, Inputs(spark, folder), scratch_path(spark, name))
+    job.drain(stream)
+    return job.result()
 
 
 def stream_current_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The newest record of every station, from late, repeated and out-of-order deliveries."""
-    job = CurrentStations(spark, scratch_path(spark, "current-stations"))
-    return job.drain(_updates(spark, folder)).table.read()
+    return _drained(spark, folder, "current-stations")
 
 
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Station changes and their delivery delay per state and day of change."""
-    job = DailyActivity(spark, scratch_path(spark, "daily-activity"), _states(spark, folder))
-    return job.drain(_updates(spark, folder)).table.read()
+    return _drained(spark, folder, "daily-activity")
 
 
 def stream_distinct_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct station record exactly once."""
-    job = DistinctVersions(spark, scratch_path(spark, "distinct-versions"))
-    return job.drain(_updates(spark, folder)).read()
+    return _drained(spark, folder, "distinct-versions")
 
 
 def stream_quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that break a staging rule, with their reasons."""
-    job = QualityGate(spark, scratch_path(spark, "quality-gate"), _states(spark, folder))
-    return job.drain(_updates(spark, folder)).quarantine.read().select("update_id", "id", "reasons")
+    return _drained(spark, folder, "quality-quarantine")
 
 
 def stream_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Openings, outages and recoveries per station, in the order they happened."""
-    job = StatusTransitions(spark, scratch_path(spark, "status-transitions"))
-    return job.drain(_updates(spark, folder)).table.read()
+    return _drained(spark, folder, "status-transitions")
 
 
 def stream_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Station and port totals per state, from the raw table and the changes delivered since."""
-    job = LiveStateTotals(spark, scratch_path(spark, "state-totals"), _states(spark, folder))
-    job.seed(Inputs(spark, folder).read("stations"))
-    return job.drain(_updates(spark, folder)).totals.read()
+    return _drained(spark, folder, "state-totals")
 
 
 def stream_station_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """State totals of the last full pull that a stream of polls announced and that loaded."""
-    landing = Inputs(spark, folder)
-    job = PullStream(spark, scratch_path(spark, "pull-stream"), landing)
-    return job.drain(landing.stream("feed_polls")).totals.read()
+    return _drained(spark, folder, "station-refresh")

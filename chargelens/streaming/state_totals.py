@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargelens.functions.measures import all_ports, has_dcfast, is_open, measures, sums
 from chargelens.jobs.merges import DELIVERY_ORDER
 from chargelens.jobs.station_refresh import Run, StationRefresh
+from chargelens.operators.joins import broadcast_if_small, union_all
 from chargelens.operators.latest import greatest_per_key
 from chargelens.plans.staging import with_state_keys
 from chargelens.sources.inputs import Inputs
@@ -15,6 +16,8 @@ from chargelens.streaming.job import StreamJob, lacks_batch
 
 MEASURES = ("total_stations", "stations_open", "stations_with_dcfast", "total_ports")
 _MEASURE_TYPES = ", ".join(f"{name} bigint" for name in MEASURES)
+_SHARE = ("state_fips", *MEASURES)
+_SHARE_TYPES = f"state_fips string, {_MEASURE_TYPES}"
 
 # A starting row outranks every delivery of the same time, so only a later change replaces it.
 _STARTING_ROW = 2**63 - 1
@@ -29,57 +32,60 @@ def _own_measures() -> list[Column]:
 class LiveStateTotals(StreamJob):
     """State totals that add each winning record and take back the rows that it replaces.
 
-    `stations` holds one narrow row per id: the rank of its current record and its `shares`, one
-    per state in which it has rows. The totals are adjusted, never recounted.
+    `stations` holds what every current row adds to its state. The totals are adjusted by the ids
+    that a batch touches and are never recounted.
     """
 
     def __init__(self, spark: SparkSession, location: str, states: DataFrame):
         super().__init__(spark, location)
         self.states = states
-        self.totals = Table(spark, f"{location}/totals", f"state_fips string, {_MEASURE_TYPES}")
-        self.stations = KeyedTable(spark, f"{location}/stations", ["id"])
+        self.totals = Table(spark, f"{location}/totals", _SHARE_TYPES)
+        schema = f"id bigint, updated_at timestamp, update_id bigint, {_SHARE_TYPES}"
+        self.stations = KeyedTable(spark, f"{location}/stations", ["id"], schema)
 
     def seed(self, stations: DataFrame) -> None:
         """Start from a raw station table, unless the job has been started before."""
-        if not self.stations.exists():
-            by_state = (
-                with_state_keys(stations, self.states, "left")
-                .groupBy("id", "state_fips")
-                .agg(F.max("updated_at").alias("updated_at"), *measures(*MEASURES))
-            )
-            by_id = by_state.groupBy("id").agg(
-                F.max("updated_at").alias("updated_at"),
-                F.lit(_STARTING_ROW).alias("update_id"),
-                F.collect_list(F.struct("state_fips", *MEASURES)).alias("shares"),
-            )
-            self.stations.replace(by_id)
         if not self.totals.exists():
-            self.totals.replace(_summed(self.stations.read().select(F.inline("shares"))))
+            self.stations.replace(self._shares(stations.withColumn("update_id", F.lit(_STARTING_ROW))))
+            self.totals.replace(_summed(self.stations.read()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        shares = F.array(F.struct("state_fips", *_own_measures()))
-        placed = with_state_keys(stream, self.states, "left")
-        return placed.select("id", *DELIVERY_ORDER, shares.alias("shares"))
+        return self._shares(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rank = F.struct(*DELIVERY_ORDER)
-        stored = self.stations.read().select(
-            "id", rank.alias("stored_rank"), F.col("shares").alias("replaced")
-        )
-        winners = (
-            greatest_per_key(batch, ["id"], DELIVERY_ORDER)
-            .join(stored, "id", "left")
-            .where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
-        )
-        # The totals go first: until the stations follow, a replay finds the same winners.
-        with temporarily_stored(winners, "winners") as winners:
+        with (
+            temporarily_stored(greatest_per_key(batch, ["id"], DELIVERY_ORDER), "newest") as newest,
+            temporarily_stored(self._winners(newest), "winners") as winners,
+        ):
+            # The totals go first: until the stations follow, a replay finds the same winners.
             if lacks_batch(self.totals, batch_id):
                 taken_back = winners.select(F.inline("replaced")).withColumns(
                     {name: -F.col(name) for name in MEASURES}
                 )
-                entries = self.totals.read().union(winners.select(F.inline("shares")))
-                self.totals.replace(_summed(entries.union(taken_back)), batch_id=batch_id)
-            self.stations.merge(winners.drop("stored_rank", "replaced"))
+                entries = union_all([self.totals.read(), winners.select(*_SHARE), taken_back])
+                self.totals.replace(_summed(entries), batch_id=batch_id)
+            self.stations.merge(winners.select(*batch.columns))
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def _shares(self, records: DataFrame) -> DataFrame:
+        placed = with_state_keys(records, self.states, "left")
+        return placed.select("id", *DELIVERY_ORDER, "state_fips", *_own_measures())
+
+    def _winners(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that outrank their id's stored rows, which are `replaced`, summed by state."""
+        rank = F.struct(*DELIVERY_ORDER)
+        stored = (
+            self.stations.read()
+            .join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
+            .groupBy("id", "state_fips")
+            .agg(F.max(rank).alias("rank"), *sums(*MEASURES))
+            .groupBy("id")
+            .agg(F.max("rank").alias("rank"), F.collect_list(F.struct(*_SHARE)).alias("replaced"))
+        )
+        is_winner = F.col("rank").isNull() | (rank > F.col("rank"))
+        return candidates.join(stored, "id", "left").where(is_winner)
 
 
 def _summed(shares: DataFrame) -> DataFrame:
@@ -102,6 +108,9 @@ class PullStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.refresh.run(batch, self.landing.read("station_payloads"))
 
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
     def _recount(self, load: Run) -> None:
         stations = with_state_keys(self.refresh.stations.read(), self.landing.read("dim_states"))
         totals = stations.groupBy("state_fips").agg(

@@ -59,6 +59,9 @@ class StatusTransitions(StreamJob):
             )
             self.table.merge(_differences(status_transitions(sightings), stored))
 
+    def result(self) -> DataFrame:
+        return self.table.read()
+
 
 def _differences(derived: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.select(*_KEY, F.struct(*_DETAILS).alias("before"))
