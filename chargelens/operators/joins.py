@@ -34,7 +34,11 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys where null equals null, keeping the left side's key columns."""
+    """Join on keys where null equals null, keeping the left side's key columns.
+
+    Such a join never shares a shuffle with an aggregate before or after it, which leaves adaptive
+    execution free to split a hot key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

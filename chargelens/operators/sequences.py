@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 600
+BUCKET_SECONDS = 3600
 
 
 def value_changes(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """The rows whose `value` differs from the key's row before, which is added as `previous`.
 
     Times must be unique per key. One window per key would sort a hot key in one task, so rows are
-    first compared within short buckets of time. Only each bucket's first and last row then meet
-    those of the other buckets.
+    first compared within their hour. Only each hour's first and last row then meet those of the
+    other hours, so a task's share is bounded by time and not by how much the key sends.
     """
     event = F.struct(time, value)
     bucket, previous, is_edge = F.col("_bucket"), F.col("previous"), F.col("_is_edge")

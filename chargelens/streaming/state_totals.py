@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargelens.functions.measures import all_ports, has_dcfast, is_open, measures, sums
 from chargelens.jobs.merges import DELIVERY_ORDER
 from chargelens.jobs.station_refresh import Run, StationRefresh
-from chargelens.operators.joins import broadcast_if_small, union_all
+from chargelens.operators.joins import broadcast_if_small, join_null_safe, union_all
 from chargelens.operators.latest import greatest_per_key
 from chargelens.plans.staging import with_state_keys
 from chargelens.sources.inputs import Inputs
@@ -76,9 +76,9 @@ class LiveStateTotals(StreamJob):
     def _winners(self, candidates: DataFrame) -> DataFrame:
         """The candidates that outrank their id's stored rows, which are `replaced`, summed by state."""
         rank = F.struct(*DELIVERY_ORDER)
+        touched = broadcast_if_small(candidates.select("id"))
         stored = (
-            self.stations.read()
-            .join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
+            join_null_safe(self.stations.read(), touched, ["id"], "left_semi")
             .groupBy("id", "state_fips")
             .agg(F.max(rank).alias("rank"), *sums(*MEASURES))
             .groupBy("id")

@@ -5,6 +5,7 @@ import pytest
 from chargelens.catalog import all_queries
 from chargelens.sql_definitions import has_definition
 from tests.builders import MANY_PARTITIONS, settings
+from tests.planned import run_with_plans
 from tests.sql_results import assert_matches_sql
 
 QUERIES = all_queries()
@@ -13,7 +14,7 @@ STATED = [name for name in QUERIES if has_definition(name)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_realistic_inputs(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), name, sample_folder)
+    assert_matches_sql(run_with_plans(spark, sample_folder, name).rows, name, sample_folder)
 
 
 @pytest.mark.parametrize("name", STATED)
