@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.storage.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 8 << 20
 
 
@@ -23,6 +25,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """As `broadcast_if_small`, for an aggregate or a filter, whose size the optimizer overrates.
+
+    Unless it is known to be small it is stored first, and then judged by its true size.
+    """
+    return broadcast_if_small(summary if is_small(summary) else materialize(summary, "summary"))
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Spare a large table the shuffle of a join with a few `wanted` rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.sphere import AXES
 from chargelens.operators.components import connected_components, relabel
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.joins import broadcast_if_small, measured
 from chargelens.operators.point_index import (
     CUBE,
     PointIndex,
@@ -47,7 +47,7 @@ def linked_clusters(points: DataFrame, hop: float) -> DataFrame:
     anchors, pairs = materialize_all(anchors=anchors, pairs=_neighbouring_cubes(cubes, hop))
 
     # First the links that are certain: cubes that share an id, or whose samples are a hop apart.
-    scattered = points.join(broadcast_if_small(anchors.where("scattered")), "id")
+    scattered = points.join(measured(anchors.where("scattered")), "id")
     shared_ids = scattered.join(leaders, list(CUBE)).selectExpr("cluster AS a", "leader AS b")
     certain = connected_components(pairs.where("linked").select("a", "b").union(shared_ids))
     # In a dense area those connect everything already, and its points need no search at all.

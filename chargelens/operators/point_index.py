@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.functions.sphere import AXES
-from chargelens.operators.joins import broadcast_if_small, union_all
+from chargelens.operators.joins import broadcast_if_small, measured, union_all
 from chargelens.operators.partitions import spread
 from chargelens.storage.scratch import materialize
 
@@ -163,17 +163,20 @@ class PointIndex:
         cubes = self._on_every_level(self._points).groupBy(*_CUBE_KEY)
         return materialize(cubes.agg(crowded.alias("crowded"), *box_and_sample()), "cubes")
 
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        return measured(self._cubes.where("crowded").select(*_CUBE_KEY))
+
     @cached_property
     def _parts(self) -> DataFrame:
         """The cubes inside crowded ones, each with its own `address` and its `parent`'s."""
         parent = F.xxhash64(*(F.shiftright(cube, _SPLIT_BITS) for cube in CUBE), F.col("level") - 1)
-        crowded = broadcast_if_small(self._cubes.where("crowded").select(address().alias("parent")))
+        crowded = self._crowded.select(address().alias("parent"))
         parts = self._cubes.select("*", address(), parent.alias("parent")).drop(*_CUBE_KEY)
         return materialize(parts.join(crowded, "parent", "left_semi"), "cube-parts")
 
     def _uncrowded_points(self) -> DataFrame:
         placed = self._on_every_level(self._points)
         if self._depth:
-            crowded = broadcast_if_small(self._cubes.where("crowded").select(*_CUBE_KEY))
-            placed = placed.join(crowded, _CUBE_KEY, "left_anti")
+            placed = placed.join(self._crowded, _CUBE_KEY, "left_anti")
         return placed.select(address(), "label", *(F.col(a).alias(f"point_{a}") for a in AXES))

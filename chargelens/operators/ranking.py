@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import broadcast_if_small, join_null_safe
+from chargelens.operators.joins import join_null_safe, measured
 from chargelens.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -24,7 +24,8 @@ def with_ranks(
     """
     groupings = list(ranks.values())
     shared_keys = [key for key in groupings[0] if all(key in keys for keys in groupings)]
-    sliced = rows.repartitionByRange(*shared_keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = rows.repartitionByRange(*shared_keys, *order)
+    sliced = sliced.withColumn(_SLICE, F.spark_partition_id())
     for name, keys in ranks.items():
         sliced = sliced.sortWithinPartitions(*keys, *order)
         sliced = sliced.withColumn(name, F.monotonically_increasing_id())
@@ -33,7 +34,7 @@ def with_ranks(
 
     ranked = sliced
     for name, keys in ranks.items():
-        shifts = broadcast_if_small(_shifts(sliced, keys, name))
+        shifts = measured(_shifts(sliced, keys, name))
         ranked = join_null_safe(ranked, shifts, [*keys, _SLICE], "inner")
         ranked = ranked.withColumn(name, (F.col(name) + F.col("_shift")).cast("int")).drop("_shift")
     return ranked.drop(_SLICE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.strict_json import json_string
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.joins import measured
 from chargelens.schemas import STATION_COLUMNS
 from chargelens.sources import station_feed
 from chargelens.storage.scratch import materialize
@@ -47,7 +47,7 @@ def key_drift(files: DataFrame) -> DataFrame:
     records = counts.where(name.isNull()).selectExpr("poll_id", "present AS records")
     return (
         counts.where(name.isNotNull())
-        .join(broadcast_if_small(records), "poll_id")
+        .join(measured(records), "poll_id")
         .select(
             "poll_id",
             "field_name",

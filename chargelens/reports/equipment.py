@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.measures import measures, safe_ratio, sums
 from chargelens.functions.text import split_codes
-from chargelens.operators.joins import broadcast_if_small, join_null_safe
+from chargelens.operators.joins import measured
 from chargelens.operators.ranking import with_ranks
 
 
@@ -21,7 +21,7 @@ def network_shares(stations: DataFrame) -> DataFrame:
     )
     per_state = ranked.groupBy("state_fips").agg(F.sum("total_stations").alias("in_state"))
     share = safe_ratio(F.col("total_stations"), F.col("in_state"), 100)
-    return join_null_safe(ranked, broadcast_if_small(per_state), ["state_fips"], "inner").select(
+    return ranked.join(measured(per_state), "state_fips").select(
         *totals.columns, share.alias("station_share_pct"), "network_rank"
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.measures import growth_pct
 from chargelens.functions.text import all_matches
-from chargelens.operators.joins import broadcast_if_small, join_null_safe
+from chargelens.operators.joins import measured
 from chargelens.storage.scratch import materialize
 
 UNITS = {"energy": "USD/kWh", "time": "USD/hour", "idle": "USD/hour", "session": "USD/session"}
@@ -87,7 +87,7 @@ def compare_prices(stations: DataFrame) -> DataFrame:
     )
     mean = F.col("price_sum").cast("double") / F.col("priced_stations")
     unit = F.map_from_arrays(F.lit(list(UNITS)), F.lit(list(UNITS.values())))[kind]
-    return join_null_safe(by_network, broadcast_if_small(state_means), market, "inner").select(
+    return by_network.join(measured(state_means), market).select(
         "state_fips",
         "ev_network",
         "price_kind",
