@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.measures import has_dcfast, is_open
-from chargelens.functions.sphere import arc_km, cartesian, chord_km, has_position
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.functions.sphere import AXES, arc_km, cartesian, chord_km, has_position
+from chargelens.operators.joins import join_null_safe
 from chargelens.operators.linkage import linked_clusters
-from chargelens.operators.point_index import PointIndex
-from chargelens.storage.scratch import materialize
+from chargelens.operators.nearest import nearest_join
 
 CHARGER_RANGE_KM = 80.0
 SITE_HOP_KM = 0.05
@@ -21,24 +20,26 @@ def _points(stations: DataFrame) -> DataFrame:
 
 def nearest_fast_chargers(stations: DataFrame, range_km: float = CHARGER_RANGE_KM) -> DataFrame:
     """For every open slow station, the nearest open DC fast charger; nulls if none is in range."""
-    radius = chord_km(range_km)
     chargers = _points(stations.where(is_open() & has_dcfast())).withColumnRenamed("id", "label")
     slow = _points(stations.where(is_open() & ~has_dcfast()))
-    nearest = PointIndex(chargers, top_edge=2 * radius).nearest(slow, _PLACE, radius)
-    return nearest.select(
+    return nearest_join(slow, chargers, AXES, chord_km(range_km)).select(
         *_PLACE, F.col("label").alias("charger_id"), arc_km(F.col("distance")).alias("distance_km")
     )
 
 
 def sites(stations: DataFrame, hop_km: float = SITE_HOP_KM) -> DataFrame:
     """Each station id with its physical site: the ids chained to it by hops of at most `hop_km`."""
-    members = linked_clusters(_points(stations), chord_km(hop_km))
-    shared = materialize(
-        members.groupBy("cluster")
-        .agg(F.min("id").alias("site_id"), F.count("*").alias("site_stations"))
-        .where("site_stations > 1"),
-        "sites",
+    points = _points(stations)
+    members = linked_clusters(points, chord_km(hop_km)).withColumnRenamed("node", "id")
+    shared = members.groupBy("component").agg(
+        F.min("id").alias("site_id"), F.count("*").alias("site_stations")
     )
-    return members.join(broadcast_if_small(shared), "cluster", "left").selectExpr(
-        "id", "coalesce(site_id, id) AS site_id", "coalesce(site_stations, 1) AS site_stations"
+    linked = join_null_safe(members, shared, ["component"], "inner")
+    return (
+        points.select("id")
+        .distinct()
+        .join(linked, "id", "left")
+        .withColumn("site_id", F.coalesce("site_id", "id"))
+        .fillna(1, "site_stations")
+        .drop("component")
     )

@@ -1 +1,9 @@
 """DataFrame operators that know nothing of charging stations and hold up under hot keys."""
+
+from pyspark import cloudpickle
+
+from chargelens.operators import kd_tree, union_find
+
+# These two run inside tasks and travel with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(kd_tree)
+cloudpickle.register_pickle_by_value(union_find)

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.joins import broadcast_if_small, measured
+from chargelens.operators.union_find import least_connected
 from chargelens.storage.scratch import materialize
 
 # The most edges that one task labels in memory: 16 MB of node ids.
@@ -34,6 +34,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def merge_overlapping(groups: DataFrame) -> DataFrame:
+    """Label each `node` once, given groups that may share nodes.
+
+    A group's rows have one of its nodes as their `component`. Only groups that do share a node
+    become a graph, so work that was mostly finished in parts is not done again.
+    """
+    groups = materialize(groups, "groups")
+    least, greatest = F.min("component"), F.max("component")
+    labels = groups.groupBy("node").agg(least.alias("component"), (least < greatest).alias("shared"))
+    labels = materialize(labels, "labels")
+    shared = measured(labels.where("shared").selectExpr("node", "component AS a"))
+    bridges = groups.withColumnRenamed("component", "b").join(shared, "node")
+    return relabel(labels.drop("shared"), "component", connected_components(bridges))
+
+
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their component. A node without a label stands alone."""
     lookup = broadcast_if_small(labels.selectExpr("node AS _node", "component AS _label"))
@@ -59,19 +74,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    # A nested function travels with the task, so executors need not have this package installed.
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(received).columns])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        a, b = np.split(numbered, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        if received := list(batches):
+            a, b = (end.to_numpy() for end in pa.Table.from_batches(received).columns)
+            yield pa.record_batch(list(least_connected(a, b)), names=["node", "component"])
 
     return edges.coalesce(1).mapInArrow(label, "node long, component long")

@@ -1,105 +1,110 @@
-"""Single-linkage clustering: items whose points are chained by short hops belong together."""
+"""Single-linkage clustering: items whose points are chained by short hops belong together.
+
+Space is cut into blocks that overlap by one hop. Tasks cluster the blocks side by side, and
+clusters that share an item are then merged.
+
+A pile of points could make a block too large for a task. So the points are first counted in cubes
+whose diagonal is one hop. All points of a cube are linked without being compared, which lets a
+single one stand in for a crowded cube. The links that only its other points make are then found by
+a nearest-neighbour join.
+"""
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.sphere import AXES
-from chargelens.operators.components import connected_components, relabel
-from chargelens.operators.joins import broadcast_if_small, measured
-from chargelens.operators.point_index import (
-    CUBE,
-    PointIndex,
-    box_and_sample,
-    cube_of,
-    distance,
-    gap,
-)
+from chargelens.operators.components import merge_overlapping, relabel
+from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.kd_tree import KdTree, coordinates
+from chargelens.operators.nearest import nearest_join
+from chargelens.operators.partitions import groups_for
+from chargelens.operators.union_find import least_connected
 from chargelens.storage.scratch import materialize, materialize_all
 
-# Neighbouring cubes are looked for within blocks whose side is this many hops.
-_BLOCK_HOPS = 12
-# Keeps rounding errors from making a cube too wide or a reach too short.
+# A block of the Earth's surface has at most some 4,000 cubes, and so about a million points.
+CROWDED_ABOVE = 256
+_BLOCK_HOPS = 20
+
+_CUBE = [f"cube_{axis}" for axis in AXES]
+# A hop leads at most this many cubes along an axis.
+_REACH = 2
+# Keeps rounding errors from making a cube too wide or an overlap too narrow.
 _SLACK = 1 + 1e-9
 
 
 def linked_clusters(points: DataFrame, hop: float) -> DataFrame:
-    """Label each distinct `id` of points `x`, `y`, `z` with its `cluster`, one of that cluster's ids.
-
-    Two ids are linked if a point of one is at most `hop` from a point of the other.
+    """Label the ids of points `id`, `x`, `y`, `z`, each as a `node` with its `component`.
 
-    The points are put in cubes whose diagonal is one hop. All points of a cube are linked without
-    being compared, so only links between neighbouring cubes have to be found, and a pile of any
-    size at one spot is a single node of the graph.
+    Two ids are linked if a point of one is at most `hop` from a point of the other. An id that is
+    linked to no other may be left out.
     """
     edge = hop / math.sqrt(len(AXES)) / _SLACK
-    points = points.select("id", *AXES).withColumns(cube_of(edge))
-    cubes = materialize(
-        points.groupBy(*CUBE).agg(F.min("id").alias("leader"), *box_and_sample()), "cubes"
+    points = points.select(
+        "id", *AXES, *(F.floor(F.col(axis) / edge).alias(cube) for cube, axis in zip(_CUBE, AXES))
     )
-    leaders = broadcast_if_small(cubes.select(*CUBE, "leader"))
-    anchors = (
-        points.join(leaders, list(CUBE))
-        .groupBy("id")
-        .agg(F.min("leader").alias("cluster"), F.expr("min(leader) != max(leader) AS scattered"))
+    stand_ins = points.groupBy(*_CUBE).agg(
+        F.count("*").alias("points"), *(F.first(name).alias(name) for name in ("id", *AXES))
     )
-    anchors, pairs = materialize_all(anchors=anchors, pairs=_neighbouring_cubes(cubes, hop))
-
-    # First the links that are certain: cubes that share an id, or whose samples are a hop apart.
-    scattered = points.join(measured(anchors.where("scattered")), "id")
-    shared_ids = scattered.join(leaders, list(CUBE)).selectExpr("cluster AS a", "leader AS b")
-    certain = connected_components(pairs.where("linked").select("a", "b").union(shared_ids))
-    # In a dense area those connect everything already, and its points need no search at all.
-    in_doubt = relabel(relabel(pairs.where("NOT linked"), "a", certain), "b", certain)
-    in_doubt = materialize(in_doubt.where("a != b"), "pairs-in-doubt")
-    found = connected_components(_search_for_links(points, in_doubt, edge, hop))
-    return relabel(relabel(anchors.drop("scattered"), "cluster", certain), "cluster", found)
-
-
-def _search_for_links(points: DataFrame, pairs: DataFrame, edge: float, hop: float) -> DataFrame:
-    """The pairs in which a point of the one cube finds a point of the `other` within a hop."""
-    searched = broadcast_if_small(pairs.select("other.*"))
-    targets = points.join(searched, list(CUBE), "left_semi").withColumnRenamed("id", "label")
-    visits = (
-        points.join(broadcast_if_small(pairs), list(CUBE))
-        .select("a", "b", F.struct(*AXES).alias("probe"), *AXES, "other.*")
-        .distinct()
-        .withColumns({"level": F.lit(0), "bound": F.lit(hop)})
-    )
-    return PointIndex(targets, edge).matches(visits, ["a", "b", "probe"])
+    crowded = materialize(stand_ins.where(F.col("points") > CROWDED_ABOVE).drop("points"), "crowded")
+    if crowded.isEmpty():
+        return merge_overlapping(_cluster_blocks(points, hop))
 
+    thinned = points.join(broadcast_if_small(crowded), _CUBE, "left_anti").unionByName(crowded)
+    names = broadcast_if_small(crowded.select(*_CUBE, F.col("id").alias("component")))
+    piles = points.join(names, _CUBE)
+    groups = _cluster_blocks(thinned, hop).union(piles.select("id", "component"))
+    clusters = materialize(merge_overlapping(groups), "clusters")
+    return merge_overlapping(clusters.union(_missed_links(points, crowded, piles, clusters, hop)))
 
-def _neighbouring_cubes(cubes: DataFrame, hop: float) -> DataFrame:
-    """Each cube with every `other` cube of a greater leader whose points' box is within a hop.
 
-    A cube is at home in the block of its sample, and reaches into the blocks where the sample of
-    a neighbour could lie. Geometry bounds the cubes in a block, however many points they hold.
-    """
+def _cluster_blocks(points: DataFrame, hop: float) -> DataFrame:
+    """The clusters within each block, as a `node` and its `component`."""
 
-    def block(coordinate: Column) -> Column:
-        return F.floor(coordinate / (_BLOCK_HOPS * hop))
+    def cluster(blocks: pa.Table) -> pa.Table:
+        ids, positions = blocks["id"].to_numpy(), coordinates(blocks, AXES)
+        a, b = (ids[end] for end in KdTree(positions).links(positions, hop**2))
+        return pa.table(list(least_connected(a[a != b], b[a != b])), names=["node", "component"])
 
-    at_home = cubes.select(
-        F.xxhash64(*(block(F.col(f"sample_{axis}")) for axis in AXES)).alias("block"),
-        *(F.col(name).alias(f"its_{name}") for name in cubes.columns),
-    )
-    reach = hop * (1 + 1 / math.sqrt(len(AXES))) * _SLACK
-    reaching = cubes
+    groups = groups_for(points.sparkSession, points.count())
+    side = _BLOCK_HOPS * hop
     for axis in AXES:
-        blocks = F.sequence(block(F.col(f"low_{axis}") - reach), block(F.col(f"high_{axis}") + reach))
-        reaching = reaching.withColumn(f"block_{axis}", F.explode(blocks))
-    other = F.struct(*(F.col(f"its_{cube}").alias(cube) for cube in CUBE))
+        own, reached = (F.floor((F.col(axis) + reach) / side) for reach in (0, hop * _SLACK))
+        points = points.withColumn(f"block_{axis}", F.explode(F.sequence(own, reached)))
+    group = F.pmod(F.xxhash64(*(f"block_{axis}" for axis in AXES)), groups)
     return (
-        reaching.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in AXES)))
-        .join(at_home, "block")
-        .where("leader < its_leader")
-        .where(gap("low_", "high_", "its_low_", "its_high_") <= hop)
-        .select(
-            F.col("leader").alias("a"),
-            F.col("its_leader").alias("b"),
-            *CUBE,
-            other.alias("other"),
-            (distance("sample_", "its_sample_") <= hop).alias("linked"),
+        points.select("id", *AXES, group.alias("group"))
+        .groupBy("group")
+        .applyInArrow(cluster, "node long, component long")
+    )
+
+
+def _missed_links(
+    points: DataFrame, crowded: DataFrame, piles: DataFrame, clusters: DataFrame, hop: float
+) -> DataFrame:
+    """Links to the `piles` of crowded cubes from nearby points that are in another cluster so far.
+
+    In a dense area the stand-ins have connected everything already, and nothing is searched.
+    """
+    around = relabel(crowded.select(*_CUBE, "id", _lane(hop)), "id", clusters)
+    for cube in _CUBE:
+        around = around.withColumn(
+            cube, F.explode(F.sequence(F.col(cube) - _REACH, F.col(cube) + _REACH))
         )
+    around = broadcast_if_small(materialize(around.withColumnRenamed("id", "wanted"), "around"))
+    nearby = relabel(points.join(around, _CUBE, "left_semi"), "id", clusters)
+    probes, targets = materialize_all(
+        probes=nearby.join(around, _CUBE).where("id != wanted").drop(*_CUBE),
+        targets=piles.select(F.col("component").alias("label"), *AXES, _lane(hop)),
     )
+    found = nearest_join(probes, targets, [*AXES, "lane"], hop).dropna(subset="label")
+    return found.selectExpr("explode(array(id, label)) AS node", "label AS component")
+
+
+def _lane(hop: float) -> Column:
+    """A fourth axis along which nearby cubes lie apart, so that a probe sees only one of them."""
+    steps = 2 * _REACH + 1
+    number = sum(F.pmod(cube, steps) * steps**place for place, cube in enumerate(_CUBE))
+    return (number * 2 * hop).alias("lane")

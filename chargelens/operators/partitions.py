@@ -1,6 +1,8 @@
 """Parallelism for costly per-row work."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.operators.joins import estimated_bytes
 
@@ -8,6 +10,12 @@ from chargelens.operators.joins import estimated_bytes
 SMALLEST_SPLIT_BYTES = 4 << 20
 FULL_SPLIT_BYTES = 128 << 20
 
+# A group that NumPy works on is held in memory whole; a very small one is not worth the call.
+MOST_GROUP_ROWS = 250_000
+FEWEST_GROUP_ROWS = 1_000
+# Groups reach tasks by their hash, so it takes several per core to keep all cores equally busy.
+_GROUPS_PER_CORE = 4
+
 
 def spread(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
     """Share rows out by `keys` if their files are too small to give every core a split.
@@ -16,3 +24,9 @@ def spread(rows: DataFrame, *keys: str, split_bytes: int = SMALLEST_SPLIT_BYTES)
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * split_bytes else rows
+
+
+def groups_for(spark: SparkSession, rows: int) -> int:
+    """Into how many groups to divide that many rows for work in NumPy."""
+    for_all_cores = _GROUPS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(math.ceil(rows / MOST_GROUP_ROWS), min(for_all_cores, rows // FEWEST_GROUP_ROWS), 1)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from chargelens.geo import distances, grid
+from chargelens.operators import linkage, partitions
 from tests.builders import MANY_PARTITIONS, frame, keyed, read_input, settings, station, values
 from tests.graphs import least_connected
 
@@ -20,6 +21,14 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture(params=["as configured", "tiny tiles and crowded cubes"])
+def limits(request, monkeypatch):
+    """Low limits send small inputs down the paths that large ones take."""
+    if request.param != "as configured":
+        monkeypatch.setattr(partitions, "MOST_GROUP_ROWS", 40)
+        monkeypatch.setattr(linkage, "CROWDED_ABOVE", 1)
+
+
 def is_located(row):
     latitude, longitude = row["latitude"], row["longitude"]
     known = latitude is not None and longitude is not None
@@ -78,7 +87,7 @@ def stations(request, sample_folder, awkward_folder):
     return hard_geography()
 
 
-def test_nearest_charger_is_the_nearest_of_all(spark, stations):
+def test_nearest_charger_is_the_nearest_of_all(spark, stations, limits):
     usable = [row for row in stations if row["status_code"] == "E" and is_located(row)]
     chargers = [row for row in usable if (row["ev_dc_fast_num"] or 0) > 0]
     slow = [row for row in usable if (row["ev_dc_fast_num"] or 0) <= 0]
@@ -109,7 +118,7 @@ def test_without_any_charger_every_slow_station_is_still_listed(spark):
     assert values(result, "id", "charger_id", "distance_km") == [(1, None, None)]
 
 
-def test_sites_are_the_chains_of_short_hops(spark, stations):
+def test_sites_are_the_chains_of_short_hops(spark, stations, limits):
     located = [row for row in stations if is_located(row)]
     ids, places = np.array([row["id"] for row in located]), positions(located)
     links = (

@@ -11,8 +11,8 @@ from chargelens.quality.checks import count_failures
 from chargelens.quality.suite import SUITE
 from tests.planned import plan_of, run_with_plans
 
-# Connected components finish in a task once the graph has been shrunk to a checked size.
-USES_PYTHON = {"fast_charging_corridors", "charging_sites"}
+# These search or label with NumPy, on groups whose size Spark has bounded.
+USES_PYTHON = {"fast_charging_corridors", "charging_sites", "nearest_fast_charger"}
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def columns_read(plan):
 @pytest.mark.parametrize("name", all_queries())
 def test_no_query_pairs_all_rows_or_leaves_the_jvm(plans, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plans(name))
-    assert ("MapInArrow" in plans(name)) == (name in USES_PYTHON)
+    assert ("InArrow" in plans(name)) == (name in USES_PYTHON)
 
 
 def test_the_yearly_series_reads_few_columns_and_filters_in_the_scan(plans):
