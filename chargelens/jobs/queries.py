@@ -51,8 +51,8 @@ def station_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def station_refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: the run log of a refresh that was stopped and restarted.
 
-    One run settles the earlier polls. The next is stopped at the worst moment, with the table
-    replaced but its version not yet stored. A third starts from the saved state alone.
+    The polls arrive in two halves. The job is stopped at the worst moment of its first load, with
+    the table replaced but the version not yet stored, and starts again from saved state alone.
     """
     inputs = Inputs(spark, folder)
     polls, files = inputs.read("feed_polls"), inputs.read("station_payloads")
@@ -60,9 +60,9 @@ def station_refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
     locations = (f"{home}/stations", f"{home}/state")
     (middle,) = polls.agg(F.percentile_approx("poll_id", 0.5)).first()
 
-    StationRefresh(spark, *locations).run(polls.where(F.col("poll_id") <= middle), files)
     with suppress(_PlannedStop):
-        StationRefresh(spark, *locations, on_load=_stop).run(polls, files)
+        for arrived in (polls.where(F.col("poll_id") <= middle), polls):
+            StationRefresh(spark, *locations, on_load=_stop).run(arrived, files)
     return refresh_stations(inputs, *locations).run_log.read()
 
 

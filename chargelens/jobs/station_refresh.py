@@ -6,6 +6,9 @@ The steps are ordered so that a stop at any point is repaired by running the job
 2. replace the table with the last pull that loads, which supersedes any earlier one of a backlog;
 3. ask for the models to be rebuilt;
 4. log the polls and store the version, in one commit.
+
+The verdicts of step 1 are committed together with the table. After a stop behind step 2 the job
+therefore carries on with step 3, and neither reads nor loads the pull a second time.
 """
 
 import logging
@@ -65,6 +68,10 @@ def judge_polls(polls: Sequence[Row], last: Run, sound_pulls: Mapping[int, int])
     return runs
 
 
+def _last_load(runs: Sequence[Run]) -> Run | None:
+    return next((run for run in reversed(runs) if run.outcome == LOADED), None)
+
+
 def _sound_pulls(polls: Sequence[Row], stored: str | None, files: DataFrame) -> dict[int, int]:
     """Audit, in one job, the pulls from the first on that announces another version."""
     answered = (poll for poll in polls if poll.version is not None)
@@ -104,6 +111,7 @@ class StationRefresh:
 
     def run(self, polls: DataFrame, files: DataFrame) -> None:
         """Settle every poll after the last logged one."""
+        self._complete(self._interrupted_runs())
         while self._settle_pass(polls, files) == POLLS_PER_PASS:
             log.info("More polls may be waiting")
 
@@ -114,16 +122,26 @@ class StationRefresh:
         versions = polls.select("poll_id", station_feed.poll_version().alias("version"))
         waiting = versions.orderBy("poll_id").take(POLLS_PER_PASS)
         runs = judge_polls(waiting, last, _sound_pulls(waiting, last.stored_version, files))
-        if loads := [run for run in runs if run.outcome == LOADED]:
-            pull = station_feed.of_polls(files, [loads[-1].poll_id])
-            self.stations.replace(station_feed.read_stations(pull))
-            self._on_load(loads[-1])
-        if runs:
-            self._record(runs)
+        if load := _last_load(runs):
+            pull = station_feed.of_polls(files, [load.poll_id])
+            self.stations.replace(station_feed.read_stations(pull), runs=runs, after=last.poll_id)
+        self._complete(runs)
         return len(runs)
 
-    def _record(self, runs: Sequence[Run]) -> None:
-        self.run_log.append(small_frame(self.spark, runs, _LOG_SCHEMA), last_run=runs[-1]._asdict())
+    def _interrupted_runs(self) -> list[Run]:
+        """The runs that replaced the table, if the log still ends where it did before them."""
+        notes = self.stations.current().notes
+        if "runs" in notes and notes["after"] == self.last_run().poll_id:
+            return [Run(*run) for run in notes["runs"]]
+        return []
+
+    def _complete(self, runs: Sequence[Run]) -> None:
+        if not runs:
+            return
+        if load := _last_load(runs):
+            self._on_load(load)
+        entries = small_frame(self.spark, runs, _LOG_SCHEMA)
+        self.run_log.append(entries, last_run=runs[-1]._asdict())
         for run in runs:
             log.info("Poll %d (version %s): %s", run.poll_id, run.version, run.outcome)
 

@@ -83,11 +83,11 @@ def test_an_unchanged_version_reads_no_file(run_through, files):
 
 
 @pytest.mark.parametrize("step", [0, 1, 2], ids=["table", "rebuild request", "log and version"])
-def test_a_stop_at_any_step_loses_and_doubles_nothing(run_through, step):
+def test_a_stop_at_any_step_loses_and_doubles_nothing(spark, tmp_path, run_through, step):
     run_through(3)
     with pytest.raises(Stop), stop_before_write(step):
         run_through(7)
-    stopped = run_through(3)
+    stopped = StationRefresh(spark, tmp_path / "stations", tmp_path / "state")
     assert values(stopped.stations.read(), "id") == ([60, 61] if step else [1, 1, 2])
     assert values(stopped.run_log.read()) == LOG[:3]
 
@@ -95,10 +95,19 @@ def test_a_stop_at_any_step_loses_and_doubles_nothing(run_through, step):
     commits = (resumed.stations.current(), resumed.run_log.current())
     assert values(resumed.stations.read(), "id") == [60, 61]
     assert values(resumed.run_log.read()) == LOG[:7]
+    assert resumed.stations.current().number == 2
+    assert resumed.rebuild_requests.pending() >= 2
     again = run_through(7)
     assert (again.stations.current(), again.run_log.current()) == commits
 
 
+def test_a_restart_after_the_load_reads_no_file(run_through, files):
+    with pytest.raises(Stop), stop_before_write(1):
+        run_through(7)
+    unreadable = files.withColumn("body", F.raise_error("read").cast("string"))
+    assert values(run_through(7, unreadable).run_log.read()) == LOG[:7]
+
+
 def test_values_are_typed_and_blanks_become_null(spark):
     body = feed_file(
         feed_record(1, updated_at="2026-05-01T23:30+05:30", city="", ev_connector_types=["B", "A"]),
