@@ -31,6 +31,9 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

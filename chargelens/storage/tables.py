@@ -11,7 +11,7 @@ together with its rows. Nothing is ever deleted, and a table has one writer at a
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from uuid import uuid4
@@ -27,11 +27,16 @@ from chargelens.storage.scratch import scratch_path
 
 DELETED = "_deleted"
 _SEQUENCE = "_sequence"
+# This many appends are rewritten as one folder, this many of those as one again, and so on.
+APPENDS_PER_FOLDER = 16
 
 
 @dataclass(frozen=True)
 class Commit:
-    """What a table consists of. Number 0 stands for a table that was never written."""
+    """What a table consists of. Number 0 stands for a table that was never written.
+
+    `parts` are the folders that hold its rows, by name, and `changes` those of pending merges.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
@@ -40,6 +45,10 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
 class Table:
     """A table at a location. Given a schema, it reads as empty until it is first written."""
 
@@ -47,6 +56,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, location)
         self._declared_schema = schema
+        self._last_seen = Commit()
         self.location = self._folder.location
 
     @classmethod
@@ -55,8 +65,11 @@ class Table:
         return cls(spark, scratch_path(spark, name), *args, **kwargs)
 
     def current(self) -> Commit:
-        name = self._folder.last_name("commits/*.json")
-        return Commit(**json.loads(self._folder.read_text(f"commits/{name}"))) if name else Commit()
+        """The newest commit. The folder is listed only if someone else has added one."""
+        if self._folder.has(_commit_file(self._last_seen.number + 1)) or not self._last_seen.number:
+            if name := self._folder.last_name("commits/*.json"):
+                self._last_seen = Commit(**json.loads(self._folder.read_text(f"commits/{name}")))
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -83,13 +96,22 @@ class Table:
         return folder
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows. Small folders are combined on the way, so years of batches leave only dozens."""
         before = self.current()
-        parts = {**before.parts, str(before.number + 1): self._write(rows)}
-        self._commit(before, rows.schema, parts, before.changes, notes)
+        number = before.notes.get("appends", 0) + 1
+        span = 1
+        while number % (span * APPENDS_PER_FOLDER) == 0:
+            span *= APPENDS_PER_FOLDER
+        parts = dict(before.parts)
+        recent = [name for name in parts if name.isdigit() and int(name) > number - span]
+        if recent:
+            rows = self._scan(self._schema(before), map(parts.pop, recent)).unionByName(rows)
+        parts[str(number)] = self._write(rows)
+        self._commit(before, rows.schema, parts, before.changes, {**notes, "appends": number})
 
     def add_notes(self, **notes: Any) -> None:
         before = self.current()
-        self._commit(before, StructType.fromJson(before.schema), before.parts, before.changes, notes)
+        self._commit(before, self._schema(before), before.parts, before.changes, notes)
 
     def folders(self) -> list[str]:
         return [self._resolve(folder) for folder in self.current().parts.values()]
@@ -110,7 +132,7 @@ class Table:
     def _resolve(self, folder: str) -> str:
         return f"{self.location}/{folder}" if folder.startswith("data/") else folder
 
-    def _scan(self, schema: StructType | str, folders: Collection[str]) -> DataFrame:
+    def _scan(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
     def _write(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -127,7 +149,9 @@ class Table:
         notes: dict[str, Any],
     ) -> None:
         after = Commit(before.number + 1, schema.jsonValue(), parts, changes, before.notes | notes)
-        self._folder.create_text(f"commits/{after.number:010d}.json", json.dumps(asdict(after)))
+        text = json.dumps(asdict(after))
+        self._folder.create_text(_commit_file(after.number), text)
+        self._last_seen = Commit(**json.loads(text))
 
 
 class PartitionedTable(Table):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chargelens.storage import scratch
+from chargelens.storage import scratch, tables
 from chargelens.storage.files import Folder
 from chargelens.storage.tables import DELETED, KeyedTable, PartitionedTable, Table
 from chargelens.storage.warehouse import CURATED, Warehouse
@@ -48,6 +48,24 @@ def test_a_reader_keeps_the_rows_that_it_started_with(spark, tmp_path):
     assert table.unused_folders() == [first]
 
 
+def test_a_reader_sees_what_another_writer_commits(spark, tmp_path):
+    reader, writer = Table(spark, tmp_path), Table(spark, tmp_path)
+    for key in (1, 2):
+        writer.replace(frame(spark, [(key, "a")], SCHEMA))
+        writer.add_notes(step=key)
+        assert (values(reader.read(), "key"), reader.note("step")) == ([key], key)
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_FOLDER", 2)
+    Table(spark, tmp_path).replace(frame(spark, [(0, "a")], SCHEMA))
+    for key in range(1, 10):
+        table = Table(spark, tmp_path)
+        table.append(frame(spark, [(key, "a")], SCHEMA))
+        assert values(table.read(), "key") == list(range(key + 1))
+        assert len(table.folders()) == 1 + key.bit_count()
+
+
 def test_a_control_file_is_created_only_once(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("commits/1.json", "first é")
