@@ -6,20 +6,21 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.measures import PORT_TIERS, ports
-from chargelens.functions.text import all_matches, split_codes
+from chargelens.functions.text import all_matches
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2025, 1, 1)
-# The model has a weight per label and bucket, so these two fix its size whatever the data's.
-MOST_LABELS = 128
-TOKEN_BUCKETS = 2**13
+# The model has a weight per label and token bucket, and every task gets a copy. With many labels
+# it takes fewer buckets, so that it never exceeds 8 MB.
+MOST_WEIGHTS = 2**20
+MOST_BUCKETS, FEWEST_BUCKETS = 2**13, 2**4
 SMOOTHING = 0.3
 
 
@@ -42,6 +43,8 @@ def role(test_from: date) -> Column:
 
 
 def tokens() -> Column:
+    """The words of the name, and one token each for network, size per tier and connectors."""
+
     def text(column: str) -> Column:
         return F.coalesce(column, F.lit(""))
 
@@ -52,20 +55,24 @@ def tokens() -> Column:
     facts = F.array(
         F.concat(F.lit("network="), text("ev_network")),
         F.concat_ws("/", F.lit("ports"), *map(size_class, PORT_TIERS)),
-        F.concat_ws("/", F.lit("plugs"), F.sort_array(split_codes(text("ev_connector_types")))),
+        F.concat(F.lit("plugs="), F.replace(F.upper(text("ev_connector_types")), F.lit(" "))),
     )
     return F.concat(words, facts)
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes on hashed tokens, in one aggregation; None if there is nothing to learn."""
-    counts = labelled.groupBy("facility_type").count().orderBy(F.desc("count"), "facility_type")
-    labels = [row.facility_type for row in counts.take(MOST_LABELS)]
+    most_labels = MOST_WEIGHTS // FEWEST_BUCKETS
+    distinct = labelled.select("facility_type").distinct().orderBy("facility_type")
+    labels = [label for (label,) in distinct.take(most_labels + 1)]
     if not labels:
         return None
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS)
-    label = F.array_position(F.lit(labels), F.col("facility_type")) - 1
-    examples = labelled.select(tokens().alias("tokens"), label.alias("label")).where("label >= 0")
+    if len(labels) > most_labels:
+        raise ValueError(f"facility_type is no category: it has over {most_labels} values")
+    buckets = min(MOST_BUCKETS, MOST_WEIGHTS // len(labels))
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
+    numbering = StringIndexerModel.from_labels(labels, "facility_type", "label")
+    examples = numbering.transform(labelled).select(tokens().alias("tokens"), "label")
     bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
     return PipelineModel([hashing, bayes.fit(hashing.transform(examples)), naming])

@@ -1,5 +1,6 @@
 """Kinds of data check, and how to evaluate many of them in one pass over a table."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -45,12 +46,11 @@ class ParentCheck(RowCheck):
 
     @property
     def failure(self) -> str:
-        return f"{self.column_name} IS NOT NULL AND {self._match} IS NULL"
+        return f"{self.column_name} IS NOT NULL AND {self._match} IS NOT TRUE"
 
     def prepare(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        keys = tables[self.parent].select(F.col(self.parent_column).alias(self._match)).distinct()
-        condition = F.col(self.column_name) == F.col(self._match)
-        return rows.join(broadcast_if_small(keys), condition, "left")
+        keys = broadcast_if_small(tables[self.parent].select(self.parent_column))
+        return rows.withColumn(self._match, F.col(self.column_name).isin(keys))
 
 
 @dataclass(frozen=True)
@@ -109,27 +109,30 @@ def count_failures(rows: DataFrame, checks: Sequence[Check], tables: Tables) ->
     """A single row with each check's number of failures, in the order of `checks`.
 
     The table is read once, however many checks it has. `tables` supplies their parent tables.
+
+    Every row leaves a mark for each row check that it fails, and one with its key for each key
+    check. Counting equal marks then answers all checks, and only keys and counts are shuffled.
     """
-    named = {f"failures_{index}": check for index, check in enumerate(checks)}
-    row_checks = {name: check for name, check in named.items() if isinstance(check, RowCheck)}
-    key_checks = {name: check for name, check in named.items() if isinstance(check, KeyCheck)}
-    for check in row_checks.values():
-        rows = check.prepare(rows, tables)
-    failing_rows = [f"count_if({check.failure}) AS {name}" for name, check in row_checks.items()]
-    if not key_checks:
-        return rows.selectExpr(*failing_rows)
-
-    # Each key is a grouping set. Every set sees all rows, so failing rows are taken from the first.
-    keys = list(dict.fromkeys(tuple(sorted(check.columns)) for check in key_checks.values()))
-    columns = sorted({column for key in keys for column in key})
-
-    def in_set(key: Sequence[str]) -> str:
-        bits = "".join("0" if column in key else "1" for column in columns)
-        return f"_set = {int(bits, 2)}"
-
-    groups = rows.groupingSets([list(key) for key in keys], *columns).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("row_count"), *map(F.expr, failing_rows)
+    marks, totals, checks_of_column = [], [], defaultdict(list)
+    for number, check in enumerate(checks):
+        if isinstance(check, KeyCheck):
+            marks.append(str(number))
+            totals.append(f"count_if(_check = {number} AND {check.failure})")
+            for column in check.columns:
+                checks_of_column[column].append(number)
+        else:
+            rows = check.prepare(rows, tables)
+            marks.append(f"IF({check.failure}, {number}, NULL)")
+            totals.append(f"coalesce(sum(row_count) FILTER (WHERE _check = {number}), 0)")
+
+    keys = [
+        F.when(F.col("_check").isin(numbers), F.col(column)).alias(column)
+        for column, numbers in checks_of_column.items()
+    ]
+    return (
+        rows.selectExpr(f"explode(array({', '.join(marks)})) AS _check", *checks_of_column)
+        .dropna(subset="_check")
+        .groupBy("_check", *keys)
+        .agg(F.count("*").alias("row_count"))
+        .selectExpr(*(f"{total} AS failures_{number}" for number, total in enumerate(totals)))
     )
-    totals = {name: f"sum({name}) FILTER (WHERE {in_set(keys[0])})" for name in row_checks}
-    totals |= {n: f"count_if({in_set(c.columns)} AND {c.failure})" for n, c in key_checks.items()}
-    return groups.selectExpr(*(f"coalesce({totals[name]}, 0) AS {name}" for name in named))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.strict_json import json_string
+from chargelens.functions.measures import zero_if_null
 from chargelens.operators.joins import measured
 from chargelens.schemas import STATION_COLUMNS
 from chargelens.sources import station_feed
@@ -28,23 +28,24 @@ def field_faults(files: DataFrame) -> DataFrame:
 
 def key_drift(files: DataFrame) -> DataFrame:
     """Per pull and top-level record key: how often it is present, absent, null and empty."""
-    name, value = F.col("field_name"), F.col("value")
-    # Every record also yields a null name, whose count is the number of the pull's records.
-    names = F.array_union(F.map_keys("record"), F.array(F.lit(None)))
-    counts = materialize(
-        station_feed.parse_records(files, "map<string, variant>")
+    name, value, place = F.col("field_name"), F.col("value"), F.col("place")
+    keys = F.map_keys("record")
+    # Read as text, only a JSON null is null and only the empty string is empty.
+    fields = (
+        station_feed.parse_records(files, "map<string, string>")
         .where(station_feed.is_record())
-        .withColumn("field_name", F.explode_outer(names))
-        .withColumn("value", F.try_element_at("record", name))
-        .groupBy("poll_id", "field_name")
-        .agg(
-            F.count("*").alias("present"),
-            F.count_if(F.is_variant_null(value)).alias("null_values"),
-            F.count_if(json_string(value) == "").alias("empty_strings"),
-        ),
-        "key-counts",
+        .withColumn("repeats_a_key", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode_outer("record").alias("place", "field_name", "value"))
+        .where(F.when(F.col("repeats_a_key"), F.array_position(keys, name) > place).otherwise(True))
     )
-    records = counts.where(name.isNull()).selectExpr("poll_id", "present AS records")
+    counts = fields.groupBy("poll_id", "field_name").agg(
+        F.count("*").alias("present"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.count_if(value == "").alias("empty_strings"),
+        F.count_if(zero_if_null(place) == 0).alias("records_begun"),
+    )
+    counts = materialize(counts, "key-counts")
+    records = counts.groupBy("poll_id").agg(F.sum("records_begun").alias("records"))
     return (
         counts.where(name.isNotNull())
         .join(measured(records), "poll_id")

@@ -1,5 +1,6 @@
 """Sketches against exact counts, and learned models against held-out rows."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -212,6 +213,16 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     assert predictions("one-label", [recent, station(2, facility_type="INN")]) == ["INN", "INN"]
 
 
+def test_even_the_rarest_of_many_labels_is_learned(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+    rows = [station(station_name=f"{word} {word}x {word}y", facility_type=word) for word in words]
+    stations = frame(spark, rows * 3 + rows[:-1], "stations")
+
+    scored = facility_types.score(stations, facility_types.train(stations))
+
+    assert scored.where("predicted_type != facility_type").count() == 0
+
+
 def test_segments_are_compact_and_cities_lie_nearest_their_own(spark, folder):
     expected = sql_result(
         "known_stations",
