@@ -5,7 +5,7 @@ dimensions needs no special case for the poles or for longitude 180.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,26 +13,34 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# Coordinates by axis: what `cartesian` returns, or a struct column of that.
+Point = Mapping[str, Column] | Column
+
 
 def has_position() -> Column:
     """Both coordinates are known and in range, and they are not the placeholder (0, 0)."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return in_range & ((latitude != 0) | (longitude != 0))
+    return in_range(latitude, longitude) & ((latitude != 0) | (longitude != 0))
+
+
+def in_range(latitude: Column, longitude: Column) -> Column:
+    return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
-def cartesian() -> dict[str, Column]:
-    """A row's position as `AXES`, in kilometres from the Earth's centre."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+def cartesian(
+    latitude: Column | str = "latitude", longitude: Column | str = "longitude"
+) -> dict[str, Column]:
+    """A position as `AXES`, in kilometres from the Earth's centre."""
+    north, east = F.radians(latitude), F.radians(longitude)
     return {
-        "x": F.cos(latitude) * F.cos(longitude) * EARTH_RADIUS_KM,
-        "y": F.cos(latitude) * F.sin(longitude) * EARTH_RADIUS_KM,
-        "z": F.sin(latitude) * EARTH_RADIUS_KM,
+        "x": F.cos(north) * F.cos(east) * EARTH_RADIUS_KM,
+        "y": F.cos(north) * F.sin(east) * EARTH_RADIUS_KM,
+        "z": F.sin(north) * EARTH_RADIUS_KM,
     }
 
 
-def straight_km(one: Sequence[Column], other: Sequence[Column]) -> Column:
-    x, y, z = (a - b for a, b in zip(one, other))
+def straight_km(one: Point, other: Point) -> Column:
+    x, y, z = (one[axis] - other[axis] for axis in AXES)
     return F.sqrt(x * x + y * y + z * z)
 
 

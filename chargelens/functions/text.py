@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _WORD = r"(?s).*?[\s\p{Punct}&&[^'`=]]|.+"
 # A code runs from comma to comma, without the spaces at either end.
 _CODE = "[^, ](?:[^,]*[^, ])?"
+# Five digits, of which up to two leading zeros may be lost, and perhaps four more.
+_ZIP = r"^ *([0-9]{3,5})(?:-?[0-9]{4})? *\z"
 
 
 def all_matches(text: Column | str, pattern: str) -> Column:
@@ -31,9 +33,22 @@ def split_codes(text: Column) -> Column:
     return F.array_distinct(all_matches(F.upper(text), _CODE))
 
 
-def city_key(city: Column | str = "city") -> Column:
-    """A city's name without outer spaces and in lower case; null if nothing is left."""
-    return F.lower(blank_to_null(F.trim(city)))
+def name_key(name: Column | str) -> Column:
+    """A name without outer spaces and in lower case; null if nothing is left."""
+    return F.lower(blank_to_null(F.trim(name)))
+
+
+def city_key() -> Column:
+    return name_key("city")
+
+
+def network_key() -> Column:
+    return name_key("ev_network")
+
+
+def zip5(code: Column | str) -> Column:
+    """The five-digit ZIP code, with its leading zeros restored; null if the text is not one."""
+    return F.lpad(blank_to_null(F.regexp_extract(code, _ZIP, 1)), 5, "0")
 
 
 def title_case(lowered: Column | str) -> Column:

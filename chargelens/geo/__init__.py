@@ -1 +1 @@
-"""Coverage on the map. These jobs go by coordinates alone, so state borders play no part."""
+"""Coverage on the map, and the coordinates that it rests on."""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.geo import distances, grid
+from chargelens.geo import distances, grid, positions
+from chargelens.plans.models import Models
 from chargelens.sources.inputs import Inputs
 
 
@@ -24,3 +25,8 @@ def nearest_fast_charger(spark: SparkSession, folder: str) -> DataFrame:
 def charging_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Stations grouped into physical sites by hops of 50 metres, so that a hub counts once."""
     return distances.sites(Inputs(spark, folder).read("stations"))
+
+
+def misplaced_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations with missing or impossible coordinates, repaired where a slip explains them."""
+    return positions.misplaced(Models.of_folder(spark, folder)["stg_stations"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.defaults import AS_OF
-from chargelens.history import changes
+from chargelens.history import changes, outages
 from chargelens.history.city_totals import CityTotals
 from chargelens.history.station_versions import StationVersions
 from chargelens.sources.inputs import Inputs
@@ -42,7 +42,17 @@ def series_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def outage_spells(spark: SparkSession, folder: str) -> DataFrame:
     """How long stations stay temporarily unavailable, and how each outage ends."""
-    return changes.outages(_snapshots(spark, folder))
+    return outages.spells(_snapshots(spark, folder))
+
+
+def network_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of days on which each network's built stations were open."""
+    return outages.availability(_snapshots(spark, folder))
+
+
+def outage_recovery_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How quickly each network repairs its outages, counting those that are still going on."""
+    return outages.recovery_curves(_snapshots(spark, folder))
 
 
 def station_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import narrowed_to
+from chargelens.operators.joins import broadcast_if_small
 from chargelens.storage.scratch import materialize
 
 
@@ -22,15 +22,16 @@ def one_edit_apart(words: DataFrame, group: str, word: str) -> DataFrame:
     belongs to one word alone, which a count over their hashes shows before any row is shuffled.
     """
     text, place = F.col(word), F.col("place")
-    rests = (
-        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("dropped", F.when(place > 0, F.substr(text, place, F.lit(1))))
-        .where((place == 0) | _is_letter(text, place))
-        .withColumn("rest", F.concat(F.left(text, place - 1), F.substr(text, place + 1)))
-        .withColumn("hash", F.xxhash64(group, "rest"))
-    )
+    rest = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+    rests = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    # As a generator's output, the hash is not computed again by the joins' null filters.
+    rests = rests.withColumn("hash", F.explode(F.array(F.xxhash64(group, rest))))
     shared = materialize(rests.groupBy("hash").count().where("count > 1"), "shared-rests")
-    rests = narrowed_to(rests, shared, "hash")
+    rests = materialize(
+        rests.join(broadcast_if_small(shared), "hash", "left_semi")
+        .withColumns({"rest": rest, "dropped": F.when(place > 0, F.substr(text, place, F.lit(1)))}),
+        "rests",
+    ).where((place == 0) | _is_letter(text, place))
     meeting = ["hash", group, "rest"]
 
     def side(name: str) -> DataFrame:

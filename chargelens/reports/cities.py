@@ -12,7 +12,7 @@ from chargelens.functions.measures import (
     ratios,
     sums,
 )
-from chargelens.functions.text import city_key
+from chargelens.functions.text import city_key, zip5
 from chargelens.operators.ranking import top_n
 from chargelens.plans.facts import in_named_cities
 from chargelens.plans.marts import city_order
@@ -49,6 +49,16 @@ def without_fast_charging(stations: DataFrame) -> DataFrame:
     )
 
 
+def by_zip(stations: DataFrame) -> DataFrame:
+    """Supply per state and five-digit ZIP code, for the gaps that a large city's total hides.
+
+    Stations without a usable code form one null code per state, so that the state adds up.
+    """
+    return stations.groupBy("state_fips", zip5("zip").alias("zip5")).agg(
+        *measures("total_stations", "stations_open", "stations_with_dcfast", "total_ports")
+    )
+
+
 def port_mix(stations: DataFrame, states: DataFrame) -> DataFrame:
     """Port tiers and DC fast penetration by city, state, region and nation.
 

@@ -20,6 +20,7 @@ from chargelens.storage.scratch import materialize
 
 SAME_PLACE_KM = 40.0
 SHORTEST_CORRECTED_TO = 5
+_SQUARE_DEGREES = 181 * 361
 
 # Postal abbreviations of words in place names.
 ABBREVIATIONS = {
@@ -110,25 +111,28 @@ def resolve_aliases(stations: DataFrame) -> DataFrame:
 
 
 def _names(stations: DataFrame) -> DataFrame:
-    """Each name with its stations and their median position, which stray coordinates cannot move."""
-    medians = [
-        F.percentile_approx(F.when(has_position(), F.col(name)), 0.5, 100).alias(name)
-        for name in ("latitude", "longitude")
-    ]
-    by_key = (
+    """Each name with its stations and its `centre`, which stray coordinates cannot move.
+
+    That is the mean position in the square degree that holds most of the name's stations.
+    """
+    coordinates = ("latitude", "longitude")
+    square = F.when(has_position(), F.expr("floor(latitude + 90) * 361 + floor(longitude + 180)"))
+    by_square = (
         in_named_cities(stations)
-        .groupBy("state_fips", "city_key")
-        .agg(F.count("*").alias("stations"), F.count_if(has_position()).alias("located"), *medians)
+        .groupBy("state_fips", "city_key", square.alias("square"))
+        .agg(F.count("*").alias("stations"), *(F.avg(name).alias(name) for name in coordinates))
     )
-    centre = F.struct(*(value.alias(axis) for axis, value in cartesian().items()))
+    fullest = F.col("stations") * _SQUARE_DEGREES + F.col("square")
     return (
-        by_key.groupBy("state_fips", title_case("city_key").alias("city"))
+        by_square.groupBy("state_fips", title_case("city_key").alias("city"))
         .agg(
             F.sum("stations").alias("total_stations"),
-            F.sum("located").alias("located"),
-            F.max_by(centre, "located").alias("centre"),
+            F.max(fullest).alias("located"),
+            *(F.max_by(name, fullest).alias(name) for name in coordinates),
         )
+        .withColumn("centre", F.struct(*(value.alias(axis) for axis, value in cartesian().items())))
         .withColumn("reading", reading(F.lower("city")))
+        .drop(*coordinates)
     )
 
 
@@ -140,7 +144,7 @@ def _corrections(readings: DataFrame) -> DataFrame:
         text = F.col(f"{side}.reading")
         return F.struct(f"{side}.stations", F.length(text).alias("length"), text)
 
-    apart = straight_km(*([F.col(f"{side}.centre.{a}") for a in AXES] for side in ("left", "right")))
+    apart = straight_km(F.col("left.centre"), F.col("right.centre"))
     return (
         one_edit_apart(readings.drop("canonical_city"), "state_fips", "reading")
         .where(standing("left") < standing("right"))

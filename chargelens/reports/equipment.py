@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargelens.functions.measures import measures, safe_ratio, sums
-from chargelens.functions.text import split_codes
+from chargelens.functions.exact import wide
+from chargelens.functions.measures import is_open, measures, safe_ratio, sums
+from chargelens.functions.text import network_key, split_codes
 from chargelens.operators.joins import measured
 from chargelens.operators.ranking import with_ranks
 
@@ -26,6 +27,31 @@ def network_shares(stations: DataFrame) -> DataFrame:
     )
 
 
+def concentration(stations: DataFrame) -> DataFrame:
+    """How much each state's open stations depend on a few networks, however those are spelt.
+
+    `hhi` is the Herfindahl-Hirschman index, the sum of the networks' squared percentage shares. It
+    is 10,000 where one network runs everything. Stations that name no network are left out.
+    """
+    own, in_state = F.col("stations"), F.sum("stations")
+    leader = F.min(F.struct(-own, "network_key"))["network_key"]
+    squares = F.sum(wide(own) * own).cast("double")
+    return (
+        stations.where(is_open())
+        .groupBy("state_fips", network_key().alias("network_key"))
+        .agg(F.count("*").alias("stations"))
+        .dropna(subset="network_key")
+        .groupBy("state_fips")
+        .agg(
+            F.count("*").alias("networks"),
+            in_state.alias("stations_open"),
+            leader.alias("leading_network"),
+            safe_ratio(F.max(own), in_state, 100).alias("leader_share_pct"),
+            (squares * 10_000 / in_state / in_state).alias("hhi"),
+        )
+    )
+
+
 def connector_coverage(stations: DataFrame) -> DataFrame:
     """How many of each state's stations offer each connector.
 

@@ -31,6 +31,11 @@ def cities_without_fast_charging(spark: SparkSession, folder: str) -> DataFrame:
     return cities.without_fast_charging(_model(spark, folder, "stg_stations"))
 
 
+def coverage_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations and ports per state and five-digit ZIP code, however the code was written."""
+    return cities.by_zip(_model(spark, folder, "stg_stations"))
+
+
 def port_mix_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Port tiers and DC fast penetration at city, state, region and national level."""
     models = Models.of_folder(spark, folder)
@@ -62,6 +67,13 @@ def new_station_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return states.allocate_stations(_supply_and_demand(spark, folder))
 
 
+def planned_buildout(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's planned stations by when they are due, and how far they would close its gap."""
+    models = Models.of_folder(spark, folder)
+    adoption = models["fct_ev_adoption_by_state_year"]
+    return states.planned_buildout(models["stg_stations"], adoption, AS_OF)
+
+
 def region_growth_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Station stock against registered EVs per region and year."""
     models = Models.of_folder(spark, folder)
@@ -86,6 +98,11 @@ def network_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return equipment.network_shares(_model(spark, folder, "stg_stations"))
 
 
+def network_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each state's open stations depend on a few networks."""
+    return equipment.concentration(_model(spark, folder, "stg_stations"))
+
+
 def connector_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many stations in each state offer each connector type."""
     return equipment.connector_coverage(_model(spark, folder, "stg_stations"))

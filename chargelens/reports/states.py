@@ -1,12 +1,14 @@
 """Supply against demand: national figures, under-served states and where to build next."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.functions.exact import fraction_order, quotient_up, wide
-from chargelens.functions.measures import is_open, measures, ratios, safe_ratio
+from chargelens.functions.measures import has_status, is_open, measures, ratios, safe_ratio
 from chargelens.plans.marts import latest_adoption
-from chargelens.schemas import TERRITORY
+from chargelens.schemas import OPEN, PLANNED, TERRITORY
 
 STATIONS_PER_NEW_ONE = 10
 
@@ -47,6 +49,35 @@ def supply_and_demand(stations: DataFrame, adoption: DataFrame) -> DataFrame:
     )
 
 
+def planned_buildout(stations: DataFrame, adoption: DataFrame, as_of: date) -> DataFrame:
+    """When each state's planned stations are due, and its EVs per station once all are open.
+
+    A planned station is overdue if its opening date is not after `as_of`.
+    """
+    opens, in_a_year = F.col("open_date"), F.add_months(F.lit(as_of), 12)
+    timing = {
+        "overdue": opens <= as_of,
+        "due_in_12_months": (opens > as_of) & (opens <= in_a_year),
+        "due_later": opens > in_a_year,
+        "undated": opens.isNull(),
+    }
+    supply = (
+        stations.where(has_status(OPEN, PLANNED))
+        .groupBy("state_fips")
+        .agg(
+            *measures("stations_open", "stations_planned"),
+            *(F.count_if(has_status(PLANNED) & due).alias(name) for name, due in timing.items()),
+        )
+    )
+    demand = latest_adoption(adoption).select("state_fips", "total_ev_count")
+    all_built = F.col("stations_open") + F.col("stations_planned")
+    return supply.join(demand, "state_fips", "left").select(
+        "*",
+        *ratios("evs_per_open_station"),
+        safe_ratio(F.col("total_ev_count"), all_built).alias("evs_per_station_when_built"),
+    )
+
+
 def shortfalls(balance: DataFrame) -> DataFrame:
     """Rank states by EVs per open station, with the stations each lacks at the national ratio."""
     stations, evs = F.col("stations_open"), F.col("total_ev_count")

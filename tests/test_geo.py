@@ -7,9 +7,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chargelens.geo import distances, grid
+from chargelens.geo import distances, grid, queries
 from chargelens.operators import linkage, partitions
-from tests.builders import MANY_PARTITIONS, frame, keyed, read_input, settings, station, values
+from tests.builders import (
+    MANY_PARTITIONS,
+    frame,
+    keyed,
+    read_input,
+    settings,
+    station,
+    values,
+    write_inputs,
+)
 from tests.graphs import least_connected
 
 METRE = 1 / 111_195
@@ -165,3 +174,38 @@ def test_corridors_do_not_wrap_at_the_date_line(spark):
     rows = [station(latitude=lat, longitude=lon, ev_dc_fast_num=1) for lat, lon in places]
     found = grid.corridors(frame(spark, rows, "stations"))
     assert values(found, "cell_row", "cell_col", "cell_count") == [(79, -1440, 3), (80, 1440, 1)]
+
+
+def test_misplaced_stations_are_explained_and_repaired(spark, tmp_path):
+    # These coordinates are corrupted on purpose; the state lies around (40, -100).
+    expected = {
+        (None, -100.0): ("missing", None, None, None),
+        (0.0, 0.0): ("placeholder", None, None, None),
+        (400.0, -100.0): ("out_of_range", None, None, None),
+        (-101.0, 41.0): ("out_of_range", "swapped", 41.0, -101.0),
+        (41.0, 259.0): ("out_of_range", "longitude_0_to_360", 41.0, -101.0),
+        (-89.0, 41.0): ("outside_state", "swapped", 41.0, -89.0),
+        (41.0, 101.0): ("outside_state", "longitude_sign", 41.0, -101.0),
+        (-41.0, -101.0): ("outside_state", "latitude_sign", 41.0, -101.0),
+        (55.0, -100.0): ("outside_state", None, None, None),
+    }
+    places = [*expected, (40.1, -99.9), (40.2, -99.8), (53.0, -100.0)]
+    rows = [station(n, latitude=north, longitude=east) for n, (north, east) in enumerate(places)]
+    rows += [station(98, state="BI", latitude=None), station(99, state="FI", latitude=-41.0)]
+
+    found = values(queries.misplaced_stations(spark, write_inputs(tmp_path, stations=rows)))
+
+    assert {row[2:4]: row[4:] for row in found[:-1]} == expected
+    assert found[-1] == (98, "02", None, -100.0, "missing", None, None, None)
+
+
+def test_every_station_in_the_wrong_hemisphere_is_brought_back(spark, sample_folder):
+    found = queries.misplaced_stations(spark, sample_folder).where("longitude > 0")
+    known = {row["state_abbr"] for row in read_input(sample_folder, "dim_states")}
+    strays = [
+        row["id"]
+        for row in read_input(sample_folder, "stations")
+        if (row["longitude"] or 0) > 0 and (row["state"] or "").upper() in known
+    ]
+    assert strays
+    assert values(found.where("repaired_longitude < 0"), "station_id") == sorted(strays)
