@@ -216,9 +216,19 @@ def _print_queries() -> None:
             print(f"  {name:32}{query.__doc__.splitlines()[0]}")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargelens", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, arguments) in _commands.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -236,4 +246,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chargelens").setLevel(logging.INFO)
     run, _ = _commands[args.command]
-    return 0 if run(spark or build_session(args.master), args) else 1
+    return 0 if run(spark or build_session(args.master, dict(args.conf)), args) else 1

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chargelens.frames import small_frame
 from chargelens.operators.joins import broadcast_if_small
 from chargelens.operators.latest import greatest_per_key
 from chargelens.schemas import STATION_COLUMNS
-from chargelens.sources.inputs import small_frame
 from chargelens.storage.tables import Table
 
 APPLIED_NOTE = "applied_through"
@@ -48,9 +48,10 @@ def with_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def one_row_per_station(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each id's newest row per date; ties go to the greatest values in table order.
+    """The `columns` of each id's newest row per date.
 
-    Columns that stand after the last one asked for cannot change the answer and are not read.
+    Ties go to the greatest values in table order, so columns that stand after the last one asked
+    for cannot change the answer and are not read.
     """
     last = max(STATION_COLUMNS.index(name) for name in (*columns, "updated_at"))
     needed = snapshots.select("snapshot_date", *STATION_COLUMNS[: last + 1])

@@ -12,21 +12,26 @@ therefore carries on with step 3, and neither reads nor loads the pull a second
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chargelens.frames import small_frame
 from chargelens.jobs.rebuild_requests import RebuildRequests
 from chargelens.schemas import STATIONS
-from chargelens.sources import station_feed
-from chargelens.sources.inputs import Inputs, small_frame
+from chargelens.sources.inputs import Inputs
+from chargelens.sources.station_feed import Pulls, of_polls, poll_version
+from chargelens.storage.scratch import temporarily_stored
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+PullReader = Callable[[Sequence[int]], Pulls]
+
 FAILED, SKIPPED, REJECTED, LOADED = "failed", "skipped", "rejected", "loaded"
 
 # Polls are the job's control records, one a day; a longer backlog is settled in several passes.
@@ -72,14 +77,16 @@ def _last_load(runs: Sequence[Run]) -> Run | None:
     return next((run for run in reversed(runs) if run.outcome == LOADED), None)
 
 
-def _sound_pulls(polls: Sequence[Row], stored: str | None, files: DataFrame) -> dict[int, int]:
-    """Audit, in one job, the pulls from the first on that announces another version."""
+def _polls_to_audit(polls: Sequence[Row], stored_version: str | None) -> list[int]:
+    """The answered polls from the first on that announces another version."""
     answered = (poll for poll in polls if poll.version is not None)
-    poll_ids = [poll.poll_id for poll in dropwhile(lambda poll: poll.version == stored, answered)]
-    if not poll_ids:
-        return {}
+    return [poll.poll_id for poll in dropwhile(lambda p: p.version == stored_version, answered)]
+
+
+def _sound_pulls(pulls: Pulls) -> dict[int, int]:
+    """The number of rows that each sound pull would load, by poll."""
     sound = {}
-    for audit in station_feed.audit_pulls(station_feed.of_polls(files, poll_ids)).collect():
+    for audit in pulls.audit().collect():
         if audit.is_sound:
             sound[audit.poll_id] = audit.records_in_scope
         else:
@@ -87,6 +94,24 @@ def _sound_pulls(polls: Sequence[Row], stored: str | None, files: DataFrame) ->
     return sound
 
 
+@contextmanager
+def _pull_reader(files: DataFrame, poll_ids: Sequence[int]) -> Iterator[PullReader]:
+    """A way to read any of these polls' pulls.
+
+    On a normal day there is one. It is parsed once and kept for both the audit and the load. Of a
+    backlog nothing is kept, since all its pulls are audited but only one is loaded.
+    """
+
+    def parse(wanted: Sequence[int]) -> Pulls:
+        return Pulls.parse(of_polls(files, wanted))
+
+    if len(poll_ids) == 1:
+        with temporarily_stored(parse(poll_ids).records, "pull") as records:
+            yield lambda wanted: Pulls(records)
+    else:
+        yield parse
+
+
 class StationRefresh:
     """The raw station table at `target`, with its run log and version under `version_store`.
 
@@ -119,12 +144,14 @@ class StationRefresh:
         last = self.last_run()
         if last.poll_id is not None:
             polls = polls.where(F.col("poll_id") > last.poll_id)
-        versions = polls.select("poll_id", station_feed.poll_version().alias("version"))
+        versions = polls.select("poll_id", poll_version().alias("version"))
         waiting = versions.orderBy("poll_id").take(POLLS_PER_PASS)
-        runs = judge_polls(waiting, last, _sound_pulls(waiting, last.stored_version, files))
-        if load := _last_load(runs):
-            pull = station_feed.of_polls(files, [load.poll_id])
-            self.stations.replace(station_feed.read_stations(pull), runs=runs, after=last.poll_id)
+        poll_ids = _polls_to_audit(waiting, last.stored_version)
+        with _pull_reader(files, poll_ids) as pulls_of:
+            runs = judge_polls(waiting, last, _sound_pulls(pulls_of(poll_ids)) if poll_ids else {})
+            if load := _last_load(runs):
+                rows = pulls_of([load.poll_id]).stations()
+                self.stations.replace(rows, runs=runs, after=last.poll_id)
         self._complete(runs)
         return len(runs)
 

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.concurrency import map_concurrently
+from chargelens.frames import small_frame
 from chargelens.operators.kd_tree import KdTree, coordinates
 from chargelens.operators.partitions import groups_for
-from chargelens.sources.inputs import small_frame
 from chargelens.storage.scratch import materialize
 
 # These bound what is collected and sent to every task, at about 100 MB for the largest input.
@@ -111,8 +111,12 @@ class _Tiles:
         visitors = self._route(probes).join(shards, "tile").withColumn("shard", own_shard)
         residents = self._targets.join(shards, "tile").withColumn("shard", every_shard)
         schema = f"{probes.select(*keys).schema.toDDL()}, label long, distance double"
-        left, right = (side.drop("shards").groupBy("tile", "shard") for side in (visitors, residents))
-        return left.cogroup(right).applyInArrow(search_shard, schema)
+        return (
+            visitors.drop("shards")
+            .groupBy("tile", "shard")
+            .cogroup(residents.drop("shards").groupBy("tile", "shard"))
+            .applyInArrow(search_shard, schema)
+        )
 
     def _place(self, targets: DataFrame) -> DataFrame:
         axes, tree, depth = self._axes, self._tree, self._depth

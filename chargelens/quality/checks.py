@@ -81,7 +81,8 @@ def not_null(column: str) -> RowCheck:
 
 
 def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
-    return RowCheck("accepted_values", column, f"{column} IN ({', '.join(map(sql_literal, values))})")
+    listed = ", ".join(map(sql_literal, values))
+    return RowCheck("accepted_values", column, f"{column} IN ({listed})")
 
 
 def expression(column: str, test: str, where: str | None = None) -> RowCheck:

@@ -58,7 +58,7 @@ def source_freshness(stations: DataFrame, population: DataFrame, checked_at: dat
 
 
 def network_freshness(stations: DataFrame, checked_at: datetime) -> DataFrame:
-    """Grade each network in each state, since one busy network keeps the whole feed looking fresh."""
+    """Grade each network in each state, as one busy network keeps the whole feed looking fresh."""
 
     def age(instant: str) -> Column:
         return micros_between(F.col(instant), F.lit(checked_at)) / MICROS_PER_SECOND

@@ -114,4 +114,4 @@ def feed_key_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def pull_soundness(spark: SparkSession, folder: str) -> DataFrame:
     """Per pull: its bad files and faulty records, and whether the refresh would accept it."""
-    return station_feed.audit_pulls(_station_files(spark, folder))
+    return station_feed.Pulls.parse(_station_files(spark, folder)).audit()

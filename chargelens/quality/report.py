@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.concurrency import map_concurrently
+from chargelens.frames import small_frame
 from chargelens.quality.checks import Tables, count_failures
 from chargelens.quality.suite import SUITE
-from chargelens.sources.inputs import small_frame
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)

@@ -101,7 +101,7 @@ def unmatched_state_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reconcile_layers(stations: DataFrame, as_of: date) -> DataFrame:
-    """Account for each state's stations: in the city fact or not, in the yearly series or why not."""
+    """Each state's stations: in the city fact or not, and in the yearly series or why not."""
     year = F.year("open_date")
     operational = is_operational().eqNullSafe(True)
     groups = {
@@ -114,7 +114,8 @@ def reconcile_layers(stations: DataFrame, as_of: date) -> DataFrame:
         "in_series": operational & year.between(FIRST_YEAR, as_of.year),
     }
     return stations.groupBy("state_fips").agg(
-        *measures("total_stations"), *(F.count_if(test).alias(name) for name, test in groups.items())
+        *measures("total_stations"),
+        *(F.count_if(test).alias(name) for name, test in groups.items()),
     )
 
 

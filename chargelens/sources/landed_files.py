@@ -7,14 +7,19 @@
 
 A failed request goes one folder deeper, as in `poll_id=8/http_status=503/reply.json`; once one
 does, all of that table must.
+
+One task reads a whole JSON file. A very large pull should therefore land as many files, or as
+`.jsonl` files of one record per line, which Spark can split. Those declare no count to check, and
+each line is judged as a file of its own.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.frames import small_frame
 from chargelens.schemas import INPUT_TABLES
-from chargelens.sources.inputs import Inputs, small_frame
-from chargelens.sources.station_feed import HTTP_OK
+from chargelens.sources.inputs import Inputs
+from chargelens.sources.station_feed import HTTP_OK, envelope_of
 
 # Per table: the columns that take a file's text and its modification time.
 _FILE_COLUMNS = {
@@ -23,6 +28,7 @@ _FILE_COLUMNS = {
     "population_payloads": ("body", "fetched_at"),
     "reference_files": ("body", "saved_at"),
 }
+_JSON_LINES = ".jsonl"
 
 
 class LandedFiles(Inputs):
@@ -37,7 +43,7 @@ class LandedFiles(Inputs):
             text_column: F.col("value"),
             time_column: F.col("modified_at"),
             "file_name": F.substring_index("path", "/", -1),
-            "file_id": F.xxhash64("path"),
+            "file_id": F.xxhash64("path", "value"),
             "http_status": F.lit(HTTP_OK),
             **{name: F.col(name) for name in files.columns},
         }
@@ -47,18 +53,32 @@ class LandedFiles(Inputs):
 
     def _texts(self, table: str) -> DataFrame:
         """Every file's text as `value`, with its `path` and the columns that its folders name."""
-
-        def path(uri: str) -> Column:
-            return F.substring_index(uri, f"/{table}/", -1).alias("path")
-
-        scan = self.spark.read.text(f"{self.folder}/{table}", wholetext=True)
+        folder = f"{self.folder}/{table}"
         modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
-        filled = scan.select("*", path("_metadata.file_path"), modified_at)
-        # Spark lists a file of no bytes but yields no row for it, and such a file must fail its pull.
-        listed = small_frame(self.spark, zip(scan.inputFiles()), "uri string").select(path("uri"))
-        folders = F.str_to_map("path", F.lit("/"), F.lit("="))
-        empty = listed.withColumns(
-            {f.name: folders[f.name].cast(f.dataType) for f in scan.drop("value").schema}
+        origin = (_path("_metadata.file_path", table), modified_at)
+        whole, name = self.spark.read.text(folder, wholetext=True), F.col("_metadata.file_name")
+        files = whole.where(~name.endswith(_JSON_LINES)).select("*", *origin)
+        if any(uri.endswith(_JSON_LINES) for uri in whole.inputFiles()):
+            lines = self.spark.read.text(folder, pathGlobFilter=f"*{_JSON_LINES}")
+            lines = lines.select("*", *origin).where("value != ''")
+            files = files.unionByName(lines.withColumn("value", envelope_of(F.col("value"))))
+        return files.unionByName(self._empty_files(table), allowMissingColumns=True)
+
+    def _empty_files(self, table: str) -> DataFrame:
+        """Spark lists a file of no bytes but yields no row for it, though it must fail its pull."""
+        scan = self.spark.read.format("binaryFile").load(f"{self.folder}/{table}")
+        filled = scan.withColumn("path", _path("_metadata.file_path", table))
+        filled = filled.drop("modificationTime", "length", "content")
+        named = F.str_to_map("path", F.lit("/"), F.lit("="))
+        folders = {f.name: named[f.name].cast(f.dataType) for f in filled.drop("path").schema}
+        return (
+            small_frame(self.spark, zip(scan.inputFiles()), "uri string")
+            .select(_path("uri", table))
+            .withColumns(folders)
+            .join(filled, filled.columns, "left_anti")
+            .withColumn("value", F.lit(""))
         )
-        empty = empty.join(filled, empty.columns, "left_anti").withColumn("value", F.lit(""))
-        return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def _path(uri: str, table: str) -> Column:
+    return F.substring_index(uri, f"/{table}/", -1).alias("path")

@@ -6,6 +6,7 @@ null, and `"2"` against `2`.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -115,6 +116,11 @@ def of_polls(files: DataFrame, poll_ids: Sequence[int]) -> DataFrame:
     return spread(pulls, "file_id", split_bytes=FULL_SPLIT_BYTES) if len(poll_ids) == 1 else pulls
 
 
+def envelope_of(record: Column) -> Column:
+    """The text of a file that holds just this record."""
+    return F.concat(F.lit('{"total_results": 1, "fuel_stations": ['), record, F.lit("]}"))
+
+
 def open_envelopes(files: DataFrame, record_type: str = _RECORD) -> DataFrame:
     """Per file: its `records`, both counts, a `verdict`, and its body if it has no list of records.
 
@@ -197,23 +203,39 @@ def station_columns() -> list[Column]:
     return [field.value().alias(field.name) for field in _FIELDS]
 
 
-def read_stations(files: DataFrame) -> DataFrame:
-    """The raw station rows of files that have passed `audit_pulls`."""
-    return parse_records(files).where(in_scope()).select(*station_columns())
+@dataclass(frozen=True)
+class Pulls:
+    """The typed `records` of some landed files, each with what decides whether it may load."""
 
+    records: DataFrame
 
-def audit_pulls(files: DataFrame) -> DataFrame:
-    """Per poll that landed files: what is wrong with its pull and how many rows it would load."""
-    starts_file = F.coalesce("record_index", F.lit(0)) == 0
-    return (
-        parse_records(files)
-        .groupBy("poll_id")
-        .agg(
-            F.count_if(starts_file).alias("files"),
-            F.count_if(starts_file & (F.col("verdict") != OK)).alias("bad_envelopes"),
-            F.count("record_index").alias("records"),
-            F.count_if(is_faulty()).alias("faulty_records"),
-            F.count_if(in_scope()).alias("records_in_scope"),
+    @classmethod
+    def parse(cls, files: DataFrame) -> "Pulls":
+        records = parse_records(files).select(
+            "poll_id",
+            "record_index",
+            "verdict",
+            is_faulty().alias("is_faulty"),
+            in_scope().alias("in_scope"),
+            *station_columns(),
         )
-        .withColumn("is_sound", F.col("bad_envelopes") + F.col("faulty_records") == 0)
-    )
+        return cls(records)
+
+    def audit(self) -> DataFrame:
+        """Per poll that landed files: what is wrong with its pull and how many rows it holds."""
+        starts_file = F.coalesce("record_index", F.lit(0)) == 0
+        return (
+            self.records.groupBy("poll_id")
+            .agg(
+                F.count_if(starts_file).alias("files"),
+                F.count_if(starts_file & (F.col("verdict") != OK)).alias("bad_envelopes"),
+                F.count("record_index").alias("records"),
+                F.count_if("is_faulty").alias("faulty_records"),
+                F.count_if("in_scope").alias("records_in_scope"),
+            )
+            .withColumn("is_sound", F.col("bad_envelopes") + F.col("faulty_records") == 0)
+        )
+
+    def stations(self) -> DataFrame:
+        """The rows for the raw station table, once the audit has found the pull sound."""
+        return self.records.where("in_scope").select(*STATION_COLUMNS)

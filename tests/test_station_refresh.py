@@ -10,6 +10,8 @@ from chargelens.jobs import station_refresh
 from chargelens.jobs.feed_archive import FeedArchive
 from chargelens.jobs.station_refresh import StationRefresh
 from chargelens.sources import station_feed
+from chargelens.sources.landed_files import LandedFiles
+from chargelens.sources.station_feed import Pulls
 from tests.builders import feed_file, feed_record, frame, landed, polls, values
 from tests.stops import Stop, stop_before_write
 
@@ -68,7 +70,8 @@ def test_day_by_day(run_through):
 def test_a_backlog_writes_only_its_last_load(run_through):
     refresh = run_through(7)
     assert values(refresh.run_log.read()) == LOG[:7]
-    assert (values(refresh.stations.read(), "id"), refresh.stations.current().number) == ([60, 61], 1)
+    assert values(refresh.stations.read(), "id") == [60, 61]
+    assert refresh.stations.current().number == 1
 
 
 def test_a_long_backlog_is_settled_in_passes(run_through, monkeypatch):
@@ -116,9 +119,9 @@ def test_values_are_typed_and_blanks_become_null(spark):
     # Of a key that occurs twice in a record the last value counts.
     body = body.replace('{"id": 2,', '{"id": "two", "id": 2,')
     files = frame(spark, landed((1, body)), "station_payloads")
-    assert values(station_feed.audit_pulls(files), "is_sound") == [True]
+    assert values(Pulls.parse(files).audit(), "is_sound") == [True]
     columns = ("id", "updated_at", "city", "ev_connector_types", "latitude", "zip")
-    assert values(station_feed.read_stations(files), *columns) == [
+    assert values(Pulls.parse(files).stations(), *columns) == [
         (1, datetime(2026, 5, 1, 18, tzinfo=UTC), None, "B,A", 40.0, "01234"),
         (2, None, " ", None, 7.0, "01234"),
     ]
@@ -140,6 +143,27 @@ def test_a_file_broken_in_the_middle_is_unreadable(spark):
     assert values(station_feed.open_envelopes(files), "verdict") == ["unreadable"] * len(broken)
 
 
+def test_a_pull_may_land_as_json_lines(spark, tmp_path):
+    def land(poll_id, name, text):
+        file = tmp_path / "station_payloads" / f"poll_id={poll_id}" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+
+    lines = "".join(json.dumps(feed_record(number)) + "\n" for number in (1, 2, 2))
+    land(1, "most.jsonl", lines + "\n")
+    land(1, "rest.json", feed_file(feed_record(3)))
+    # These two are cut off on purpose.
+    land(2, "half.jsonl", lines[:-40])
+    land(3, "nothing.jsonl", "")
+
+    files = LandedFiles(spark, str(tmp_path)).read("station_payloads")
+
+    audits = values(Pulls.parse(files).audit(), "poll_id", "is_sound")
+    assert audits == [(1, True), (2, False), (3, False)]
+    stations = Pulls.parse(station_feed.of_polls(files, [1])).stations()
+    assert values(stations, "id") == [1, 2, 2, 3]
+
+
 def test_the_archive_rewrites_one_poll_alone(spark, tmp_path, files):
     archive = FeedArchive(spark, tmp_path)
     cut_off = frame(spark, [(99, 3, None, '{"total_results": 1, "fuel')], "station_payloads")
