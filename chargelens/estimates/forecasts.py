@@ -93,6 +93,7 @@ def forecast_evs(registrations: DataFrame) -> DataFrame:
         assumed = _clip(log_rate * DAMPING, math.log(LEAST_GROWTH), math.log(MOST_GROWTH))
         return count * F.exp(assumed * F.least(years, F.lit(HISTORY_YEARS)))
 
+    foreseen = grown(F.col("baseline"), F.col("earlier_rate"), F.col("span"))
     return (
         registrations.groupBy("state_fips", year)
         .agg(F.max(F.col("bev_count") + F.col("phev_count")).alias("total"))
@@ -112,7 +113,7 @@ def forecast_evs(registrations: DataFrame) -> DataFrame:
             "state_fips",
             year.alias("latest_year"),
             total.alias("latest_ev_count"),
-            grown(F.col("baseline"), F.col("earlier_rate"), F.col("span")).alias("backtest_ev_count"),
+            foreseen.alias("backtest_ev_count"),
             (year + 1).alias("forecast_year"),
             grown(total, F.col("rate"), F.lit(1)).alias("forecast_ev_count"),
             "baseline",

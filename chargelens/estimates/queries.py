@@ -17,7 +17,7 @@ def _model(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def approx_distinct_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct stations, cities and ZIP codes per state, region and nation, from stored sketches."""
+    """Distinct stations, cities and ZIP codes per state, region and nation, from sketches."""
     models = Models.of_folder(spark, folder)
     summaries = Table.temporary(spark, "state-summaries")
     summaries.replace(sketches.state_summaries(models["stg_stations"], models["dim_states"]))

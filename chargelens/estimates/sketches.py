@@ -37,11 +37,12 @@ def state_summaries(stations: DataFrame, states: DataFrame) -> DataFrame:
 def distinct_coverage(summaries: DataFrame) -> DataFrame:
     """Distinct counts per state, region and nation, from the state summaries alone."""
     level = F.lit(["state", "region", "nation"])[F.bit_count(F.grouping_id())]
-    estimates = {f"approx_{name}": F.hll_sketch_estimate(F.hll_union_agg(name)) for name in _COUNTED}
     area = F.coalesce("state_fips", "census_region", F.lit("all"))
+    combined = [F.hll_union_agg(name).alias(name) for name in _COUNTED]
+    estimates = [F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in _COUNTED]
     return (
         summaries.rollup("census_region", "state_fips")
-        .agg(level.alias("geo_level"), *sums("row_count"), *(v.alias(k) for k, v in estimates.items()))
+        .agg(level.alias("geo_level"), *sums("row_count"), *combined)
         .select("geo_level", area.alias("area"), "row_count", *estimates)
     )
 

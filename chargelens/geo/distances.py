@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.measures import has_dcfast, is_open
 from chargelens.functions.sphere import AXES, arc_km, cartesian, chord_km, has_position
-from chargelens.operators.joins import join_null_safe
+from chargelens.operators.joins import join_null_safe, measured
 from chargelens.operators.linkage import linked_clusters
 from chargelens.operators.nearest import nearest_join
 
@@ -34,7 +34,7 @@ def sites(stations: DataFrame, hop_km: float = SITE_HOP_KM) -> DataFrame:
     shared = members.groupBy("component").agg(
         F.min("id").alias("site_id"), F.count("*").alias("site_stations")
     )
-    linked = join_null_safe(members, shared, ["component"], "inner")
+    linked = join_null_safe(members, measured(shared), ["component"], "inner")
     return (
         points.select("id")
         .distinct()

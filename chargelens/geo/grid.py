@@ -59,6 +59,10 @@ def corridors(stations: DataFrame) -> DataFrame:
     return (
         relabel(cells, "corridor", connected_components(touching))
         .groupBy("corridor")
-        .agg(F.min(F.struct(*_CELL)).alias("least"), F.count("*").alias("cell_count"), *sums(*totals))
+        .agg(
+            F.min(F.struct(*_CELL)).alias("least"),
+            F.count("*").alias("cell_count"),
+            *sums(*totals),
+        )
         .select("least.*", "cell_count", *totals)
     )

@@ -18,7 +18,7 @@ def fast_charging_corridors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_fast_charger(spark: SparkSession, folder: str) -> DataFrame:
-    """The distance from every open slow station to the nearest open DC fast charger within 80 km."""
+    """Every open slow station's distance to the nearest open DC fast charger within 80 km."""
     return distances.nearest_fast_chargers(Inputs(spark, folder).read("stations"))
 
 

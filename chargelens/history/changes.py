@@ -74,7 +74,8 @@ def state_stock(snapshots: DataFrame, states: DataFrame) -> DataFrame:
     def place(day: str) -> Column:
         return F.struct(F.col(day).alias("day"), "state_fips")
 
-    stayed = F.lag(place("snapshot_date")).over(through_time("id")).eqNullSafe(place("previous_date"))
+    last_seen = F.lag(place("snapshot_date")).over(through_time("id"))
+    stayed = last_seen.eqNullSafe(place("previous_date"))
     counts = (
         with_neighbour_dates(placed, dates)
         .withColumn("arrived", ~stayed)
@@ -107,7 +108,7 @@ def restated_series(snapshots: DataFrame, states: DataFrame, as_of: date) -> Dat
         "vintage_year",
         {"cumulative_stations": "new_stations"},
     )
-    before = previous_value("cumulative_stations", ["state_fips", "vintage_year"], ["snapshot_date"])
+    before = previous_value("cumulative_stations", state_years.columns, ["snapshot_date"])
     return (
         series.select(*keys, "cumulative_stations", before.alias("previous_stations"))
         .withColumn("restated_by", F.col("cumulative_stations") - F.col("previous_stations"))

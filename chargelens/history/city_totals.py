@@ -58,8 +58,7 @@ class CityTotals:
             )
             .where("is_last")
             .where(F.when(is_gone, F.col("was_stored")).otherwise(~F.col("is_stored")))
-            .select(
-                *KEY, *MEASURES, F.col("snapshot_date").alias("last_changed"), is_gone.alias(DELETED)
-            )
+            .withColumnRenamed("snapshot_date", "last_changed")
+            .select(*KEY, *MEASURES, "last_changed", is_gone.alias(DELETED))
         )
         self.table.merge(changes, **{APPLIED_NOTE: str(dates[-1])})

@@ -56,7 +56,7 @@ def outage_recovery_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Station versions with validity ranges, backfilled and then extended by the newest snapshot."""
+    """Station versions with validity ranges, backfilled, then extended by the newest snapshot."""
     versions = StationVersions(spark, scratch_path(spark, "station-versions"))
     for available in _backfill_then_daily(_snapshots(spark, folder)):
         versions.apply(available)

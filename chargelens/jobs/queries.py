@@ -69,7 +69,8 @@ def station_refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
 def population_yearly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The raw population table after the yearly job has seen every payload."""
     warehouse = Warehouse.temporary(spark)
-    refresh_population(Inputs(spark, folder).read("population_payloads"), warehouse, POPULATION_YEAR)
+    payloads = Inputs(spark, folder).read("population_payloads")
+    refresh_population(payloads, warehouse, POPULATION_YEAR)
     return warehouse.read(RAW, "state_population")
 
 
@@ -136,5 +137,6 @@ def registrations_annual_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The long registration table with the newest published file merged in."""
     inputs = Inputs(spark, folder)
     target = Table.temporary(spark, "registrations")
-    merges.merge_registrations(inputs.read("ev_registrations"), inputs.read("reference_files"), target)
+    registrations, revisions = inputs.read("ev_registrations"), inputs.read("reference_files")
+    merges.merge_registrations(registrations, revisions, target)
     return target.read()

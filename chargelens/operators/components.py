@@ -41,8 +41,10 @@ def merge_overlapping(groups: DataFrame) -> DataFrame:
     become a graph, so work that was mostly finished in parts is not done again.
     """
     groups = materialize(groups, "groups")
-    least, greatest = F.min("component"), F.max("component")
-    labels = groups.groupBy("node").agg(least.alias("component"), (least < greatest).alias("shared"))
+    labels = groups.groupBy("node").agg(
+        F.min("component").alias("component"),
+        (F.min("component") < F.max("component")).alias("shared"),
+    )
     labels = materialize(labels, "labels")
     shared = measured(labels.where("shared").selectExpr("node", "component AS a"))
     bridges = groups.withColumnRenamed("component", "b").join(shared, "node")

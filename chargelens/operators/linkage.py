@@ -45,10 +45,9 @@ def linked_clusters(points: DataFrame, hop: float) -> DataFrame:
     points = points.select(
         "id", *AXES, *(F.floor(F.col(axis) / edge).alias(cube) for cube, axis in zip(_CUBE, AXES))
     )
-    stand_ins = points.groupBy(*_CUBE).agg(
-        F.count("*").alias("points"), *(F.first(name).alias(name) for name in ("id", *AXES))
-    )
-    crowded = materialize(stand_ins.where(F.col("points") > CROWDED_ABOVE).drop("points"), "crowded")
+    stand_in = [F.first(name).alias(name) for name in ("id", *AXES)]
+    cubes = points.groupBy(*_CUBE).agg(F.count("*").alias("points"), *stand_in)
+    crowded = materialize(cubes.where(F.col("points") > CROWDED_ABOVE).drop("points"), "crowded")
     if crowded.isEmpty():
         return merge_overlapping(_cluster_blocks(points, hop))
 

@@ -33,7 +33,8 @@ def densify(sparse: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFram
     Rows of `sparse` outside the grid are left out.
     """
     measures = [name for name in sparse.columns if name not in keys]
-    return grid.join(sparse, list(keys), "left").fillna(0, measures).select(*grid.columns, *measures)
+    filled = grid.join(sparse, list(keys), "left").fillna(0, measures)
+    return filled.select(*grid.columns, *measures)
 
 
 def with_running_totals(

@@ -4,7 +4,7 @@ import numpy as np
 
 
 def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ends of the edges `a`-`b`, and for each the least end that it is connected to."""
+    """The distinct ends of the edges `a`-`b`, each with the least end that it is connected to."""
     nodes, numbered = np.unique(np.append(a, b), return_inverse=True)
     a, b = np.split(numbered, 2)
     root = np.arange(len(nodes))

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.defaults import FIRST_YEAR
-from chargelens.functions.measures import growth_pct, is_operational, measure, measures, ratios, sums
+from chargelens.functions.measures import (
+    growth_pct,
+    is_operational,
+    measure,
+    measures,
+    ratios,
+    sums,
+)
 from chargelens.functions.text import city_key, title_case
 from chargelens.operators.series import densify, previous_value, with_running_totals, with_years
 from chargelens.schemas import STATE_KEYS

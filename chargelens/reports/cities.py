@@ -17,7 +17,7 @@ from chargelens.operators.ranking import top_n
 from chargelens.plans.facts import in_named_cities
 from chargelens.plans.marts import city_order
 from chargelens.plans.staging import with_region
-from chargelens.schemas import OPEN, PLANNED, UNAVAILABLE
+from chargelens.schemas import PLANNED, UNAVAILABLE
 
 LIST_LENGTH = 20
 _LISTED = ("city", "total_stations", "stations_open", "total_ports")
@@ -35,14 +35,15 @@ def top_per_state(by_city: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
 
 def without_fast_charging(stations: DataFrame) -> DataFrame:
     """Cities with open stations but no open DC fast one, and the fast ones that may come."""
-    fast = {"fast_open": OPEN, "fast_planned": PLANNED, "fast_unavailable": UNAVAILABLE}
     return (
         in_named_cities(stations.where(is_open() | has_dcfast()))
         .groupBy("state_fips", "city_key")
         .agg(
             *measures("stations_open"),
             F.sum(F.when(is_open(), all_ports())).alias("open_ports"),
-            *(F.count_if(has_dcfast() & has_status(code)).alias(name) for name, code in fast.items()),
+            F.count_if(has_dcfast() & is_open()).alias("fast_open"),
+            F.count_if(has_dcfast() & has_status(PLANNED)).alias("fast_planned"),
+            F.count_if(has_dcfast() & has_status(UNAVAILABLE)).alias("fast_unavailable"),
         )
         .where("stations_open > 0 AND fast_open = 0")
         .drop("fast_open")

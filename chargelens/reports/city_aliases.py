@@ -11,7 +11,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.sphere import AXES, cartesian, chord_km, has_position, straight_km
+from chargelens.functions.sphere import cartesian, chord_km, has_position, straight_km
 from chargelens.functions.text import all_matches, title_case
 from chargelens.operators.joins import broadcast_if_small, join_null_safe
 from chargelens.operators.spelling import one_edit_apart
@@ -100,7 +100,8 @@ def resolve_aliases(stations: DataFrame) -> DataFrame:
         .when(is_correct, "variant")
         .otherwise("typo")
     )
-    return join_null_safe(with_correction(names), cities, ["state_fips", "corrected"], "inner").select(
+    merged = join_null_safe(with_correction(names), cities, ["state_fips", "corrected"], "inner")
+    return merged.select(
         "state_fips",
         "city",
         "canonical_city",
@@ -137,10 +138,10 @@ def _names(stations: DataFrame) -> DataFrame:
 
 
 def _corrections(readings: DataFrame) -> DataFrame:
-    """For each misspelt reading, the best established one in the same place that it may stand for."""
+    """For each misspelt reading, the commonest one in the same place that it may stand for."""
 
     def standing(side: str) -> Column:
-        """Of two equally common readings the longer wins, as letters get dropped more than added."""
+        """Of two equally common readings the longer wins, since letters mostly get dropped."""
         text = F.col(f"{side}.reading")
         return F.struct(f"{side}.stations", F.length(text).alias("length"), text)
 
@@ -160,9 +161,9 @@ def _follow_chains(corrections: DataFrame) -> DataFrame:
     keys = ["state_fips", "corrected"]
     while True:
         corrections = materialize(corrections, "corrections")
-        onward = corrections.selectExpr("state_fips", "reading AS corrected", "corrected AS further")
+        onward = corrections.selectExpr("state_fips", "reading AS corrected", "corrected AS onward")
         if corrections.join(onward, keys, "left_semi").isEmpty():
             return corrections
         corrections = corrections.join(onward, keys, "left").select(
-            "state_fips", "reading", F.coalesce("further", "corrected").alias("corrected")
+            "state_fips", "reading", F.coalesce("onward", "corrected").alias("corrected")
         )

@@ -12,12 +12,15 @@ UNITS = {"energy": "USD/kWh", "time": "USD/hour", "idle": "USD/hour", "session":
 
 # An amount of money with what it is charged for, in lower-case text.
 _QUOTE = r"""(?x)
-    (?: \b(idle|overstay|parking|session|connection|activation) \s+ (?:fee|rate) (?:\s+(?:of|is))? [\s:]* )?
-    (?: \$ \s* (\d{1,6}(?:\.\d+)?+ | \.\d++) (?![\d]|,\d)
-      | (?<![\d.,$]) (\d{1,6}(?:\.\d+)?+) \s* (?:¢|cents?\b) )
-    (?: \s* (?:/|per\b|an?\b|each\b|to\b)? \s*
-        (kwh|kilowatt[\s-]hour|min|minute|hr|hour|session|connect|connection|activation|flat)\b )?
-    (?: \s+ (idle|overstay|parking) \b (?!\s+(?:fee|rate)\b(?:\s+(?:of|is|applies)\b|[\s:]*[$\d])) )?
+    (?: \b(idle|overstay|parking|session|connection|activation)       # lead, as in: idle fee of
+        \s+ (?:fee|rate) (?:\s+(?:of|is))? [\s:]* )?
+    (?: \$ \s* (\d{1,6}(?:\.\d+)?+ | \.\d++) (?![\d]|,\d)             # dollars
+      | (?<![\d.,$]) (\d{1,6}(?:\.\d+)?+) \s* (?:¢|cents?\b) )        # or cents
+    (?: \s* (?:/|per\b|an?\b|each\b|to\b)? \s*                        # per what
+        ( kwh | kilowatt[\s-]hour | min | minute | hr | hour
+        | session | connect | connection | activation | flat )\b )?
+    (?: \s+ (idle|overstay|parking) \b                                # trail, unless the next lead
+        (?!\s+(?:fee|rate)\b(?:\s+(?:of|is|applies)\b|[\s:]*[$\d])) )?
 """
 _LEAD, _DOLLARS, _CENTS, _PER, _TRAIL = range(1, 6)
 _FREE_OF_CHARGE = r"^\W*(free|no charge|no cost|free of charge)\W*\z"
@@ -40,7 +43,8 @@ def _read_quote(quote: Column) -> Column:
         .when(is_timed, "time")
         .when((per != "") | lead.isin("session", "connection", "activation"), "session")
     )
-    return F.struct(kind.alias("price_kind"), (amount * F.when(per_minute, 60).otherwise(1)).alias("price"))
+    price = amount * F.when(per_minute, 60).otherwise(1)
+    return F.struct(kind.alias("price_kind"), price.alias("price"))
 
 
 def price_quotes(text: Column) -> Column:

@@ -106,7 +106,9 @@ def supply_fit(balance: DataFrame) -> DataFrame:
     )
 
 
-def allocate_stations(balance: DataFrame, stations_per_new: int = STATIONS_PER_NEW_ONE) -> DataFrame:
+def allocate_stations(
+    balance: DataFrame, stations_per_new: int = STATIONS_PER_NEW_ONE
+) -> DataFrame:
     """Hand out new stations one by one, each to the state with the most EVs per station.
 
     The budget is one new station per `stations_per_new` open ones, so it grows with the data and
@@ -118,7 +120,9 @@ def allocate_stations(balance: DataFrame, stations_per_new: int = STATIONS_PER_N
     stations, evs = F.col("stations_open"), F.col("total_ev_count")
     budget, offered, excess = F.col("budget"), F.col("offered"), F.col("excess")
     worse_served = Window.orderBy(stations / evs)
-    level_so_far = (budget + F.sum(stations).over(worse_served)) / F.sum(evs * 1.0).over(worse_served)
+    # The level that the budget reaches if only this state and the worse-served ones share it.
+    pooled_stations = budget + F.sum(stations).over(worse_served)
+    level_so_far = pooled_stations / F.sum(evs * 1.0).over(worse_served)
     above_level = F.ceil(_over_all_states(F.min("level")) * evs) + 1
     offers = (
         balance.withColumn(

@@ -96,7 +96,7 @@ class Table:
         return folder
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows. Small folders are combined on the way, so years of batches leave only dozens."""
+        """Add rows. Small folders are combined on the way, so that they never pile up."""
         before = self.current()
         number = before.notes.get("appends", 0) + 1
         span = 1

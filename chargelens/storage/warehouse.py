@@ -70,7 +70,7 @@ class Warehouse:
         self._register(layer, name, folder, rows.schema)
 
     def _register(self, layer: str, name: str, folder: str, schema: StructType) -> None:
-        """Move the catalog entry to `folder` in one step, unless the table's columns have changed."""
+        """Move the catalog entry to `folder` in one step, unless its columns have changed."""
         catalog, sql_name = self.spark.catalog, self.sql_name(layer, name)
         with self._catalog_lock:
             self.create_layer(layer)

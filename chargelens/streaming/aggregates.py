@@ -48,7 +48,7 @@ class CurrentStations(MergedAggregate):
 
 
 class DailyActivity(MergedAggregate):
-    """Deliveries and their delay per state and UTC day of change. Late rows correct earlier days."""
+    """Deliveries and their delay per state and UTC day of change. Late rows correct past days."""
 
     KEY = ("state_fips", "change_day")
     SCHEMA = (

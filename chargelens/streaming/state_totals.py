@@ -46,7 +46,8 @@ class LiveStateTotals(StreamJob):
     def seed(self, stations: DataFrame) -> None:
         """Start from a raw station table, unless the job has been started before."""
         if not self.totals.exists():
-            self.stations.replace(self._shares(stations.withColumn("update_id", F.lit(_STARTING_ROW))))
+            starting_rows = stations.withColumn("update_id", F.lit(_STARTING_ROW))
+            self.stations.replace(self._shares(starting_rows))
             self.totals.replace(_summed(self.stations.read()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -74,7 +75,10 @@ class LiveStateTotals(StreamJob):
         return placed.select("id", *DELIVERY_ORDER, "state_fips", *_own_measures())
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that outrank their id's stored rows, which are `replaced`, summed by state."""
+        """The candidates that outrank their id's stored rows.
+
+        `replaced` lists those rows summed by state, so it is never longer than the dimension.
+        """
         rank = F.struct(*DELIVERY_ORDER)
         touched = broadcast_if_small(candidates.select("id"))
         stored = (

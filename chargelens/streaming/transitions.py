@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.joins import broadcast_if_small, join_null_safe
 from chargelens.operators.latest import greatest_per_key
 from chargelens.operators.sequences import value_changes
 from chargelens.storage.scratch import temporarily_stored
@@ -54,7 +54,7 @@ class StatusTransitions(StreamJob):
             return
         with temporarily_stored(batch.select("id").distinct(), "touched") as touched:
             sightings, stored = (
-                table.read().join(broadcast_if_small(touched), "id", "left_semi")
+                join_null_safe(table.read(), broadcast_if_small(touched), ["id"], "left_semi")
                 for table in (self.sightings, self.table)
             )
             self.table.merge(_differences(status_transitions(sightings), stored))

@@ -72,13 +72,16 @@ def awkward_tables(seed: int) -> dict[str, list]:
     stations = [station(200) for _ in range(300)]
     deliveries = [station(260) for _ in range(150)] + [station(10) for _ in range(150)]
     deliveries = with_copies(deliveries + [altered(row) for row in deliveries[::5]])
+    arrivals = [NOON, at(days=2), at(days=1.1)]
     return {
         "stations": with_copies(stations + [altered(row) for row in stations[::5]]),
         "station_updates": [
-            {"update_id": number, "received_at": rng.choice([NOON, at(days=2), at(days=1.1)]), **row}
+            {"update_id": number, "received_at": rng.choice(arrivals), **row}
             for number, row in enumerate(deliveries)
         ],
-        "station_snapshots": with_copies(_snapshots(rng, [station(70) for _ in range(60)], altered)),
+        "station_snapshots": with_copies(
+            _snapshots(rng, [station(70) for _ in range(60)], altered)
+        ),
         "ev_registrations": with_copies(_registrations(rng)),
         "state_population": with_copies(_population(rng)),
         "feed_polls": _polls(),
@@ -127,7 +130,9 @@ def _station_files(rng: random.Random) -> list[tuple]:
             state=rng.choice(["AL", "bi", " AL", "", None, "CE", "XI"]),
             city=rng.choice(["", " ", "Élan", 'say "hi"\n', None]),
             latitude=rng.choice([40, 40.123456, 1e-7, None]),
-            updated_at=rng.choice(["", None, "2026-05-01T23:30:00.25-07:00", "2026-01-01T00:00:00Z"]),
+            updated_at=rng.choice(
+                ["", None, "2026-05-01T23:30:00.25-07:00", "2026-01-01T00:00:00Z"]
+            ),
             open_date=rng.choice(["", None, "2024-02-29"]),
             ev_dc_fast_num=rng.choice([None, 0, 3, -1]),
             ev_connector_types=rng.choice([None, "", [], ["DUO", " ac5", "DUO"]]),
@@ -154,7 +159,8 @@ def _station_files(rng: random.Random) -> list[tuple]:
 
 
 def _population_payloads() -> list[tuple]:
-    good = [[], ["Alder ", "+1000", "01"], [None, "-5", "02", "x"], ["", "007", "5"], ["A", "9", "01"]]
+    good = [[], ["Alder ", "+1000", "01"], [None, "-5", "02", "x"]]
+    good += [["", "007", "5"], ["A", "9", "01"]]
     bad_rows = [["A", "1"], ["A", "1.5", "01"], ["A", 1, "01"], ["A", None, "01"], None, "A"]
     bodies = [json.dumps([["header"], ["Old", "1", "01"]]), json.dumps(good)]
     bodies += [json.dumps([*good, row]) for row in bad_rows]
@@ -167,7 +173,9 @@ def _csv_revisions() -> list[tuple]:
     states = "state_fips,state_name,state_abbr,census_region\r\n\r\n"
     states += "".join(",".join(row) + "\r\n" for row in STATES) + '85,"Xi, ""Outer"" ",XI,\r\n'
     registrations = "\nstate_name,registration_year,bev_count,phev_count\n"
-    registrations += 'Alder,2024,"12",-3\nAlder,2024,12,\n,,,\n Birch,2020,1,1\n"",2021,0,0\nCedar,,4,5'
+    registrations += 'Alder,2024,"12",-3\nAlder,2024,12,\n,,,\n'
+    registrations += ' Birch,2020,1,1\n"",2021,0,0\nCedar,,4,5'
+    bad_numbers = ('"1,000"', "+1", " 1")
     bodies = [
         ("states.csv", states.replace("Alder", "Old Alder")),
         ("states.csv", states),
@@ -175,7 +183,7 @@ def _csv_revisions() -> list[tuple]:
         *(("states.csv", states + tail) for tail in ("86,Yew,YE", "86,Yew,YE,West,", " ")),
         ("states.csv", states.replace("state_fips", "fips")),
         ("States.csv", states.replace("Alder", "Other")),
-        *(("registrations.csv", f"{registrations}\nElm,2024,{n},1") for n in ('"1,000"', "+1", " 1")),
+        *(("registrations.csv", f"{registrations}\nElm,2024,{n},1") for n in bad_numbers),
         ("registrations.csv", None),
         ("registrations.csv", ""),
     ]

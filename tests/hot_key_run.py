@@ -52,7 +52,7 @@ def with_hot_keys(rows: DataFrame) -> DataFrame:
         "latitude": 40 + dice(3, 10_000) * 1e-8,
         "longitude": -100 + dice(4, 10_000) * 1e-8,
     }
-    changed = {name: F.when(one_place, value).otherwise(F.col(name)) for name, value in place.items()}
+    changed = {name: F.when(one_place, new).otherwise(F.col(name)) for name, new in place.items()}
     changed["id"] = F.when(one_id, 7).otherwise(F.col("id") * COPIES + F.col("copy"))
     changed["updated_at"] = F.timestamp_add("SECOND", dice(5, 1_000_000), "updated_at")
     if "update_id" in rows.columns:

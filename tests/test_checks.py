@@ -15,7 +15,8 @@ from chargelens.quality.suite import SUITE
 from chargelens.storage.tables import Table
 from tests.builders import NOON, frame, station, values, write_inputs
 
-ROWS = [(1, "a", 5), (1, "a", -1), (2, "it's", None), (None, None, -7), (None, None, 0), (3, "b", 0)]
+ROWS = [(1, "a", 5), (1, "a", -1), (2, "it's", None)]
+ROWS += [(None, None, -7), (None, None, 0), (3, "b", 0)]
 
 CASES = {
     checks.not_null("code"): 2,

@@ -48,7 +48,8 @@ def staged(spark, rows, view=staging.STATIONS):
 def test_distinct_counts_are_close_at_every_level(spark, folder):
     areas = defaultdict(list)
     for row in known_stations(folder):
-        for area in (("state", row["state_fips"]), ("region", row["census_region"]), ("nation", "all")):
+        levels = {"state": row["state_fips"], "region": row["census_region"], "nation": "all"}
+        for area in levels.items():
             areas[area].append(row)
 
     found = keyed(queries.approx_distinct_coverage(spark, folder), "geo_level", "area")
@@ -57,7 +58,7 @@ def test_distinct_counts_are_close_at_every_level(spark, folder):
     for area, rows in areas.items():
         exact = {
             "approx_stations": {row["id"] for row in rows},
-            "approx_cities": {(row["state_fips"], row["city_key"]) for row in rows if row["city_key"]},
+            "approx_cities": {(r["state_fips"], r["city_key"]) for r in rows if r["city_key"]},
             "approx_zips": {row["zip"] for row in rows} - {None},
         }
         assert found[area]["row_count"] == len(rows)
@@ -115,7 +116,8 @@ def test_station_forecast_beats_repeating_last_year(spark, sample_folder):
     monthly = sql_result("monthly_station_series", sample_folder).to_pylist()
     opened = {(row["state_fips"], row["month_start"]): row["new_stations"] for row in monthly}
 
-    found = keyed(queries.station_forecast_12_months(spark, sample_folder), "state_fips", "month_start")
+    forecast = queries.station_forecast_12_months(spark, sample_folder)
+    found = keyed(forecast, "state_fips", "month_start")
 
     backtest = {key: row for key, row in found.items() if row["phase"] == "backtest"}
     ahead = [row for row in found.values() if row["phase"] == "forecast"]
@@ -164,7 +166,8 @@ def test_ev_forecast_reads_gaps_as_years_and_skips_unusable_rows(spark):
     unusable += [("Alder", None, 7, 7), ("Birch", 2020, 1, 1), ("Birch", 2021, 2, 2)]
     yearly = 1.2**forecasts.DAMPING
 
-    (row,) = records(forecasts.forecast_evs(staged(spark, steady + unusable, staging.REGISTRATIONS)))
+    registrations = staged(spark, steady + unusable, staging.REGISTRATIONS)
+    (row,) = records(forecasts.forecast_evs(registrations))
 
     assert (row["latest_year"], row["latest_ev_count"], row["forecast_year"]) == (2022, 1728, 2023)
     assert row["backtest_ev_count"] == pytest.approx(1200 * yearly**2)
@@ -196,7 +199,8 @@ def test_every_row_gets_a_label_seen_in_training(spark, awkward_folder):
     found = records(queries.facility_type_prediction(spark, awkward_folder))
 
     assert Counter((row["id"], row["facility_type"], row["role"]) for row in found) == Counter(
-        (row["id"], row["facility_type"], role(row)) for row in read_input(awkward_folder, "stations")
+        (row["id"], row["facility_type"], role(row))
+        for row in read_input(awkward_folder, "stations")
     )
     assert {row["predicted_type"] for row in found} <= {"", "LODGING", "CAR_PARK"}
 

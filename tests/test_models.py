@@ -32,7 +32,8 @@ STATIONS = [
     (" CA", "Fernley", "E", None, 2, None, "A", date(2020, 1, 1)),
 ]
 COLUMNS = (
-    "state city status_code ev_level1_evse_num ev_level2_evse_num ev_dc_fast_num ev_network open_date"
+    "state city status_code ev_level1_evse_num ev_level2_evse_num ev_dc_fast_num "
+    "ev_network open_date"
 ).split()
 
 REGISTRATIONS = [
@@ -130,7 +131,8 @@ def test_regions_hold_only_states_with_stations(models):
 
 
 def test_cities_tie_on_name_and_then_on_state(models):
-    assert values(models["mart_top_cities"], "national_rank", "city", "state_abbr", "state_rank") == [
+    ranked = models["mart_top_cities"]
+    assert values(ranked, "national_rank", "city", "state_abbr", "state_rank") == [
         (1, "San Marco", "CA", 1),
         (2, "Fernley", "CA", 2),
         (3, "Portside", "ME", 1),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargelens.functions.exact import fraction_order
-from chargelens.functions.text import city_key, title_case
+from chargelens.functions.text import city_key, title_case, zip5
 from chargelens.operators.components import connected_components
 from chargelens.operators.joins import narrowed_to
 from chargelens.operators.latest import greatest_per_key
@@ -49,7 +49,8 @@ def test_ranks_run_on_across_slices(spark, scores):
     alone = with_ranks(rows, order, {"within": ["team"]})
     assert set(values(alone)) == {(*row, within[row]) for row in scores}
     assert values(top_n(rows, 3, order, "within", ["team"])) == values(alone.where("within <= 3"))
-    assert values(top_n(rows, 3, order, "overall")) == values(both.where("overall <= 3").drop("within"))
+    best = both.where("overall <= 3").drop("within")
+    assert values(top_n(rows, 3, order, "overall")) == values(best)
 
 
 def test_the_greatest_row_is_whole_and_nulls_are_lowest(spark):
@@ -69,7 +70,8 @@ def test_value_changes_are_found_within_and_across_buckets(spark):
         for second in rng.sample(range(40_000), count)
     )
     found = value_changes(frame(spark, rows, "id int, time timestamp, v string"), "id", "time", "v")
-    assert values(found.selectExpr("id", "time", "v", "previous.time AS t0", "previous.v AS v0")) == [
+    found = found.selectExpr("id", "time", "v", "previous.time AS t0", "previous.v AS v0")
+    assert values(found) == [
         (*row, *before[1:])
         for _, timeline in groupby(rows, key=lambda row: row[0])
         for before, row in pairwise(timeline)
@@ -84,13 +86,15 @@ def test_components_of_chains_stars_and_noise(spark, edges_per_task):
     edges += [(rng.randrange(5000, 5600), rng.randrange(5600, 6000)) for _ in range(450)]
     edges += [(2**63 - 1, -(2**63)), (0, 1), (1, 0)]
 
-    labels = connected_components(frame(spark, edges + [(9999, 9999)], "a long, b long"), edges_per_task)
+    with_a_loop = frame(spark, edges + [(9999, 9999)], "a long, b long")
+    labels = connected_components(with_a_loop, edges_per_task)
 
     members = defaultdict(list)
     for node, component in values(labels):
         members[component].append(node)
     assert all(component in nodes for component, nodes in members.items())
-    assert {node: nodes[0] for nodes in members.values() for node in nodes} == least_connected(edges)
+    least = {node: nodes[0] for nodes in members.values() for node in nodes}
+    assert least == least_connected(edges)
 
 
 def test_narrowing_drops_rows_only_when_the_wanted_are_known_to_be_few(spark):
@@ -107,7 +111,8 @@ def test_a_span_that_ends_before_it_starts_is_empty(spark):
 
 def test_fractions_sort_exactly(spark):
     most = 2**63 - 1
-    pairs = [(0, 5), (1, most), (1, most - 1), (1, 3), (most - 2, most - 1), (most - 1, most), (most, 1)]
+    pairs = [(0, 5), (1, most), (1, most - 1), (1, 3)]
+    pairs += [(most - 2, most - 1), (most - 1, most), (most, 1)]
     rows = frame(spark, reversed(pairs), "top long, bottom long")
     ordered = rows.orderBy(fraction_order(F.col("top"), F.col("bottom"))).collect()
     assert list(map(tuple, ordered)) == sorted(pairs, key=lambda pair: Fraction(*pair))
@@ -123,3 +128,11 @@ def test_city_labels(spark):
     }
     cities = frame(spark, [(city,) for city in labels], "city string")
     assert dict(values(cities.withColumn("label", title_case(city_key())))) == labels
+
+
+def test_zip_codes_get_their_zeros_back_and_lose_their_suffix(spark):
+    forms = ["01234", "1234", " 1234 ", "01234-5678", "1234-5678", "012345678", "12345678"]
+    expected = dict.fromkeys(forms, "01234") | {"901": "00901"}
+    expected |= dict.fromkeys([None, "", "12", "123456", "1234-56", "A1234"])
+    codes = frame(spark, [(code,) for code in expected], "zip string")
+    assert dict(values(codes.withColumn("zip5", zip5("zip")))) == expected

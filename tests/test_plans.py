@@ -21,7 +21,8 @@ def plans(spark, sample_folder):
 
 
 def columns_read(plan):
-    return [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: (struct<.*>)", plan)]
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", plan)
+    return [re.findall(r"(\w+):", schema) for schema in schemas]
 
 
 @pytest.mark.parametrize("name", all_queries())

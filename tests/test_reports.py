@@ -21,7 +21,8 @@ BALANCE = "state_fips string, stations_open bigint, total_ev_count bigint"
 
 
 def staged(spark, rows):
-    return staging.STATIONS.build(frame(spark, rows, "stations"), frame(spark, STATES, "dim_states"))
+    dimension = frame(spark, STATES, "dim_states")
+    return staging.STATIONS.build(frame(spark, rows, "stations"), dimension)
 
 
 def allocate_one_by_one(balance):
@@ -128,7 +129,8 @@ def test_a_station_counts_once_however_many_prices_it_quotes(spark):
         station(5, ev_pricing="Ask at the desk"),
     ]
 
-    found = keyed(prices.compare_prices(staged(spark, rows)), "state_fips", "ev_network", "price_kind")
+    compared = prices.compare_prices(staged(spark, rows))
+    found = keyed(compared, "state_fips", "ev_network", "price_kind")
 
     assert len(found) == 4
     assert found["01", "Volt", "energy"] == pytest.approx(
@@ -147,7 +149,7 @@ def test_every_amount_in_realistic_texts_is_understood(spark, sample_folder):
 
 
 def test_one_edit_apart_finds_exactly_the_single_typing_errors(spark):
-    words = {"".join(word) for size in (1, 2, 3, 4) for word in itertools.product("ab1é", repeat=size)}
+    words = {"".join(word) for n in (1, 2, 3, 4) for word in itertools.product("ab1é", repeat=n)}
 
     def edits(word):
         for place in range(len(word) + 1):
@@ -234,12 +236,13 @@ def test_planted_typos_find_their_way_back(spark, sample_folder):
 
     resolved = resolve_aliases(models["stg_stations"]).withColumn("city", F.lower("city"))
 
-    canonical = {key: row["canonical_city"] for key, row in keyed(resolved, "state_fips", "city").items()}
+    by_city = keyed(resolved, "state_fips", "city")
+    canonical = {key: row["canonical_city"] for key, row in by_city.items()}
     recovered = [
         canonical[row["state_fips"], row["city"]] == canonical[row["state_fips"], row["city_key"]]
         for row in planted
     ]
     assert len(planted) > 300
     assert np.mean(recovered) >= 0.95
-    originals = {(row["state_fips"], canonical[row["state_fips"], row["city_key"]]) for row in planted}
+    originals = {(r["state_fips"], canonical[r["state_fips"], r["city_key"]]) for r in planted}
     assert len(originals) >= 0.99 * len(planted)

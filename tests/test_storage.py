@@ -114,8 +114,9 @@ def test_someone_elses_table_is_not_taken_over(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, "occupied")
     warehouse.create_layer(CURATED)
     frame(spark, [(1, "theirs")], SCHEMA).write.saveAsTable("occupied_curated.things")
+    ours = Warehouse(spark, tmp_path / "ours", "occupied")
     with pytest.raises(ValueError, match="not published by this warehouse"):
-        Warehouse(spark, tmp_path / "ours", "occupied").publish_table(CURATED, "things", spark.range(1))
+        ours.publish_table(CURATED, "things", spark.range(1))
     assert values(spark.table("occupied_curated.things")) == [(1, "theirs")]
 
 

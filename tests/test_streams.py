@@ -100,7 +100,8 @@ def test_late_rows_add_alter_and_withdraw_transitions(spark, empty_folder, tmp_p
     ]
     for number, (sightings, expected) in enumerate(steps):
         feed.deliver(
-            [update(10 * number + day, updated_at=at(days=day), status_code=s) for day, s in sightings]
+            update(10 * number + day, updated_at=at(days=day), status_code=status)
+            for day, status in sightings
         )
         assert values(feed.run().result()) == [
             (1, at(days=day), before, after, at(days=seen)) for day, before, after, seen in expected
