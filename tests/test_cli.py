@@ -1,6 +1,7 @@
 """The jobs as a scheduler calls them, from loose files to published and queried marts."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -114,3 +115,8 @@ def test_queries_are_listed_and_printed(run, sample_folder, capsys):
     assert all(f"  {name} " in listing for name in all_queries())
     assert run("query", "national_kpis", "--inputs", sample_folder) == 0
     assert "mainland" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in guide] == []
