@@ -61,10 +61,13 @@ def tokens() -> Column:
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes on hashed tokens, in one aggregation; None if there is nothing to learn."""
+    """Fit naive Bayes on hashed tokens, in one aggregation; None if there is nothing to learn.
+
+    The last stage lists the labels, commonest first.
+    """
     most_labels = MOST_WEIGHTS // FEWEST_BUCKETS
-    distinct = labelled.select("facility_type").distinct().orderBy("facility_type")
-    labels = [label for (label,) in distinct.take(most_labels + 1)]
+    counts = labelled.groupBy("facility_type").count().orderBy(F.desc("count"), "facility_type")
+    labels = [row.facility_type for row in counts.take(most_labels + 1)]
     if not labels:
         return None
     if len(labels) > most_labels:

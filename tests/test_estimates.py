@@ -184,6 +184,10 @@ def test_facility_model_beats_the_commonest_label_and_can_be_reused(spark, sampl
     held_out = [row for row in rows if row["role"] == "test"]
     hits = sum(row["predicted_type"] == row["facility_type"] for row in held_out)
     assert (accuracy.test_rows, accuracy.accuracy) == (len(held_out), hits / len(held_out))
+    trained_on = Counter(row["facility_type"] for row in rows if row["role"] == "train")
+    ((commonest, _),) = trained_on.most_common(1)
+    lucky = sum(row["facility_type"] == commonest for row in held_out)
+    assert accuracy.baseline_accuracy == lucky / len(held_out)
     assert accuracy.accuracy >= accuracy.baseline_accuracy + 0.3
     shouted = stations.withColumn("station_name", F.upper("station_name"))
     rescored = facility_types.score(shouted, PipelineModel.load(saved))
