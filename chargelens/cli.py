@@ -19,6 +19,7 @@ from chargelens.history.station_versions import StationVersions
 from chargelens.jobs import full_run, merges, rebuild, small_loads
 from chargelens.jobs.feed_archive import FeedArchive
 from chargelens.jobs.station_refresh import FAILED, REJECTED
+from chargelens.plans.models import MODEL_LAYERS
 from chargelens.quality.freshness import source_freshness
 from chargelens.quality.report import CheckReport
 from chargelens.schemas import INPUT_TABLES
@@ -46,13 +47,15 @@ _ARGUMENTS = {
     "--batch-bytes": {"type": int, "help": "most input bytes per batch"},
     "--output": {"help": "write Parquet to this new folder instead of printing"},
     "--rows": {"type": int, "default": 60, "help": "rows to print"},
+    "--width": {"type": int, "default": 80, "help": "characters to print per value; 0 for all"},
+    "model": {"choices": list(MODEL_LAYERS)},
     "stream": {"choices": STREAM_NAMES},
     "query": {"choices": list(catalog.all_queries()), "metavar": "QUERY", "help": "see `list`"},
     "statement": {"help": "a Spark SQL query"},
 }
 _INPUTS = ("--inputs", "--loose-files")
 _WAREHOUSE = ("--warehouse", "--namespace")
-_RESULT = ("--output", "--rows")
+_RESULT = ("--output", "--rows", "--width")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -117,6 +120,12 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
     return _passed(rebuild.check_warehouse(_warehouse(spark, args)))
 
 
+@_command("failures", "model", *_WAREHOUSE, *_RESULT)
+def _failures(spark: SparkSession, args: Namespace) -> bool:
+    """List the rows and keys behind a model's failed checks."""
+    return _deliver(rebuild.explain_failures(_warehouse(spark, args), args.model), args)
+
+
 @_command("freshness", *_WAREHOUSE)
 def _freshness(spark: SparkSession, args: Namespace) -> bool:
     """Grade the age of the loaded stations and population."""
@@ -205,7 +214,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> bool:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(args.rows, truncate=40)
+        rows.show(args.rows, truncate=args.width)
     return True
 
 

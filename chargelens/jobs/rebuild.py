@@ -13,9 +13,10 @@ from chargelens.concurrency import map_concurrently
 from chargelens.operators.joins import union_all
 from chargelens.plans import staging
 from chargelens.plans.models import MODEL_LAYERS, SOURCE_LAYERS, Models, models_in
-from chargelens.quality.report import CheckReport, run_checks
+from chargelens.quality.report import CheckReport, offenders, run_checks
 from chargelens.schemas import INPUT_TABLES
 from chargelens.sources.inputs import Inputs
+from chargelens.storage.tables import Table
 from chargelens.storage.warehouse import ANALYTICS, CURATED, LAYERS, STAGING, Warehouse
 
 # Stages run in turn. Within a stage the chains run side by side, each one's models in order.
@@ -54,7 +55,7 @@ def build_models(warehouse: Warehouse, as_of: date) -> CheckReport:
 
     for stage in _BUILD_ORDER:
         map_concurrently(warehouse.spark, publish, stage)
-    return _check(models, warehouse)
+    return run_checks(models, _check_results(warehouse))
 
 
 def build_model(inputs: Inputs, warehouse: Warehouse, name: str, as_of: date) -> DataFrame:
@@ -87,7 +88,12 @@ def attach(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def check_warehouse(warehouse: Warehouse) -> CheckReport:
     """Run the declared checks on the models as they are published."""
-    return _check(attach(warehouse), warehouse)
+    return run_checks(attach(warehouse), _check_results(warehouse))
+
+
+def explain_failures(warehouse: Warehouse, model: str) -> DataFrame:
+    """The rows and keys behind those checks of a model that failed when they last ran."""
+    return offenders(attach(warehouse), model, _check_results(warehouse).read())
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -103,8 +109,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _check(models: dict[str, DataFrame], warehouse: Warehouse) -> CheckReport:
-    return run_checks(models, warehouse.table("quality", "check_results"))
+def _check_results(warehouse: Warehouse) -> Table:
+    return warehouse.table("quality", "check_results")
 
 
 def _link_sources(inputs: Inputs, warehouse: Warehouse, names: Iterable[str]) -> None:

@@ -41,6 +41,7 @@ class KdTree:
     def __init__(self, points: np.ndarray):
         count = points.shape[1]
         self.depth = ((count - 1) // _LEAF_POINTS).bit_length()
+        self._points = points
         self._levels: list[_Level] = []
         # Some points are repeated, so that all nodes of a level are equally large.
         members = np.resize(np.arange(count), count + -count % 2**self.depth)
@@ -93,11 +94,12 @@ class KdTree:
 
         return _in_steps(search, probes.shape[1])
 
-    def links(self, points: np.ndarray, limit: float) -> Pairs:
+    def links(self, limit: float) -> Pairs:
         """Enough pairs of the tree's own points to connect all that are within `limit`.
 
         The points of a node no wider than that are all linked, so one link into it does for all.
         """
+        points = self._points
         is_narrow = [_distance(level.low, level.high) <= limit for level in self._levels]
 
         def search(probe: np.ndarray) -> Pairs:

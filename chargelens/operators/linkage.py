@@ -63,8 +63,8 @@ def _cluster_blocks(points: DataFrame, hop: float) -> DataFrame:
     """The clusters within each block, as a `node` and its `component`."""
 
     def cluster(blocks: pa.Table) -> pa.Table:
-        ids, positions = blocks["id"].to_numpy(), coordinates(blocks, AXES)
-        a, b = (ids[end] for end in KdTree(positions).links(positions, hop**2))
+        ids, tree = blocks["id"].to_numpy(), KdTree(coordinates(blocks, AXES))
+        a, b = (ids[end] for end in tree.links(hop**2))
         return pa.table(list(least_connected(a[a != b], b[a != b])), names=["node", "component"])
 
     groups = groups_for(points.sparkSession, points.count())

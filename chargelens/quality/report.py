@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chargelens.concurrency import map_concurrently
 from chargelens.frames import small_frame
+from chargelens.operators.joins import union_all
 from chargelens.quality.checks import Tables, count_failures
 from chargelens.quality.suite import SUITE
 from chargelens.storage.tables import Table
@@ -64,3 +65,17 @@ def run_checks(models: Tables, target: Table, names: Iterable[str] = tuple(SUITE
     report = CheckReport(target.read(), sum(not passed for *_, passed in results))
     log.info("%d of %d checks failed; see %s", report.failed_checks, len(results), target.location)
     return report
+
+
+def offenders(models: Tables, model: str, results: DataFrame) -> DataFrame:
+    """What is behind a model's failed `results`: each offending row or repeated key, as JSON."""
+    failed = results.where((F.col("model") == model) & ~F.col("passed")).select("rule")
+    rules = {rule for (rule,) in failed.collect()}
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender")
+    lists = [
+        check.violations(models[model], models).select(F.lit(check.rule).alias("rule"), as_json)
+        for check in SUITE[model]
+        if check.rule in rules
+    ]
+    none = small_frame(results.sparkSession, [], "rule string, offender string")
+    return union_all([none, *lists])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargelens.operators.joins import broadcast_if_small, without_keys
+from chargelens.operators.joins import broadcast_if_small, estimated_bytes, without_keys
 from chargelens.operators.latest import greatest_per_key
 from chargelens.storage.files import Folder
 from chargelens.storage.scratch import scratch_path
@@ -29,6 +29,8 @@ DELETED = "_deleted"
 _SEQUENCE = "_sequence"
 # This many appends are rewritten as one folder, this many of those as one again, and so on.
 APPENDS_PER_FOLDER = 16
+# Pending changes are worth rewriting a table for once they are this share of its size.
+REWRITE_AT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -195,8 +197,8 @@ class PartitionedTable(Table):
 class KeyedTable(Table):
     """A table that takes inserts, updates and deletes by key, writing only the changed rows.
 
-    Reading lays the changes over the unchanged rows. After `max_pending` merges they are folded
-    in, which keeps reads cheap.
+    Reading lays the changes over the unchanged rows. After `max_pending` merges the changes are
+    combined, which keeps reads cheap. The whole table is rewritten only when much has changed.
     """
 
     def __init__(
@@ -216,8 +218,7 @@ class KeyedTable(Table):
         settled = self._scan(self._schema(commit), commit.parts.values())
         if not commit.changes:
             return settled
-        schema = StructType.fromJson(commit.schema).add(DELETED, "boolean").add(_SEQUENCE, "long")
-        changes = self._scan(schema, commit.changes)
+        changes = self._pending(commit)
         untouched = without_keys(settled, broadcast_if_small(changes.select(self.key)), self.key)
         if len(commit.changes) > 1:
             changes = greatest_per_key(changes, self.key, [_SEQUENCE])
@@ -236,6 +237,20 @@ class KeyedTable(Table):
             return
         folder = self._write(changes.withColumn(_SEQUENCE, F.lit(before.number).cast("long")))
         pending = [*before.changes, folder]
-        self._commit(before, StructType.fromJson(before.schema), before.parts, pending, notes)
+        self._commit(before, self._schema(before), before.parts, pending, notes)
         if len(pending) >= self.max_pending:
+            self._combine_changes()
+
+    def _pending(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(DELETED, "boolean").add(_SEQUENCE, "long")
+        return self._scan(schema, commit.changes)
+
+    def _combine_changes(self) -> None:
+        commit = self.current()
+        schema, changes = self._schema(commit), self._pending(commit)
+        settled = self._scan(schema, commit.parts.values())
+        if estimated_bytes(changes) >= REWRITE_AT_SHARE * estimated_bytes(settled):
             self.replace(self.read())
+        else:
+            folder = self._write(greatest_per_key(changes, self.key, [_SEQUENCE]))
+            self._commit(commit, schema, commit.parts, [folder], {})

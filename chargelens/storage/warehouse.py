@@ -3,6 +3,7 @@
 import re
 from threading import Lock
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,8 +29,8 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, apart from the names that production uses."""
-        return cls(spark, scratch_path(spark, "warehouse"), "chargelens_scratch")
+        """An empty warehouse in scratch space, under names that no other run uses."""
+        return cls(spark, scratch_path(spark, "warehouse"), f"chargelens_scratch_{uuid4().hex[:8]}")
 
     def sql_name(self, layer: str, name: str) -> str:
         return f"{self.namespace}_{layer}.{name}"

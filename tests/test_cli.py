@@ -73,6 +73,10 @@ def test_a_week_of_operation(spark, run, tmp_path):
     assert run("build", *target, "--if-requested") == 1
     assert values(spark.table("week_analytics.mart_state_ev_overview"), *figures) == [("01", 25, 4)]
     assert run("freshness", *target) == 1
+    repeated_id = ("UNIQUE (station_id)", '{"station_id":7,"row_count":4}')
+    for model, offenders in {"stg_stations": [repeated_id], "mart_top_cities": []}.items():
+        assert run("failures", model, *target, "--output", tmp_path / model) == 0
+        assert values(spark.read.parquet(str(tmp_path / model))) == offenders
 
 
 def test_a_stopped_rebuild_is_completed_by_the_next(spark, run, sample_folder, tmp_path, capsys):

@@ -90,6 +90,21 @@ def test_merges_insert_update_and_delete_by_key(spark, tmp_path, max_pending):
         assert len(table.current().changes) < max_pending
 
 
+def test_a_table_is_rewritten_only_when_much_has_changed(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_pending=2)
+    many = spark.range(100_000).selectExpr("int(id) AS key", "'old' AS text")
+    settled = table.replace(many)
+
+    for change in [(1, "a", False), (2, None, True), (1, "b", False), (3, None, True)]:
+        table.merge(frame(spark, [change], f"{SCHEMA}, {DELETED} boolean"))
+    assert (table.folders(), len(table.current().changes)) == ([settled], 1)
+    assert values(table.read().where("key < 5")) == [(0, "old"), (1, "b"), (4, "old")]
+
+    table.merge(many.where("key >= 4").withColumn("text", F.lit("new")))
+    assert table.current().changes == []
+    assert values(table.read().where("key < 5")) == [(0, "old"), (1, "b"), (4, "new")]
+
+
 def test_partitions_are_replaced_and_read_alone(spark, tmp_path):
     table = PartitionedTable(spark, tmp_path, ["key", "text"])
     table.replace_partitions(frame(spark, [(1, "a"), (1, "b"), (2, "a")], SCHEMA))
@@ -110,6 +125,14 @@ def test_sql_sees_each_newly_published_table(spark, tmp_path):
     assert len(list(tmp_path.glob("*/curated/things/data/*/_SUCCESS"))) == 3
 
 
+def test_scratch_warehouses_do_not_see_each_others_tables(spark):
+    warehouses = [Warehouse.temporary(spark), Warehouse.temporary(spark)]
+    for key, warehouse in enumerate(warehouses):
+        warehouse.publish_table(CURATED, "things", frame(spark, [(key, "a")], SCHEMA))
+    for key, warehouse in enumerate(warehouses):
+        assert values(spark.table(warehouse.sql_name(CURATED, "things")), "key") == [key]
+
+
 def test_someone_elses_table_is_not_taken_over(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, "occupied")
     warehouse.create_layer(CURATED)
