@@ -18,6 +18,11 @@ from chargelens.schemas import STATION_COLUMNS, STATIONS, UNAVAILABLE
 from chargelens.storage.tables import KeyedTable
 from chargelens.streaming.job import StreamJob
 
+# A stream keeps one state store per shuffle partition, and adaptive execution cannot merge them.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class MergedAggregate(StreamJob):
     """A job whose `transform` aggregates the stream by the key of its `table`."""
@@ -35,13 +40,17 @@ class MergedAggregate(StreamJob):
 class CurrentStations(MergedAggregate):
     """The newest delivery of every station, and how many `deliveries` it has had."""
 
-    has_large_state = True
-
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = StructType([*STATIONS]).add("update_id", "long").add("deliveries", "long")
         self.table = KeyedTable(spark, f"{location}/stations", ["id"], schema)
 
+    def settings(self) -> dict[str, str]:
+        """The state grows with the stations: off the heap and on every core, unless set already."""
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = {_STATE_STORE: _ROCKSDB, _PARTITIONS: str(cores)}
+        return {key: value for key, value in wanted.items() if not self.spark.conf.get(key, None)}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.select(*STATION_COLUMNS, "update_id")
         return greatest_per_key(deliveries, ["id"], DELIVERY_ORDER, count_as="deliveries")
@@ -51,6 +60,7 @@ class DailyActivity(MergedAggregate):
     """Deliveries and their delay per state and UTC day of change. Late rows correct past days."""
 
     KEY = ("state_fips", "change_day")
+    STATE_PARTITIONS = 8
     SCHEMA = (
         "state_fips string, change_day date, deliveries bigint, unavailable_deliveries bigint, "
         "late_deliveries bigint, max_delay_seconds bigint"
@@ -61,6 +71,10 @@ class DailyActivity(MergedAggregate):
         self.states = states
         self.table = KeyedTable(spark, f"{location}/activity", self.KEY, self.SCHEMA)
 
+    def settings(self) -> dict[str, str]:
+        """The state is a row per state and day, however many deliveries there are."""
+        return {_PARTITIONS: str(self.STATE_PARTITIONS)}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between(F.col("updated_at"), F.col("received_at"))
         return (

@@ -1,7 +1,7 @@
 """What the streaming jobs share: a checkpoint, a way to run, and protection against replays."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargelens.storage.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie under one location, from which it resumes.
@@ -20,7 +17,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    has_large_state = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -30,6 +26,10 @@ class StreamJob(ABC):
         """The part of the work that runs on the stream itself."""
         return stream
 
+    def settings(self) -> dict[str, str]:
+        """Spark settings for this stream alone."""
+        return {}
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of the transformed stream."""
@@ -46,24 +46,28 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(self.apply_batch)
         )
-        with self._state_store():
+        # A stream copies the session's settings when it starts.
+        with _while_set(self.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Work off everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    @contextmanager
-    def _state_store(self) -> Iterator[None]:
-        """Keep state that grows with the data off the heap, unless the session chose a store."""
-        choose = self.has_large_state and self.spark.conf.get(_STATE_STORE, None) is None
-        if choose:
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            yield
-        finally:
-            if choose:
-                self.spark.conf.unset(_STATE_STORE)
+
+@contextmanager
+def _while_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:

@@ -12,7 +12,16 @@ from pyspark.errors import StreamingQueryException
 from chargelens.schemas import INPUT_TABLES
 from chargelens.sources.inputs import Inputs
 from chargelens.streaming.launch import STREAM_NAMES, prepare_stream
-from tests.builders import NOON, arrow_table, at, read_input, station, values, write_inputs
+from tests.builders import (
+    NOON,
+    arrow_table,
+    at,
+    read_input,
+    settings,
+    station,
+    values,
+    write_inputs,
+)
 from tests.sql_results import assert_matches_sql
 from tests.stops import Stop, stop_before_write
 
@@ -130,3 +139,15 @@ def test_every_delivery_is_accepted_or_quarantined_whole(spark, empty_folder, tm
     assert values(gate.accepted.read()) == [(*good.values(), "01", "AL", "Alder")]
     reasons = "unknown_state,null_latitude,bad_status_code"
     assert values(gate.quarantine.read()) == [(*bad.values(), reasons)]
+
+
+def test_a_small_state_keeps_few_stores_and_leaves_the_session_alone(spark, empty_folder, tmp_path):
+    feed = Feed(spark, "daily-activity", empty_folder, tmp_path)
+    feed.deliver([update(1)])
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        job = feed.run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+    stores = Path(feed.location).glob("checkpoint/state/0/[0-9]*")
+    assert len(list(stores)) == job.STATE_PARTITIONS
