@@ -248,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         _print_queries()

@@ -19,6 +19,7 @@ _TOLERANCE = 0.005
 
 
 def city_features(stations: DataFrame) -> DataFrame:
+    """Each city's size, ports per station and fast share; logarithms tame the few huge cities."""
     size = sum(F.greatest(ports(tier), F.lit(0)) for tier in PORT_TIERS)
     return (
         in_named_cities(stations)

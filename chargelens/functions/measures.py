@@ -24,6 +24,7 @@ def safe_ratio(numerator: Column, divisor: Column, scale: float = 1) -> Column:
 
 
 def growth_pct(current: Column, previous: Column) -> Column:
+    """The change as a percentage of `previous`; null unless that is positive."""
     return safe_ratio(current - previous, previous, 100)
 
 
@@ -41,6 +42,7 @@ def is_operational() -> Column:
 
 
 def ports(tier: str) -> Column:
+    """A station's ports in one of `PORT_TIERS`. The feed sends null for none."""
     return zero_if_null(PORT_TIERS[tier])
 
 

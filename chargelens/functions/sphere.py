@@ -50,4 +50,5 @@ def chord_km(arc: float) -> float:
 
 
 def arc_km(chord: Column) -> Column:
+    """The distance along the surface between points whose straight distance is `chord`."""
     return F.asin(chord / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM)

@@ -60,6 +60,7 @@ def one_row_per_station(snapshots: DataFrame, columns: Sequence[str]) -> DataFra
 
 
 def through_time(*keys: str) -> WindowSpec:
+    """Each key's rows from its first snapshot to its last."""
     return Window.partitionBy(*keys).orderBy("snapshot_date")
 
 

@@ -17,6 +17,7 @@ _PROBES_PER_STEP = 4096
 
 
 def coordinates(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
+    """Arrow columns as an array with one row per axis."""
     return np.stack([rows[axis].to_numpy() for axis in axes])
 
 

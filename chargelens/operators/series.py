@@ -23,6 +23,7 @@ def with_months(rows: DataFrame, name: str, first: date, last: date) -> DataFram
 
 
 def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of a day's month, or of a month before or after it."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
     return date(year, month + 1, 1)
 

@@ -16,6 +16,7 @@ from chargelens.functions.measures import (
 )
 from chargelens.functions.text import city_key, title_case
 from chargelens.operators.series import densify, previous_value, with_running_totals, with_years
+from chargelens.plans.staging import with_state_names
 from chargelens.schemas import STATE_KEYS
 
 PORT_TOTALS = ("total_level1_ports", "total_level2_ports", "total_dcfast_ports", "total_ports")
@@ -48,21 +49,24 @@ def in_yearly_series(as_of: date) -> Column:
     return is_operational() & F.col("open_date").between(*span)
 
 
-def stations_by_state(stations: DataFrame) -> DataFrame:
+def stations_by_state(stations: DataFrame, states: DataFrame) -> DataFrame:
     """Stations, ports and networks of every state that has a station, whatever its status."""
-    return stations.groupBy(*STATE_KEYS).agg(
+    totals = stations.groupBy("state_fips").agg(
         *measures("total_stations", "stations_open", "stations_planned", "stations_temporary"),
         *measures("stations_with_dcfast", *PORT_TOTALS),
         *measures("distinct_networks", "earliest_station_opened", "latest_station_opened"),
     )
+    return with_state_names(totals, states)
 
 
-def stations_by_city(stations: DataFrame) -> DataFrame:
+def stations_by_city(stations: DataFrame, states: DataFrame) -> DataFrame:
     """Stations and ports per state and title-cased city; stations without a city drop."""
     totals = ("total_stations", "stations_open", "stations_with_dcfast", *PORT_TOTALS)
-    # Labelling is the costly step, so it is done per city instead of per station.
-    by_key = in_named_cities(stations).groupBy(*STATE_KEYS, "city_key").agg(*measures(*totals))
-    return by_key.groupBy(*STATE_KEYS, title_case("city_key").alias("city")).agg(*sums(*totals))
+    # Labelling is the costly step, so it is done per city instead of per station. A few rare
+    # letters share their capital with another, which is why the labels are summed once more.
+    by_key = in_named_cities(stations).groupBy("state_fips", "city_key").agg(*measures(*totals))
+    label = title_case("city_key").alias("city")
+    return with_state_names(by_key.groupBy("state_fips", label).agg(*sums(*totals)), states)
 
 
 def stations_by_state_year(stations: DataFrame, states: DataFrame, as_of: date) -> DataFrame:

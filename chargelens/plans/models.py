@@ -64,9 +64,9 @@ class Models(dict[str, DataFrame]):
             return view.build(self[view.source], self["dim_states"])
         match name:
             case "fct_stations_by_state":
-                return facts.stations_by_state(self["stg_stations"])
+                return facts.stations_by_state(self["stg_stations"], self["dim_states"])
             case "fct_stations_by_city":
-                return facts.stations_by_city(self["stg_stations"])
+                return facts.stations_by_city(self["stg_stations"], self["dim_states"])
             case "fct_stations_by_state_year":
                 return facts.stations_by_state_year(
                     self["stg_stations"], self["dim_states"], self.as_of

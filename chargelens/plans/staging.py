@@ -89,6 +89,12 @@ def with_state_keys(records: DataFrame, states: DataFrame, how: str = "inner") -
     return STATIONS.join(records, states, how).select("raw.*", *_KEYS)
 
 
+def with_state_names(totals: DataFrame, states: DataFrame) -> DataFrame:
+    """Put all three state keys in front of totals by `state_fips`, which is cheaper to group by."""
+    return broadcast_if_small(states.select(*STATE_KEYS)).join(totals, "state_fips")
+
+
 def with_region(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the `census_region` of each row's `state_fips`."""
     regions = broadcast_if_small(states.select("state_fips", "census_region"))
     return rows.join(regions, "state_fips")

@@ -81,6 +81,7 @@ def not_null(column: str) -> RowCheck:
 
 
 def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
+    """Text compares exactly, and null passes."""
     listed = ", ".join(map(sql_literal, values))
     return RowCheck("accepted_values", column, f"{column} IN ({listed})")
 
@@ -92,6 +93,7 @@ def expression(column: str, test: str, where: str | None = None) -> RowCheck:
 
 
 def relationship(column: str, parent: str, parent_column: str) -> ParentCheck:
+    """Every non-null value occurs in the parent table's column."""
     rule = f"{column} IN (SELECT {parent_column} FROM {parent})"
     return ParentCheck("relationship", column, rule, parent, parent_column)
 

@@ -51,6 +51,7 @@ def freshness(
 
 
 def source_freshness(stations: DataFrame, population: DataFrame, checked_at: datetime) -> DataFrame:
+    """Grade the stations by their newest change and the population by its last load."""
     loaded_at = utc_instant(F.col("loaded_at"))
     return freshness("stations", stations, F.col("updated_at"), STATION_LIMITS, checked_at).union(
         freshness("state_population", population, loaded_at, POPULATION_LIMITS, checked_at)

@@ -21,6 +21,7 @@ ADDRESS_KEY = ("state_abbr", "city", "street_address", "ev_network")
 
 
 def station_rules(as_of: date) -> dict[str, RowCheck]:
+    """What a plausible station satisfies, by the name that a violation is reported under."""
     return {
         **{f"{tier}_sign": expression(column, ">= 0") for tier, column in PORT_TIERS.items()},
         "latitude_range": expression("latitude", "BETWEEN -90 AND 90"),
@@ -39,17 +40,20 @@ def with_broken_checks(rows: DataFrame, checks: Mapping[str, RowCheck], label: s
 
 
 def null_values(stations: DataFrame) -> DataFrame:
+    """Each station row once per required column that is null in it."""
     checks = {column: not_null(column) for column in REQUIRED_COLUMNS}
     broken = with_broken_checks(stations, checks, "column_name")
     return broken.select("station_id", "state_abbr", "column_name")
 
 
 def rule_violations(stations: DataFrame, as_of: date) -> DataFrame:
+    """Each station row once per rule of `station_rules` that it breaks."""
     broken = with_broken_checks(stations, station_rules(as_of), "rule_name")
     return broken.select("station_id", "rule_name")
 
 
 def unaccepted_values(stations: DataFrame) -> DataFrame:
+    """Each code outside its column's list, as written, with its number of rows."""
     checks = {column: accepted_values(column, values) for column, values in ACCEPTED_VALUES.items()}
     value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in checks))
     return (

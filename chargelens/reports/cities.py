@@ -24,11 +24,13 @@ _LISTED = ("city", "total_stations", "stations_open", "total_ports")
 
 
 def top_nationwide(by_city: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """The `n` cities with the most stations; a tie at the cut goes by name."""
     top = top_n(by_city, n, city_order(), "national_rank")
     return top.select("national_rank", "state_fips", "state_abbr", *_LISTED)
 
 
 def top_per_state(by_city: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Each state's `n` cities with the most stations; a tie at the cut goes by name."""
     top = top_n(by_city, n, city_order(), "state_rank", keys=["state_fips"])
     return top.select("state_fips", "state_rank", *_LISTED)
 

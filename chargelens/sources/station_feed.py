@@ -192,6 +192,7 @@ def field_faults() -> Column:
 
 
 def in_scope() -> Column:
+    """Whether a record is a public electric station in the US with a known status."""
     wanted = F.lit(True)
     for name, values in _SCOPE.items():
         wanted &= F.col(f"record.{name}").cast("string").isin(*values)
