@@ -10,10 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from chargelens.operators.union_find import least_connected
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 _LEAF_POINTS = 8
-_PROBES_PER_STEP = 4096
+PROBES_PER_STEP = 4096
 
 
 def coordinates(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
@@ -96,15 +98,16 @@ class KdTree:
         return _in_steps(search, probes.shape[1])
 
     def links(self, limit: float) -> Pairs:
-        """Enough pairs of the tree's own points to connect all that are within `limit`.
+        """A few pairs of the tree's own points that connect just what hops within `limit` do.
 
         The points of a node no wider than that are all linked, so one link into it does for all.
+        Each step takes neighbouring points and boils their links down to about one per point.
         """
-        points = self._points
+        points, by_leaf = self._points, self._leaf_members.ravel()
         is_narrow = [_distance(level.low, level.high) <= limit for level in self._levels]
 
-        def search(probe: np.ndarray) -> Pairs:
-            node, found = np.zeros_like(probe), []
+        def search(numbers: np.ndarray) -> Pairs:
+            probe, node, found = by_leaf[numbers], np.zeros_like(numbers), []
             for level, narrow in zip(self._levels[1:], is_narrow[1:]):
                 probe, node = _to_both_parts(probe, node)
                 to_box, to_middle = level.distances(points.take(probe, axis=1), node)
@@ -113,9 +116,10 @@ class KdTree:
                 undecided = (to_box <= limit) & ~linked
                 probe, node = probe[undecided], node[undecided]
             pair, slot = np.nonzero(self._leaf_distances(points.take(probe, axis=1), node) <= limit)
-            return _joined([*found, (probe[pair], self._leaf_members[node[pair], slot])])
+            found.append((probe[pair], self._leaf_members[node[pair], slot]))
+            return least_connected(*_joined(found))
 
-        return _in_steps(search, points.shape[1])
+        return _in_steps(search, len(by_leaf))
 
     def _candidates(self, probes: np.ndarray, limit: float, depth: int) -> Pairs:
         """Pairs of a probe and a node at `depth` that may hold its nearest point within `limit`."""
@@ -145,7 +149,7 @@ def _to_both_parts(probe: np.ndarray, node: np.ndarray) -> Pairs:
 
 def _in_steps(search: Callable[[np.ndarray], Pairs], probes: int) -> Pairs:
     """Search for a few thousand probes at a time, which keeps the working arrays small."""
-    steps = np.array_split(np.arange(probes), 1 + probes // _PROBES_PER_STEP)
+    steps = np.array_split(np.arange(probes), 1 + probes // PROBES_PER_STEP)
     return _joined([search(numbers) for numbers in steps])
 
 

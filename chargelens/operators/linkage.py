@@ -22,7 +22,7 @@ from chargelens.operators.kd_tree import KdTree, coordinates
 from chargelens.operators.nearest import nearest_join
 from chargelens.operators.partitions import groups_for
 from chargelens.operators.union_find import least_connected
-from chargelens.storage.scratch import materialize, materialize_all
+from chargelens.storage.scratch import materialize
 
 # A block of the Earth's surface has at most some 4,000 cubes, and so about a million points.
 CROWDED_ABOVE = 256
@@ -56,7 +56,11 @@ def linked_clusters(points: DataFrame, hop: float) -> DataFrame:
     piles = points.join(names, _CUBE)
     groups = _cluster_blocks(thinned, hop).union(piles.select("id", "component"))
     clusters = materialize(merge_overlapping(groups), "clusters")
-    return merge_overlapping(clusters.union(_missed_links(points, crowded, piles, clusters, hop)))
+    # In a dense area the stand-ins have connected everything already, and nothing is searched.
+    outsiders = materialize(_outsiders(points, crowded, clusters, hop), "outsiders")
+    if outsiders.isEmpty():
+        return clusters
+    return merge_overlapping(clusters.union(_links_into_piles(outsiders, piles, hop)))
 
 
 def _cluster_blocks(points: DataFrame, hop: float) -> DataFrame:
@@ -80,13 +84,8 @@ def _cluster_blocks(points: DataFrame, hop: float) -> DataFrame:
     )
 
 
-def _missed_links(
-    points: DataFrame, crowded: DataFrame, piles: DataFrame, clusters: DataFrame, hop: float
-) -> DataFrame:
-    """Links to the `piles` of crowded cubes from nearby points that are in another cluster so far.
-
-    In a dense area the stand-ins have connected everything already, and nothing is searched.
-    """
+def _outsiders(points: DataFrame, crowded: DataFrame, clusters: DataFrame, hop: float) -> DataFrame:
+    """Each point once for every crowded cube nearby that is in another cluster, in its `lane`."""
     around = relabel(crowded.select(*_CUBE, "id", _lane(hop)), "id", clusters)
     for cube in _CUBE:
         around = around.withColumn(
@@ -94,11 +93,14 @@ def _missed_links(
         )
     around = broadcast_if_small(materialize(around.withColumnRenamed("id", "wanted"), "around"))
     nearby = relabel(points.join(around, _CUBE, "left_semi"), "id", clusters)
-    probes, targets = materialize_all(
-        probes=nearby.join(around, _CUBE).where("id != wanted").drop(*_CUBE),
-        targets=piles.select(F.col("component").alias("label"), *AXES, _lane(hop)),
-    )
-    found = nearest_join(probes, targets, [*AXES, "lane"], hop).dropna(subset="label")
+    return nearby.join(around, _CUBE).where("id != wanted").drop(*_CUBE).distinct()
+
+
+def _links_into_piles(outsiders: DataFrame, piles: DataFrame, hop: float) -> DataFrame:
+    """A group of two for every outsider that finds a point of the crowded cube within a hop."""
+    targets = piles.select(F.col("component").alias("label"), *AXES, _lane(hop))
+    targets = materialize(targets, "piles")
+    found = nearest_join(outsiders, targets, [*AXES, "lane"], hop).dropna(subset="label")
     return found.selectExpr("explode(array(id, label)) AS node", "label AS component")
 
 

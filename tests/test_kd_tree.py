@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chargelens.operators import union_find
+from chargelens.operators import kd_tree, union_find
 from chargelens.operators.kd_tree import KdTree
 from tests.graphs import least_connected
 
@@ -34,7 +34,8 @@ def test_the_nearest_point_is_found_up_to_and_including_the_limit(count, side):
     assert (distances[within, nearest[within]] == least[within]).all()
 
 
-def test_links_connect_what_all_pairs_would(count, side):
+def test_links_connect_what_all_pairs_would(count, side, monkeypatch):
+    monkeypatch.setattr(kd_tree, "PROBES_PER_STEP", 50)
     points = lattice_points(count, side, 3)
     pairs = np.argwhere(all_distances(points, points) <= LIMIT).tolist()
 
