@@ -2,33 +2,34 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.operators.joins import broadcast_if_small, measured
+from chargelens.operators.partitions import groups_for
 from chargelens.operators.union_find import least_connected
 from chargelens.storage.scratch import materialize
 
-# The most edges that one task labels in memory: 16 MB of node ids.
-EDGES_PER_TASK = 1_000_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each linked `node` with a `component`, which is one of that component's nodes.
 
-    While the graph is too large for a task, every node merges into the one among itself and its
-    neighbours that hashes lowest. That removes a constant share of the nodes in expectation,
-    whatever the graph's shape, so long chains need only logarithmically many passes (Bögeholz,
+    In each pass the edges are shared out in parts of bounded size, and a union-find joins what
+    each part connects. Every node merges into the node that hashes lowest among those it was
+    joined with, and the edges between merged nodes make the next pass, until none is left. A pass
+    removes a constant share of the nodes in expectation, whatever the graph's shape (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges: list[DataFrame] = []
     edges = _stored_edges(edges)
-    while edges.count() > edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
+    while remaining := edges.count():
+        parts = groups_for(edges.sparkSession, remaining)
+        leaders = materialize(_leaders(edges, parts, seed=len(merges)), "leaders")
         edges = _stored_edges(relabel(relabel(edges, "a", leaders), "b", leaders))
         merges.append(leaders)
-    labels = materialize(_label_in_one_task(edges), "components")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
         labels = materialize(relabel(leaders, "component", labels), "components")
     return labels
@@ -66,19 +67,22 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
+def _leaders(edges: DataFrame, parts: int, seed: int) -> DataFrame:
+    def join_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            a, b, *hashes = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+            ends = np.append(a, b)
+            order = np.lexsort((ends, np.append(*hashes)))
+            is_new = np.append(True, ends[order][1:] != ends[order][:-1])
+            by_hash, ranks = ends[order][is_new], np.empty(len(ends), np.int64)
+            ranks[order] = np.cumsum(is_new) - 1
+            nodes, least = least_connected(*np.split(ranks, 2))
+            yield pa.record_batch({"node": by_hash[nodes], "candidate": by_hash[least]})
+
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS candidate")
+        edges.repartition(parts)
+        .selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
+        .mapInArrow(join_part, "node long, candidate long")
         .groupBy("node")
         .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
     )
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            a, b = (end.to_numpy() for end in pa.Table.from_batches(received).columns)
-            yield pa.record_batch(list(least_connected(a, b)), names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")

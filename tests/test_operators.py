@@ -79,15 +79,16 @@ def test_value_changes_are_found_within_and_across_buckets(spark):
     ]
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10**6])
-def test_components_of_chains_stars_and_noise(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_part", [100, 10**6])
+def test_components_of_chains_stars_and_noise(spark, monkeypatch, edges_per_part):
+    monkeypatch.setattr("chargelens.operators.partitions.MOST_GROUP_ROWS", edges_per_part)
     rng = random.Random(7)
     edges = [(n, n + 1) for n in range(-300, 300)] + [(1000, 1000 + n) for n in range(1, 400)]
     edges += [(rng.randrange(5000, 5600), rng.randrange(5600, 6000)) for _ in range(450)]
     edges += [(2**63 - 1, -(2**63)), (0, 1), (1, 0)]
 
     with_a_loop = frame(spark, edges + [(9999, 9999)], "a long, b long")
-    labels = connected_components(with_a_loop, edges_per_task)
+    labels = connected_components(with_a_loop)
 
     members = defaultdict(list)
     for node, component in values(labels):
