@@ -37,9 +37,7 @@ class WindowSet:
         self._item_ids = items["item_id"].combine_chunks()
         self._words = words.strings()
 
-        item_width = np.minimum(words.counts, window)
-        per_item = np.where(words.counts > 0, words.counts - item_width + 1, 0)
-        starts, widths = ranges(words.bounds[:-1], per_item), np.repeat(item_width, per_item)
+        starts, widths = words.shingles(window)
         hashes = SpanHashes(words.hashes()).of(starts, starts + widths)
         order = np.argsort(hashes)
         hashes, starts, widths = hashes[order], starts[order], widths[order]

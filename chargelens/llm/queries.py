@@ -1,15 +1,29 @@
 """The operators applied to whole input tables. Each query takes a session and their folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.frames import small_frame
-from chargelens.llm import decontamination, repeated_passages, token_files, url_rules
-from chargelens.llm.tokenizing import vocabulary_file
+from chargelens.llm import (
+    chats,
+    decontamination,
+    jaccard_join,
+    language_id,
+    page_templates,
+    repeated_passages,
+    token_files,
+    url_rules,
+    vector_search,
+)
+from chargelens.llm.mixing import Level, Mix, Recipe, lookup
+from chargelens.llm.tokenizing import token_count, vocabulary_file
 from chargelens.operators.partitions import spread
 from chargelens.storage.scratch import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 
 # Host, path and verdict of the crawl's URL rules.
 URL_RULES = (
@@ -20,6 +34,20 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
+# The mix's tree. Sources that are not named are web text; unnamed languages and sources weigh 1.
+SOURCE_DOMAINS = {
+    "src1": "reference",
+    "src2": "reference",
+    "src3": "reference",
+    "src4": "books",
+    "src5": "books",
+    "src6": "news",
+    "src7": "news",
+    "src8": "news",
+}
+DOMAIN_WEIGHTS = {"web": 60, "reference": 20, "books": 10, "news": 10}
+LANGUAGE_WEIGHTS = {"en": 50, "de": 20, "fr": 15, "es": 15}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -39,6 +67,19 @@ def token_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def source_mix(docs: DataFrame, share: float, max_epochs: int) -> Mix:
+    """A mix by domain, language and source, of `share` times the documents' tokens."""
+    domain = F.coalesce(lookup(SOURCE_DOMAINS, F.col("source")), F.lit("web"))
+    levels = [Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS), Level("source")]
+    n_tokens = token_count(docs.sparkSession, F.col("text"), vocabulary_file(TOKENIZER))
+    return Mix(docs, Recipe(levels, share=share, max_epochs=max_epochs), n_tokens)
+
+
+def is_held_out() -> Column:
+    """A third of the documents, whose labels the language model never sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def compressed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, size and checksum in the grammar-compressed token files."""
     return token_digests(read_table(spark, folder, "documents"))
@@ -50,6 +91,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 between sets of 4-word shingles."""
+    return jaccard_join.similarity_classes(read_documents(spark, folder), 4, Fraction(85, 100))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that begin no longer one, rendered with the spans to train on."""
+    return chats.format_chats(read_table(spark, folder, "conversations"))
+
+
+def mixture_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Every draw of a mix as large as the corpus, in which a document may come up to three times."""
+    draws = source_mix(read_documents(spark, folder), share=1.0, max_epochs=3).draws()
+    levels = (F.col("path")[i].alias(name) for i, name in enumerate(("domain", "lang", "source")))
+    return draws.select("doc_id", *levels, "epoch", "n_tokens", "n_taken")
+
+
 def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of what is left."""
     docs = read_documents(spark, folder)
@@ -57,6 +115,32 @@ def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text."""
+    texts = page_templates.extract_main_text(spread(read_table(spark, folder, "pages"), "page_id"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model fitted without the held-out documents."""
+    docs = read_documents(spark, folder)
+    model = language_id.fit(docs.where(~is_held_out()), vocabulary_file(LANGUAGE_PIECES))
+    prediction = language_id.predicted(spark, F.col("text"), model)
+    return docs.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        prediction.lang.alias("lang_pred"),
+        prediction.score.alias("score"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth embedding with all the others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    index = vector_search.build_index(embeddings)
+    return vector_search.nearest(index, embeddings.where("vec_id % 20 = 0"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it repeats."""
     benchmark = read_table(spark, folder, "benchmark")

@@ -84,6 +84,12 @@ class Words:
         """The words at which `width` consecutive words of one text begin."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of every window. A shorter text with words is one window."""
+        widths = np.minimum(self.counts, width)
+        per_text = np.where(self.counts > 0, self.counts - widths + 1, 0)
+        return ranges(self.bounds[:-1], per_text), np.repeat(widths, per_text)
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, words, "right") - 1
 
