@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import SpanHashes, list_parts, ranges, row_numbers, runs, text_batches
 from chargelens.llm.recompression import window_anchors
-from chargelens.llm.tables import cut_spans, document_key, stored, text_bytes
+from chargelens.llm.tables import corpus_sized, cut_spans, document_key, stored, text_bytes
 from chargelens.llm.words import NOT_WHITE_SPACE, Words
-from chargelens.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 50
 
@@ -46,7 +45,7 @@ def remove_repeated_passages(
     spans = stored(_per_document(_repeated_stretches(texts, window), "start", "end"), "spans")
     cut = cut_spans(F.col("text"), F.col("start"), F.col("end"), NOT_WHITE_SPACE, keep_layout)
     return (
-        texts.join(broadcast_if_small(spans), "key", "left")
+        texts.join(corpus_sized(spans), "key", "left")
         .select("key.doc_id", cut.alias("cut"))
         .selectExpr("doc_id", "cut.n_words", "cut.n_removed", "string(cut.text) AS text")
     )
@@ -61,11 +60,11 @@ def _repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
         (F.min("words") < F.max("words")).alias("varied"),
     )
     anchors = stored(anchors.where("shared").drop("shared"), "anchors")
-    shared = stored(segments.join(broadcast_if_small(anchors), "anchor"), "shared")
+    shared = stored(segments.join(corpus_sized(anchors), "anchor"), "shared")
     judged = stored(_with_repeated(shared), "judged")
 
     unsure = _per_document(judged.where("varied AND NOT repeated"), "anchor", "start", "end")
-    unsure = broadcast_if_small(stored(unsure, "unsure"))
+    unsure = corpus_sized(stored(unsure, "unsure"))
     windows = stored(_windows(texts.join(unsure, "key"), window), "windows")
     return judged.drop("varied").unionByName(_with_repeated(windows)).where("repeated")
 
@@ -77,7 +76,7 @@ def _with_repeated(stretches: DataFrame) -> DataFrame:
     )
     owners = stored(owners.where("owner < last").drop("last"), "owners")
     return (
-        stretches.join(broadcast_if_small(owners), ["anchor", "words"], "left")
+        stretches.join(corpus_sized(owners), ["anchor", "words"], "left")
         .withColumn("repeated", F.coalesce(F.col("owner") < F.col("doc_id"), F.lit(False)))
         .drop("owner")
     )

@@ -27,6 +27,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus: it is merged at every size, never broadcast."""
+    return rows.hint("merge")
+
+
 def broadcast_value[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast an object of bounded size along with its code. Tasks call the result for it."""
     pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
