@@ -14,8 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.llm.tables import stored, with_totals_before
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.llm.tables import corpus_sized, stored, with_totals_before
 
 TURNS_PER_PART = 1024
 
@@ -58,7 +57,7 @@ def format_chats(
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     gathered = _turns(log).groupBy("conv_id", part).agg(in_order.alias("turns"))
     turns = F.col("turns")
-    return gathered.join(broadcast_if_small(kept), ["conv_id", "part"]).select(
+    return gathered.join(corpus_sized(kept), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         F.size(turns).alias("n_turns"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import list_parts, row_numbers
 from chargelens.llm.shingles import shared_counts, shingle_count, shingle_hashes
-from chargelens.llm.tables import document_key, stored, text_bytes, whole_row
+from chargelens.llm.tables import corpus_sized, document_key, stored, text_bytes, whole_row
 from chargelens.operators.components import connected_components, relabel
 from chargelens.operators.joins import broadcast_if_small
 from chargelens.operators.union_find import least_connected
@@ -55,7 +55,7 @@ def similarity_classes(
     """
     classed = _classed(docs, shingle_words, threshold)
     names = classed.groupBy("class").agg(F.min("key.doc_id").alias("least"), F.count("*").alias("n"))
-    names = broadcast_if_small(stored(names.where("n > 1").drop("n"), "class_names"))
+    names = corpus_sized(stored(names.where("n > 1").drop("n"), "class_names"))
     return classed.join(names, "class", "left").select(
         "key.doc_id", "n_shingles", F.coalesce("least", "key.doc_id").alias("component_id")
     )
@@ -72,9 +72,8 @@ def drop_near_duplicates(
     preference = F.struct(F.col("key.doc_id").isNull(), "key")
     alone = F.when(F.col("class").isNull(), F.col("key"))
     keepers = classed.groupBy("class", alone).agg(F.min(preference)["key"].alias("key"))
-    keepers = broadcast_if_small(stored(keepers.select("key"), "keepers"))
     rows = docs.select(document_key(), whole_row()).groupBy("key").agg(F.first("row").alias("row"))
-    return rows.join(keepers, "key").select("row.*")
+    return rows.join(corpus_sized(keepers.select("key")), "key").select("row.*")
 
 
 def _similar[T: (Column, np.ndarray)](overlap: T, both_sizes: T, threshold: Fraction) -> T:
@@ -117,7 +116,7 @@ def _linkable_sets(texts: DataFrame, sizes: DataFrame, width: int, threshold: Fr
         .select(F.struct("doc_id", F.col("node").alias("text_hash")).alias("key"), "n_shingles")
     )
     return (
-        texts.join(broadcast_if_small(stored(linkable, "linkable")), "key")
+        texts.join(corpus_sized(stored(linkable, "linkable")), "key")
         .dropDuplicates(["key"])
         .select(node, "n_shingles", shingle_hashes(F.col("text"), width).alias("tokens"))
     )
@@ -133,7 +132,7 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     magnitude = F.floor(F.log2("count")).cast("byte").alias("magnitude")
     shared = held.groupBy("token").count().where("count > 1").select("token", magnitude)
     ordered = (
-        held.join(broadcast_if_small(stored(shared, "token_counts")), "token")
+        held.join(corpus_sized(shared), "token")
         .groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("magnitude", "token"))).alias("ranked"))
         .withColumn("prefix", (F.size("ranked") - _least_overlap(threshold) + 1).cast("int"))
@@ -186,7 +185,7 @@ def _grouped(ranked: DataFrame, families: DataFrame) -> DataFrame:
         F.count("*").alias("n_texts"),
         _parts_needed(F.size("tokens"), GROUP_TEXTS, GROUP_TOKENS).alias("n_parts"),
     )
-    clustered = clustered.join(broadcast_if_small(stored(clusters, "clusters")), "cluster")
+    clustered = clustered.join(corpus_sized(clusters), "cluster")
     return clustered.withColumns({"part": F.pmod("node", "n_parts"), "n_tokens": F.size("tokens")})
 
 
@@ -207,7 +206,7 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     met = (
         cells.alias("own")
-        .join(matrix.alias("other"), "token")
+        .join(corpus_sized(matrix).alias("other"), "token")
         .where("own.n_shingles <= other.reach AND other.n_shingles <= own.reach")
         .where(
             "(own.n_texts, own.cluster) < (other.n_texts, other.cluster)"
@@ -239,7 +238,7 @@ def _links_from_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     groups = stored(groups, "groups")
     visitors = (
-        visits.join(broadcast_if_small(groups.select(*group, "n_slices")), group)
+        visits.join(corpus_sized(groups.select(*group, "n_slices")), group)
         .join(members.select(*text), "node")
         .select(*group, F.pmod(F.xxhash64("node"), "n_slices").alias("slice"), *text)
     )

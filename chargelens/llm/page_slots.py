@@ -33,6 +33,10 @@ class Template:
         is_fixed = self._tokens.get(container.role, {}).get("is_fixed")
         return container.place if is_fixed else container.role
 
+    def repeats(self, container: Element) -> bool:
+        """Whether some page has several containers in this one's slot, as for paragraphs."""
+        return self._tokens.get(self.slot_of(container), {}).get("repeats", False)
+
     def usual_chars(self, slot: int, otherwise: int) -> float:
         return self._tokens[slot]["mean_chars"] if slot in self._tokens else otherwise
 
@@ -53,7 +57,8 @@ def main_text(page: Outline, template: Template) -> str:
     ]
     own_titles = [number for number in titles if not template.pages_with(page.blocks[number])]
     slot = _main_slot(page, template, furniture, declared, own_titles)
-    regions = {declared[each] or (each.parent if len(slot) > 1 else each) for each in slot}
+    repeats = len(slot) > 1 or any(map(template.repeats, slot))
+    regions = {declared[each] or (each.parent if repeats else each) for each in slot}
     inside = {number for region in regions for number in range(region.first, region.last)}
 
     def is_template(block: Block) -> bool:

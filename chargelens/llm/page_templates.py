@@ -94,13 +94,14 @@ def _frequent_classes(outlines: DataFrame) -> DataFrame:
             F.count("*").alias("n_pages"),
             F.avg("position").alias("position"),
             F.avg("chars").alias("mean_chars"),
+            (F.max("occurrences") > 1).alias("repeats"),
             (same_number & (F.count("*") >= _FIXED_PAGES)).alias("is_fixed"),
         )
         .where(F.col("n_pages") >= FEWEST_PAGES)
     )
     # A class's tokens all lie on one page, so no class is larger than a page.
     classes = tokens.groupBy("host", "vector", "n_pages").agg(
-        F.collect_list(F.struct("token", "mean_chars", "is_fixed")).alias("members"),
+        F.collect_list(F.struct("token", "mean_chars", "repeats", "is_fixed")).alias("members"),
         F.min_by("inside", "position").alias("inside"),
         F.bool_or("is_markup").alias("has_markup"),
     )
