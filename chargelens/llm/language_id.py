@@ -30,9 +30,9 @@ MOST_LANGUAGES = 512
 
 # The share of each language's model that all have in common, so that foreign pieces favour none.
 _COMMON_SHARE = 0.05
-_SCORE_BATCH_BYTES = 6 << 20
+_SCORE_BATCH_BYTES = 2 << 20
 # Bounds on a task's arrays, in words or bytes times languages.
-_REMEMBERED_SCORES = 4 << 20
+_REMEMBERED_SCORES = 4_000_000
 _LATTICE_CELLS = 1 << 18
 
 
@@ -117,7 +117,7 @@ def _predictor(model: LanguageModel) -> Callable[[pa.Array, pa.Array], pa.Array]
             Lattice(new_words[rows], model.pieces).log_likelihoods(model.log_probabilities).T
             for rows in text_slices(new_words, _LATTICE_CELLS // n_languages)
         ]
-        word_scores = np.hstack([word_scores[:, :held], *new_scores])
+        word_scores = np.hstack([word_scores[:, :held], *new_scores], dtype=np.float32)
 
         text = row_numbers(words.counts)
         totals = [np.bincount(text, scores[numbers], len(texts)) for scores in word_scores]

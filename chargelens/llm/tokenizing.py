@@ -1,12 +1,14 @@
 """Token ids of many texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -15,14 +17,20 @@ from chargelens.llm.arrays import bounds_of, cut_bytes, ranges, string_parts, te
 from chargelens.llm.tables import text_function
 from chargelens.llm.words import SeenWords, alphabet
 
-ENCODE_BATCH_BYTES = 6 << 20
+ENCODE_BATCH_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_STRING = 128
 _BYTES_PER_CALL = 1 << 16
-_BLANK_OR_NEWLINE = alphabet(rb"[ \n]")
-# Leaves out ASCII white space and controls, and every last byte of a Unicode white space character.
-_SURELY_VISIBLE = alphabet(rb"[^\x00-\x20\x80-\x8e\x9f\xa0\xa8\xa9\xaf]")
+# Classes of two neighbouring bytes that the byte-level pre-tokenizer always parts. The first leaves
+# out ASCII white space and controls, and every last byte of a Unicode white space character.
+_ALWAYS_PARTED = [
+    (alphabet(rb"[^\x00-\x20\x80-\x8e\x9f\xa0\xa8\xa9\xaf]"), alphabet(rb"[ \n]")),
+    (alphabet(rb"[A-Za-z]"), alphabet(rb"[^A-Za-z\x80-\xff]")),
+]
+# A blank and Latin letters, which it never parts, and a token that would join two such words.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_JOINS_WORDS = re.compile("[^Ġ]Ġ")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -31,18 +39,22 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 def _word_gaps(data: bytes) -> np.ndarray:
-    """For each offset up to the end, whether white space begins there after a visible character."""
+    """For each offset up to the end, whether it is sure that no token reaches across it."""
     gaps = np.zeros(len(data) + 1, bool)
-    blank = np.frombuffer(data.translate(_BLANK_OR_NEWLINE), bool)
-    gaps[1:-1] = blank[1:] & np.frombuffer(data.translate(_SURELY_VISIBLE), bool)[:-1]
+    # No character from U+00C0 to U+00FF, whose first byte is 0xC3, is white space either.
+    codes = np.frombuffer(data, np.uint8)
+    gaps[2:-1] = (codes[:-2] == 0xC3) & (codes[2:] == ord(" "))
+    for classes in _ALWAYS_PARTED:
+        before, after = (np.frombuffer(data.translate(each), bool) for each in classes)
+        gaps[1:-1] |= before[:-1] & after[1:]
     return gaps
 
 
 class Encoder:
     """Gives the ids that the library gives for whole texts, without special tokens.
 
-    A byte-level vocabulary never merges across the start of white space, so there the library
-    encodes each distinct word once per task. The string of a special token is ordinary text.
+    A byte-level vocabulary never merges across the end of a word, so there the library encodes each
+    distinct word once per task. The string of a special token is ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -60,8 +72,9 @@ class Encoder:
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
+        tokens = [tokenizer.id_to_token(each) or "" for each in range(tokenizer.get_vocab_size())]
+        self._token_bytes = np.array([len(token) for token in tokens])
+        self._joining_ids = [each for each, token in enumerate(tokens) if _JOINS_WORDS.search(token)]
         self._seen = SeenWords(REMEMBERED_WORDS)
         self._word_bounds, self._word_ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
@@ -70,9 +83,9 @@ class Encoder:
         if not (self._by_word and _is_utf8(texts)):
             return self._from_library(texts)
         words, first_words = self._numbered_words(texts)
-        sizes = np.diff(self._word_bounds)[words]
-        ids = self._word_ids[ranges(self._word_bounds[words], sizes)]
-        return np.diff(bounds_of(sizes)[first_words]), ids
+        starts = self._word_bounds.take(words)
+        sizes = self._word_bounds.take(words + 1) - starts
+        return np.diff(bounds_of(sizes)[first_words]), self._word_ids[ranges(starts, sizes)]
 
     def _from_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes, ids = [], [np.empty(0, np.uint32)]
@@ -93,15 +106,35 @@ class Encoder:
         return words, np.searchsorted(cuts, text_bounds)
 
     def _learn(self, words: pa.Array, held: int) -> None:
-        """Encode new words, strung together wherever the library will part them again."""
+        """Note the ids of new words. Plain ones skip the pre-tokenizer's costly pattern."""
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain_sizes, plain_ids = self._encode_words(words.filter(is_plain), use_pattern=False)
+        if np.isin(plain_ids, self._joining_ids).any():
+            plain_sizes, plain_ids = self._encode_words(words.filter(is_plain), use_pattern=True)
+        other_sizes, other_ids = self._encode_words(words.filter(~is_plain), use_pattern=True)
+
+        sizes = _interleaved(is_plain, plain_sizes, other_sizes)
+        ids = _interleaved(np.repeat(is_plain, sizes), plain_ids, other_ids)
+        held_ids = self._word_bounds[held]
+        self._word_bounds = np.append(self._word_bounds[:held], held_ids + bounds_of(sizes))
+        self._word_ids = np.append(self._word_ids[:held_ids], ids)
+
+    def _encode_words(self, words: pa.Array, use_pattern: bool) -> tuple[np.ndarray, np.ndarray]:
+        """As `encode`, with the words strung together wherever they will be parted again."""
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=use_pattern)
         bounds, data = string_parts(words)
         parted = ~_word_gaps(data)[bounds]
         parted[::_WORDS_PER_STRING] = True
         _, ids = self._from_library(cut_bytes(bounds[parted], data))
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        held_ids = self._word_bounds[held]
-        self._word_bounds = np.append(self._word_bounds[:held], held_ids + id_bounds)
-        self._word_ids = np.append(self._word_ids[:held_ids], ids)
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+        return np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)), ids
+
+
+def _interleaved(from_first: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    merged = np.empty(len(from_first), first.dtype)
+    merged[from_first], merged[~from_first] = first, second
+    return merged
 
 
 def _is_utf8(texts: pa.Array) -> bool:

@@ -29,6 +29,8 @@ NOT_WHITE_SPACE = alphabet(rb"[^ \t-\r]")
 LETTERS_AND_DIGITS = alphabet(rb"[0-9A-Za-z\x80-\xff]")
 LETTERS = alphabet(rb"[A-Za-z\x80-\xff]")
 
+# Ends the last word and lets eight bytes be read from anywhere in it.
+_PADDING = b" " * 8
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -36,6 +38,20 @@ def as_bytes(value: bytes) -> pa.Scalar:
     return pa.scalar(value, pa.large_binary())
 
 
+def _hashes(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole stretch of bytes, taken eight at a time."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    hashes = hash_pairs(mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]), lengths)
+
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, offset = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    rest = eights[starts[word] + offset] & _FIRST_BYTES[np.minimum(lengths[word] - offset, 8)]
+    np.add.at(hashes, word, hash_pairs(mix(rest), -offset))
+    return hashes
+
+
 class Words:
     """All words of some texts, numbered consecutively. A null text has none.
 
@@ -48,8 +64,7 @@ class Words:
             as_bytes(b""), self._texts.fill_null(b""), as_bytes(b" ")
         )
         self._text_bounds, data = string_parts(apart)
-        # The padding ends the last word and lets eight bytes be read from anywhere in it.
-        self._data = (data.lower() if fold_case else data) + b" " * 8
+        self._data = (data.lower() if fold_case else data) + _PADDING
         inside = np.frombuffer(self._data.translate(word_bytes), bool)
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.bounds = np.searchsorted(self._edges, self._text_bounds, "right") // 2
@@ -67,18 +82,7 @@ class Words:
         return pc.equal(spelled, strings).to_numpy(zero_copy_only=False)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        starts, ends = self._edges[0::2], self._edges[1::2]
-        lengths = ends - starts
-        hashes = hash_pairs(mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]), lengths)
-
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, offset = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        rest = eights[starts[word] + offset] & _FIRST_BYTES[np.minimum(lengths[word] - offset, 8)]
-        np.add.at(hashes, word, hash_pairs(mix(rest), -offset))
-        return hashes
+        return _hashes(self._data, self._edges[0::2], self._edges[1::2])
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which `width` consecutive words of one text begin."""
@@ -122,18 +126,33 @@ class Words:
 
 
 class SeenWords:
-    """Numbers the distinct words that a task meets, so that costly work is done once per word."""
+    """Numbers the words that a task meets, so that costly work is rarely done twice for a word.
+
+    A word is looked for in one slot of a hash table and compared by its spelling. If another word
+    has taken the slot since, it just gets a second number.
+    """
 
     def __init__(self, capacity: int):
         self._capacity = capacity
         self._known = pa.array([], pa.large_binary())
+        self._slot_bits = capacity.bit_length() + 2
+        self._slots = np.zeros(1 << self._slot_bits, np.int32)
 
     def number(self, words: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
         """Each word's number, how many earlier numbers still hold, and the words after those."""
         if len(self._known) > self._capacity:
             # The words met first are the likeliest to be common.
             self._known = self._known[: self._capacity // 2]
-        held = len(self._known)
-        encoded = pa.concat_arrays([self._known, words]).dictionary_encode()
-        self._known = encoded.dictionary
-        return encoded.indices.to_numpy()[held:], held, self._known[held:]
+            self._slots[self._slots >= len(self._known)] = 0
+        bounds, data = string_parts(words)
+        hashes = _hashes(data + _PADDING, bounds[:-1], bounds[1:])
+        slots = (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        numbers, unknown = self._slots[slots], np.arange(len(words))
+        if held := len(self._known):
+            differs = pc.not_equal(self._known.take(numbers), words)
+            unknown = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+
+        new = words.take(unknown).dictionary_encode()
+        self._slots[slots[unknown]] = numbers[unknown] = held + new.indices.to_numpy()
+        self._known = pa.concat_arrays([self._known, new.dictionary])
+        return numbers, held, new.dictionary
