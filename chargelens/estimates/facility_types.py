@@ -1,27 +1,30 @@
-"""Predicting a station's kind of host from its name, network, ports and connectors."""
+"""Predicting a station's kind of host from its name, network, ports and connectors.
+
+The model is a decision list (Yarowsky, "Decision lists for lexical ambiguity resolution", 1994).
+Every token names the label that it most often came with, and a station follows the most reliable
+of its tokens. The rules are a table and scoring is a join, so the number of labels and tokens does
+not limit the model or change how it works.
+"""
 
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.measures import PORT_TIERS, ports
 from chargelens.functions.text import all_matches
+from chargelens.operators.joins import measured
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2025, 1, 1)
-# The model has a weight per label and token bucket, and every task gets a copy. With many labels
-# it takes fewer buckets, so that it never exceeds 8 MB.
-MOST_WEIGHTS = 2**20
-MOST_BUCKETS, FEWEST_BUCKETS = 2**13, 2**4
-SMOOTHING = 0.3
+# Every rule is judged as if it had also failed this often, so that a rare token's luck counts less.
+ASSUMED_MISSES = 10
+# Every station has this token, so its rule is the commonest label and the last resort.
+EVERY_STATION = ""
 
 
 @dataclass(frozen=True)
@@ -56,54 +59,50 @@ def tokens() -> Column:
         F.concat(F.lit("network="), text("ev_network")),
         F.concat_ws("/", F.lit("ports"), *map(size_class, PORT_TIERS)),
         F.concat(F.lit("plugs="), F.replace(F.upper(text("ev_connector_types")), F.lit(" "))),
+        F.lit(EVERY_STATION),
+    )
+    return F.array_union(words, facts)
+
+
+def train(labelled: DataFrame) -> DataFrame:
+    """One rule per `token`: its commonest `label`, the first if tied, and its `reliability`."""
+    counts = labelled.select(F.explode(tokens()).alias("token"), "facility_type")
+    counts = counts.groupBy("token", F.col("facility_type").alias("label")).count()
+    return counts.groupBy("token").agg(
+        F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"),
+        (F.max("count") / (F.sum("count") + ASSUMED_MISSES)).alias("reliability"),
+    )
+
+
+def score(stations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `predicted_type`, null without rules. For a later load, read the saved model's table."""
+    described = stations.withColumn("_tokens", tokens())
+    verdicts = (
+        described.select("_tokens")
+        .distinct()
+        .withColumn("token", F.explode("_tokens"))
+        .join(measured(rules), "token")
+        .groupBy("_tokens")
+        .agg(F.min(F.struct(-F.col("reliability"), "label"))["label"].alias("predicted_type"))
     )
-    return F.concat(words, facts)
-
-
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes on hashed tokens, in one aggregation; None if there is nothing to learn.
-
-    The last stage lists the labels, commonest first.
-    """
-    most_labels = MOST_WEIGHTS // FEWEST_BUCKETS
-    counts = labelled.groupBy("facility_type").count().orderBy(F.desc("count"), "facility_type")
-    labels = [row.facility_type for row in counts.take(most_labels + 1)]
-    if not labels:
-        return None
-    if len(labels) > most_labels:
-        raise ValueError(f"facility_type is no category: it has over {most_labels} values")
-    buckets = min(MOST_BUCKETS, MOST_WEIGHTS // len(labels))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
-    numbering = StringIndexerModel.from_labels(labels, "facility_type", "label")
-    examples = numbering.transform(labelled).select(tokens().alias("tokens"), "label")
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    return PipelineModel([hashing, bayes.fit(hashing.transform(examples)), naming])
-
-
-def score(stations: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted_type`. For a later load, pass `PipelineModel.load(model_location)`."""
-    if model is None:
-        return stations.withColumn("predicted_type", F.lit(None).cast("string"))
-    scored = model.transform(stations.withColumn("tokens", tokens()))
+    scored = described.join(measured(verdicts), "_tokens", "left")
     return scored.select(*stations.columns, "predicted_type")
 
 
 def predict_facility_types(
     stations: DataFrame, target: Table, model_location: str, test_from: date = TEST_FROM
 ) -> Accuracy:
-    """Train, save the model at a new location, write a prediction for every row and test them."""
+    """Train, save the model as a table, write a prediction for every row and test them."""
     stations = stations.withColumn("role", role(test_from))
-    model = train(stations.where("role = 'train'"))
-    commonest = None
-    if model is not None:
-        model.save(model_location)
-        commonest = model.stages[-1].getLabels()[0]
-    target.replace(score(stations, model).select("id", "facility_type", "role", "predicted_type"))
+    model = Table(stations.sparkSession, model_location)
+    model.replace(train(stations.where("role = 'train'")))
+    scored = score(stations, model.read())
+    target.replace(scored.select("id", "facility_type", "role", "predicted_type"))
 
+    last_resort = model.read().where(F.col("token") == EVERY_STATION).first()
     hit_rates = [
         F.avg((F.col("facility_type") == guess).cast("double"))
-        for guess in (F.col("predicted_type"), F.lit(commonest))
+        for guess in (F.col("predicted_type"), F.lit(last_resort and last_resort.label))
     ]
     accuracy = Accuracy(*target.read().where("role = 'test'").agg(F.count("*"), *hit_rates).first())
     target.add_notes(**asdict(accuracy))

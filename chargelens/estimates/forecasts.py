@@ -1,7 +1,6 @@
 """Twelve-month forecasts of station openings and of registered EVs, each with a backtest."""
 
 import logging
-import math
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -13,15 +12,16 @@ from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-HISTORY_YEARS = 5
-# The yearly growth factors that a forecast may assume.
-LEAST_GROWTH, MOST_GROWTH = 0.85, 1.9
+# Each earlier year of openings weighs this much of the next.
+OPENINGS_WEIGHT = 0.8
 # Openings added to every count, so that a thin history reads as flat and without seasons.
 PRIOR_OPENINGS = 5
 # Each earlier step of EV growth weighs this much of the next.
 RECENCY_WEIGHT = 0.7
 # The share of past EV growth that is carried forward, since adoption slows as it spreads.
 DAMPING = 0.95
+# The logarithm of the largest factor that a double can still apply to any count.
+_LARGEST_EXPONENT = 665.0
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ def forecast_openings(monthly: DataFrame, as_of: date) -> DataFrame:
 
     A state's monthly counts are too noisy to extrapolate alone. So the nation's last year is grown
     at its recent rate and then shared out by each state's and each calendar month's usual share.
-    A phase learns only from the months before it. The windows hold a row per state and month.
+    A phase learns from all months before it, weighted by recency, and growth is not limited.
+    The windows hold a row per state and month.
     """
     starts = {"backtest": month_start(as_of, -12), "forecast": month_start(as_of)}
     phases = F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values())))
@@ -47,16 +48,19 @@ def forecast_openings(monthly: DataFrame, as_of: date) -> DataFrame:
         monthly.withColumn("actual_stations", year_later)
         .select("*", F.explode(phases).alias("phase", "starts"))
         .withColumn("years_back", F.ceil(F.months_between("starts", "month_start") / 12))
-        .where(years_back.between(1, HISTORY_YEARS))
+        .where(years_back >= 1)
     )
 
-    def openings(*keys: Column | str, years: tuple[int, int] = (1, HISTORY_YEARS)) -> Column:
-        counted = F.when(years_back.between(*years), opened).otherwise(0)
-        return F.sum(counted).over(Window.partitionBy("phase", *keys))
+    def total(counted: Column, *keys: Column | str) -> Column:
+        return F.coalesce(F.sum(counted).over(Window.partitionBy("phase", *keys)), F.lit(0.0))
 
-    growth = (openings(years=(1, 2)) + PRIOR_OPENINGS) / (openings(years=(2, 3)) + PRIOR_OPENINGS)
-    next_year = openings(years=(1, 1)) * _clip(growth, LEAST_GROWTH, MOST_GROWTH)
-    state_share = openings("state_fips") / F.greatest(openings(), F.lit(1))
+    def openings(*keys: Column | str, from_years_back: int = 1) -> Column:
+        age = years_back - from_years_back
+        return total(F.when(age >= 0, opened * F.pow(OPENINGS_WEIGHT, age)), *keys)
+
+    growth = (openings() + PRIOR_OPENINGS) / (openings(from_years_back=2) + PRIOR_OPENINGS)
+    next_year = total(F.when(years_back == 1, opened)) * growth
+    state_share = F.coalesce(F.try_divide(openings("state_fips"), openings()), F.lit(0.0))
     month_share = (openings(F.month("month_start")) + PRIOR_OPENINGS) / (
         openings() + 12 * PRIOR_OPENINGS
     )
@@ -77,8 +81,8 @@ def forecast_openings(monthly: DataFrame, as_of: date) -> DataFrame:
 def forecast_evs(registrations: DataFrame) -> DataFrame:
     """Each state's EVs a year past its latest, and that latest year foreseen from the earlier ones.
 
-    Growth is the recency-weighted mean of the state's own yearly log growth; a gap counts as the
-    years that it spans. States with fewer than three usable years are left out.
+    Growth is the recency-weighted mean of the state's own yearly log growth, however steep; a gap
+    counts as all the years that it spans. States with fewer than three usable years are left out.
     """
     total, year = F.col("total"), F.col("registration_year")
     timeline = Window.partitionBy("state_fips").orderBy(year)
@@ -90,8 +94,8 @@ def forecast_evs(registrations: DataFrame) -> DataFrame:
     )
 
     def grown(count: Column, log_rate: Column, years: Column) -> Column:
-        assumed = _clip(log_rate * DAMPING, math.log(LEAST_GROWTH), math.log(MOST_GROWTH))
-        return count * F.exp(assumed * F.least(years, F.lit(HISTORY_YEARS)))
+        exponent = log_rate * DAMPING * years
+        return count * F.exp(F.sign(exponent) * F.least(F.abs(exponent), F.lit(_LARGEST_EXPONENT)))
 
     foreseen = grown(F.col("baseline"), F.col("earlier_rate"), F.col("span"))
     return (
@@ -129,7 +133,3 @@ def publish_forecast(forecast: DataFrame, target: Table, actual: str, predicted:
     target.add_notes(**asdict(backtest))
     log.info("%s: %s", target.location, backtest)
     return backtest
-
-
-def _clip(value: Column, least: float, most: float) -> Column:
-    return F.least(F.greatest(value, F.lit(least)), F.lit(most))

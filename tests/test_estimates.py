@@ -8,7 +8,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from chargelens.defaults import AS_OF
@@ -146,6 +145,41 @@ def test_station_backtest_does_not_see_its_own_months(spark):
     assert backtest(earlier) == backtest(earlier + later)
 
 
+def openings_ahead(spark, opened_by_year):
+    """Per state, the forecast total after so many openings in the January of each year."""
+    rows = [
+        station(state=state, open_date=date(year, 1, 9))
+        for (state, year), count in opened_by_year.items()
+        for _ in range(count)
+    ]
+    monthly = by_month(staged(spark, rows), frame(spark, STATES, "dim_states"), AS_OF)
+    ahead = forecasts.forecast_openings(monthly, AS_OF).where("phase = 'forecast'")
+    return dict(values(ahead.groupBy("state_fips").sum("predicted_stations")))
+
+
+def test_openings_of_long_ago_still_count(spark):
+    ahead = openings_ahead(spark, {("AL", 2026): 100, ("BI", 2016): 100})
+    assert ahead["02"] / ahead["01"] == pytest.approx(forecasts.OPENINGS_WEIGHT**10)
+
+
+def test_openings_that_triple_are_expected_to_triple(spark):
+    ahead = openings_ahead(spark, {("AL", 2019 + n): 3**n for n in range(8)})
+    assert ahead["01"] == pytest.approx(3**8, rel=0.01)
+
+
+def test_ev_growth_is_carried_over_long_gaps_and_is_not_limited(spark):
+    rows = [("Alder", 2010, 1000, 0), ("Alder", 2011, 1200, 0), ("Alder", 2021, 7430, 0)]
+    rows += [("Birch", 2020 + n, 100 * 3**n, 0) for n in range(3)]
+    rows += [("Cedar", 2020 + n, 800 // 2**n, 0) for n in range(3)]
+    rows += [("Elm", 1, 1, 0), ("Elm", 2, 10**6, 0), ("Elm", 9999, 1, 0)]
+    found = keyed(forecasts.forecast_evs(staged(spark, rows, staging.REGISTRATIONS)), "state_fips")
+
+    assert found["01"]["backtest_ev_count"] == pytest.approx(1200 * 1.2 ** (10 * forecasts.DAMPING))
+    assert found["02"]["forecast_ev_count"] == pytest.approx(900 * 3**forecasts.DAMPING)
+    assert found["05"]["forecast_ev_count"] == pytest.approx(200 / 2**forecasts.DAMPING)
+    assert 0 < found["11"]["backtest_ev_count"] < math.inf
+
+
 def test_ev_forecast_beats_repeating_the_previous_total(spark, sample_folder, tmp_path):
     target = Table(spark, tmp_path)
     forecast = forecasts.forecast_evs(Models.of_folder(spark, sample_folder)["stg_registrations"])
@@ -190,7 +224,7 @@ def test_facility_model_beats_the_commonest_label_and_can_be_reused(spark, sampl
     assert accuracy.baseline_accuracy == lucky / len(held_out)
     assert accuracy.accuracy >= accuracy.baseline_accuracy + 0.3
     shouted = stations.withColumn("station_name", F.upper("station_name"))
-    rescored = facility_types.score(shouted, PipelineModel.load(saved))
+    rescored = facility_types.score(shouted, Table(spark, saved).read())
     assert values(rescored, "id", "predicted_type") == values(target.read(), "id", "predicted_type")
 
 
@@ -222,7 +256,7 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 
 def test_even_the_rarest_of_many_labels_is_learned(spark):
-    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+    words = ["".join(letters) for letters in itertools.product("abcd", repeat=7)]
     rows = [station(station_name=f"{word} {word}x {word}y", facility_type=word) for word in words]
     stations = frame(spark, rows * 3 + rows[:-1], "stations")
 
