@@ -4,67 +4,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.measures import growth_pct
-from chargelens.functions.text import all_matches
+from chargelens.functions.text import all_matches, network_key
 from chargelens.operators.joins import measured
 from chargelens.storage.scratch import materialize
 
 UNITS = {"energy": "USD/kWh", "time": "USD/hour", "idle": "USD/hour", "session": "USD/session"}
+UNREAD = "unread"
+_PARKING = "parking"
 
-# An amount of money with what it is charged for, in lower-case text.
-_QUOTE = r"""(?x)
-    (?: \b(idle|overstay|parking|session|connection|activation)       # lead, as in: idle fee of
-        \s+ (?:fee|rate) (?:\s+(?:of|is))? [\s:]* )?
-    (?: \$ \s* (\d{1,6}(?:\.\d+)?+ | \.\d++) (?![\d]|,\d)             # dollars
-      | (?<![\d.,$]) (\d{1,6}(?:\.\d+)?+) \s* (?:¢|cents?\b) )        # or cents
-    (?: \s* (?:/|per\b|an?\b|each\b|to\b)? \s*                        # per what
-        ( kwh | kilowatt[\s-]hour | min | minute | hr | hour
-        | session | connect | connection | activation | flat )\b )?
+_NUMBER = r"(?:\d{1,6}(?:\.\d+)?+|\.\d++)(?!\d|,\d)"
+_RANGE = rf"({_NUMBER}) (?: \s* (?:-|–|to\b) \s* \$? \s* ({_NUMBER}) )?"
+# An amount of money, or a range, with what it is charged for, in lower-case text.
+_QUOTE = rf"""(?x)
+    (?: (?<!free\s) \b(idle|overstay|parking|session|connection|activation)   # lead: idle fee of
+        (?:\s+(?:fee|rate)s?)? (?:\s+(?:of|is|costs))? [\s:]* )?
+    (?: (?:\$|\busd) \s* {_RANGE}                                             # dollars
+      | (?<![\d.,$]) {_RANGE} \s* (¢|cents?\b|usd\b|dollars?\b) )             # or a unit behind
+    (?: \s* (?: (?:/|per\b|every\b|for\b) \s* ([1-9]\d{{0,3}})                # per how many
+              | /|per\b|an?\b|each\b|to\b )? \s*
+        ( kwh | kilowatt[\s-]hour | min | minute | hr | hour                  # of what
+        | session | connect | connection | activation | flat )s?\b )?
     (?: \s+ (idle|overstay|parking) \b                                # trail, unless the next lead
-        (?!\s+(?:fee|rate)\b(?:\s+(?:of|is|applies)\b|[\s:]*[$\d])) )?
+        (?!\s*:|\s+(?:is|costs)\b|\s+(?:fee|rate)\b(?:\s+(?:of|is|applies)\b|[\s:]*[$\d])) )?
 """
-_LEAD, _DOLLARS, _CENTS, _PER, _TRAIL = range(1, 6)
-_FREE_OF_CHARGE = r"^\W*(free|no charge|no cost|free of charge)\W*\z"
+_MONEY = r"[$¢€£]|\b(?:usd|eur|dollars?|cents?)\b"
+# A whole sentence, line or list entry which says that charging costs nothing.
+_FREE_OF_CHARGE = (
+    r"(?:^|(?<=[.:;\n])(?<!parking:))[^\w.:;\n]*+(?:free of charge|free|no charge|no cost)"
+    r"(?=[^\w.;\n]*+(?:[.;\n]|\z))"
+)
 
 
 def _read_quote(quote: Column) -> Column:
-    lead, dollars, cents, per, trail = (
-        F.regexp_extract(quote, _QUOTE, group) for group in (_LEAD, _DOLLARS, _CENTS, _PER, _TRAIL)
+    """The price that a quote names, or the two ends of its range."""
+    lead, *amounts, currency, quantity, per, trail = (
+        F.regexp_extract(quote, _QUOTE, group) for group in range(1, 10)
     )
-    amount = F.coalesce(
-        dollars.try_cast("decimal(12,6)"), (cents.try_cast("decimal(12,6)") / 100)
-    ).cast("decimal(12,6)")
     per_minute = per.isin("min", "minute")
     is_timed = per_minute | per.isin("hr", "hour")
     purpose = F.concat(lead, trail)
     kind = (
         F.when(per.startswith("k"), "energy")
-        .when(purpose.contains("parking"), F.lit(None))
+        .when(purpose.contains("parking"), _PARKING)
         .when(is_timed & purpose.rlike("idle|overstay"), "idle")
         .when(is_timed, "time")
         .when((per != "") | lead.isin("session", "connection", "activation"), "session")
+        .otherwise(UNREAD)
     )
-    price = amount * F.when(per_minute, 60).otherwise(1)
-    return F.struct(kind.alias("price_kind"), price.alias("price"))
+    divisor = F.coalesce(quantity.try_cast("int"), F.lit(1))
+    divisor *= F.when(currency.rlike("^[¢c]"), 100).otherwise(1)
+
+    def priced(amount: Column) -> Column:
+        price = amount.try_cast("decimal(12,6)") * F.when(per_minute, 60).otherwise(1) / divisor
+        known = F.when(kind != UNREAD, price.cast("decimal(16,6)"))
+        return F.struct(kind.alias("price_kind"), known.alias("price"))
+
+    return F.transform(F.array_remove(F.array(*amounts), ""), priced)
 
 
 def price_quotes(text: Column) -> Column:
     """Every price in a text, as structs of `price_kind` and `price` in that kind's unit.
 
-    Parking fees are not charging prices, and an amount that names no unit is not guessed at. A text
-    that only says charging is free is a session price of 0.
+    A range gives both its ends, and a clause that only says charging is free is a session price of
+    0. Parking fees are not charging prices. An amount that names no unit is not guessed at: it is
+    of the kind `UNREAD`, as is a text that speaks of money in no form that can be read.
     """
-    lowered = F.regexp_replace(F.lower(text), _FREE_OF_CHARGE, r"\$0 per session")
-    quotes = F.transform(all_matches(lowered, _QUOTE), _read_quote)
-    return F.filter(quotes, lambda quote: quote["price_kind"].isNotNull())
+    lowered = F.regexp_replace(F.lower(text), _FREE_OF_CHARGE, r" \$0 per session")
+    found = all_matches(lowered, _QUOTE)
+    found = F.when((F.size(found) == 0) & lowered.rlike(_MONEY), F.lit(["$0"])).otherwise(found)
+    quotes = F.flatten(F.transform(found, _read_quote))
+    return F.filter(quotes, lambda quote: quote["price_kind"] != _PARKING)
 
 
 def compare_prices(stations: DataFrame) -> DataFrame:
     """Per state, network and kind of price: its range, its mean, and that against the state's mean.
 
     A station that quotes several prices of a kind, such as member and guest rates or one per bay,
-    counts once with their mean. Each distinct text is read once per state and network.
+    counts once with their mean. Each distinct text is read once per state and network, whose
+    spellings are merged. Rows of the kind `UNREAD` count the stations with an unreadable price.
     """
-    texts = stations.dropna(subset="ev_pricing").groupBy("state_fips", "ev_network", "ev_pricing")
+    priced = stations.dropna(subset="ev_pricing").withColumn("ev_network", network_key())
+    texts = priced.groupBy("state_fips", "ev_network", "ev_pricing")
     kind, count = F.col("price_kind"), F.col("count")
     prices = F.filter("quotes", lambda quote: quote["price_kind"] == kind)["price"]
     total = F.aggregate("prices", F.lit(0.0), lambda so_far, price: so_far + price.cast("double"))

@@ -105,7 +105,15 @@ QUOTES = {
     "FREE.": [("session", 0)],
     "Parking fee applies": [],
     "Parking fee $3/hour": [],
-    "$5 per 30 minutes, $1,200 a year, 7 kWh": [],
+    "Parking: $3/hour": [],
+    "Parking: free": [],
+    "$0.30/kWh Parking: $3/hour": [("energy", 0.3)],
+    "$0.30-$0.45/kWh or 20 to 25 cents a kWh": [("energy", p) for p in (0.3, 0.45, 0.2, 0.25)],
+    "0.35 USD/kWh; USD 2 per session": [("energy", 0.35), ("session", 2)],
+    "$5 per 30 minutes, $1,200 a year, 7 kWh": [("time", 10)],
+    "Bay 1: No charge. Bay 2: $3.50 per hour": [("session", 0), ("time", 3.5)],
+    "$12 overnight": [("unread", None)],
+    "€0,40/kWh": [("unread", None)],
     "": [],
     "Bay 1: ask staff. " * 2000 + "Bay 2: $0.41/kWh": [("energy", 0.41)],
 }
@@ -115,7 +123,7 @@ def test_prices_are_read_from_anywhere_in_the_text(spark):
     texts = frame(spark, [(text,) for text in QUOTES], "text string")
     found = records(texts.withColumn("quotes", prices.price_quotes(F.col("text"))))
     assert {
-        row["text"]: [(quote["price_kind"], float(quote["price"])) for quote in row["quotes"]]
+        row["text"]: [(q["price_kind"], q["price"] and float(q["price"])) for q in row["quotes"]]
         for row in found
     } == QUOTES
 
@@ -123,7 +131,8 @@ def test_prices_are_read_from_anywhere_in_the_text(spark):
 def test_a_station_counts_once_however_many_prices_it_quotes(spark):
     rows = [
         station(1, ev_pricing="$0.10/kWh, $0.20/kWh or $0.30/kWh; $1 per session"),
-        *[station(2, ev_pricing="$0.50 per kWh")] * 2,
+        *[station(2, ev_pricing="$0.50 per kWh", ev_network=" VOLT")] * 2,
+        station(6, ev_pricing="$12 overnight"),
         station(3, ev_pricing="80 cents a kWh", ev_network=None),
         station(4, ev_pricing="$9/kWh", state="BI"),
         station(5, ev_pricing="Ask at the desk"),
@@ -132,9 +141,11 @@ def test_a_station_counts_once_however_many_prices_it_quotes(spark):
     compared = prices.compare_prices(staged(spark, rows))
     found = keyed(compared, "state_fips", "ev_network", "price_kind")
 
-    assert len(found) == 4
-    assert found["01", "Volt", "energy"] == pytest.approx(
-        {"state_fips": "01", "ev_network": "Volt", "price_kind": "energy", "unit": "USD/kWh"}
+    assert len(found) == 5
+    unread = found["01", "volt", "unread"]
+    assert (unread["priced_stations"], unread["unit"], unread["mean_price"]) == (1, None, None)
+    assert found["01", "volt", "energy"] == pytest.approx(
+        {"state_fips": "01", "ev_network": "volt", "price_kind": "energy", "unit": "USD/kWh"}
         | {"priced_stations": 3, "min_price": 0.1, "mean_price": 0.4, "max_price": 0.5}
         | {"state_mean_price": 0.5, "above_state_pct": -20}
     )
