@@ -5,7 +5,7 @@
    for most probes is one tile.
 3. A tile that draws more than its share of probes is split into shards, each with a copy of the
    tile's targets.
-4. One task searches each shard, and every probe keeps its best find.
+4. Each shard has a task of its own, and every probe keeps its best find.
 
 The samples only decide where work is done. Every probe and every target takes part in the search.
 """
@@ -16,14 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chargelens.concurrency import map_concurrently
 from chargelens.frames import small_frame
 from chargelens.operators.kd_tree import KdTree, coordinates
 from chargelens.operators.partitions import groups_for
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize, materialize_all
 
 # These bound what is collected and sent to every task, at about 100 MB for the largest input.
 MOST_TILES = 2**16
@@ -41,6 +41,7 @@ def nearest_join(
     several at one position the least counts.
     """
     keys = probes.drop(*axes).columns
+    probes, targets = materialize_all(probes=probes, targets=targets)
     probe_sample, target_sample = map_concurrently(
         probes.sparkSession, lambda rows: _sample(rows, axes), [probes, targets]
     )
@@ -79,14 +80,13 @@ class _Tiles:
         self._targets = materialize(self._place(targets), "targets")
         self._tree.set_boxes(self._depth, *self._boxes())
 
-    def shards_for(self, probes: _Sample) -> DataFrame:
-        """Into how many `shards` each `tile` is split, by its share of the sampled probes."""
+    def shards_for(self, probes: _Sample) -> np.ndarray:
+        """Into how many shards each tile is split, by its share of the sampled probes."""
         _, tile = self._tree.visits(probes.points, self._limit, self._depth)
         share = np.bincount(tile, minlength=2**self._depth) / probes.points.shape[1]
-        shards = np.maximum(np.rint(share * probes.groups), 1).astype(int).tolist()
-        return small_frame(self._targets.sparkSession, enumerate(shards), "tile long, shards long")
+        return np.maximum(np.ceil(share * probes.groups), 1).astype(int)
 
-    def search(self, probes: DataFrame, keys: Sequence[str], shards: DataFrame) -> DataFrame:
+    def search(self, probes: DataFrame, keys: Sequence[str], shards: np.ndarray) -> DataFrame:
         """Each probe's best `label` and `distance` in every tile that it visits."""
         axes, limit = self._axes, self._limit
 
@@ -103,18 +103,23 @@ class _Tiles:
                 .append_column("distance", pa.array(np.sqrt(squared), mask=squared > limit))
             )
 
+        def by_shard(rows: DataFrame, within_tile: Column) -> GroupedData:
+            """Shards are numbered through all tiles, since hashing would put several in a task."""
+            placed = rows.join(layout, "tile").withColumn("shard", within_tile)
+            numbered = placed.withColumn("shard", F.expr("int(first + shard)")).drop(*layout.columns)
+            return numbered.repartitionById(int(shards.sum()), "shard").groupBy("shard")
+
         # One row per tile, so at most `MOST_TILES`.
-        shards = F.broadcast(shards)
+        tiles = zip(range(len(shards)), (np.cumsum(shards) - shards).tolist(), shards.tolist())
+        columns = "tile long, first long, shards long"
+        layout = F.broadcast(small_frame(probes.sparkSession, tiles, columns))
         # With the partition in the hash, even exact copies of one probe are shared out.
         own_shard = F.pmod(F.xxhash64(*probes.columns, F.spark_partition_id()), "shards")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        visitors = self._route(probes).join(shards, "tile").withColumn("shard", own_shard)
-        residents = self._targets.join(shards, "tile").withColumn("shard", every_shard)
         schema = f"{probes.select(*keys).schema.toDDL()}, label long, distance double"
         return (
-            visitors.drop("shards")
-            .groupBy("tile", "shard")
-            .cogroup(residents.drop("shards").groupBy("tile", "shard"))
+            by_shard(self._route(probes), own_shard)
+            .cogroup(by_shard(self._targets, every_shard))
             .applyInArrow(search_shard, schema)
         )
 

@@ -150,7 +150,9 @@ def test_a_long_chain_is_one_site_until_a_hop_is_too_long(spark):
     assert set(values(found, "site_id", "site_stations")) == {(701, 300), (700, 1)}
 
 
-def test_corridors_are_the_chains_of_touching_cells(spark, stations):
+@pytest.mark.parametrize("edges_per_part", [10, 10**6])
+def test_corridors_are_the_chains_of_touching_cells(spark, stations, monkeypatch, edges_per_part):
+    monkeypatch.setattr("chargelens.operators.partitions.MOST_GROUP_ROWS", edges_per_part)
     cells = defaultdict(list)
     for row in stations:
         if row["status_code"] == "E" and (row["ev_dc_fast_num"] or 0) > 0 and is_located(row):
