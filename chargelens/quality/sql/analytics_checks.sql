@@ -19,7 +19,8 @@ WITH counted(model, kind, counts) AS (
     UNION ALL
     SELECT 'mart_state_ev_overview', 'expression', [
         count() FILTER (total_stations <= 0),
-        count() FILTER (total_ports - total_level1_ports - total_level2_ports <> total_dcfast_ports),
+        count() FILTER (total_ports <>
+            total_level1_ports + total_level2_ports + total_dcfast_ports),
         count() FILTER (bev_share NOT BETWEEN 0 AND 1),
         count() FILTER (stations_with_dcfast > total_stations),
         count() FILTER (dcfast_penetration_pct NOT BETWEEN 0 AND 100)]
@@ -58,9 +59,10 @@ WITH counted(model, kind, counts) AS (
     SELECT 'mart_ev_growth_trends', 'expression', [
         count() FILTER (new_stations < 0),
         count() FILTER (cumulative_stations < new_stations),
-        count() FILTER (new_total_ports - new_level1_ports - new_level2_ports <> new_dcfast_ports),
-        count() FILTER (cumulative_total_ports - cumulative_level1_ports - cumulative_level2_ports
-                        <> cumulative_dcfast_ports)]
+        count() FILTER (new_total_ports <>
+            new_level1_ports + new_level2_ports + new_dcfast_ports),
+        count() FILTER (cumulative_total_ports <>
+            cumulative_level1_ports + cumulative_level2_ports + cumulative_dcfast_ports)]
     FROM mart_ev_growth_trends
 
     UNION ALL

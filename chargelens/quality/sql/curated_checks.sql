@@ -14,7 +14,8 @@ WITH counted(model, kind, counts) AS (
     SELECT 'fct_stations_by_state', 'expression', [
         count() FILTER (total_stations <= 0),
         count() FILTER (stations_with_dcfast > total_stations),
-        count() FILTER (total_ports - total_level1_ports - total_level2_ports <> total_dcfast_ports),
+        count() FILTER (total_ports <>
+            total_level1_ports + total_level2_ports + total_dcfast_ports),
         count() FILTER (stations_with_dcfast < 0),
         count() FILTER (total_level1_ports < 0),
         count() FILTER (total_level2_ports < 0),
@@ -34,7 +35,8 @@ WITH counted(model, kind, counts) AS (
     SELECT 'fct_stations_by_city', 'expression', [
         count() FILTER (total_stations <= 0),
         count() FILTER (stations_with_dcfast > total_stations),
-        count() FILTER (total_ports - total_level1_ports - total_level2_ports <> total_dcfast_ports)]
+        count() FILTER (total_ports <>
+            total_level1_ports + total_level2_ports + total_dcfast_ports)]
     FROM fct_stations_by_city
 
     UNION ALL
@@ -54,9 +56,10 @@ WITH counted(model, kind, counts) AS (
         count() FILTER (new_level1_ports < 0),
         count() FILTER (new_level2_ports < 0),
         count() FILTER (new_dcfast_ports < 0),
-        count() FILTER (new_total_ports - new_level1_ports - new_level2_ports <> new_dcfast_ports),
-        count() FILTER (cumulative_total_ports - cumulative_level1_ports - cumulative_level2_ports
-                        <> cumulative_dcfast_ports),
+        count() FILTER (new_total_ports <>
+            new_level1_ports + new_level2_ports + new_dcfast_ports),
+        count() FILTER (cumulative_total_ports <>
+            cumulative_level1_ports + cumulative_level2_ports + cumulative_dcfast_ports),
         count() FILTER (cumulative_stations < new_stations)]
     FROM fct_stations_by_state_year
 
