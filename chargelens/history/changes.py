@@ -15,10 +15,12 @@ from chargelens.history.snapshots import (
     with_each_date,
     with_neighbour_dates,
 )
+from chargelens.operators.joins import narrowed_to
 from chargelens.operators.series import densify, previous_value, with_running_totals, with_years
 from chargelens.plans.facts import in_yearly_series
 from chargelens.plans.staging import with_state_keys
 from chargelens.schemas import STATION_COLUMNS
+from chargelens.storage.scratch import materialize
 
 # The two bookkeeping dates move without the station changing.
 COMPARED_COLUMNS = tuple(
@@ -26,13 +28,22 @@ COMPARED_COLUMNS = tuple(
 )
 
 
+def _unsteady_ids(snapshots: DataFrame, n_dates: int) -> DataFrame:
+    """The ids that miss a snapshot or whose rows differ, found by a hash instead of all columns."""
+    # The hash passes over nulls, so which columns are null goes in as well.
+    content = F.xxhash64(*COMPARED_COLUMNS, *map(F.isnull, COMPARED_COLUMNS))
+    is_unsteady = (F.min(content) < F.max(content)) | (F.count_distinct("snapshot_date") < n_dates)
+    ids = snapshots.groupBy("id").agg(is_unsteady.alias("is_unsteady")).where("is_unsteady")
+    return materialize(ids.select("id"), "unsteady-ids")
+
+
 def station_changes(snapshots: DataFrame) -> DataFrame:
     """The stations that each snapshot added, removed or changed, and which columns changed."""
     day, previous_day, next_day = map(F.col, ("snapshot_date", "previous_date", "next_date"))
-    timeline = through_time("id")
-    stations = with_neighbour_dates(
-        one_row_per_station(snapshots, COMPARED_COLUMNS), snapshot_dates(snapshots)
-    ).withColumns(
+    timeline, dates = through_time("id"), snapshot_dates(snapshots)
+    unsteady = narrowed_to(snapshots, _unsteady_ids(snapshots, len(dates)), "id")
+    stations = with_neighbour_dates(one_row_per_station(unsteady, COMPARED_COLUMNS), dates)
+    stations = stations.withColumns(
         {
             "before": F.lag(F.struct(*COMPARED_COLUMNS)).over(timeline),
             "was_there": F.lag(day).over(timeline).eqNullSafe(previous_day),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.jobs.small_loads import newest_rows
-from chargelens.operators.joins import join_null_safe, narrowed_to, without_keys
+from chargelens.operators.joins import is_small, join_null_safe, narrowed_to, without_keys
 from chargelens.operators.latest import greatest_per_key
 from chargelens.schemas import STATION_COLUMNS
 from chargelens.sources.csv_files import REGISTRATIONS_CSV
+from chargelens.storage.scratch import materialize
 from chargelens.storage.tables import KeyedTable, Table
 
 # Of two deliveries for a station the later change wins, and of equal changes the later delivery.
@@ -16,8 +17,20 @@ REGISTRATION_KEY = ("state_name", "registration_year")
 
 
 def deduplicate_stations(stations: DataFrame, target: Table) -> None:
-    """Write each id's newest row, with the `row_count` that it stands for."""
-    target.replace(greatest_per_key(stations, ["id"], ["updated_at"], count_as="row_count"))
+    """Write each id's newest row, with the `row_count` that it stands for.
+
+    The ids are counted first. If few repeat, only their rows are sorted and shuffled.
+    """
+    repeated = stations.groupBy("id").count().where("count > 1").select("id")
+    repeated = materialize(repeated, "repeated-ids")
+    contested, single = stations, stations.limit(0)
+    if is_small(repeated):
+        contested, single = (
+            join_null_safe(stations, F.broadcast(repeated), ["id"], how)
+            for how in ("left_semi", "left_anti")
+        )
+    newest = greatest_per_key(contested, ["id"], ["updated_at"], count_as="row_count")
+    target.replace(newest.unionByName(single.withColumn("row_count", F.lit(1))))
 
 
 def start_station_table(stations: DataFrame, location: str) -> KeyedTable:
