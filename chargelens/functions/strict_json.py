@@ -1,44 +1,63 @@
 """JSON parsing that refuses what `from_json` alone lets through.
 
 Spark stops reading after the first value and keeps the readable part of a broken document. Here
-the text is parsed inside a wrapper object whose last field can only be reached if the text is
-exactly one complete value.
+the text is parsed as the first of exactly two array elements. The second is a random seal that no
+text can forge, so it is only found in its place if the text is one complete value and no more.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{uuid4().hex}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# A JSON string, whose content is group 1 if it is a key.
+_STRING = r'"(?:((?:[^"\\]++|\\.)*+)(?="\s*+:)|(?:[^"\\]++|\\.)*+)"'
+
 
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse the text in one pass as an object with these fields. `exact_object` takes the result."""
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, rejected string"
+    return F.from_json(sealed, schema, _OPTIONS)
 
-def _parse_wrapped(text: Column, fields: str) -> Column:
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    return F.from_json(wrapped, fields, _OPTIONS)
 
+def exact_object(parsed: Column) -> Column:
+    """The object's fields; null if any part of the text was broken or of another type."""
+    elements = parsed[_SEAL]
+    is_exact = parsed["rejected"].isNull() & (F.size(elements) == 2) & F.get(elements, 1)[_SEAL]
+    return F.when(is_exact, F.get(elements, 0).dropFields(_SEAL))
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """A struct whose `value` holds as much of the text as has the declared type."""
-    return _parse_wrapped(text, f"value {data_type}, closed boolean, rejected string")
 
+def parse_leniently(text: Column, data_type: str) -> Column:
+    """As much of the text as has the declared type."""
+    return F.from_json(text, data_type, _OPTIONS)
 
-def is_exact(document: Column) -> Column:
-    """Whether a parsed document was complete and wholly of the declared type."""
-    return document["closed"].isNotNull() & document["rejected"].isNull()
+
+def is_json(text: Column) -> Column:
+    """Whether the text is one complete JSON value of any shape."""
+    elements = parse_leniently(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')), "array<string>")
+    return F.array_position(elements, _SEAL).eqNullSafe(2)
 
 
 def parse_exactly(text: Column, data_type: str) -> Column:
-    """The text as the declared type; null if any part of it is broken or of another type."""
-    document = parse_document(text, data_type)
-    return F.when(is_exact(document), document["value"])
+    """A small text as the declared type; null if any part of it is broken or of another type."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    parsed = parse_leniently(wrapped, f"value {data_type}, rejected string")
+    return F.when(is_json(text) & parsed["rejected"].isNull(), parsed["value"])
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is one complete JSON value of any shape."""
-    return _parse_wrapped(text, "closed boolean")["closed"].isNotNull()
+def with_empty_strings(text: Column) -> Column:
+    """Valid JSON with its keys and shape unchanged and every string value emptied.
+
+    Read as text, an object cannot be told from a string that spells one. In this copy it can.
+    """
+    return F.regexp_replace(text, _STRING, '"$1"')
 
 
 def json_string(value: Column) -> Column:

@@ -13,19 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.strict_json import (
-    is_exact,
+    exact_object,
     is_json,
     json_string,
-    parse_document,
     parse_exactly,
+    parse_leniently,
+    parse_object,
+    with_empty_strings,
 )
 from chargelens.functions.text import blank_to_null, join_list
+from chargelens.operators.joins import estimated_bytes
 from chargelens.operators.partitions import FULL_SPLIT_BYTES, spread
 from chargelens.schemas import PUBLIC_ACCESS, STATION_COLUMNS, STATIONS, STATUS_CODES
 
 HTTP_OK = 200
 UNREADABLE, INCOMPLETE, MISMATCH, OK = "unreadable", "incomplete", "mismatch", "ok"
 
+# From this size on, a pull of fewer files than cores is worth sharing out record by record.
+LARGE_PULL_BYTES = 16 << 20
+
 _CONNECTORS = "ev_connector_types"
 # The records that belong in the warehouse: public electric stations in the US.
 _SCOPE = {
@@ -136,10 +142,10 @@ def open_envelopes(files: DataFrame, record_type: str = _RECORD) -> DataFrame:
         .when(declared != actual, MISMATCH)
         .otherwise(INCOMPLETE)
     )
-    opened = F.when(is_exact(document), document["value"]).otherwise(_salvage(body, record_type))
+    opened = F.coalesce(exact_object(document), _salvage(body, record_type))
     return (
         spread(files, "file_id")
-        .withColumn("document", parse_document(body, _envelope_type(record_type)))
+        .withColumn("document", parse_object(body, _envelope_fields(record_type)))
         .withColumn("envelope", opened)
         .select(
             "file_id",
@@ -153,14 +159,21 @@ def open_envelopes(files: DataFrame, record_type: str = _RECORD) -> DataFrame:
     )
 
 
-def _envelope_type(record_type: str) -> str:
-    return f"struct<total_results: variant, fuel_stations: array<{record_type}>>"
+def _envelope_fields(record_type: str) -> str:
+    return f"total_results: variant, fuel_stations: array<{record_type}>"
 
 
 def _salvage(body: Column, record_type: str) -> Column:
     """The slower read of a file that is off the schema: record by record, if it is an object."""
-    envelope = parse_document(body, _envelope_type("string"))["value"]
-    records = F.transform(envelope["fuel_stations"], lambda text: F.from_json(text, record_type))
+    envelope, shape = (
+        parse_leniently(text, f"struct<{_envelope_fields('string')}>")
+        for text in (body, with_empty_strings(body))
+    )
+    records = F.zip_with(
+        envelope["fuel_stations"],
+        shape["fuel_stations"],
+        lambda text, form: F.when(form.startswith("{"), F.from_json(text, record_type)),
+    )
     return F.when(
         body.rlike(r"^\s*\{") & is_json(body),
         F.struct(envelope["total_results"].alias("total_results"), records.alias("fuel_stations")),
@@ -168,12 +181,18 @@ def _salvage(body: Column, record_type: str) -> Column:
 
 
 def parse_records(files: DataFrame, record_type: str = _RECORD) -> DataFrame:
-    """One row per `record`. A file without records keeps one row, with a null `record_index`."""
-    return (
+    """One row per `record`. A file without records keeps one row, with a null `record_index`.
+
+    One task has to parse a whole file, but of a few large files all cores check the records.
+    """
+    records = (
         open_envelopes(files, record_type)
         .select("*", F.posexplode_outer("records").alias("record_index", "record"))
         .drop("records")
     )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_narrow = estimated_bytes(files) >= LARGE_PULL_BYTES and files.limit(cores).count() < cores
+    return records.repartition(cores, "file_id", "record_index") if is_narrow else records
 
 
 def is_record() -> Column:
