@@ -35,6 +35,9 @@ _COMPACT_ABOVE_BYTES = 48 << 20
 _ENTRY = np.dtype([("node", "<i8"), ("listed", "<i4"), ("shared", "<i4")])
 _CODE = np.dtype("<u4")
 _BLOCK_PARTS = {"entries": _ENTRY, "listed": _CODE, "shared": _CODE}
+# What a bucket reports about a text, and how many buckets' worth of reports one task adds up.
+_COUNT = np.dtype([("node", "<i8"), ("n_shared", "<i4")])
+_BUCKETS_PER_TALLY = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +69,8 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
 
     Texts that share nothing have no row. Shingles travel as 32-bit codes in packed blocks, one per
     batch and bucket, and a batch sends each shingle once, however common it is. Buckets grow in
-    number with the corpus, so the few codes that collide only raise the bound slightly.
+    number with the corpus, so the few codes that collide only raise the bound slightly. The
+    buckets' counts return packed as well, or there would be nearly a row for each shared shingle.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     bucket_bits = (max(math.ceil(total_shingles / SHINGLES_PER_BUCKET), cores) - 1).bit_length()
@@ -75,15 +79,22 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
         for batch in text_batches(batches, _CENSUS_BATCH_BYTES):
             yield _blocks(batch, width, bucket_bits)
 
+    n_tallies = math.ceil((1 << bucket_bits) / _BUCKETS_PER_TALLY)
     return (
         texts.mapInArrow(to_blocks, "bucket int, entries binary, listed binary, shared binary")
         .repartitionById(1 << bucket_bits, "bucket")
-        .mapInArrow(_count_bucket, "node long, n_shared long")
-        .groupBy("node")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .mapInArrow(lambda blocks: _count_bucket(blocks, n_tallies), "tally int, counts binary")
+        .repartitionById(n_tallies, "tally")
+        .mapInArrow(_add_counts, "node long, n_shared long")
     )
 
 
+def _packed(values: np.ndarray, destinations: np.ndarray, present: np.ndarray) -> pa.Array:
+    """The bytes of the values for each of the `present` destinations, by which they are sorted."""
+    bounds = np.append(np.searchsorted(destinations, present), len(values))
+    return cut_bytes(bounds * values.itemsize, values.tobytes()).cast(pa.binary())
+
+
 def _blocks(batch: pa.RecordBatch, width: int, bucket_bits: int) -> pa.RecordBatch:
     nodes, distinct = np.unique(batch["node"].to_numpy(), return_index=True)
     sizes, hashes = shingle_sets(batch["text"].take(distinct), width)
@@ -105,17 +116,12 @@ def _blocks(batch: pa.RecordBatch, width: int, bucket_bits: int) -> pa.RecordBat
     entries["shared"] = counts - entries["listed"]
 
     present = buckets[runs(buckets)[0]]
-
-    def per_bucket(values: np.ndarray, their_buckets: np.ndarray) -> pa.Array:
-        bounds = np.append(np.searchsorted(their_buckets, present), len(values))
-        return cut_bytes(bounds * values.itemsize, values.tobytes()).cast(pa.binary())
-
     return pa.record_batch(
         {
             "bucket": present.astype(np.int32),
-            "entries": per_bucket(entries, buckets[first]),
-            "listed": per_bucket(listed.astype(_CODE), listed >> 32),
-            "shared": per_bucket(shared.astype(_CODE), shared >> 32),
+            "entries": _packed(entries, buckets[first], present),
+            "listed": _packed(listed.astype(_CODE), listed >> 32, present),
+            "shared": _packed(shared.astype(_CODE), shared >> 32, present),
         }
     )
 
@@ -128,7 +134,7 @@ def _without_copies(received: list[bytearray]) -> tuple[np.ndarray, np.ndarray,
     return entries[is_first], listed[np.repeat(is_first, entries["listed"])], np.unique(shared)
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bucket(batches: Iterator[pa.RecordBatch], n_tallies: int) -> Iterator[pa.RecordBatch]:
     received, limit = [bytearray() for _ in _BLOCK_PARTS], _COMPACT_ABOVE_BYTES
     for batch in batches:
         for part, name in zip(received, _BLOCK_PARTS):
@@ -143,4 +149,17 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     repeated = order[np.repeat(counts > 1, counts)]
     owners = row_numbers(entries["listed"])[repeated[repeated < len(listed)]]
     n_shared = entries["shared"] + np.bincount(owners, minlength=len(entries))
-    yield pa.record_batch({"node": entries["node"][n_shared > 0], "n_shared": n_shared[n_shared > 0]})
+
+    counts = np.rec.fromarrays([entries["node"], n_shared], _COUNT)[n_shared > 0]
+    tallies, order = sort_with_order(counts["node"] % n_tallies)
+    present = np.unique(tallies)
+    yield pa.record_batch(
+        {"tally": present.astype(np.int32), "counts": _packed(counts[order], tallies, present)}
+    )
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.frombuffer(b"".join(string_parts(batch["counts"])[1] for batch in batches), _COUNT)
+    table = pa.table({name: counts[name].copy() for name in _COUNT.names})
+    totals = table.group_by("node", use_threads=False).aggregate([("n_shared", "sum")])
+    yield from totals.rename_columns({"n_shared_sum": "n_shared"}).to_batches()

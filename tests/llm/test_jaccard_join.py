@@ -90,7 +90,7 @@ def test_the_census_counts_copies_in_different_batches_once(monkeypatch):
         shingles._blocks(pa.record_batch({"node": nodes, "text": [texts[n] for n in nodes]}), 1, 0)
         for nodes in ([1, 3, 4, 4], [2, 4], [1, 2], [4])
     ]
-    (counted,) = shingles._count_bucket(iter(blocks))
+    (counted,) = shingles._add_counts(shingles._count_bucket(iter(blocks), n_tallies=2))
     assert dict(zip(*counted.to_pydict().values())) == {1: 2, 2: 2, 3: 1}
 
 
