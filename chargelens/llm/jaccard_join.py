@@ -15,6 +15,7 @@ text opens only the groups whose union leaves room for enough overlap.
    the overlap with each member is counted.
 
 Every step only discards what cannot change a class, so the result is that of comparing all pairs.
+Joins with an aggregate are null-safe: not sharing its shuffle lets Spark split their hot keys.
 """
 
 from fractions import Fraction
@@ -28,7 +29,7 @@ from chargelens.llm.arrays import list_parts, row_numbers
 from chargelens.llm.shingles import shared_counts, shingle_count, shingle_hashes
 from chargelens.llm.tables import corpus_sized, document_key, stored, text_bytes, whole_row
 from chargelens.operators.components import connected_components, relabel
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.joins import broadcast_if_small, join_null_safe
 from chargelens.operators.union_find import least_connected
 
 SHINGLE_WORDS = 5
@@ -132,7 +133,7 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     magnitude = F.floor(F.log2("count")).cast("byte").alias("magnitude")
     shared = held.groupBy("token").count().where("count > 1").select("token", magnitude)
     ordered = (
-        held.join(corpus_sized(shared), "token")
+        join_null_safe(held, corpus_sized(shared), ["token"], "inner")
         .groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("magnitude", "token"))).alias("ranked"))
         .withColumn("prefix", (F.size("ranked") - _least_overlap(threshold) + 1).cast("int"))
@@ -185,7 +186,7 @@ def _grouped(ranked: DataFrame, families: DataFrame) -> DataFrame:
         F.count("*").alias("n_texts"),
         _parts_needed(F.size("tokens"), GROUP_TEXTS, GROUP_TOKENS).alias("n_parts"),
     )
-    clustered = clustered.join(corpus_sized(clusters), "cluster")
+    clustered = join_null_safe(clustered, corpus_sized(clusters), ["cluster"], "inner")
     return clustered.withColumns({"part": F.pmod("node", "n_parts"), "n_tokens": F.size("tokens")})
 
 
@@ -206,7 +207,7 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     met = (
         cells.alias("own")
-        .join(corpus_sized(matrix).alias("other"), "token")
+        .join(corpus_sized(matrix).alias("other"), F.expr("own.token <=> other.token"))
         .where("own.n_shingles <= other.reach AND other.n_shingles <= own.reach")
         .where(
             "(own.n_texts, own.cluster) < (other.n_texts, other.cluster)"
