@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from chargelens.llm.arrays import BATCH_BYTES, struct_array, text_slices
 from chargelens.llm.words import Words
 from chargelens.operators.joins import join_null_safe
+from chargelens.session import while_set
 from chargelens.storage.scratch import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For writes whose result is only read from its files: Spark may free their shuffles at once, and
+# tasks receive text in batches not much larger than those they work on.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared scratch folder, and let Spark free the shuffles that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    """Write rows to the shared scratch folder and read them back, which cuts their lineage."""
+    with while_set(rows.sparkSession, WRITE_SETTINGS):
         return materialize(rows, name)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def corpus_sized(rows: DataFrame) -> DataFrame:

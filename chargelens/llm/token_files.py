@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import bounded_slices, bounds_of, cut_bytes, list_array, text_batches
 from chargelens.llm.pair_grammar import Grammar, compress
-from chargelens.llm.tables import text_bytes
+from chargelens.llm.tables import WRITE_SETTINGS, text_bytes
 from chargelens.llm.tokenizing import ENCODE_BATCH_BYTES, encoder_source
 from chargelens.operators.joins import broadcast_if_small
+from chargelens.session import while_set
 
 END_ID = 2
 SHARD_TOKENS = 1 << 20
@@ -75,15 +76,15 @@ def write_tokens(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     order = (F.col("doc_id"), F.col("text_hash"))
-    (
+    shards = (
         texts.withColumn("text_hash", F.xxhash64("text"))
         .repartitionByRange(_part_count(texts), *order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInArrow(to_shards, _SHARD_COLUMNS)
-        .write.options(**_SHARD_OPTIONS)
-        .parquet(f"{folder}/shards")
     )
+    with while_set(spark, WRITE_SETTINGS):
+        shards.write.options(**_SHARD_OPTIONS).parquet(f"{folder}/shards")
     sizes = _shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
     sizes.select("part", before.alias("part_start"), "part_tokens").write.parquet(f"{folder}/parts")
