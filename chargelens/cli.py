@@ -18,16 +18,14 @@ from chargelens.history.city_totals import CityTotals
 from chargelens.history.station_versions import StationVersions
 from chargelens.jobs import full_run, merges, rebuild, small_loads
 from chargelens.jobs.feed_archive import FeedArchive
-from chargelens.jobs.station_refresh import FAILED, REJECTED
 from chargelens.plans.models import MODEL_LAYERS
 from chargelens.quality.freshness import source_freshness
 from chargelens.quality.report import CheckReport
 from chargelens.schemas import INPUT_TABLES
 from chargelens.session import build_session
-from chargelens.sources import station_feed
-from chargelens.sources.csv_files import REGISTRATIONS_CSV, STATES_CSV
 from chargelens.sources.inputs import Inputs
 from chargelens.sources.landed_files import LandedFiles
+from chargelens.storage.tables import Table
 from chargelens.storage.warehouse import RAW, Warehouse
 from chargelens.streaming.launch import STREAM_NAMES, prepare_stream
 
@@ -45,16 +43,19 @@ _ARGUMENTS = {
     "--polls": {"type": int, "nargs": "+", "help": "only these polls"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "most input bytes per batch"},
+    "--state-stores": {"type": int, "help": "for current-stations; fixed by the first start"},
     "--output": {"help": "write Parquet to this new folder instead of printing"},
     "--rows": {"type": int, "default": 60, "help": "rows to print"},
     "--width": {"type": int, "default": 80, "help": "characters to print per value; 0 for all"},
     "model": {"choices": list(MODEL_LAYERS)},
     "stream": {"choices": STREAM_NAMES},
     "query": {"choices": list(catalog.all_queries()), "metavar": "QUERY", "help": "see `list`"},
+    "table": {"help": "folder of one table, which holds `commits` and `data`"},
     "statement": {"help": "a Spark SQL query"},
 }
 _INPUTS = ("--inputs", "--loose-files")
 _WAREHOUSE = ("--warehouse", "--namespace")
+_STREAM = ("--every", "--batch-bytes", "--state-stores")
 _RESULT = ("--output", "--rows", "--width")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -73,15 +74,16 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 @_command("run-all", *_INPUTS, *_WAREHOUSE, "--as-of", "--year")
 def _run_all(spark: SparkSession, args: Namespace) -> bool:
     """Load all four sources, then build and check the models."""
-    warehouse = _warehouse(spark, args)
-    return _passed(full_run.run_all(_inputs(spark, args), warehouse, _as_of(args), args.year))
+    run = full_run.run_all(_inputs(spark, args), _warehouse(spark, args), _as_of(args), args.year)
+    for source in run.behind:
+        print(f"{source}: the newest delivery is missing or was not loaded")
+    return _passed(run.report) and not run.behind
 
 
 @_command("refresh-stations", *_INPUTS, *_WAREHOUSE)
 def _refresh_stations(spark: SparkSession, args: Namespace) -> bool:
     """Replace the raw stations if the feed's version has changed, and request a build."""
-    refresh = full_run.refresh_raw_stations(_inputs(spark, args), _warehouse(spark, args))
-    return refresh.last_run().outcome not in (FAILED, REJECTED)
+    return full_run.refresh_raw_stations(_inputs(spark, args), _warehouse(spark, args)).is_current
 
 
 @_command("refresh-population", *_INPUTS, *_WAREHOUSE, "--year")
@@ -93,10 +95,9 @@ def _refresh_population(spark: SparkSession, args: Namespace) -> bool:
 
 @_command("load-csv", *_INPUTS, *_WAREHOUSE)
 def _load_csv(spark: SparkSession, args: Namespace) -> bool:
-    """Replace the state dimension and the registrations from their CSV files."""
-    revisions, warehouse = _inputs(spark, args).read("reference_files"), _warehouse(spark, args)
-    files = (STATES_CSV, REGISTRATIONS_CSV)
-    return all([small_loads.load_csv(csv, revisions, warehouse).is_current for csv in files])
+    """Replace the states and the registrations from their CSV files, and request a build."""
+    loads = full_run.load_reference_files(_inputs(spark, args), _warehouse(spark, args))
+    return all(deliveries.is_current for deliveries in loads)
 
 
 @_command("build", *_WAREHOUSE, "--as-of", "--if-requested")
@@ -142,9 +143,9 @@ def _freshness(spark: SparkSession, args: Namespace) -> bool:
 @_command("archive", *_INPUTS, "--location", "--polls")
 def _archive(spark: SparkSession, args: Namespace) -> bool:
     """Write the landed station files to the typed archive and its quarantine."""
-    files = _inputs(spark, args).read("station_payloads")
-    chosen = station_feed.of_polls(files, args.polls) if args.polls else files
-    FeedArchive(spark, args.location).backfill(chosen)
+    inputs = _inputs(spark, args)
+    files = inputs.read_pulls(args.polls) if args.polls else inputs.read("station_payloads")
+    FeedArchive(spark, args.location).backfill(files)
     return True
 
 
@@ -167,11 +168,12 @@ def _history(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
-@_command("stream", "stream", "--inputs", "--location", "--every", "--batch-bytes")
+@_command("stream", "stream", "--inputs", "--location", *_STREAM)
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Start or resume a streaming job; it stops when it has caught up, unless told to go on."""
     options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    job, stream = prepare_stream(args.stream, Inputs(spark, args.inputs), args.location, **options)
+    inputs = Inputs(spark, args.inputs)
+    job, stream = prepare_stream(args.stream, inputs, args.location, args.state_stores, **options)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
@@ -179,6 +181,14 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+@_command("unused", "table")
+def _unused(spark: SparkSession, args: Namespace) -> bool:
+    """List a table's folders from earlier or failed writes, for a retention policy to remove."""
+    for folder in Table(spark, args.table).unused_folders():
+        print(folder)
+    return True
+
+
 @_command("sql", "statement", *_WAREHOUSE, *_RESULT)
 def _sql(spark: SparkSession, args: Namespace) -> bool:
     """Query the published models, such as chargelens_analytics.mart_top_cities."""

@@ -21,7 +21,7 @@ _STRING = r'"(?:((?:[^"\\]++|\\.)*+)(?="\s*+:)|(?:[^"\\]++|\\.)*+)"'
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse the text in one pass as an object with these fields. `exact_object` takes the result."""
+    """Parse the text in one pass as an object with these fields, for `exact_object`."""
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, rejected string"
     return F.from_json(sealed, schema, _OPTIONS)

@@ -13,7 +13,9 @@ from chargelens.history.snapshots import (
     through_time,
     with_neighbour_dates,
 )
+from chargelens.operators.joins import broadcast_if_small, near_keys
 from chargelens.operators.latest import greatest_per_key
+from chargelens.storage.scratch import materialize
 from chargelens.storage.tables import KeyedTable
 
 _RAW_TRACKED = ("state", "status_code", "ev_network")
@@ -27,11 +29,13 @@ SCHEMA = (
 class StationVersions:
     """One row per run of snapshots in which a station was present with the same tracked values.
 
-    `valid_to` is exclusive. A station that vanishes and returns starts a new version.
+    `valid_to` is exclusive. A station that vanishes and returns starts a new version. Current
+    versions lie apart from closed ones, which are looked up only for ids that have no current one.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = KeyedTable(spark, location, ["id", "version_number"], SCHEMA)
+        key = ["id", "version_number"]
+        self.table = KeyedTable(spark, location, key, SCHEMA, sorted_by=["is_current", "id"])
 
     def apply(self, snapshots: DataFrame) -> None:
         """Close and add versions for all snapshots after the last applied one, in one pass."""
@@ -42,7 +46,7 @@ class StationVersions:
         stations = one_row_per_station(snapshots, [*_RAW_TRACKED, *PORT_TIERS.values()])
         seen = with_neighbour_dates(stations.withColumn("total_ports", all_ports()), dates)
         # Each station's last stored version goes in front of its new rows as one long snapshot.
-        stored = greatest_per_key(self.table.read(), ["id"], ["version_number"]).withColumns(
+        stored = self._last_versions(snapshots).withColumns(
             {
                 "snapshot_date": F.col("valid_from"),
                 "next_date": F.coalesce("valid_to", F.lit(dates[0])),
@@ -66,3 +70,14 @@ class StationVersions:
             )
         )
         self.table.merge(changes, **{APPLIED_NOTE: str(dates[-1])})
+
+    def _last_versions(self, snapshots: DataFrame) -> DataFrame:
+        """All current versions, and the last closed one of each id that returns in `snapshots`."""
+        current = self.table.read().where("is_current")
+        if not self.table.exists():
+            return current
+        newcomers = snapshots.select("id").distinct().join(current, "id", "left_anti")
+        newcomers = materialize(newcomers, "newcomers")
+        closed = self.table.read(near_keys(newcomers, "id")).where("NOT is_current")
+        returning = closed.join(broadcast_if_small(newcomers), "id", "left_semi")
+        return current.unionByName(greatest_per_key(returning, ["id"], ["version_number"]))

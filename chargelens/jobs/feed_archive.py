@@ -46,7 +46,9 @@ class FeedArchive:
             )
         )
         shelf = F.when(is_set_aside, _QUARANTINE).otherwise(_RECORDS)
-        self._table.replace_partitions(rows.withColumn("shelf", shelf))
+        # A pull without a record leaves no row, and must still replace its poll's earlier ones.
+        poll_ids = [poll_id for (poll_id,) in files.select("poll_id").distinct().collect()]
+        self._table.replace_partitions(rows.withColumn("shelf", shelf), also=poll_ids)
 
     def records(self, poll_ids: Collection[int] | None = None) -> DataFrame:
         """The sound, in-scope records of some polls or of all."""

@@ -1,12 +1,14 @@
 """The whole run, from landed JSON and CSV files to published and checked marts."""
 
 from datetime import date
+from functools import partial
 from operator import call
+from typing import NamedTuple
 
 from chargelens.concurrency import map_concurrently
 from chargelens.jobs.rebuild import build_models
 from chargelens.jobs.rebuild_requests import RebuildRequests
-from chargelens.jobs.small_loads import load_csv, refresh_population
+from chargelens.jobs.small_loads import Deliveries, load_csv, refresh_population
 from chargelens.jobs.station_refresh import StationRefresh, refresh_stations
 from chargelens.quality.report import CheckReport
 from chargelens.schemas import STATIONS
@@ -14,6 +16,15 @@ from chargelens.sources.csv_files import REGISTRATIONS_CSV, STATES_CSV
 from chargelens.sources.inputs import Inputs
 from chargelens.storage.warehouse import RAW, Warehouse
 
+CSV_FILES = (STATES_CSV, REGISTRATIONS_CSV)
+
+
+class FullRun(NamedTuple):
+    """The sources whose newest delivery is missing or did not load, and the models' checks."""
+
+    behind: list[str]
+    report: CheckReport
+
 
 def version_store(warehouse: Warehouse) -> str:
     """Where a warehouse keeps the station feed's version, run log and rebuild requests."""
@@ -28,6 +39,13 @@ def refresh_raw_stations(landing: Inputs, warehouse: Warehouse) -> StationRefres
     return refresh
 
 
+def load_reference_files(landing: Inputs, warehouse: Warehouse) -> list[Deliveries]:
+    """Load the two CSV files, and ask for a rebuild if either brings another revision."""
+    revisions = landing.read("reference_files")
+    requests = RebuildRequests(warehouse.spark, version_store(warehouse))
+    return [load_csv(csv, revisions, warehouse, on_change=requests.add) for csv in CSV_FILES]
+
+
 def answer_rebuild_requests(
     warehouse: Warehouse, as_of: date, always: bool = False
 ) -> CheckReport | None:
@@ -42,14 +60,17 @@ def answer_rebuild_requests(
     return report
 
 
-def run_all(landing: Inputs, warehouse: Warehouse, as_of: date, acs_year: int) -> CheckReport:
-    """Load the four sources side by side, then build and check all models."""
-    revisions = landing.read("reference_files")
-    loads = [
-        lambda: refresh_raw_stations(landing, warehouse),
-        lambda: refresh_population(landing.read("population_payloads"), warehouse, acs_year),
-        lambda: load_csv(STATES_CSV, revisions, warehouse),
-        lambda: load_csv(REGISTRATIONS_CSV, revisions, warehouse),
-    ]
-    map_concurrently(warehouse.spark, call, loads)
-    return answer_rebuild_requests(warehouse, as_of, always=True)
+def run_all(landing: Inputs, warehouse: Warehouse, as_of: date, acs_year: int) -> FullRun:
+    """Load the four sources side by side, then build and check all models.
+
+    A source that cannot load its newest delivery keeps its older rows, and the models use those.
+    """
+    revisions, payloads = landing.read("reference_files"), landing.read("population_payloads")
+    loads = {
+        "stations": partial(refresh_raw_stations, landing, warehouse),
+        "population": partial(refresh_population, payloads, warehouse, acs_year),
+        **{csv.file_name: partial(load_csv, csv, revisions, warehouse) for csv in CSV_FILES},
+    }
+    outcomes = map_concurrently(warehouse.spark, call, list(loads.values()))
+    behind = [source for source, outcome in zip(loads, outcomes) if not outcome.is_current]
+    return FullRun(behind, answer_rebuild_requests(warehouse, as_of, always=True))

@@ -55,14 +55,14 @@ def station_refresh_resume(spark: SparkSession, folder: str) -> DataFrame:
     the table replaced but the version not yet stored, and starts again from saved state alone.
     """
     inputs = Inputs(spark, folder)
-    polls, files = inputs.read("feed_polls"), inputs.read("station_payloads")
+    polls = inputs.read("feed_polls")
     home = scratch_path(spark, "station-refresh")
     locations = (f"{home}/stations", f"{home}/state")
     (middle,) = polls.agg(F.percentile_approx("poll_id", 0.5)).first()
 
     with suppress(_PlannedStop):
         for arrived in (polls.where(F.col("poll_id") <= middle), polls):
-            StationRefresh(spark, *locations, on_load=_stop).run(arrived, files)
+            StationRefresh(spark, *locations, on_load=_stop).run(arrived, inputs.read_pulls)
     return refresh_stations(inputs, *locations).run_log.read()
 
 

@@ -5,6 +5,7 @@ malformed delivery is rejected whole and the table stays as it was.
 """
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,9 +50,20 @@ def newest_rows(csv: CsvFile, revisions: DataFrame) -> tuple[DataFrame, Deliveri
     return csv.read_rows(chosen), deliveries
 
 
-def load_csv(csv: CsvFile, revisions: DataFrame, warehouse: Warehouse) -> Deliveries:
-    """Replace the table that `csv` fills."""
+def load_csv(
+    csv: CsvFile,
+    revisions: DataFrame,
+    warehouse: Warehouse,
+    on_change: Callable[[], None] | None = None,
+) -> Deliveries:
+    """Replace the table that `csv` fills.
+
+    `on_change` is called if that brings another revision. It comes first, so a stop cannot lose it.
+    """
     rows, deliveries = newest_rows(csv, revisions)
+    loaded = warehouse.table(SOURCE_LAYERS[csv.table], csv.table).note("delivery")
+    if on_change and deliveries.newest_loadable not in (None, loaded):
+        on_change()
     _publish(warehouse, csv.table, rows, deliveries)
     return deliveries
 

@@ -9,28 +9,34 @@ The steps are ordered so that a stop at any point is repaired by running the job
 
 The verdicts of step 1 are committed together with the table. After a stop behind step 2 the job
 therefore carries on with step 3, and neither reads nor loads the pull a second time.
+
+A poll that arrives after later ones takes its place in the order, and those are judged again. The
+log remembers which pulls were sound, so none is audited twice.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from itertools import dropwhile
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.frames import small_frame
 from chargelens.jobs.rebuild_requests import RebuildRequests
 from chargelens.schemas import STATIONS
 from chargelens.sources.inputs import Inputs
-from chargelens.sources.station_feed import Pulls, of_polls, poll_version
+from chargelens.sources.station_feed import Pulls, poll_version
 from chargelens.storage.scratch import temporarily_stored
 from chargelens.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-PullReader = Callable[[Sequence[int]], Pulls]
+# A poll's number and the version that it announced.
+Poll = tuple[int, str | None]
+# Per audited poll, the number of rows that its pull would load, or None if it is not sound.
+Audits = Mapping[int, int | None]
+FileReader = Callable[[Sequence[int]], DataFrame]
 
 FAILED, SKIPPED, REJECTED, LOADED = "failed", "skipped", "rejected", "loaded"
 
@@ -52,11 +58,10 @@ class Run(NamedTuple):
     table_rows: int = 0
 
 
-def judge_polls(polls: Sequence[Row], last: Run, sound_pulls: Mapping[int, int]) -> list[Run]:
+def judge_polls(polls: Sequence[Poll], last: Run, audits: Audits) -> list[Run]:
     """Apply the version gate to polls in order, starting from the state after `last`.
 
-    `sound_pulls` holds the rows that each sound pull would load. Versions are opaque: any other
-    one than the stored loads, even an older one.
+    Versions are opaque: any other one than the stored loads, even an older one.
     """
     runs = []
     for poll_id, version in polls:
@@ -65,10 +70,10 @@ def judge_polls(polls: Sequence[Row], last: Run, sound_pulls: Mapping[int, int])
             last = Run(poll_id, version, FAILED, *unchanged)
         elif version == last.stored_version:
             last = Run(poll_id, version, SKIPPED, *unchanged)
-        elif poll_id not in sound_pulls:
+        elif audits[poll_id] is None:
             last = Run(poll_id, version, REJECTED, *unchanged)
         else:
-            last = Run(poll_id, version, LOADED, version, sound_pulls[poll_id])
+            last = Run(poll_id, version, LOADED, version, audits[poll_id])
         runs.append(last)
     return runs
 
@@ -77,39 +82,31 @@ def _last_load(runs: Sequence[Run]) -> Run | None:
     return next((run for run in reversed(runs) if run.outcome == LOADED), None)
 
 
-def _polls_to_audit(polls: Sequence[Row], stored_version: str | None) -> list[int]:
-    """The answered polls from the first on that announces another version."""
-    answered = (poll for poll in polls if poll.version is not None)
-    return [poll.poll_id for poll in dropwhile(lambda p: p.version == stored_version, answered)]
+def _polls_to_audit(polls: Sequence[Poll], stored_version: str | None, audits: Audits) -> list[int]:
+    """The unaudited polls that pass the gate, however the unaudited ones before them turn out."""
+    maybe_stored, passing = {stored_version}, []
+    for poll_id, version in polls:
+        if audits.get(poll_id) is not None:
+            maybe_stored = {version}
+        elif version is not None and version not in maybe_stored and poll_id not in audits:
+            maybe_stored.add(version)
+            passing.append(poll_id)
+    return passing
 
 
-def _sound_pulls(pulls: Pulls) -> dict[int, int]:
-    """The number of rows that each sound pull would load, by poll."""
-    sound = {}
+def _audit(pulls: Pulls, poll_ids: Sequence[int]) -> Audits:
+    audits = dict.fromkeys(poll_ids)
     for audit in pulls.audit().collect():
         if audit.is_sound:
-            sound[audit.poll_id] = audit.records_in_scope
+            audits[audit.poll_id] = audit.records_in_scope
         else:
             log.info("Unsound pull: %s", audit.asDict())
-    return sound
-
-
-@contextmanager
-def _pull_reader(files: DataFrame, poll_ids: Sequence[int]) -> Iterator[PullReader]:
-    """A way to read any of these polls' pulls.
+    return audits
 
-    On a normal day there is one. It is parsed once and kept for both the audit and the load. Of a
-    backlog nothing is kept, since all its pulls are audited but only one is loaded.
-    """
-
-    def parse(wanted: Sequence[int]) -> Pulls:
-        return Pulls.parse(of_polls(files, wanted))
 
-    if len(poll_ids) == 1:
-        with temporarily_stored(parse(poll_ids).records, "pull") as records:
-            yield lambda wanted: Pulls(records)
-    else:
-        yield parse
+def _logged_audits(runs: Sequence[Run]) -> Audits:
+    audited = (run for run in runs if run.outcome in (LOADED, REJECTED))
+    return {run.poll_id: run.table_rows if run.outcome == LOADED else None for run in audited}
 
 
 class StationRefresh:
@@ -134,31 +131,66 @@ class StationRefresh:
     def last_run(self) -> Run:
         return Run(**self.run_log.note("last_run", {}))
 
-    def run(self, polls: DataFrame, files: DataFrame) -> None:
-        """Settle every poll after the last logged one."""
+    @property
+    def is_current(self) -> bool:
+        """Whether the table holds the version that the last poll announced."""
+        return self.last_run().outcome in (LOADED, SKIPPED)
+
+    def run(self, polls: DataFrame, files_of: FileReader) -> None:
+        """Settle every poll that is not yet logged. `files_of` reads the files of some polls."""
         self._complete(self._interrupted_runs())
-        while self._settle_pass(polls, files) == POLLS_PER_PASS:
+        while self._settle_pass(polls, files_of) == POLLS_PER_PASS:
             log.info("More polls may be waiting")
 
-    def _settle_pass(self, polls: DataFrame, files: DataFrame) -> int:
-        last = self.last_run()
-        if last.poll_id is not None:
-            polls = polls.where(F.col("poll_id") > last.poll_id)
-        versions = polls.select("poll_id", poll_version().alias("version"))
-        waiting = versions.orderBy("poll_id").take(POLLS_PER_PASS)
-        poll_ids = _polls_to_audit(waiting, last.stored_version)
-        with _pull_reader(files, poll_ids) as pulls_of:
-            runs = judge_polls(waiting, last, _sound_pulls(pulls_of(poll_ids)) if poll_ids else {})
-            if load := _last_load(runs):
-                rows = pulls_of([load.poll_id]).stations()
-                self.stations.replace(rows, runs=runs, after=last.poll_id)
-        self._complete(runs)
-        return len(runs)
+    def _settle_pass(self, polls: DataFrame, files_of: FileReader) -> int:
+        if self.run_log.exists():
+            polls = polls.join(self.run_log.read(), "poll_id", "left_anti")
+        arrived = polls.select("poll_id", poll_version()).orderBy("poll_id").take(POLLS_PER_PASS)
+        if arrived:
+            last, later = self._log_around(arrived[0].poll_id)
+            waiting = sorted([*map(tuple, arrived), *((run.poll_id, run.version) for run in later)])
+            self._complete(self._load(waiting, last, _logged_audits(later), files_of))
+        return len(arrived)
+
+    def _is_late(self, poll_id: int) -> bool:
+        return self.run_log.exists() and poll_id < self.last_run().poll_id
+
+    def _log_around(self, poll_id: int) -> tuple[Run, list[Run]]:
+        """The logged run before a poll, and those after it."""
+        if not self._is_late(poll_id):
+            return self.last_run(), []
+        logged, is_earlier = self.run_log.read(), F.col("poll_id") < poll_id
+        before = logged.where(is_earlier).orderBy(F.desc("poll_id")).first() or ()
+        return Run(*before), [Run(*row) for row in logged.where(~is_earlier).collect()]
+
+    def _load(
+        self, polls: Sequence[Poll], last: Run, audits: Audits, files_of: FileReader
+    ) -> list[Run]:
+        """Audit the pulls that pass the gate, and replace the table with the last that loads.
+
+        A pull that is audited alone and may be the one to load, as on a normal day, is kept parsed.
+        """
+        with ExitStack() as stack:
+            kept: dict[int, Pulls] = {}
+            while poll_ids := _polls_to_audit(polls, last.stored_version, audits):
+                pulls = Pulls.parse(files_of(poll_ids))
+                sound = [poll_id for poll_id, rows in audits.items() if rows is not None]
+                if poll_ids == [max([*sound, *poll_ids])]:
+                    records = stack.enter_context(temporarily_stored(pulls.records, "pull"))
+                    pulls = kept[poll_ids[0]] = Pulls(records)
+                audits = {**audits, **_audit(pulls, poll_ids)}
+            runs = judge_polls(polls, last, audits)
+            load = _last_load(runs)
+            if load and load.poll_id != self.stations.note("poll_id"):
+                pulls = kept.get(load.poll_id) or Pulls.parse(files_of([load.poll_id]))
+                notes = {"poll_id": load.poll_id, "log_commit": self.run_log.current().number}
+                self.stations.replace(pulls.stations(), runs=runs, **notes)
+        return runs
 
     def _interrupted_runs(self) -> list[Run]:
-        """The runs that replaced the table, if the log still ends where it did before them."""
+        """The runs that replaced the table, if the log is still as it was before them."""
         notes = self.stations.current().notes
-        if "runs" in notes and notes["after"] == self.last_run().poll_id:
+        if notes.get("log_commit") == self.run_log.current().number:
             return [Run(*run) for run in notes["runs"]]
         return []
 
@@ -167,8 +199,12 @@ class StationRefresh:
             return
         if load := _last_load(runs):
             self._on_load(load)
-        entries = small_frame(self.spark, runs, _LOG_SCHEMA)
-        self.run_log.append(entries, last_run=runs[-1]._asdict())
+        entries, last_run = small_frame(self.spark, runs, _LOG_SCHEMA), runs[-1]._asdict()
+        if self._is_late(runs[0].poll_id):
+            earlier = self.run_log.read().where(F.col("poll_id") < runs[0].poll_id)
+            self.run_log.replace(earlier.unionByName(entries), last_run=last_run)
+        else:
+            self.run_log.append(entries, last_run=last_run)
         for run in runs:
             log.info("Poll %d (version %s): %s", run.poll_id, run.version, run.outcome)
 
@@ -176,5 +212,5 @@ class StationRefresh:
 def refresh_stations(landing: Inputs, target: str, version_store: str) -> StationRefresh:
     """Bring the raw station table at `target` up to date with the polls and files in `landing`."""
     refresh = StationRefresh(landing.spark, target, version_store)
-    refresh.run(landing.read("feed_polls"), landing.read("station_payloads"))
+    refresh.run(landing.read("feed_polls"), landing.read_pulls)
     return refresh

@@ -70,7 +70,7 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, parts: int, seed: int) -> DataFrame:
     def join_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
-            a, b, *hashes = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+            a, b, *hashes = (each.to_numpy() for each in pa.Table.from_batches(received).columns)
             ends = np.append(a, b)
             order = np.lexsort((ends, np.append(*hashes)))
             is_new = np.append(True, ends[order][1:] != ends[order][:-1])

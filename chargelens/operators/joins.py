@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 8 << 20
+KEY_RANGES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -43,6 +45,17 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
 
 
+def near_keys(wanted: DataFrame, key: str) -> Column:
+    """A condition that every `key` of `wanted` meets, as a few ranges that a scan can skip by.
+
+    Up to `KEY_RANGES` keys get a range each; more share them, so a join must still follow.
+    """
+    sliced = wanted.select(key).distinct().repartitionByRange(KEY_RANGES, key)
+    spans = sliced.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    ranges = (F.col(key).between(low, high) for _, low, high in spans if low is not None)
+    return reduce(or_, ranges, F.isnull(key))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys where null equals null, keeping the left side's key columns.
 

@@ -106,7 +106,8 @@ class _Tiles:
         def by_shard(rows: DataFrame, within_tile: Column) -> GroupedData:
             """Shards are numbered through all tiles, since hashing would put several in a task."""
             placed = rows.join(layout, "tile").withColumn("shard", within_tile)
-            numbered = placed.withColumn("shard", F.expr("int(first + shard)")).drop(*layout.columns)
+            numbered = placed.withColumn("shard", F.expr("int(first + shard)"))
+            numbered = numbered.drop(*layout.columns)
             return numbered.repartitionById(int(shards.sum()), "shard").groupBy("shard")
 
         # One row per tile, so at most `MOST_TILES`.

@@ -1,10 +1,13 @@
 """The folder of input tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.schemas import INPUT_TABLES
+from chargelens.sources.station_feed import of_polls
+from chargelens.storage.files import Folder
 
 
 @dataclass(frozen=True)
@@ -17,9 +20,16 @@ class Inputs:
     def location(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.location(table))
 
+    def read_pulls(self, poll_ids: Sequence[int]) -> DataFrame:
+        """The station files of some polls."""
+        return of_polls(self.read("station_payloads"), poll_ids)
+
     def stream(self, table: str, **options: str | int) -> DataFrame:
         """The table as a stream of its files. `options` go to Spark's file source."""
         # The file source takes a lone file only if it is named by a pattern.

@@ -13,6 +13,8 @@ One task reads a whole JSON file. A very large pull should therefore land as man
 each line is judged as a file of its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from chargelens.frames import small_frame
 from chargelens.schemas import INPUT_TABLES
 from chargelens.sources.inputs import Inputs
 from chargelens.sources.station_feed import HTTP_OK, envelope_of
+from chargelens.storage.files import Folder
 
 # Per table: the columns that take a file's text and its modification time.
 _FILE_COLUMNS = {
@@ -37,7 +40,19 @@ class LandedFiles(Inputs):
     def read(self, table: str) -> DataFrame:
         if table not in _FILE_COLUMNS:
             return super().read(table)
-        files = self._texts(table)
+        return self._rows(table, [f"{self.folder}/{table}"])
+
+    def read_pulls(self, poll_ids: Sequence[int]) -> DataFrame:
+        """The station files of some polls. No other poll's files are listed."""
+        table = "station_payloads"
+        root = Folder(self.spark, f"{self.folder}/{table}")
+        names = [name for name in root.names("poll_id=*") if int(name.split("=")[1]) in poll_ids]
+        if not names:
+            return small_frame(self.spark, [], INPUT_TABLES[table].toDDL())
+        return self._rows(table, [f"{root.location}/{name}" for name in names])
+
+    def _rows(self, table: str, folders: list[str]) -> DataFrame:
+        files = self._texts(table, folders)
         text_column, time_column = _FILE_COLUMNS[table]
         values: dict[str, Column] = {
             text_column: F.col("value"),
@@ -51,33 +66,46 @@ class LandedFiles(Inputs):
             *(values[f.name].cast(f.dataType).alias(f.name) for f in INPUT_TABLES[table])
         )
 
-    def _texts(self, table: str) -> DataFrame:
+    def _texts(self, table: str, folders: list[str]) -> DataFrame:
         """Every file's text as `value`, with its `path` and the columns that its folders name."""
-        folder = f"{self.folder}/{table}"
+
+        def scan(source: str, **options: str | bool) -> DataFrame:
+            base = f"{self.folder}/{table}"
+            return self.spark.read.load(folders, source, basePath=base, **options)
+
         modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
         origin = (_path("_metadata.file_path", table), modified_at)
-        whole, name = self.spark.read.text(folder, wholetext=True), F.col("_metadata.file_name")
-        files = whole.where(~name.endswith(_JSON_LINES)).select("*", *origin)
-        if any(uri.endswith(_JSON_LINES) for uri in whole.inputFiles()):
-            lines = self.spark.read.text(folder, pathGlobFilter=f"*{_JSON_LINES}")
-            lines = lines.select("*", *origin).where("value != ''")
-            files = files.unionByName(lines.withColumn("value", envelope_of(F.col("value"))))
-        return files.unionByName(self._empty_files(table), allowMissingColumns=True)
-
-    def _empty_files(self, table: str) -> DataFrame:
-        """Spark lists a file of no bytes but yields no row for it, though it must fail its pull."""
-        scan = self.spark.read.format("binaryFile").load(f"{self.folder}/{table}")
-        filled = scan.withColumn("path", _path("_metadata.file_path", table))
-        filled = filled.drop("modificationTime", "length", "content")
-        named = F.str_to_map("path", F.lit("/"), F.lit("="))
-        folders = {f.name: named[f.name].cast(f.dataType) for f in filled.drop("path").schema}
-        return (
-            small_frame(self.spark, zip(scan.inputFiles()), "uri string")
-            .select(_path("uri", table))
-            .withColumns(folders)
-            .join(filled, filled.columns, "left_anti")
-            .withColumn("value", F.lit(""))
-        )
+        is_lines = F.col("_metadata.file_name").endswith(_JSON_LINES)
+        files = scan("text", wholetext=True).where(~is_lines).select("*", *origin)
+        lines = scan("text", pathGlobFilter=f"*{_JSON_LINES}").select("*", *origin)
+        lines = lines.where("value != ''").withColumn("value", envelope_of(F.col("value")))
+        for others in (lines, _empty_files(scan("binaryFile"), table)):
+            files = files.unionByName(others, allowMissingColumns=True)
+        return files
+
+
+def _empty_files(scan: DataFrame, table: str) -> DataFrame:
+    """Spark lists a file of no bytes but yields no row for it, though it must fail its pull."""
+    filled = scan.withColumn("path", _path("_metadata.file_path", table))
+    filled = filled.drop("modificationTime", "length", "content")
+    named = F.str_to_map("path", F.lit("/"), F.lit("="))
+    folders = {f.name: named[f.name].cast(f.dataType) for f in filled.drop("path").schema}
+    return (
+        _listed_files(scan)
+        .select(_path("value", table))
+        .withColumns(folders)
+        .join(filled, filled.columns, "left_anti")
+        .withColumn("value", F.lit(""))
+    )
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The locations that Spark has listed for a scan, as rows that never pass through Python."""
+    spark = scan.sparkSession
+    java = spark.sparkContext._jvm
+    locations = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = java.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(locations, strings).toDF(), spark)
 
 
 def _path(uri: str, table: str) -> Column:

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,10 +52,20 @@ def _commit_file(number: int) -> str:
 
 
 class Table:
-    """A table at a location. Given a schema, it reads as empty until it is first written."""
+    """A table at a location. Given a schema, it reads as empty until it is first written.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    With `sorted_by`, each file holds one sorted range, so Parquet can skip most of it in a search.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
+        self._sorted_by = sorted_by
         self._folder = Folder(spark, location)
         self._declared_schema = schema
         self._last_seen = Commit()
@@ -139,6 +149,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
         folder = f"data/{uuid4().hex}"
+        if self._sorted_by:
+            rows = rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by)
         rows.write.parquet(self._resolve(folder), partitionBy=partition_by)
         return folder
 
@@ -166,14 +178,15 @@ class PartitionedTable(Table):
         super().__init__(spark, location)
         self.columns = list(columns)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace all stored rows that share their first partition value with any of `rows`."""
+    def replace_partitions(self, rows: DataFrame, also: Collection[Any] = ()) -> None:
+        """Replace the stored rows whose first partition value is among `rows` or in `also`."""
         # Copies name the folders, so that each folder's files are complete on their own.
         copies = {f"by_{column}": F.col(column) for column in self.columns}
         before = self.current()
         folder = self._write(rows.withColumns(copies), partition_by=list(copies))
         written = Folder(self.spark, self._resolve(folder)).names("/".join(["by_*"] * len(copies)))
         replaced = {name.split("/")[0] for name in written}
+        replaced |= {f"by_{self.columns[0]}={value}" for value in also}
         parts = {n: kept for n, kept in before.parts.items() if n.split("/")[0] not in replaced}
         parts |= {name: f"{folder}/{name}" for name in written}
         self._commit(before, rows.schema, parts, [], {})
@@ -208,17 +221,19 @@ class KeyedTable(Table):
         key: Sequence[str],
         schema: StructType | str | None = None,
         max_pending: int = 16,
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, sorted_by)
         self.key = list(key)
         self.max_pending = max_pending
 
-    def read(self) -> DataFrame:
+    def read(self, keys_where: Column | str = "true") -> DataFrame:
+        """The current rows, or those whose key meets a condition, which reaches every scan."""
         commit = self.current()
-        settled = self._scan(self._schema(commit), commit.parts.values())
+        settled = self._scan(self._schema(commit), commit.parts.values()).where(keys_where)
         if not commit.changes:
             return settled
-        changes = self._pending(commit)
+        changes = self._pending(commit).where(keys_where)
         untouched = without_keys(settled, broadcast_if_small(changes.select(self.key)), self.key)
         if len(commit.changes) > 1:
             changes = greatest_per_key(changes, self.key, [_SEQUENCE])

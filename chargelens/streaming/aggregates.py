@@ -4,6 +4,8 @@ Spark holds the running values in its state store and combines a hot key within
 replayed batch merges the same values again, which changes nothing.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from chargelens.functions.clock import seconds_between, utc_day
 from chargelens.functions.measures import has_status
 from chargelens.jobs.merges import DELIVERY_ORDER
+from chargelens.operators.joins import estimated_bytes
 from chargelens.operators.latest import greatest_per_key
 from chargelens.plans.staging import with_state_keys
 from chargelens.quality.freshness import STATION_LIMITS
@@ -38,18 +41,30 @@ class MergedAggregate(StreamJob):
 
 
 class CurrentStations(MergedAggregate):
-    """The newest delivery of every station, and how many `deliveries` it has had."""
+    """The newest delivery of every station, and how many `deliveries` it has had.
+
+    The state grows with the stations and lies off the heap, in `state_stores` parts. The first
+    start fixes their number for good.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    # Of the raw table's Parquet files, the share whose stations one store should hold.
+    STORE_BYTES = 256 << 20
+    FEWEST_STORES = 8
+
+    def __init__(self, spark: SparkSession, location: str, state_stores: int):
         super().__init__(spark, location)
+        self.state_stores = state_stores
         schema = StructType([*STATIONS]).add("update_id", "long").add("deliveries", "long")
         self.table = KeyedTable(spark, f"{location}/stations", ["id"], schema)
 
+    @classmethod
+    def stores_for(cls, stations: DataFrame) -> int:
+        """Enough stores for all of these stations, whatever the cluster's size at the start."""
+        return max(cls.FEWEST_STORES, math.ceil(estimated_bytes(stations) / cls.STORE_BYTES))
+
     def settings(self) -> dict[str, str]:
-        """The state grows with the stations: off the heap and on every core, unless set already."""
-        cores = self.spark.sparkContext.defaultParallelism
-        wanted = {_STATE_STORE: _ROCKSDB, _PARTITIONS: str(cores)}
-        return {key: value for key, value in wanted.items() if not self.spark.conf.get(key, None)}
+        provider = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+        return {_STATE_STORE: provider, _PARTITIONS: str(self.state_stores)}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.select(*STATION_COLUMNS, "update_id")

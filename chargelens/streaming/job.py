@@ -1,14 +1,25 @@
 """What the streaming jobs share: a checkpoint, a way to run, and protection against replays."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chargelens.session import while_set
+from chargelens.storage.files import Folder
 from chargelens.storage.tables import Table
 
+# Spark gives a query its id when it makes the checkpoint; the job keeps a copy beside its tables.
+_CHECKPOINT_METADATA, _OWNER = "checkpoint/metadata", "query_id"
+
+
+class CheckpointMismatch(RuntimeError):
+    """The checkpoint is not the one that the tables were written under.
+
+    Its batch numbers mean other batches, so going on would skip or double rows.
+    """
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie under one location, from which it resumes.
@@ -21,6 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._folder = Folder(spark, location)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
@@ -40,36 +52,42 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for instance with `processingTime="1 minute"`."""
+        self._check_checkpoint()
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._claim_and_apply)
         )
         # A stream copies the session's settings when it starts.
-        with _while_set(self.spark, self.settings()):
+        with while_set(self.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Work off everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def _checkpoint_id(self) -> str | None:
+        if not self._folder.has(_CHECKPOINT_METADATA):
+            return None
+        return json.loads(self._folder.read_text(_CHECKPOINT_METADATA))["id"]
+
+    def _check_checkpoint(self) -> None:
+        if self._folder.has(_OWNER) and self._folder.read_text(_OWNER) != self._checkpoint_id():
+            raise CheckpointMismatch(
+                f"The checkpoint of {self.location} was lost or replaced. "
+                "Restore it, or start the job at a new location."
+            )
 
-@contextmanager
-def _while_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    def _claim_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._folder.has(_OWNER):
+            self._folder.create_text(_OWNER, self._checkpoint_id())
+        self.apply_batch(batch, batch_id)
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether a table that notes `batch_id` with every write has yet to see this batch."""
-    return table.note("batch_id", -1) < batch_id
+    applied = table.note("batch_id", -1)
+    if applied > batch_id:
+        raise CheckpointMismatch(f"{table.location} has batch {applied}, but {batch_id} is due")
+    return applied < batch_id

@@ -21,13 +21,23 @@ STREAM_NAMES = (
 
 
 def prepare_stream(
-    name: str, inputs: Inputs, location: str, **source_options: str | int
+    name: str,
+    inputs: Inputs,
+    location: str,
+    state_stores: int | None = None,
+    **source_options: str | int,
 ) -> tuple[StreamJob, DataFrame]:
-    """The job that keeps its tables and progress at `location`, and the stream to run it on."""
+    """The job that keeps its tables and progress at `location`, and the stream to run it on.
+
+    Unless given, the `state_stores` of the current stations are sized to the raw station table, or
+    without one to the deliveries so far.
+    """
     spark, source = inputs.spark, "station_updates"
     match name:
         case "current-stations":
-            job = CurrentStations(spark, location)
+            expected = inputs.read("stations" if inputs.has("stations") else source)
+            stores = state_stores or CurrentStations.stores_for(expected)
+            job = CurrentStations(spark, location, stores)
         case "daily-activity":
             job = DailyActivity(spark, location, inputs.read("dim_states"))
         case "distinct-versions":

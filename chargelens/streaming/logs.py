@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from chargelens.concurrency import map_concurrently
 from chargelens.functions.text import names_where
-from chargelens.operators.joins import narrowed_to
+from chargelens.operators.joins import narrowed_to, near_keys
 from chargelens.plans.staging import with_state_keys
 from chargelens.quality.station_audits import REQUIRED_COLUMNS
 from chargelens.schemas import (
@@ -31,13 +31,13 @@ class DistinctVersions(StreamJob):
 
     A streaming `dropDuplicates` would shuffle all copies of a record to one task and hold whole
     records as state. Here copies collapse inside each task, and the log itself is the memory: of
-    it only a SHA-256 fingerprint per record is read.
+    it only the SHA-256 fingerprints around the batch's ids are read.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = StructType([*STATIONS]).add("fingerprint", "binary")
-        self.log = Table(spark, f"{location}/versions", schema)
+        self.log = Table(spark, f"{location}/versions", schema, sorted_by=["id", "fingerprint"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*STATION_COLUMNS)
@@ -47,7 +47,8 @@ class DistinctVersions(StreamJob):
             return
         records = batch.distinct().withColumn("fingerprint", _fingerprint())
         if self.log.exists():
-            known = narrowed_to(self.log.read(), batch, "id").selectExpr("fingerprint AS known")
+            nearby = self.log.read().where(near_keys(batch, "id"))
+            known = narrowed_to(nearby, batch, "id").selectExpr("fingerprint AS known")
             records = records.join(known, F.col("fingerprint") == F.col("known"), "left_anti")
         self.log.append(records, batch_id=batch_id)
 

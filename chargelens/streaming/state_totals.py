@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargelens.functions.measures import all_ports, has_dcfast, is_open, measures, sums
 from chargelens.jobs.merges import DELIVERY_ORDER
 from chargelens.jobs.station_refresh import Run, StationRefresh
-from chargelens.operators.joins import broadcast_if_small, join_null_safe, union_all
+from chargelens.operators.joins import broadcast_if_small, join_null_safe, near_keys, union_all
 from chargelens.operators.latest import greatest_per_key
 from chargelens.plans.staging import with_state_keys
 from chargelens.sources.inputs import Inputs
@@ -32,8 +32,8 @@ def _own_measures() -> list[Column]:
 class LiveStateTotals(StreamJob):
     """State totals that add each winning record and take back the rows that it replaces.
 
-    `stations` holds what every current row adds to its state. The totals are adjusted by the ids
-    that a batch touches and are never recounted.
+    `stations` holds, in id order, what each id's current rows add to their states. The totals are
+    adjusted by the ids that a batch touches and are never recounted.
     """
 
     def __init__(self, spark: SparkSession, location: str, states: DataFrame):
@@ -41,13 +41,15 @@ class LiveStateTotals(StreamJob):
         self.states = states
         self.totals = Table(spark, f"{location}/totals", _SHARE_TYPES)
         schema = f"id bigint, updated_at timestamp, update_id bigint, {_SHARE_TYPES}"
-        self.stations = KeyedTable(spark, f"{location}/stations", ["id"], schema)
+        self.stations = KeyedTable(spark, f"{location}/stations", ["id"], schema, sorted_by=["id"])
 
     def seed(self, stations: DataFrame) -> None:
         """Start from a raw station table, unless the job has been started before."""
         if not self.totals.exists():
-            starting_rows = stations.withColumn("update_id", F.lit(_STARTING_ROW))
-            self.stations.replace(self._shares(starting_rows))
+            shares = self._shares(stations.withColumn("update_id", F.lit(_STARTING_ROW)))
+            newest = (F.max(name).alias(name) for name in DELIVERY_ORDER)
+            per_state = shares.groupBy("id", "state_fips").agg(*newest, *sums(*MEASURES))
+            self.stations.replace(per_state.select(*shares.columns))
             self.totals.replace(_summed(self.stations.read()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -81,8 +83,9 @@ class LiveStateTotals(StreamJob):
         """
         rank = F.struct(*DELIVERY_ORDER)
         touched = broadcast_if_small(candidates.select("id"))
+        nearby = self.stations.read(near_keys(candidates, "id"))
         stored = (
-            join_null_safe(self.stations.read(), touched, ["id"], "left_semi")
+            join_null_safe(nearby, touched, ["id"], "left_semi")
             .groupBy("id", "state_fips")
             .agg(F.max(rank).alias("rank"), *sums(*MEASURES))
             .groupBy("id")
@@ -110,7 +113,7 @@ class PullStream(StreamJob):
         self.totals = Table(spark, f"{location}/totals", schema)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.refresh.run(batch, self.landing.read("station_payloads"))
+        self.refresh.run(batch, self.landing.read_pulls)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import broadcast_if_small, join_null_safe
+from chargelens.operators.joins import broadcast_if_small, join_null_safe, near_keys
 from chargelens.operators.latest import greatest_per_key
 from chargelens.operators.sequences import value_changes
 from chargelens.storage.scratch import temporarily_stored
@@ -35,13 +35,18 @@ class StatusTransitions(StreamJob):
     """A late record can add, alter or withdraw transitions, so all `sightings` are kept.
 
     Each batch derives the transitions of the stations that it touches again, and writes those
-    that differ from the stored ones.
+    that differ from the stored ones. Both tables lie in id order,
+    so the scans skip the other stations.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.sightings = Table(spark, f"{location}/sightings", _SIGHTINGS)
-        self.table = KeyedTable(spark, f"{location}/transitions", _KEY, _TRANSITIONS)
+        self.sightings = Table(
+            spark, f"{location}/sightings", _SIGHTINGS, sorted_by=["id", "update_id"]
+        )
+        self.table = KeyedTable(
+            spark, f"{location}/transitions", _KEY, _TRANSITIONS, sorted_by=_KEY
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("id", "updated_at", "update_id", "status_code").dropna()
@@ -53,9 +58,10 @@ class StatusTransitions(StreamJob):
             self.table.replace(status_transitions(self.sightings.read()))
             return
         with temporarily_stored(batch.select("id").distinct(), "touched") as touched:
+            nearby = near_keys(touched, "id")
             sightings, stored = (
-                join_null_safe(table.read(), broadcast_if_small(touched), ["id"], "left_semi")
-                for table in (self.sightings, self.table)
+                join_null_safe(rows, broadcast_if_small(touched), ["id"], "left_semi")
+                for rows in (self.sightings.read().where(nearby), self.table.read(nearby))
             )
             self.table.merge(_differences(status_transitions(sightings), stored))
 

@@ -5,10 +5,7 @@
 It needs a session of its own, whose event log tells how many rows each task received.
 """
 
-import json
 import sys
-from collections import defaultdict
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +13,11 @@ from pyspark.sql import functions as F
 from chargelens.catalog import all_queries
 from chargelens.operators import joins
 from chargelens.schemas import INPUT_TABLES
-from chargelens.session import build_session
 from chargelens.sources.inputs import Inputs
+from tests.event_log import label_jobs, logged_session
 
 COPIES = 8
 SETTINGS = {
-    "spark.driver.memory": "4g",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.eventLog.enabled": "true",
-    "spark.eventLog.compress": "false",
-    "spark.eventLog.rolling.enabled": "false",
     "spark.shuffle.compress": "false",
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,32 +59,12 @@ def write_hot_inputs(spark: SparkSession, sample_folder: str, folder: str) -> No
         rows.write.parquet(Inputs(spark, folder).location(table))
 
 
-def rows_received(home: Path) -> dict[str, list[list[int]]]:
-    """Per query and stage, the number of shuffled rows that each task read."""
-    query_of, stages = {}, defaultdict(lambda: defaultdict(list))
-    (log,) = (home / "events").glob("local-*")
-    for event in map(json.loads, log.open()):
-        if event["Event"] == "SparkListenerStageSubmitted":
-            query_of[event["Stage Info"]["Stage ID"]] = event["Properties"].get("query")
-        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            stages[query_of[event["Stage ID"]]][event["Stage ID"]].append(read)
-    return {query: list(tasks.values()) for query, tasks in stages.items()}
-
-
 def main(sample_folder: str, home: str, *names: str) -> None:
-    Path(home, "events").mkdir()
-    folders = {
-        "spark.eventLog.dir": f"{home}/events",
-        "spark.checkpoint.dir": f"{home}/shared",
-        "spark.sql.warehouse.dir": f"{home}/catalog",
-    }
-    spark = build_session("local[8]", SETTINGS | folders)
-    spark.sparkContext.setLogLevel("ERROR")
+    spark = logged_session(home, SETTINGS)
     joins.BROADCAST_LIMIT_BYTES = 4096
     write_hot_inputs(spark, sample_folder, f"{home}/inputs")
     for name in names:
-        spark.sparkContext.setLocalProperty("query", name)
+        label_jobs(spark, name)
         all_queries()[name](spark, f"{home}/inputs").write.format("noop").mode("append").save()
     spark.stop()
 

@@ -27,7 +27,7 @@ def run(spark):
     return lambda *arguments: main([str(argument) for argument in arguments], spark)
 
 
-def test_a_week_of_operation(spark, run, tmp_path):
+def test_a_week_of_operation(spark, run, tmp_path, capsys):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse", "week")
     target = ("--warehouse", warehouse.location, "--namespace", "week")
     load = ("--inputs", landing, "--loose-files", *target)
@@ -57,12 +57,22 @@ def test_a_week_of_operation(spark, run, tmp_path):
     assert run("refresh-stations", *load) == 1
     poll(4, "thursday", feed_file(feed_record(1)), "")
     assert run("refresh-stations", *load) == 1
-    assert run("build", *target, "--if-requested") == 0
-    assert overview.current().number == 1
-
     land("reference_files/revision_id=3/states.csv", STATES_CSV + "02,Birch\n")
     assert run("load-csv", *load) == 1
     assert values(warehouse.read(CURATED, "dim_states"), "state_fips") == ["01"]
+    assert run("build", *target, "--if-requested") == 0
+    assert overview.current().number == 1
+
+    land("reference_files/revision_id=4/states.csv", STATES_CSV.replace("West", "South"))
+    assert run("load-csv", *load) == 0
+    assert run("build", *target, "--if-requested") == 0
+    assert values(overview.read(), "census_region") == ["South"]
+    # Every check passes, but Thursday's pull is still rejected.
+    assert run("run-all", *load) == 1
+    assert "stations: the newest delivery" in capsys.readouterr().out
+    assert run("unused", overview.location) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
     land("population_payloads/payload_id=2/people.json", '[["head"], ["Alder", "100000", "01"]]')
     assert run("refresh-population", *load, "--year", 2025) == 0
     assert values(warehouse.read(RAW, "state_population"), "acs_year") == [2025]

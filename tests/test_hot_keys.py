@@ -1,12 +1,8 @@
 """No task receives a hot key's third of the rows, even when nothing can be broadcast."""
 
-import subprocess
-import sys
-from pathlib import Path
-
 import pytest
 
-from tests.hot_key_run import rows_received
+from tests.event_log import SHUFFLED, rows_per_task, run_module
 
 # The queries that join or order rows by a station id, a place or a state.
 QUERIES = [
@@ -24,9 +20,8 @@ QUERIES = [
 @pytest.fixture(scope="module")
 def stages(sample_folder, tmp_path_factory):
     home = tmp_path_factory.mktemp("hot-keys")
-    command = [sys.executable, "-m", "tests.hot_key_run", sample_folder, str(home), *QUERIES]
-    subprocess.run(command, cwd=Path(__file__).parent.parent, check=True, timeout=900)
-    return rows_received(home)
+    run_module("tests.hot_key_run", sample_folder, str(home), *QUERIES)
+    return rows_per_task(home, SHUFFLED)
 
 
 @pytest.mark.parametrize("name", QUERIES)

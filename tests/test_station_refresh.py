@@ -2,17 +2,19 @@
 
 import json
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from chargelens.catalog import all_queries
 from chargelens.jobs import station_refresh
 from chargelens.jobs.feed_archive import FeedArchive
 from chargelens.jobs.station_refresh import StationRefresh
 from chargelens.sources import station_feed
 from chargelens.sources.landed_files import LandedFiles
 from chargelens.sources.station_feed import Pulls
-from tests.builders import feed_file, feed_record, frame, landed, polls, values
+from tests.builders import NOON, feed_file, feed_record, frame, landed, polls, values, write_inputs
 from tests.stops import Stop, stop_before_write
 
 POLLS = polls("v1", "v1", "v2", None, "v2", "v1", "v3", "v4")
@@ -37,6 +39,8 @@ LOG = [
     (8, "v4", "loaded", "v4", 0),
 ]
 IDS_AFTER_POLL = [[1, 1, 2]] * 4 + [[50], [60, 61], [60, 61], []]
+# Made up to corrupt a JSON document in ways that a wrapper around it could hide.
+TRAILING_TEXTS = ["}", "]", ",", ",{}", ',"x":1', ',"closed":true} junk', '],"x":[1', "]} junk"]
 
 
 @pytest.fixture
@@ -50,7 +54,8 @@ def run_through(spark, tmp_path, files):
 
     def run(last_poll, landed_files=files):
         refresh = StationRefresh(spark, tmp_path / "stations", tmp_path / "state")
-        refresh.run(frame(spark, reversed(POLLS[:last_poll]), "feed_polls"), landed_files)
+        files_of = partial(station_feed.of_polls, landed_files)
+        refresh.run(frame(spark, reversed(POLLS[:last_poll]), "feed_polls"), files_of)
         return refresh
 
     return run
@@ -79,6 +84,28 @@ def test_a_long_backlog_is_settled_in_passes(run_through, monkeypatch):
     assert values(run_through(8).run_log.read()) == LOG
 
 
+def test_a_backlog_reads_each_pull_once_and_none_that_the_gate_skips(spark, tmp_path, files):
+    asked = []
+
+    def files_of(poll_ids):
+        asked.extend(poll_ids)
+        return station_feed.of_polls(files, poll_ids)
+
+    refresh = StationRefresh(spark, tmp_path / "stations", tmp_path / "state")
+    refresh.run(frame(spark, POLLS[:7], "feed_polls"), files_of)
+    assert sorted(asked) == [1, 3, 5, 6, 7]
+
+
+def test_late_polls_take_their_place_in_the_order(spark, tmp_path, files):
+    refresh = StationRefresh(spark, tmp_path / "stations", tmp_path / "state")
+    # Poll 6 loads at first, is overtaken by poll 2's equal version, and counts again behind poll 5.
+    for poll_ids, ids in [([7], []), ([6, 4], [60, 61]), ([2], [20]), ([5, 1, 3], [60, 61])]:
+        arrived = frame(spark, [POLLS[poll_id - 1] for poll_id in poll_ids], "feed_polls")
+        refresh.run(arrived, partial(station_feed.of_polls, files))
+        assert values(refresh.stations.read(), "id") == ids
+    assert values(refresh.run_log.read()) == LOG[:7]
+
+
 def test_an_unchanged_version_reads_no_file(run_through, files):
     run_through(1)
     unreadable = files.withColumn("body", F.raise_error("read").cast("string"))
@@ -136,13 +163,52 @@ def test_a_file_broken_in_the_middle_is_unreadable(spark):
         good.replace('"Ashby"', "Ashby", 1),
         good.replace('"Ashby"', "'Ashby'", 1),
         good.replace("40.0", "NaN", 1),
-        good + "}",
-        good + ",",
+        *(good + tail for tail in TRAILING_TEXTS),
     ]
     files = frame(spark, landed(*((1, body) for body in broken)), "station_payloads")
     assert values(station_feed.open_envelopes(files), "verdict") == ["unreadable"] * len(broken)
 
 
+def test_trailing_text_and_strings_for_records_load_nothing(spark, tmp_path):
+    spelled = feed_file(feed_record(2, city='"{: \\'), json.dumps(feed_record(3)))
+    pulls = [feed_file(feed_record(1)), *(feed_file() + tail for tail in TRAILING_TEXTS), spelled]
+    replies = [*polls(*map(str, range(len(pulls)))), (99, NOON, 200, '{"last_updated":"x"},"y":1')]
+    people = ['[["head"], ["Alder", "5", "01"]]', *('[["head"]]' + tail for tail in TRAILING_TEXTS)]
+    folder = write_inputs(
+        tmp_path,
+        feed_polls=replies,
+        station_payloads=landed(*enumerate(pulls, 1), (99, feed_file())),
+        population_payloads=[(number, NOON, 200, body) for number, body in enumerate(people)],
+    )
+
+    def result(name, *columns):
+        return values(all_queries()[name](spark, folder), *columns)
+
+    assert result("station_daily_refresh", "id") == [1]
+    assert result("population_yearly_refresh", "population") == [5]
+    verdicts = ["ok"] * 3 + ["unreadable"] * len(TRAILING_TEXTS)
+    assert result("payload_count_reconciliation", "verdict") == verdicts
+    assert result("station_feed_backfill", "id", "city") == [(1, "Ashby"), (2, '"{: \\')]
+    assert result("record_field_faults", "record_index", "fault") == [(1, "missing")] * 19
+    assert set(result("feed_key_drift", "poll_id", "present", "absent")) == {(1, 1, 0), (10, 1, 1)}
+
+
+def test_only_the_wanted_polls_files_are_listed(spark, tmp_path):
+    for poll_id in (1, 2):
+        file = tmp_path / "station_payloads" / f"poll_id={poll_id}" / "all.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(feed_file(feed_record(poll_id)))
+    landing = LandedFiles(spark, str(tmp_path))
+    (listed,) = landing.read_pulls([2, 3]).inputFiles()
+    assert listed.endswith("poll_id=2/all.json")
+    assert landing.read_pulls([3]).count() == 0
+
+    refresh = StationRefresh(spark, tmp_path / "stations", tmp_path / "state")
+    refresh.run(frame(spark, POLLS[:1], "feed_polls"), landing.read_pulls)
+    refresh.run(frame(spark, POLLS[:2], "feed_polls"), lambda _: pytest.fail("listed when skipped"))
+    assert values(refresh.stations.read(), "id") == [1]
+
+
 def test_a_pull_may_land_as_json_lines(spark, tmp_path):
     def land(poll_id, name, text):
         file = tmp_path / "station_payloads" / f"poll_id={poll_id}" / name
@@ -178,3 +244,11 @@ def test_the_archive_rewrites_one_poll_alone(spark, tmp_path, files):
     archive.backfill(frame(spark, landed((3, feed_file(feed_record(33)))), "station_payloads"))
     assert values(archive.records([3]), "id") == [33]
     assert (archive.quarantine().count(), archive.records([1]).inputFiles()) == (0, untouched)
+
+
+def test_a_poll_archived_again_as_empty_leaves_no_rows(spark, tmp_path, files):
+    archive = FeedArchive(spark, tmp_path)
+    archive.backfill(files)
+    archive.backfill(frame(spark, landed((3, feed_file())), "station_payloads"))
+    assert values(archive.records(), "id") == [1, 1, 2, 20, 50, 60, 61]
+    assert archive.quarantine().count() == 0

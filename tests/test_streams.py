@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from chargelens.schemas import INPUT_TABLES
 from chargelens.sources.inputs import Inputs
+from chargelens.streaming.job import CheckpointMismatch
 from chargelens.streaming.launch import STREAM_NAMES, prepare_stream
 from tests.builders import (
     NOON,
@@ -58,8 +59,7 @@ class Feed:
 def test_an_interrupted_stream_ends_as_the_whole_table_would(spark, awkward_folder, tmp_path, name):
     feed = Feed(spark, name, awkward_folder, tmp_path)
     rows = read_input(awkward_folder, feed.table)
-    if feed.table == "station_updates":
-        random.Random(2).shuffle(rows)
+    random.Random(2).shuffle(rows)
     batches = [rows[len(rows) * n // 5 : len(rows) * (n + 1) // 5] for n in range(5)]
     # Only the state totals start from a table rather than from nothing.
     at_first = feed.prepare()[0].result()
@@ -151,3 +151,22 @@ def test_a_small_state_keeps_few_stores_and_leaves_the_session_alone(spark, empt
 
     stores = Path(feed.location).glob("checkpoint/state/0/[0-9]*")
     assert len(list(stores)) == job.STATE_PARTITIONS
+
+
+def test_the_current_stations_get_the_stores_asked_for(spark, empty_folder, tmp_path):
+    feed = Feed(spark, "current-stations", empty_folder, tmp_path)
+    feed.deliver([update(1)])
+    job, stream = prepare_stream(feed.name, feed.inputs, feed.location, state_stores=3)
+    job.drain(stream)
+    assert len(list(Path(feed.location).glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_another_checkpoint_fails_instead_of_skipping_batches(spark, empty_folder, tmp_path):
+    feed = Feed(spark, "distinct-versions", empty_folder, tmp_path)
+    feed.deliver([update(1)])
+    feed.run()
+    other_query = '{"id":"00000000-0000-0000-0000-000000000000"}'
+    Path(feed.location, "checkpoint/.metadata.crc").unlink()
+    Path(feed.location, "checkpoint/metadata").write_text(other_query)
+    with pytest.raises(CheckpointMismatch):
+        feed.run()

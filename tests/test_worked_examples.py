@@ -44,8 +44,8 @@ def test_snapshot_diff(query):
 
 
 def test_state_stock_by_snapshot(query):
-    rows = [seen(1, 1), seen(1, 1), seen(1, 2, status_code="T"), seen(1, 3)]
-    rows += [seen(4, 1, state="bi"), seen(4, 2), seen(4, 3, state=" AL"), seen(4, 4, status_code="P")]
+    rows = [seen(1, 1), seen(1, 1), seen(1, 2, status_code="T"), seen(1, 3), seen(4, 2)]
+    rows += [seen(4, 1, state="bi"), seen(4, 3, state=" AL"), seen(4, 4, status_code="P")]
     stock = query("state_stock_by_snapshot", station_snapshots=rows)
     assert values(stock.where("state_fips <= '05'")) == [
         ("01", may(1), 3, 2, None, None),
@@ -71,7 +71,8 @@ def test_series_restatement(query):
 
 
 def test_network_availability(query):
-    rows = [seen(1, 1), seen(2, 1, status_code="T", ev_network=" VOLT"), seen(5, 1, status_code="T")]
+    rows = [seen(1, 1), seen(2, 1, status_code="T", ev_network=" VOLT")]
+    rows += [seen(5, 1, status_code="T")]
     rows += [seen(1, 2), seen(2, 2, status_code="P"), seen(2, 3, ev_network=None)]
     assert values(query("network_availability", station_snapshots=rows)) == [
         (None, 3, 0, 100.0),
@@ -144,7 +145,8 @@ def test_port_mix_rollup(query):
 
 
 def test_city_growth_trends(query):
-    rows = [opened(2024), opened(2024, status_code="T"), opened(2026), opened(2025, status_code="P")]
+    rows = [opened(2024), opened(2024, status_code="T"), opened(2026)]
+    rows += [opened(2025, status_code="P")]
     rows += [opened(1994), opened(2027), opened(None), *[opened(2025, city="Abbey")] * 2]
     assert values(query("city_growth_trends", stations=rows)) == [
         ("01", "abbey", 2025, 2, 2, None, 1),
