@@ -84,10 +84,11 @@ class WindowSet:
         items = self._holders[ranges(self._first_holder[windows], self._n_holders[windows])]
         pairs = np.unique(np.repeat(texts, self._n_holders[windows]) * n_items + items)
         texts, items = np.divmod(pairs, n_items)
-        return list_array(np.searchsorted(texts, np.arange(n_texts + 1)), self._item_ids.take(items))
+        per_text = np.searchsorted(texts, np.arange(n_texts + 1))
+        return list_array(per_text, self._item_ids.take(items))
 
     def scan(self, texts: pa.Array, known_starts: pa.Array, known_ends: pa.Array) -> pa.Array:
-        """Per text, the items found in it, and its known spans of hit words merged with new ones."""
+        """Per text, the items found in it, and its known spans of hits merged with new ones."""
         words = Words(texts, LETTERS_AND_DIGITS, fold_case=True)
         at, windows = self._occurrences(words)
         is_hit = covered(len(words), at, at + self._widths[windows])

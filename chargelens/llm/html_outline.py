@@ -39,7 +39,7 @@ _IMPLIED_ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 
-# ARIA roles, and words in class names and ids, by which pages commonly mark what is not the article.
+# ARIA roles, and words in class names and ids, that commonly mark what is not the article.
 _LANDMARK_ROLES = set("navigation banner contentinfo complementary search dialog alert".split())
 _ADVERT_WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
@@ -165,7 +165,8 @@ class Outline:
         _, element, is_unseen, is_link = self._stack[-1]
         if tag in _BLOCKS:
             element = self._new_element(tag, traits, element)
-        self._stack.append(_Open(tag, element, is_unseen or traits.is_unseen, is_link or tag == "a"))
+        is_unseen, is_link = is_unseen or traits.is_unseen, is_link or tag == "a"
+        self._stack.append(_Open(tag, element, is_unseen, is_link))
         self._open_tags[tag] += 1
 
     def _new_element(self, tag: str, traits: Traits, parent: Element) -> Element:

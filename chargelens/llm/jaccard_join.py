@@ -1,4 +1,4 @@
-"""Classes of near-duplicate documents, by an exact Jaccard join over a token-group matrix.
+"""Near-duplicate documents, by an exact Jaccard join over a token-group matrix.
 
 Tokens are word shingles. After Li, Yu and Koudas, "LES3: learning-based exact set similarity
 search" (2021), similar texts are put into groups, each group stores the union of its tokens, and a
@@ -19,10 +19,11 @@ Joins with an aggregate are null-safe: not sharing its shuffle lets Spark split
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import list_parts, row_numbers
@@ -42,6 +43,17 @@ _ANCHORS = 3
 _COLUMNS_AT_ONCE = 4096
 
 
+class Links(NamedTuple):
+    """A join's result, in which each text is represented by the least `doc_id` that has it.
+
+    `pairs` has every two different texts that link, once: `doc_id`, `other_id` and `jaccard`.
+    `members` has each input row's `doc_id` with the `representative_id` of its text.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def similarity_classes(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
 ) -> DataFrame:
@@ -49,13 +61,14 @@ def similarity_classes(
 
     Words are parted by ASCII white space, with A-Z lower-cased. A document's set is its distinct
     runs of `shingle_words` words, or its whole sequence if it is shorter. Two documents link if
-    the Jaccard similarity of their sets is at least `threshold`, and classes follow chains of links.
+    the Jaccard similarity of their sets is at least `threshold`; classes follow chains of links.
 
     A null or blank text has an empty set and links with nothing. Rows that share an id are judged
-    each by its own text. A null id joins classes but never names one, unless the class has no other.
+    each by its own text. A null id joins classes but names only one that has no other id.
     """
     classed = _classed(docs, shingle_words, threshold)
-    names = classed.groupBy("class").agg(F.min("key.doc_id").alias("least"), F.count("*").alias("n"))
+    least = F.min("key.doc_id").alias("least")
+    names = classed.groupBy("class").agg(least, F.count("*").alias("n"))
     names = corpus_sized(stored(names.where("n > 1").drop("n"), "class_names"))
     return classed.join(names, "class", "left").select(
         "key.doc_id", "n_shingles", F.coalesce("least", "key.doc_id").alias("component_id")
@@ -77,8 +90,40 @@ def drop_near_duplicates(
     return rows.join(corpus_sized(keepers.select("key")), "key").select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
+) -> Links:
+    """Every link that `similarity_classes` follows, for when the links themselves are wanted.
+
+    Exact copies make no pairs, but a crowd of near copies has as many as the square of its size.
+    """
+    threshold = _exact(threshold)
+    sizes, ranked = _ranked_sets(docs, shingle_words, threshold)
+    no_families = ranked.selectExpr("node", "node AS component").limit(0)
+    found = _meetings(_grouped(ranked, no_families), threshold).applyInArrow(
+        lambda group, visitors: _open_group(group, visitors, threshold),
+        "a long, b long, jaccard double",
+    )
+    pairs = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct()
+    rows = sizes.select("key.*")
+    names = stored(rows.groupBy("text_hash").agg(F.min("doc_id").alias("name")), "text_names")
+    return Links(
+        pairs.join(names.toDF("a", "doc_id"), "a")
+        .join(names.toDF("b", "other_id"), "b")
+        .select("doc_id", "other_id", "jaccard"),
+        rows.join(names, "text_hash").selectExpr("doc_id", "name AS representative_id"),
+    )
+
+
+def _exact(threshold: Fraction | float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _similar[T: (Column, np.ndarray)](overlap: T, both_sizes: T, threshold: Fraction) -> T:
-    return overlap * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
+    top, bottom = threshold.as_integer_ratio()
+    return overlap * (top + bottom) >= both_sizes * top
 
 
 def _least_overlap(threshold: Fraction) -> Column:
@@ -88,24 +133,33 @@ def _least_overlap(threshold: Fraction) -> Column:
 
 def _classed(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's `key`, `n_shingles` and `class`, which is null for an empty set."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}")
-    threshold = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(document_key(), text_bytes())
-    sizes = texts.select("key", shingle_count(F.col("text"), width).alias("n_shingles"))
-    sizes = stored(sizes, "set_sizes")
+    threshold = _exact(threshold)
 
-    sets = stored(_linkable_sets(texts, sizes, width, threshold), "sets")
-    ranked = stored(_rarest_first(sets, threshold), "ranked_sets")
-    families = connected_components(_links_to_centres(ranked, threshold))
-    members = stored(_grouped(ranked, families), "members")
-    links = _links_from_groups(members, threshold).union(families.select("node", "component"))
+    def connections(group: pa.Table, visitors: pa.Table) -> pa.Table:
+        """One edge per text, which connects what all links found in the group connect."""
+        a, b, _ = (each.to_numpy() for each in _open_group(group, visitors, threshold).columns)
+        return pa.table(list(least_connected(a, b)), names=["a", "b"])
 
+    sizes, ranked = _ranked_sets(docs, width, threshold)
+    families = connected_components(_links_to_centres(ranked, threshold))
+    meetings = _meetings(_grouped(ranked, families), threshold)
+    links = meetings.applyInArrow(connections, "a long, b long").union(families)
     classed = sizes.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("key.text_hash")))
     return relabel(classed, "class", connected_components(links))
 
 
-def _linkable_sets(texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every row's `key` and `n_shingles`, and the ordered sets of the texts that may link."""
+    texts = docs.select(document_key(), text_bytes())
+    sizes = texts.select("key", shingle_count(F.col("text"), width).alias("n_shingles"))
+    sizes = stored(sizes, "set_sizes")
+    sets = stored(_linkable_sets(texts, sizes, width, threshold), "sets")
+    return sizes, stored(_rarest_first(sets, threshold), "ranked_sets")
+
+
+def _linkable_sets(
+    texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """The `tokens` of each distinct text that shares enough with the rest of the corpus."""
     node = F.col("key.text_hash").alias("node")
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
@@ -132,13 +186,14 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     held = sets.select("node", "n_shingles", F.explode("tokens").alias("token"))
     magnitude = F.floor(F.log2("count")).cast("byte").alias("magnitude")
     shared = held.groupBy("token").count().where("count > 1").select("token", magnitude)
+    prefix_magnitude = F.element_at("ranked.magnitude", F.col("prefix"))
     ordered = (
         join_null_safe(held, corpus_sized(shared), ["token"], "inner")
         .groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("magnitude", "token"))).alias("ranked"))
         .withColumn("prefix", (F.size("ranked") - _least_overlap(threshold) + 1).cast("int"))
         .where("prefix > 0")
-        .withColumn("core", F.expr("array_position(ranked.magnitude, ranked[prefix - 1].magnitude)"))
+        .withColumn("core", F.array_position("ranked.magnitude", prefix_magnitude))
     )
     return ordered.selectExpr(
         "node",
@@ -226,9 +281,10 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _links_from_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges `a`, `b` that connect what the links found in the opened groups connect."""
+def _meetings(members: DataFrame, threshold: Fraction) -> PandasCogroupedOps:
+    """Each group, with its members and their token union, beside each slice of its visitors."""
     group, text = ["cluster", "part"], ["node", "n_shingles", "tokens"]
+    members = stored(members, "members")
     visits = stored(_visits(members, threshold), "visits")
     n_slices = _parts_needed(F.col("n_tokens"), SLICE_TEXTS, SLICE_TOKENS).alias("n_slices")
     groups = (
@@ -247,12 +303,12 @@ def _links_from_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
         groups.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
         .groupBy(*group, "slice")
         .cogroup(visitors.groupBy(*group, "slice"))
-        .applyInArrow(lambda one, many: _open_group(one, many, threshold), "a long, b long")
     )
 
 
 def _open_group(group: pa.Table, visitors: pa.Table, threshold: Fraction) -> pa.Table:
-    a = b = np.empty(0, np.int64)
+    """The links `a`, `b` between visitors and members, with their `jaccard` similarity."""
+    a, b, jaccard = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if len(visitors):
         union, members = group["union"][0].values.to_numpy(), group["members"][0].values
         member_sizes = members.field("n_shingles").to_numpy()
@@ -264,10 +320,9 @@ def _open_group(group: pa.Table, visitors: pa.Table, threshold: Fraction) -> pa.
         overlaps = _overlaps(visitors["tokens"], members.field("tokens"), union)
         both_sizes = visitors["n_shingles"].to_numpy()[:, None] + member_sizes
         visitor, member = np.nonzero(_similar(overlaps, both_sizes, threshold))
-        a, b = least_connected(
-            visitors["node"].to_numpy()[visitor], members.field("node").to_numpy()[member]
-        )
-    return pa.table({"a": a[a != b], "b": b[a != b]})
+        a, b = visitors["node"].to_numpy()[visitor], members.field("node").to_numpy()[member]
+        jaccard = (overlaps / (both_sizes - overlaps))[visitor, member]
+    return pa.table({"a": a, "b": b, "jaccard": jaccard}).filter(a != b)
 
 
 def _cells(sets: pa.Array, union: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -131,7 +131,7 @@ def _predictor(model: LanguageModel) -> Callable[[pa.Array, pa.Array], pa.Array]
 
 
 def _sample(usable: DataFrame, counts: list[tuple[str, int]], size: int) -> DataFrame:
-    """Per `language` number, at most `size` distinct texts. Only about twice as many are shuffled."""
+    """Per `language` number, at most `size` distinct texts. About twice as many are shuffled."""
     rates = [(lang, number, 2 * size / rows) for number, (lang, rows) in enumerate(counts)]
     rates = small_frame(usable.sparkSession, rates, "lang string, language long, rate double")
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)

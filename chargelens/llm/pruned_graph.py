@@ -13,7 +13,7 @@ ENTRY_NODES = 32
 # Searches that run in step, times the vectors' dimension.
 _COMPONENTS_AT_ONCE = 1 << 15
 _MOST_AT_ONCE = 512
-# A beam entry packs the negated score, the node and whether it was expanded, so it sorts best first.
+# A beam entry packs the negated score, the node and whether it was expanded: it sorts best first.
 _EMPTY = np.iinfo(np.int64).max
 
 
@@ -38,7 +38,9 @@ def _node_of(entries: np.ndarray) -> np.ndarray:
     return np.where(entries == _EMPTY, -1, (entries & 0xFFFFFFFF) >> 1)
 
 
-def _beam_search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, width: int):
+def _beam_search(
+    points: np.ndarray, links: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     """Per query, the `width` best nodes found among the `len(links)` first points, best first."""
     visited = np.zeros((len(queries), len(links) + 1), bool)
     visited[:, -1] = True

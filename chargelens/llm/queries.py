@@ -102,7 +102,7 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_draws(spark: SparkSession, folder: str) -> DataFrame:
-    """Every draw of a mix as large as the corpus, in which a document may come up to three times."""
+    """Every draw of a mix as large as the corpus, which takes a document three times at most."""
     draws = source_mix(read_documents(spark, folder), share=1.0, max_epochs=3).draws()
     levels = (F.col("path")[i].alias(name) for i, name in enumerate(("domain", "lang", "source")))
     return draws.select("doc_id", *levels, "epoch", "n_tokens", "n_taken")

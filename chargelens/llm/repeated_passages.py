@@ -9,7 +9,7 @@ shuffled. Three groupings then narrow down the repeats:
 3. by window: first copies of different segments with one anchor may still share windows.
 
 Segments and windows are verified by a 64-bit hash of their words, on top of the 64-bit anchor.
-Every grouping keeps only the least `doc_id`, so a passage in any number of documents costs no pairs.
+Every grouping keeps only the least `doc_id`, so no passage, however common, makes pairs.
 """
 
 from collections.abc import Iterator

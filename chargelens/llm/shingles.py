@@ -1,6 +1,6 @@
 """Texts as sets of word shingles, and how much of each set any other text has too.
 
-A text is known by the 64-bit hash in its `node` column, and a shingle by a 64-bit hash of its words.
+A text is known by the 64-bit hash in its `node` column, and a shingle by that of its words.
 """
 
 import math
@@ -53,7 +53,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_count(text: Column, width: int) -> Column:
-    return text_function(lambda: lambda texts: pa.array(shingle_sets(texts, width)[0]), "long")(text)
+    def sizes_of(texts: pa.Array) -> pa.Array:
+        return pa.array(shingle_sets(texts, width)[0])
+
+    return text_function(lambda: sizes_of, "long")(text)
 
 
 def shingle_hashes(text: Column, width: int) -> Column:

@@ -74,7 +74,7 @@ class Encoder:
         )
         tokens = [tokenizer.id_to_token(each) or "" for each in range(tokenizer.get_vocab_size())]
         self._token_bytes = np.array([len(token) for token in tokens])
-        self._joining_ids = [each for each, token in enumerate(tokens) if _JOINS_WORDS.search(token)]
+        self._joining_ids = [n for n, token in enumerate(tokens) if _JOINS_WORDS.search(token)]
         self._seen = SeenWords(REMEMBERED_WORDS)
         self._word_bounds, self._word_ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 

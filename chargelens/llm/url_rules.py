@@ -56,8 +56,8 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
     url = F.col("url")
     parsed = pages.select(whole_row(), url_host(url).alias("host"), url_path(url).alias("path"))
     addresses = stored(parsed.select("host", "path").distinct(), "addresses")
-    own_tokens = F.array_append(_tokens(F.col("host"), F.col("path"), "[^A-Za-z0-9]+"), _ANY_ADDRESS)
-    tokens = addresses.select("host", "path", F.explode(own_tokens).alias("token"))
+    own_tokens = _tokens(F.col("host"), F.col("path"), "[^A-Za-z0-9]+")
+    tokens = addresses.withColumn("token", F.explode(F.array_append(own_tokens, _ANY_ADDRESS)))
 
     index = broadcast_if_small(stored(rule_index(rules, tokens), "rule_index"))
     fitting = tokens.join(index, "token").where(F.regexp_like(F.concat("host", "path"), "pattern"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chargelens.llm import pruned_graph
@@ -94,7 +94,7 @@ def nearest(
     shards = stored(shards, "shards")
     n_cells = n_blocks * (1 + (shards.agg(F.max("shard")).first()[0] or 0))
 
-    def by_cell(rows: DataFrame):
+    def by_cell(rows: DataFrame) -> GroupedData:
         rows = rows.withColumn("cell", (F.col("shard") * n_blocks + F.col("block")).cast("int"))
         return rows.repartitionById(min(n_cells, _MOST_SEARCH_TASKS), "cell").groupBy("cell")
 
@@ -138,14 +138,15 @@ def _search_shard(graph: pa.Table, queries: pa.Table, k: int, width: int) -> pa.
     heads = pruned_graph.search(vectors, links, asked, width)[:, : 4 * k]
     query, place = np.nonzero(heads >= 0)
     node = heads[query, place]
-    scores = sum(ours[query] * theirs[node] for ours, theirs in zip(asked.T.copy(), vectors.T.copy()))
+    components = zip(asked.T.copy(), vectors.T.copy())
+    scores = sum(ours[query] * theirs[node] for ours, theirs in components)
 
     n_ids, vec_ids = list_parts(graph["vec_ids"])
     vec_ids = vec_ids[ranges(bounds_of(n_ids)[node], n_ids[node])]
     query, scores = np.repeat(query, n_ids[node]), np.repeat(scores, n_ids[node])
-    found = pa.table({"query_id": queries["vec_id"].take(query), "vec_id": vec_ids, "score": scores})
     best = (
-        found.to_pandas()
+        pa.table({"query_id": queries["vec_id"].take(query), "vec_id": vec_ids, "score": scores})
+        .to_pandas()
         .query("query_id != vec_id")
         .sort_values(["score", "vec_id"], ascending=[False, True])
         .drop_duplicates(["query_id", "vec_id"])

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chargelens.frames import small_frame
 from chargelens.sql_definitions import definition
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Ünï cödé\xa0nbsp 中文 🙂", "a\x00b \x1f", "w" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Ünï cödé\xa0nbsp 中文 🙂", "a\x00b \x1f"]
+ODD_TEXTS += ["w" * 70_000]
 
 # Names that the operators use for their own working columns.
 CLASHING_COLUMNS = ("row", "key", "hits", "found", "path", "host", "class", "epoch", "cut", "part")

@@ -22,14 +22,15 @@ def test_only_conversations_that_begin_no_other_stay(spark, many_partitions):
         for place, turn in enumerate(turns)
     ]
     prefixes = {turns[:length] for turns in logged for length in range(len(turns))}
-    expected = [(logged.index(each), len(each), logged.count(each)) for each in {*logged} - prefixes]
+    expected = [(logged.index(one), len(one), logged.count(one)) for one in {*logged} - prefixes]
     log = table(spark, rows + rows[:40], LOG_COLUMNS)
     assert bag(chats.maximal_conversations(log)) == Counter(expected)
 
 
 def test_rendering_marks_what_the_assistant_says(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "🙂 yo")]
-    rows += [(2, *row[1:]) for row in rows] + [(2, 2, "user", "x" * 100_000), (2, 3, "assistant", "")]
+    rows += [(2, *row[1:]) for row in rows]
+    rows += [(2, 2, "user", "x" * 100_000), (2, 3, "assistant", "")]
     rows += [(3, None, None, "first"), (3, 0, "assistant", None), (3, 0, "assistant", None)]
     rows += [(None, 0, "user", "stray")]
     log = with_clashing_columns(table(spark, rows, LOG_COLUMNS))

@@ -45,8 +45,8 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
 
 def test_mixing_cuts_down_the_source_that_has_too_much(spark, folder):
     text = made_up_text(random.Random(2))
-    docs = table(spark, [(n, text, "en", "src0" if n < 95 else "src1") for n in range(100)], COLUMNS)
-    kept = corpus_pipeline.mix_sources(spark, docs, folder)
+    rows = [(n, text, "en", "src0" if n < 95 else "src1") for n in range(100)]
+    kept = corpus_pipeline.mix_sources(spark, table(spark, rows, COLUMNS), folder)
     assert dict(kept.groupBy("source").count().collect()) == {"src0": 75, "src1": 5}
 
 

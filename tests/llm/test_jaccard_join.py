@@ -56,13 +56,14 @@ def tangled_corpus(rng: random.Random) -> list[tuple]:
         texts += [original := prose(rng, size), *(edited(original, n) for n in (1, 1, 2))]
     texts = [" ".join(words) for words in texts] + 2 * ODD_TEXTS + ["A  B\nÉ", "a b É", "a b é"]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    return [*rows, rows[0], rows[0], (rows[1][0], "another text"), (None, texts[2]), (None, "alone")]
+    odd_ids = [(rows[1][0], "another text"), (None, texts[2]), (None, "alone")]
+    return [*rows, rows[0], rows[0], *odd_ids]
 
 
 @pytest.mark.parametrize(
     ("width", "threshold", "group_texts"), [(4, Fraction(85, 100), 128), (5, Fraction(4, 5), 8)]
 )
-def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, width, threshold, group_texts):
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, width, threshold, group_texts):
     monkeypatch.setattr(jaccard_join, "GROUP_TEXTS", group_texts)
     monkeypatch.setattr(jaccard_join, "SLICE_TEXTS", 2 * group_texts)
     rows = tangled_corpus(random.Random(width))
@@ -71,6 +72,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, width, thr
     assert bag(found) == by_all_pairs(rows, width, threshold)
 
 
+def test_the_pairs_are_all_links_between_different_texts(spark):
+    rows = list(enumerate(text for _, text in tangled_corpus(random.Random(3))))
+    first = {text: doc_id for doc_id, text in reversed(rows)}
+    sets = sorted((doc_id, shingle_set(text, 5)) for text, doc_id in first.items())
+    expected = Counter(
+        (one_id, other_id, len(one & other) / len(one | other))
+        for (one_id, one), (other_id, other) in combinations(sets, 2)
+        if one & other and 5 * len(one & other) >= 4 * len(one | other)
+    )
+    pairs, members = jaccard_join.similar_pairs(documents(spark, rows))
+    assert Counter((*sorted(ids), jaccard) for *ids, jaccard in pairs.collect()) == expected
+    assert bag(members) == Counter((doc_id, first[text]) for doc_id, text in rows)
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(14)]
     ten_shingles, eight, six = (" ".join(words[:n]) for n in (14, 12, 10))

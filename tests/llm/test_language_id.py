@@ -81,7 +81,8 @@ def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fitted(spark, [("b", "same text"), ("a", "same text")], iterations=1)
-    ((lang, score),) = spark.range(1).select(language_id.predicted(spark, F.lit("中"), twins)).first()
+    prediction = language_id.predicted(spark, F.lit("中"), twins)
+    ((lang, score),) = spark.range(1).select(prediction).first()
     assert lang == "a" and math.isclose(score, 0.5)
 
 

@@ -17,6 +17,8 @@ from chargelens.llm.page_templates import deduce_templates, extract_main_text
 from tests.llm.corpora import bag, prose, sample_rows, table, with_clashing_columns
 
 PAGE_COLUMNS = "page_id long, url string, html string"
+SOUP = [*"< > </ <p> </p> <div> </div> <a> </a> <li> <h1> x &# <!-- <main>x".split(), "<a "]
+SOUP += ["<script ", '<a b="']
 
 # Per host: the page around the article, and the markup of one paragraph. Only the first says in
 # its markup what is what; in the others, nothing but the template tells.
@@ -118,12 +120,12 @@ def test_a_single_page_is_judged_by_its_markup(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <a> </a> <li> <h1> x &# <!--".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line == line.strip() != "" for line in alone("".join(pieces)).splitlines())
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<div>", "</p>", "<script ", '<a b="', "<main>x"])
+@pytest.mark.parametrize("piece", SOUP)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     alone(piece * 30_000)

@@ -73,7 +73,7 @@ def test_odd_rows_round_trip_in_order_and_any_span_can_be_read(spark, tmp_path):
     token_files.write_tokens(docs, str(tmp_path), tokenizer_file, shard_tokens=1000)
 
     expected = [[*ids, 2] for ids in ids_of(library(), [text for _, text in rows])]
-    found = sorted(token_files.read_documents(spark, str(tmp_path)).collect(), key=lambda r: r.start)
+    found = token_files.read_documents(spark, str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == expected
     assert [row.start + row.n_tokens for row in found] == np.cumsum([*map(len, expected)]).tolist()

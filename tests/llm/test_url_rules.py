@@ -10,7 +10,7 @@ PAGE_COLUMNS = "page_id long, url string"
 
 # Made-up URLs, with their host, path, rule and verdict under the crawl's rules.
 CASES = [
-    ("https://WWW.Example.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    ("https://WWW.Example.com/en/?x#y", "www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -32,7 +32,8 @@ def rules_of(spark, rows):
 
 
 def test_odd_and_repeated_urls_get_their_rule(spark):
-    pages = with_clashing_columns(table(spark, [(None, url) for url, *_ in CASES] * 2, PAGE_COLUMNS))
+    rows = [(None, url) for url, *_ in CASES] * 2
+    pages = with_clashing_columns(table(spark, rows, PAGE_COLUMNS))
     judged = url_rules.judge_urls(pages, rules_of(spark, queries.URL_RULES))
     assert bag(judged) == Counter([(None, *expected) for _, *expected in CASES] * 2)
     assert not any(word in plan_of(judged) for word in ("Python", "Cartesian", "NestedLoop"))
