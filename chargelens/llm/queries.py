@@ -57,10 +57,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, tokens_folder: str | None = None) -> DataFrame:
     """Write the documents as token files, and describe each as it is read back from them."""
     spark = docs.sparkSession
-    folder = scratch_path(spark, "tokens")
+    folder = tokens_folder or scratch_path(spark, "tokens")
     token_files.write_tokens(docs, folder, vocabulary_file(TOKENIZER))
     return token_files.read_documents(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
