@@ -1,7 +1,8 @@
 """From raw documents to compressed training tokens, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. Each but the last returns whole rows of documents, with all their columns.
+tables. Each but the last returns whole rows of documents, with all their columns. Nulls, empty
+texts and repeated rows are treated as each operator's docstring says, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.source_mix(docs, MIX_SHARE, max_epochs=1).documents()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder; return each document's place and checksum in them."""
-    return queries.token_digests(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokens_folder: str | None = None
+) -> DataFrame:
+    """Write the token files, and return each document's place and checksum as read from them."""
+    return queries.token_digests(docs, tokens_folder)
 
 
 STAGES = [
@@ -48,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, tokens_folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    Without a `tokens_folder` the token files go to scratch space and end with the application.
+    """
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        options = {"tokens_folder": tokens_folder} if stage is write_tokens else {}
+        docs = stored(stage(spark, docs, sf_dir, **options), name)
     return docs
