@@ -30,6 +30,8 @@ MOST_LANGUAGES = 512
 
 # The share of each language's model that all have in common, so that foreign pieces favour none.
 _COMMON_SHARE = 0.05
+# The forward algorithm takes a step per byte, so a longer run of letters counts as several words.
+_LONGEST_WORD_BYTES = 240
 _SCORE_BATCH_BYTES = 2 << 20
 # Bounds on a task's arrays, in words or bytes times languages.
 _REMEMBERED_SCORES = 4_000_000
@@ -103,6 +105,10 @@ def identified(
     return docs.where(prediction.lang.isin(wanted) & (prediction.score >= least_score))
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words(texts, LETTERS, fold_case=True).split_longer_than(_LONGEST_WORD_BYTES)
+
+
 def _predictor(model: LanguageModel) -> Callable[[pa.Array, pa.Array], pa.Array]:
     n_languages = len(model.languages)
     names = pa.array([*model.languages, UNDETERMINED])
@@ -111,7 +117,7 @@ def _predictor(model: LanguageModel) -> Callable[[pa.Array, pa.Array], pa.Array]
 
     def predict(texts: pa.Array, with_letters: pa.Array) -> pa.Array:
         nonlocal word_scores
-        words = Words(texts, LETTERS, fold_case=True)
+        words = _words(texts)
         numbers, held, new_words = seen.number(words.strings())
         new_scores = [
             Lattice(new_words[rows], model.pieces).log_likelihoods(model.log_probabilities).T
@@ -144,7 +150,7 @@ def _sample(usable: DataFrame, counts: list[tuple[str, int]], size: int) -> Data
 def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            words = Words(batch["text"], LETTERS, fold_case=True)
+            words = _words(batch["text"])
             language = np.repeat(batch["language"].to_numpy(), words.counts)
             table = pa.table({"language": language, "text": words.strings().cast(pa.binary())})
             grouped = table.group_by(["language", "text"], use_threads=False)

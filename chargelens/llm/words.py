@@ -1,6 +1,7 @@
 """The words of a batch of texts, found in their UTF-8 bytes without a loop over words."""
 
 import re
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,18 @@ class Words:
     def __len__(self) -> int:
         return len(self._edges) // 2
 
+    def split_longer_than(self, most_bytes: int) -> Self:
+        """Let each longer word count as several."""
+        starts, ends = self._edges[0::2], self._edges[1::2]
+        n_parts = (ends - starts - 1) // most_bytes + 1
+        if n_parts.sum() > len(self):
+            starts = np.repeat(starts, n_parts) + most_bytes * ranges(0 * n_parts, n_parts)
+            ends = np.minimum(starts + most_bytes, np.repeat(ends, n_parts))
+            self._edges = np.column_stack([starts, ends]).ravel()
+            self.bounds = bounds_of(n_parts)[self.bounds]
+            self.counts = np.diff(self.bounds)
+        return self
+
     def strings(self) -> pa.Array:
         return cut_bytes(self._edges, self._data).take(np.arange(0, len(self._edges), 2))
 

@@ -31,6 +31,12 @@ def test_every_byte_of_a_long_word_counts_in_its_hash():
     assert len(set(Words(pa.array(variants), NOT_WHITE_SPACE).hashes())) == len(variants)
 
 
+def test_long_words_can_count_as_several():
+    words = Words(pa.array(["abcdefg hi", None, "jkl"]), NOT_WHITE_SPACE).split_longer_than(3)
+    assert words.strings().to_pylist() == [b"abc", b"def", b"g", b"hi", b"jkl"]
+    assert words.counts.tolist() == [4, 0, 1]
+
+
 def test_removing_words_keeps_the_layout_on_request():
     words = Words(pa.array([" a  b\nc d\n", None, " e  f "]), NOT_WHITE_SPACE)
     removed = np.array([False, False, True, False, False, False])
