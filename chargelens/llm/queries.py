@@ -36,16 +36,16 @@ URL_RULES = (
 
 # The mix's tree. Sources that are not named are web text; unnamed languages and sources weigh 1.
 SOURCE_DOMAINS = {
-    "src1": "reference",
-    "src2": "reference",
-    "src3": "reference",
+    "src1": "science",
+    "src2": "science",
+    "src3": "science",
     "src4": "books",
     "src5": "books",
     "src6": "news",
     "src7": "news",
     "src8": "news",
 }
-DOMAIN_WEIGHTS = {"web": 60, "reference": 20, "books": 10, "news": 10}
+DOMAIN_WEIGHTS = {"web": 60, "science": 20, "books": 10, "news": 10}
 LANGUAGE_WEIGHTS = {"en": 50, "de": 20, "fr": 15, "es": 15}
 
 
