@@ -86,6 +86,21 @@ def test_the_pairs_are_all_links_between_different_texts(spark):
     assert bag(members) == Counter((doc_id, first[text]) for doc_id, text in rows)
 
 
+def test_a_crowd_of_near_copies_is_one_class_without_opening_its_groups(spark, monkeypatch):
+    rng, visits, find_visits = random.Random(6), [], jaccard_join._visits
+
+    def counted_visits(members, threshold):
+        visits.append(find_visits(members, threshold))
+        return visits[-1]
+
+    monkeypatch.setattr(jaccard_join, "_visits", counted_visits)
+    base = prose(rng, 200)
+    rows = [(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 :]])) for n in range(1500)]
+    classes = jaccard_join.similarity_classes(documents(spark, rows))
+    assert bag(classes, "component_id") == {(0,): len(rows)}
+    assert visits[0].count() < len(rows) / 10
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(14)]
     ten_shingles, eight, six = (" ".join(words[:n]) for n in (14, 12, 10))
