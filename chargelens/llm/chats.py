@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.llm.tables import corpus_sized, stored, with_totals_before
+from chargelens.operators.joins import broadcast_if_small, join_null_safe
 
 TURNS_PER_PART = 1024
 
+_TURN_KEY = ("conv_id", "turn", "digest")
+
 
 class ChatTemplate(NamedTuple):
     """A turn is written as `before_role`, its role, `before_text`, its text and `after_text`."""
@@ -37,7 +40,7 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
     Conversations are compared by their roles and texts in order, not by their turn numbers. Of
     equal ones the least id stays, and `n_copies` says how many there were.
     """
-    return _maximal(_digests(log))
+    return _maximal(_placed(log))
 
 
 def format_chats(
@@ -46,16 +49,16 @@ def format_chats(
     """Render the maximal conversations: `conv_id`, `part`, `n_turns`, `n_copies` and `text`.
 
     `trained_spans` lists, in code points from 0 and half-open, what the trained roles say along
-    with the marker that ends it. So that an endless conversation is not one row, each range of
-    `turns_per_part` turn numbers is a part; the parts' texts in order make up the whole.
+    with the marker that ends it. So that an endless conversation is not one row, every
+    `turns_per_part` turns are a part, however they are numbered; the parts' texts in order make up
+    the whole.
     """
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part")
-    digests = _digests(log)
-    parts = digests.select("conv_id", part).distinct()
-    kept = stored(parts.join(_maximal(digests).drop("n_turns"), "conv_id"), "maximal")
+    placed = _placed(log).withColumn("part", F.expr(f"place DIV {turns_per_part:d}"))
+    parts = placed.where(F.col("place") % turns_per_part == 0).select("conv_id", "part")
+    kept = stored(parts.join(_maximal(placed).drop("n_turns"), "conv_id"), "maximal")
 
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    gathered = _turns(log).groupBy("conv_id", part).agg(in_order.alias("turns"))
+    gathered = _with_parts(log, placed).groupBy("conv_id", "part").agg(in_order.alias("turns"))
     turns = F.col("turns")
     return gathered.join(corpus_sized(kept), ["conv_id", "part"]).select(
         "conv_id",
@@ -77,15 +80,24 @@ def _turns(log: DataFrame) -> DataFrame:
     return filled.withColumn("digest", F.xxhash64("role", "text"))
 
 
-def _digests(log: DataFrame) -> DataFrame:
-    return stored(_turns(log).select("conv_id", "turn", "digest").distinct(), "turn_digests")
+def _placed(log: DataFrame) -> DataFrame:
+    """The distinct turns, without their texts, and the `place` of each in its conversation."""
+    digests = stored(_turns(log).select(*_TURN_KEY).distinct(), "turn_digests")
+    placed = with_totals_before(digests, ["conv_id"], ["turn", "digest"], {"place": F.lit(1)})
+    return stored(placed, "turn_places")
+
+
+def _with_parts(log: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each logged turn with its `part`. Only turns beyond the first part have to be looked up."""
+    later = stored(placed.where("part > 0").select(*_TURN_KEY, "part"), "later_turns")
+    turns = join_null_safe(_turns(log), broadcast_if_small(later), _TURN_KEY, "left")
+    return turns.fillna({"part": 0})
 
 
-def _maximal(digests: DataFrame) -> DataFrame:
+def _maximal(placed: DataFrame) -> DataFrame:
     """A prefix's hash is the sum of its turns' hashes, each taken with its position."""
-    numbered = with_totals_before(digests, ["conv_id"], ["turn", "digest"], {"n_turns": F.lit(1)})
-    term = F.xxhash64("n_turns", "digest").cast("decimal(20, 0)").alias("term")
-    terms = stored(numbered.select("conv_id", "n_turns", term), "turn_hashes")
+    term = F.xxhash64("place", "digest").cast("decimal(20, 0)").alias("term")
+    terms = placed.select("conv_id", F.col("place").alias("n_turns"), term)
     before_each_turn = with_totals_before(terms, ["conv_id"], ["n_turns"], {"hash": F.col("term")})
     prefixes = before_each_turn.select("n_turns", "hash").distinct()
     return (

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from chargelens.llm import chats, queries
 from tests.llm.corpora import bag, sample_rows, table, with_clashing_columns
 
@@ -46,6 +48,23 @@ def test_turns_with_one_number_are_ordered_alike_in_all_copies(spark):
     assert chats.maximal_conversations(table(spark, rows, LOG_COLUMNS)).collect() == [(1, 2, 2)]
 
 
+def test_gaps_in_the_turn_numbers_do_not_cut_a_conversation(spark):
+    rows = [(1, -5, "user", "a"), (1, 3000, "assistant", "b"), (1, 10**12, "user", "c")]
+    assert chats.format_chats(table(spark, rows, LOG_COLUMNS), SHORT).collect() == [
+        (1, 0, 3, 1, "[user]a;[assistant]b;[user]c;", [(19, 21)])
+    ]
+
+
+@pytest.mark.parametrize("number", [None, 7])
+def test_many_turns_with_one_number_come_in_bounded_parts(spark, number):
+    rows = [(1, number, "user", f"line {n}") for n in range(250)]
+    log = table(spark, rows + rows[:90], LOG_COLUMNS)
+    (whole,) = chats.format_chats(log, SHORT).collect()
+    parts = sorted(chats.format_chats(log, SHORT, turns_per_part=100).collect())
+    assert [(row.part, row.n_turns) for row in parts] == [(0, 100), (1, 100), (2, 50)]
+    assert "".join(row.text for row in parts) == whole.text
+
+
 def test_an_empty_log_gives_no_chats(spark):
     assert chats.format_chats(table(spark, [], LOG_COLUMNS)).collect() == []
 
