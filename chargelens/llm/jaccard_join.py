@@ -99,12 +99,7 @@ def similar_pairs(
     """
     threshold = _exact(threshold)
     sizes, ranked = _ranked_sets(docs, shingle_words, threshold)
-    no_families = ranked.selectExpr("node", "node AS component").limit(0)
-    found = _meetings(_grouped(ranked, no_families), threshold).applyInArrow(
-        lambda group, visitors: _open_group(group, visitors, threshold),
-        "a long, b long, jaccard double",
-    )
-    pairs = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct()
+    pairs = _text_pairs(ranked, threshold)
     rows = sizes.select("key.*")
     names = stored(rows.groupBy("text_hash").agg(F.min("doc_id").alias("name")), "text_names")
     return Links(
@@ -115,6 +110,41 @@ def similar_pairs(
     )
 
 
+def link_counts(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD
+) -> DataFrame:
+    """Per input row: `doc_id`, `n_shingles` and `n_links`, the other rows that it links with.
+
+    Every row counts, whatever its id; a null or blank text has no links. Exact copies are counted
+    without being paired, and near copies cost what they cost in `similar_pairs`.
+    """
+    threshold = _exact(threshold)
+    sizes, ranked = _ranked_sets(docs, shingle_words, threshold)
+    rows = sizes.selectExpr("key.doc_id", "key.text_hash AS node", "n_shingles")
+    copies = stored(rows.where("n_shingles > 0").groupBy("node").count(), "copies")
+    totals = (
+        _text_pairs(ranked, threshold)
+        .selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+        .join(corpus_sized(copies.toDF("partner", "n")), "partner")
+        .select("node", "n")
+        .union(copies.where("count > 1").selectExpr("node", "count - 1"))
+        .groupBy("node")
+        .agg(F.sum("n").alias("n_links"))
+    )
+    counted = join_null_safe(rows, corpus_sized(totals), ["node"], "left")
+    return counted.drop("node").fillna({"n_links": 0})
+
+
+def _text_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every two texts `a` and `b` that link, once, with their `jaccard` similarity."""
+    no_families = ranked.selectExpr("node", "node AS component").limit(0)
+    found = _meetings(_grouped(ranked, no_families), threshold).applyInArrow(
+        lambda group, visitors: _open_group(group, visitors, threshold),
+        "a long, b long, jaccard double",
+    )
+    return found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct()
+
+
 def _exact(threshold: Fraction | float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}")

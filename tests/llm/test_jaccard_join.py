@@ -86,6 +86,19 @@ def test_the_pairs_are_all_links_between_different_texts(spark):
     assert bag(members) == Counter((doc_id, first[text]) for doc_id, text in rows)
 
 
+def test_each_row_counts_its_copies_and_near_copies_as_links(spark):
+    rows = tangled_corpus(random.Random(8))
+    sets = [shingle_set(text, 5) for _, text in rows]
+    n_links = Counter(
+        row
+        for (i, one), (j, other) in combinations(enumerate(sets), 2)
+        if (overlap := len(one & other)) and 5 * overlap >= 4 * len(one | other)
+        for row in (i, j)
+    )
+    expected = Counter((doc_id, len(sets[n]), n_links[n]) for n, (doc_id, _) in enumerate(rows))
+    assert bag(jaccard_join.link_counts(with_clashing_columns(documents(spark, rows)))) == expected
+
+
 def test_a_crowd_of_near_copies_is_one_class_without_opening_its_groups(spark, monkeypatch):
     rng, visits, find_visits = random.Random(6), [], jaccard_join._visits
 
