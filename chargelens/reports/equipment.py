@@ -1,6 +1,6 @@
 """Who runs the stations of each state, and which plugs they offer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.functions.exact import wide
@@ -58,17 +58,14 @@ def connector_coverage(stations: DataFrame) -> DataFrame:
     Stations share a few distinct lists, so they are counted per list before the lists are split.
     """
     counts = ("total_stations", "stations_open")
-    connector = F.col("connector")
-    codes = F.coalesce(split_codes(F.col("ev_connector_types")), F.array())
-    # Every list also yields a null connector, whose row counts all stations of the state.
-    in_state = F.max(F.when(connector.isNull(), F.col("total_stations")))
-    in_state = in_state.over(Window.partitionBy("state_fips"))
+    per_state = stations.groupBy("state_fips").agg(F.count("*").alias("in_state"))
     return (
         stations.groupBy("state_fips", "ev_connector_types")
         .agg(*measures(*counts))
-        .withColumn("connector", F.explode(F.concat(codes, F.array(F.lit(None)))))
+        .withColumn("connector", F.explode(split_codes(F.col("ev_connector_types"))))
         .groupBy("state_fips", "connector")
         .agg(*sums(*counts))
-        .withColumn("coverage_pct", safe_ratio(F.col("total_stations"), in_state, 100))
-        .dropna(subset="connector")
+        .join(measured(per_state), "state_fips")
+        .withColumn("coverage_pct", safe_ratio(F.col("total_stations"), F.col("in_state"), 100))
+        .drop("in_state")
     )
