@@ -70,17 +70,25 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
-def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative 64-bit keys in stable order, and the place that each came from."""
-    place_bits = len(keys).bit_length()
+def sort_with_order(
+    keys: np.ndarray, places: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in stable order, and the place that each came from.
+
+    Places count from 0, unless ascending `places` are given.
+    """
+    places = np.arange(len(keys)) if places is None else places
+    place_bits = int(places[-1:].sum()).bit_length()
     if int(keys.max(initial=0)).bit_length() + place_bits > 63:
         order = np.argsort(keys, kind="stable")
-        return keys[order], order
+        return keys[order], places[order]
     # Sorting values is several times faster than sorting indices.
     packed = keys << place_bits
-    packed |= np.arange(len(keys))
+    packed |= places
     packed.sort()
-    return packed >> place_bits, packed & ((1 << place_bits) - 1)
+    keys = packed >> place_bits
+    packed &= (1 << place_bits) - 1
+    return keys, packed
 
 
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -35,23 +35,26 @@ class Grammar(NamedTuple):
         first = int(np.searchsorted(self.marks, start, "right")) - 1
         last = int(np.searchsorted(self.marks, stop))
         symbols = self.sequence[first * SYMBOLS_PER_MARK : last * SYMBOLS_PER_MARK]
-        places = bounds_of(length_of[symbols])[:-1] + (self.marks[first] - start)
-        ids = np.empty(stop - start, np.uint32)
+        bounds = bounds_of(length_of.take(symbols)) + (self.marks[first] - start)
+        ids, places = np.empty(stop - start, np.uint32), bounds[:-1]
+        overhangs = bounds[0] < 0 or bounds[-1] > len(ids)
         while len(symbols):
-            wanted = (places < len(ids)) & (places + length_of[symbols] > 0)
-            is_id = symbols < self.first_rule
-            done, pending = np.flatnonzero(wanted & is_id), np.flatnonzero(wanted & ~is_id)
-            ids[places[done]] = symbols[done]
-            rules, places = symbols[pending] - self.first_rule, places[pending]
-            left = self.left[rules]
-            symbols = np.append(left, self.right[rules])
-            places = np.append(places, places + length_of[left])
+            if overhangs:
+                inside = np.maximum(places, 0) < np.minimum(places + length_of[symbols], len(ids))
+                symbols, places = symbols[inside], places[inside]
+            # A rule only holds its place until the id that belongs there is reached.
+            ids.put(places, symbols, mode="clip")
+            pending = np.flatnonzero(symbols >= self.first_rule)
+            rules, places = symbols.take(pending) - self.first_rule, places.take(pending)
+            left = self.left.take(rules)
+            symbols = np.append(left, self.right.take(rules))
+            places = np.append(places, places + length_of.take(left))
         return ids
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace the most frequent neighbouring pairs by new symbols, until little is left to gain."""
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(np.uint32)
     first_rule = int(sequence.max(initial=0)) + 1
     left = right = np.empty(0, np.int64)
     length_of = np.ones(first_rule, np.int64)
@@ -61,10 +64,14 @@ def compress(ids: np.ndarray) -> Grammar:
 
     while len(places := np.flatnonzero(promising[:-1])):
         n_symbols = len(length_of)
-        pairs, order = sort_with_order(sequence[places] * n_symbols + sequence[places + 1])
-        places = places[order]
+        pairs = np.multiply(sequence.take(places), n_symbols, dtype=np.int64)
+        pairs += sequence[1:].take(places)
+        pairs, places = _recurring(*sort_with_order(pairs, places))
+        if not len(pairs):
+            break
         first, counts = runs(pairs)
-        promising[places] = np.repeat(counts >= FEWEST_OCCURRENCES, counts)
+        promising[:] = False
+        promising[places] = True
         threshold = max(FEWEST_OCCURRENCES, min(threshold // 3, counts.max() // _COUNT_SPREAD))
 
         frequent = np.flatnonzero(counts >= threshold)
@@ -73,22 +80,34 @@ def compress(ids: np.ndarray) -> Grammar:
         first, counts = first[frequent], counts[frequent]
         at, pair = _without_overlaps(len(sequence), places[ranges(first, counts)], counts)
         useful = np.bincount(pair, minlength=len(first)) > 1
-        at, pair = at[useful[pair]], pair[useful[pair]]
+        replaced = np.flatnonzero(useful.take(pair))
+        at, pair = at.take(replaced), pair.take(replaced)
 
         new_left, new_right = np.divmod(pairs[first[useful]], n_symbols)
         left, right = np.append(left, new_left), np.append(right, new_right)
         length_of = np.append(length_of, length_of[new_left] + length_of[new_right])
-        sequence[at] = n_symbols + bounds_of(useful)[pair]
+        sequence[at] = n_symbols + bounds_of(useful).take(pair)
         promising[at] = promising[at - 1] = True
-        remaining = np.delete(np.arange(len(sequence)), at + 1)
-        sequence, promising = sequence[remaining], promising[remaining]
+        remains = np.ones(len(sequence), bool)
+        remains[1:][at] = False
+        remaining = np.flatnonzero(remains)
+        sequence, promising = sequence.take(remaining), promising.take(remaining)
         if threshold == FEWEST_OCCURRENCES and len(at) <= _LEAST_GAIN * len(sequence):
             break
 
-    marks = bounds_of(length_of[sequence])[::SYMBOLS_PER_MARK]
+    marks = bounds_of(length_of.take(sequence))[::SYMBOLS_PER_MARK]
     return Grammar(first_rule, left, right, length_of[first_rule:], sequence, marks)
 
 
+def _recurring(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted pairs and their places, those that occur often enough to pay for a rule."""
+    begins_enough = pairs[FEWEST_OCCURRENCES - 1 :] == pairs[: 1 - FEWEST_OCCURRENCES]
+    recurs = np.zeros(len(pairs), bool)
+    for offset in range(FEWEST_OCCURRENCES):
+        recurs[offset : offset + len(begins_enough)] |= begins_enough
+    return pairs[recurs], places[recurs]
+
+
 def _without_overlaps(
     length: int, places: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +117,7 @@ def _without_overlaps(
     a run of one symbol, every second place wins.
     """
     rank = np.zeros(length + 2, np.int32)
-    rank[places + 1] = np.repeat(2 * np.arange(1, len(counts) + 1), counts) + (places & 1)
     own = rank[1:-1]
+    own[places] = np.repeat(2 * np.arange(1, len(counts) + 1), counts) + (places & 1)
     winners = np.flatnonzero((own > rank[:-2]) & (own > rank[2:]))
-    return winners, (own[winners] >> 1) - 1
+    return winners, (own.take(winners).astype(np.int64) >> 1) - 1
