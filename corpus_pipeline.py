@@ -6,6 +6,7 @@ texts and repeated rows are treated as each operator's docstring says, and no ro
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargelens.llm import decontamination, jaccard_join, language_id, queries
 from chargelens.llm.tables import stored
@@ -15,8 +16,13 @@ MIX_SHARE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages and drop texts that are null, letterless or in none of them."""
+    """Learn the labelled languages and drop texts that are null, letterless or in none of them.
+
+    If no text has a label there is no language to hold one against, and all with a letter stay.
+    """
     model = language_id.fit(docs, vocabulary_file(queries.LANGUAGE_PIECES))
+    if not model.languages:
+        return docs.where(language_id.has_letter(F.col("text")))
     return language_id.identified(docs, model)
 
 
