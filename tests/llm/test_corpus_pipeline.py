@@ -43,6 +43,13 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
     assert sorted(kept["token_output"], key=str) == sorted(set(kept["mixing"]), key=str)
 
 
+def test_a_corpus_without_language_labels_keeps_its_prose(spark, folder):
+    texts = [made_up_text(random.Random(3)), "123 !", None]
+    rows = [(n, text, None, "src0") for n, text in enumerate(texts)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, COLUMNS), folder)
+    assert kept.collect() == rows[:1]
+
+
 def test_mixing_cuts_down_the_source_that_has_too_much(spark, folder):
     text = made_up_text(random.Random(2))
     rows = [(n, text, "en", "src0" if n < 95 else "src1") for n in range(100)]
