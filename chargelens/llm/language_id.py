@@ -4,6 +4,9 @@ Each language has its own probability for every piece. A text is not tokenised i
 likelihood is the sum over all segmentations, which the forward algorithm gives (Kudo, "Subword
 regularization", 2018). Pieces do not cross words, so each distinct word is scored once per task.
 The probabilities are fitted by expectation-maximisation, one Spark job per iteration.
+
+The learned languages also compete with a model in which all pieces are equally likely. It stands
+for every other language and for noise, which would otherwise pass for the nearest learned one.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,6 +31,8 @@ LEAST_SCORE = 0.5
 # The model is broadcast, at four bytes for each piece and language.
 MOST_LANGUAGES = 512
 
+# The prior odds that a text is in none of the learned languages.
+_FOREIGN_ODDS = 0.001
 # The share of each language's model that all have in common, so that foreign pieces favour none.
 _COMMON_SHARE = 0.05
 # The forward algorithm takes a step per byte, so a longer run of letters counts as several words.
@@ -70,8 +75,8 @@ def fit(
     languages, n_rows = [row[0] for row in counts], np.array([row[1] for row in counts], float)
 
     words = stored(_word_counts(_sample(usable, counts, sample_per_language)), "word_counts")
-    uniform = np.full((len(pieces), len(languages)), -np.log(len(pieces)), np.float32)
-    model = LanguageModel(pieces, languages, np.log(n_rows / n_rows.sum()), uniform)
+    log_priors = np.log(n_rows / n_rows.sum())
+    model = LanguageModel(pieces, languages, log_priors, _uniform(pieces, len(languages)))
     for _ in range(iterations):
         model = model._replace(log_probabilities=_smoothed(_expected_counts(words, model)))
     return model
@@ -81,7 +86,8 @@ def predicted(spark: SparkSession, text: Column, model: LanguageModel) -> Column
     """A struct of each whole text's likeliest `lang` and its posterior probability, `score`.
 
     A null text, one without a letter, and any text if no language was learned, is "und" with 0.
-    Equally likely languages are decided by alphabetical order.
+    A text that fits no learned language gets the nearest one with a score close to 0. Equally
+    likely languages are decided by alphabetical order.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:
@@ -109,28 +115,34 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, LETTERS, fold_case=True).split_longer_than(_LONGEST_WORD_BYTES)
 
 
+def _uniform(pieces: Pieces, n_models: int) -> np.ndarray:
+    return np.full((len(pieces), n_models), -np.log(len(pieces)), np.float32)
+
+
 def _predictor(model: LanguageModel) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    n_languages = len(model.languages)
     names = pa.array([*model.languages, UNDETERMINED])
-    seen = SeenWords(_REMEMBERED_SCORES // max(n_languages, 4))
-    word_scores = np.empty((n_languages, 0))
+    log_priors = np.append(model.log_priors, np.log(_FOREIGN_ODDS))
+    log_probabilities = np.hstack([model.log_probabilities, _uniform(model.pieces, 1)])
+    seen = SeenWords(_REMEMBERED_SCORES // max(len(names), 4))
+    word_scores = np.empty((len(names), 0))
 
     def predict(texts: pa.Array, with_letters: pa.Array) -> pa.Array:
         nonlocal word_scores
         words = _words(texts)
         numbers, held, new_words = seen.number(words.strings())
         new_scores = [
-            Lattice(new_words[rows], model.pieces).log_likelihoods(model.log_probabilities).T
-            for rows in text_slices(new_words, _LATTICE_CELLS // n_languages)
+            Lattice(new_words[rows], model.pieces).log_likelihoods(log_probabilities).T
+            for rows in text_slices(new_words, _LATTICE_CELLS // len(names))
         ]
         word_scores = np.hstack([word_scores[:, :held], *new_scores], dtype=np.float32)
 
         text = row_numbers(words.counts)
         totals = [np.bincount(text, scores[numbers], len(texts)) for scores in word_scores]
-        joint = np.column_stack(totals) + model.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        joint = np.column_stack(totals) + log_priors
+        learned = joint[:, :-1]
+        posterior = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         known = with_letters.to_numpy(zero_copy_only=False)
-        best = np.where(known, joint.argmax(axis=1), n_languages)
+        best = np.where(known, learned.argmax(axis=1), len(model.languages))
         return struct_array(lang=names.take(best), score=np.where(known, posterior, 0.0))
 
     return predict

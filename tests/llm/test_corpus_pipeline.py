@@ -26,6 +26,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
     rows += [(None, made_up_text(rng), None, None), (40, made_up_text(rng, 5000), "en", "src4")]
     clean = {row[0] for row in rows}
     rows += [(50, None, "en", "src0"), (51, "", None, None), (52, "123 !", "en", "src0")]
+    rows += [(53, "Это совсем другой язык", None, "src0")]
     rows += [rows[0], (60, rows[1][1], "en", "src0"), (61, rows[2][1] + " kaka", "en", "src0")]
     rows += [(70, made_up_text(rng) + ". " + made_up_text(random.Random(0), 10), "en", "src0")]
     docs = first = with_clashing_columns(table(spark, rows, COLUMNS))

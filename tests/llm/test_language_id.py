@@ -79,9 +79,22 @@ def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
     assert bag(only, "doc_id", "text") == Counter(rows[2:3])
 
 
+def test_other_languages_and_noise_are_rejected(spark, model):
+    foreign = ["Это совсем другой язык", "这是一段中文文本", "Quite another language", "xq zvk qqj wxz"]
+    docs = documents(spark, enumerate(foreign))
+    found = docs.select(language_id.predicted(spark, F.col("text"), model)).collect()
+    assert all(lang in model.languages and 0 <= score < 0.01 for ((lang, score),) in found)
+    assert language_id.identified(docs, model).count() == 0
+
+
+def test_a_foreign_quotation_does_not_cost_a_text_its_language(spark, model):
+    text = spoken(random.Random(10), "ka", 20) + " «Это совсем другой язык»"
+    assert language_id.identified(documents(spark, [(1, text)]), model, 0.99, ["ka"]).count() == 1
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fitted(spark, [("b", "same text"), ("a", "same text")], iterations=1)
-    prediction = language_id.predicted(spark, F.lit("中"), twins)
+    prediction = language_id.predicted(spark, F.lit("same text"), twins)
     ((lang, score),) = spark.range(1).select(prediction).first()
     assert lang == "a" and math.isclose(score, 0.5)
 
