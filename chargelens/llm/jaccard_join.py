@@ -80,13 +80,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each similarity class, with all its columns: the one with the least `doc_id`.
 
-    Null ids come last. Of rows with the same id and text one stays; other blank texts all stay.
+    Null ids come last. Of rows with the same id and text, the one stays whose other columns come
+    first when written as text. Other blank texts all stay.
     """
     classed = _classed(docs, shingle_words, threshold)
     preference = F.struct(F.col("key.doc_id").isNull(), "key")
     alone = F.when(F.col("class").isNull(), F.col("key"))
     keepers = classed.groupBy("class", alone).agg(F.min(preference)["key"].alias("key"))
-    rows = docs.select(document_key(), whole_row()).groupBy("key").agg(F.first("row").alias("row"))
+    least_row = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    rows = docs.select(document_key(), whole_row()).groupBy("key").agg(least_row)
     return rows.join(corpus_sized(keepers.select("key")), "key").select("row.*")
 
 

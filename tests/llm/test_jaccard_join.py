@@ -5,7 +5,9 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from chargelens.frames import small_frame
 from chargelens.llm import jaccard_join, queries, shingles
 from tests.graphs import least_connected
 from tests.llm.corpora import (
@@ -126,6 +128,15 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     assert bag(kept, "doc_id", "text") == Counter(expected)
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_input(spark):
+    sources = {1: "cab", 2: "abc", 3: "bca"}
+    rows = [(n, f"text {n}", source) for n, order in sources.items() for source in order]
+    docs = small_frame(spark, rows, "doc_id long, text string, source string")
+    docs = docs.withColumn("tags", F.create_map("source", "doc_id"))
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert bag(kept, "doc_id", "source") == Counter((n, "a") for n in sources)
+
+
 def test_the_census_counts_copies_in_different_batches_once(monkeypatch):
     monkeypatch.setattr(shingles, "_COMPACT_ABOVE_BYTES", 1)
     texts = {1: b"a b c d", 2: b"c d e", 3: b"d x", 4: b"y z"}
