@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chargelens.frames import small_frame
 from chargelens.llm.arrays import row_numbers, struct_array, text_batches, text_slices
+from chargelens.llm.memory import releases_memory
 from chargelens.llm.piece_lattice import Lattice, Pieces
 from chargelens.llm.tables import broadcast_value, stored, text_bytes, text_function
 from chargelens.llm.words import LETTERS, SeenWords, Words
@@ -160,6 +161,7 @@ def _sample(usable: DataFrame, counts: list[tuple[str, int]], size: int) -> Data
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = _words(batch["text"])
@@ -181,6 +183,7 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """Per piece and language, its expected occurrences. No more rows than that are collected."""
     shipped = broadcast_value(words.sparkSession, model)
 
+    @releases_memory
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, _, _, log_probabilities = shipped()
         for batch in text_batches(batches, _LATTICE_CELLS):

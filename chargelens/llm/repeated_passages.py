@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import SpanHashes, list_parts, ranges, row_numbers, runs, text_batches
+from chargelens.llm.memory import releases_memory
 from chargelens.llm.recompression import window_anchors
 from chargelens.llm.tables import corpus_sized, cut_spans, document_key, stored, text_bytes
 from chargelens.llm.words import NOT_WHITE_SPACE, Words
@@ -92,6 +93,7 @@ def _per_document(stretches: DataFrame, *columns: str) -> DataFrame:
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
+    @releases_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = Words(batch["text"], NOT_WHITE_SPACE)
@@ -110,6 +112,7 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
 def _windows(texts: DataFrame, window: int) -> DataFrame:
     """Every window of the segments that are listed with each text."""
 
+    @releases_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = Words(batch["text"], NOT_WHITE_SPACE)

@@ -22,6 +22,7 @@ from chargelens.llm.arrays import (
     string_parts,
     text_batches,
 )
+from chargelens.llm.memory import releases_memory
 from chargelens.llm.tables import text_function
 from chargelens.llm.words import NOT_WHITE_SPACE, Words
 
@@ -77,6 +78,7 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
     cores = texts.sparkSession.sparkContext.defaultParallelism
     bucket_bits = (max(math.ceil(total_shingles / SHINGLES_PER_BUCKET), cores) - 1).bit_length()
 
+    @releases_memory
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _CENSUS_BATCH_BYTES):
             yield _blocks(batch, width, bucket_bits)
@@ -136,6 +138,7 @@ def _without_copies(received: list[bytearray]) -> tuple[np.ndarray, np.ndarray,
     return entries[is_first], listed[np.repeat(is_first, entries["listed"])], np.unique(shared)
 
 
+@releases_memory
 def _count_bucket(batches: Iterator[pa.RecordBatch], n_tallies: int) -> Iterator[pa.RecordBatch]:
     received, limit = [bytearray() for _ in _BLOCK_PARTS], _COMPACT_ABOVE_BYTES
     for batch in batches:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import BATCH_BYTES, struct_array, text_slices
+from chargelens.llm.memory import releases_memory
 from chargelens.llm.words import Words
 from chargelens.operators.joins import join_null_safe
 from chargelens.session import while_set
@@ -63,6 +64,7 @@ def text_function(
     `start_task` is called once in each task that has rows and gives the function for its batches.
     """
 
+    @releases_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:

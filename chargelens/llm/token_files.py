@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargelens.llm.arrays import bounded_slices, bounds_of, cut_bytes, list_array, text_batches
+from chargelens.llm.memory import releases_memory
 from chargelens.llm.pair_grammar import Grammar, compress
 from chargelens.llm.tables import WRITE_SETTINGS, text_bytes
 from chargelens.llm.tokenizing import ENCODE_BATCH_BYTES, encoder_source
@@ -62,6 +63,7 @@ def write_tokens(
     spark = docs.sparkSession
     new_encoder = encoder_source(spark, tokenizer_file)
 
+    @releases_memory
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = None, 0
         for batch in text_batches(batches, ENCODE_BATCH_BYTES):
@@ -93,6 +95,7 @@ def write_tokens(
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document `doc_id`, `start`, `n_tokens` and its `ids` as little-endian 32-bit numbers."""
 
+    @releases_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_struct_array():
@@ -119,6 +122,7 @@ def read_span(spark: SparkSession, folder: str, start: int, stop: int) -> DataFr
     overlap the span are expanded. Positions beyond the end give nothing.
     """
 
+    @releases_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_struct_array():
