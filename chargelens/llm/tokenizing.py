@@ -18,7 +18,8 @@ from chargelens.llm.tables import text_function
 from chargelens.llm.words import SeenWords, alphabet
 
 ENCODE_BATCH_BYTES = 2 << 20
-REMEMBERED_WORDS = 1_000_000
+# A task's cache takes about 100 bytes a word. A word that has left it is simply encoded again.
+REMEMBERED_WORDS = 250_000
 
 _WORDS_PER_STRING = 128
 _BYTES_PER_CALL = 1 << 16
@@ -103,6 +104,8 @@ class Encoder:
         cuts = np.flatnonzero(gaps)
         words, held, new_words = self._seen.number(cut_bytes(cuts, data))
         self._learn(new_words, held)
+        # NumPy, which works next, cannot use what Arrow's allocator keeps.
+        pa.default_memory_pool().release_unused()
         return words, np.searchsorted(cuts, text_bounds)
 
     def _learn(self, words: pa.Array, held: int) -> None:
