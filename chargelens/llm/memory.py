@@ -16,8 +16,8 @@ def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     """Make a generator of batches hand its freed memory back to the system when it ends."""
 
     @wraps(task)
-    def run(batches: Iterator, *arguments) -> Iterator:
-        yield from task(batches, *arguments)
+    def run(batches: Iterator, *arguments, **options) -> Iterator:
+        yield from task(batches, *arguments, **options)
         pa.default_memory_pool().release_unused()
         # Only the GNU C library has this call.
         if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
