@@ -7,26 +7,25 @@ includes markup and keeps one order. Valid classes nest into the template, and w
 are the slots, of which `page_slots` chooses the article.
 
 An occurrence vector is held as the XOR of hashes of its entries. Tasks combine their own share of
-it, so a host of any size is never gathered in one place.
+it, so a host of any size is never gathered in one place. Nor is its template: pages with the same
+markup tokens share a layout, and each layout is joined by token to only the classes that it has.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.llm.html_outline import Outline
 from chargelens.llm.page_slots import Template, main_text
-from chargelens.llm.tables import stored, text_function
+from chargelens.llm.tables import corpus_sized, stored, text_function
 from chargelens.llm.url_rules import url_host
-from chargelens.operators.joins import broadcast_if_small
+from chargelens.operators.joins import broadcast_if_small, is_small
 
-# A frequent token is on this many of its host's distinct pages, and on this share of them. The
-# share bounds a template at ten times the tokens of an average page.
+# A frequent token is on this many of its host's distinct pages, however many others the host has.
 FEWEST_PAGES = 3
-LEAST_SHARE = 0.1
 # An element's number per page counts as fixed only if it is the same on this many pages.
 _FIXED_PAGES = 5
 _ORDERED_SHARE = 0.9
@@ -44,23 +43,12 @@ _TOKENS = "array<struct<token long, inside long, is_markup boolean, occurrences
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Per `host` with enough distinct pages (`url`, `html`), its valid equivalence `classes`.
+    """One row per valid equivalence class of each `host`'s distinct pages (`url`, `html`).
 
-    A class has its `members`, the `n_pages` that have them, and the token that it lies `inside`.
+    A class is named by its occurrence `vector`. It has its `members`, the `n_pages` that have
+    them, and the token that it lies `inside`.
     """
-    tokens_of = text_function(lambda: _page_tokens, _TOKENS)
-    outlines = (
-        pages.select(url_host(F.col("url")).alias("host"), F.col("html").cast("binary"))
-        .where("host != '' AND html IS NOT NULL")
-        .select("host", tokens_of(F.col("html")).alias("tokens"))
-    )
-    outlines = stored(outlines.distinct().withColumn("page", F.xxhash64("tokens")), "outlines")
-    classes = stored(_frequent_classes(outlines), "classes")
-    return (
-        classes.join(_ordered(classes, outlines), ["host", "vector"], "left_semi")
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("members", "n_pages", "inside")).alias("classes"))
-    )
+    return _valid_classes(_outlines(pages))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -72,15 +60,49 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     and one without an article give the empty text. Repeated rows are all returned.
     """
     pages = pages.select("page_id", "url", "html")
+    outlines = _outlines(pages)
     if templates is None:
-        templates = stored(deduce_templates(pages), "templates")
+        templates = stored(_valid_classes(outlines), "templates")
+    layouts = stored(outlines.select("source", "layout").distinct(), "layouts")
+    classes = stored(_layout_classes(outlines, templates), "layout_classes")
+
+    # Either order of the joins gives the same rows. This way, pages are shuffled at most once.
+    pages = pages.withColumn("source", _source())
+    if is_small(layouts) or is_small(classes):
+        pages = pages.join(broadcast_if_small(layouts), "source", "left")
+        pages = pages.join(broadcast_if_small(classes), "layout", "left")
+    else:
+        pages = pages.join(corpus_sized(layouts.join(classes, "layout")), "source", "left")
     extract = text_function(lambda: _main_texts, "string")
-    text = extract(F.col("html").cast("binary"), F.col("host"), F.col("classes"))
-    return (
-        pages.withColumn("host", url_host(F.col("url")))
-        .join(broadcast_if_small(templates), "host", "left")
-        .select("page_id", "url", text.alias("text"))
+    text = extract(F.col("html").cast("binary"), F.col("layout"), F.col("classes"))
+    return pages.select("page_id", "url", text.alias("text"))
+
+
+def _source() -> Column:
+    """What the copies of a page on one host have in common."""
+    return F.xxhash64(url_host(F.col("url")), F.col("html").cast("binary"), F.isnull("html"))
+
+
+def _markup() -> Column:
+    return F.sort_array(F.filter("tokens", lambda each: each.is_markup).token)
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Per page that has a `host`: its `source`, its `tokens` and its `layout` on that host."""
+    tokens = text_function(lambda: _page_tokens, _TOKENS)(F.col("html").cast("binary"))
+    outlines = (
+        pages.select("url", "html", url_host(F.col("url")).alias("host"))
+        .where("host != '' AND html IS NOT NULL")
+        .select("host", _source().alias("source"), tokens.alias("tokens"))
     )
+    return stored(outlines.withColumn("layout", F.xxhash64("host", _markup())), "outlines")
+
+
+def _valid_classes(outlines: DataFrame) -> DataFrame:
+    distinct = outlines.select("host", "tokens").distinct()
+    distinct = stored(distinct.withColumn("page", F.xxhash64("tokens")), "distinct_outlines")
+    classes = stored(_frequent_classes(distinct), "classes")
+    return classes.join(_ordered(classes, distinct), ["host", "vector"], "left_semi")
 
 
 def _frequent_classes(outlines: DataFrame) -> DataFrame:
@@ -105,27 +127,45 @@ def _frequent_classes(outlines: DataFrame) -> DataFrame:
         F.min_by("inside", "position").alias("inside"),
         F.bool_or("is_markup").alias("has_markup"),
     )
-    host_pages = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return (
-        classes.where("has_markup")
-        .join(host_pages, "host")
-        .where(F.col("n_pages") >= F.col("host_pages") * LEAST_SHARE)
-    )
+    return classes.where("has_markup").drop("has_markup")
+
+
+def _members(classes: DataFrame) -> DataFrame:
+    members = classes.select("host", "vector", "n_pages", F.explode("members.token").alias("token"))
+    return F.broadcast(members) if is_small(classes) else corpus_sized(members)
 
 
 def _ordered(classes: DataFrame, outlines: DataFrame) -> DataFrame:
     """The classes whose tokens come in one order on nearly all of their pages."""
-    wanted = classes.select("host", "vector", "n_pages", F.col("members.token").alias("wanted"))
-    in_page_order = F.array_intersect("tokens.token", "wanted")
+    found = outlines.select("host", "page", F.posexplode("tokens.token").alias("position", "token"))
+    in_page_order = F.sort_array(F.collect_list(F.struct("position", "token"))).token
     return (
-        outlines.join(broadcast_if_small(wanted), "host")
-        .where(F.array_contains("tokens.token", F.col("wanted")[0]))
-        .groupBy("host", "vector", "n_pages", F.xxhash64(in_page_order))
+        found.join(_members(classes), ["host", "token"])
+        .groupBy("host", "vector", "n_pages", "page")
+        .agg(F.xxhash64(in_page_order).alias("order"))
+        .groupBy("host", "vector", "n_pages", "order")
         .count()
         .where(F.col("count") >= F.col("n_pages") * _ORDERED_SHARE)
     )
 
 
+def _layout_classes(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per `layout`, the `classes` of its markup. Every valid class has some, so none is missed.
+
+    A page has all tokens of a class deduced from it or none, so a row is no larger than a page.
+    """
+    markup = outlines.select("host", "layout", _markup().alias("markup")).distinct()
+    return (
+        markup.select("host", "layout", F.explode("markup").alias("token"))
+        .join(_members(templates), ["host", "token"])
+        .select("host", "layout", "vector")
+        .distinct()
+        .join(broadcast_if_small(templates), ["host", "vector"])
+        .groupBy("layout")
+        .agg(F.collect_list(F.struct("members", "n_pages", "inside")).alias("classes"))
+    )
+
+
 def _outliner() -> Callable[[bytes | None], Outline]:
     outline = partial(Outline, known_traits={})
     return lambda page: outline((page or b"").decode(errors="replace"))
@@ -153,10 +193,10 @@ def _page_tokens(pages: pa.Array) -> pa.Array:
     return pa.array(list(map(tokens_of, outlines)), pa.list_(_TOKEN))
 
 
-def _main_texts(pages: pa.Array, hosts: pa.Array, classes: pa.Array) -> pa.Array:
+def _main_texts(pages: pa.Array, layouts: pa.Array, classes: pa.Array) -> pa.Array:
     outline_of, templates, texts = _outliner(), {}, []
-    for row, (page, host) in enumerate(zip(pages.to_pylist(), hosts.to_pylist())):
-        if host not in templates:
-            templates[host] = Template(classes[row].as_py() or [])
-        texts.append(main_text(outline_of(page), templates[host]))
+    for row, (page, layout) in enumerate(zip(pages.to_pylist(), layouts.to_pylist())):
+        if layout not in templates:
+            templates[layout] = Template(classes[row].as_py() or [])
+        texts.append(main_text(outline_of(page), templates[layout]))
     return pa.array(texts, pa.string())

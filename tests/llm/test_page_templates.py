@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import string
 import time
 from collections import Counter
 
@@ -14,6 +15,7 @@ from chargelens.llm import queries
 from chargelens.llm.html_outline import Outline
 from chargelens.llm.page_slots import Template, main_text
 from chargelens.llm.page_templates import deduce_templates, extract_main_text
+from chargelens.operators import joins
 from tests.llm.corpora import bag, prose, sample_rows, table, with_clashing_columns
 
 PAGE_COLUMNS = "page_id long, url string, html string"
@@ -79,6 +81,15 @@ def site(rng: random.Random, host: str, n_pages: int) -> list[tuple[str, str, st
     return pages
 
 
+def portal(rng: random.Random, sizes: list[int]) -> list[tuple[str, str, str]]:
+    """One host with a layout for each size, which differ in the names of their classes."""
+    return [
+        (f"{url}/{name}", page.replace("class='", f"class='{name}x"), text)
+        for name, n_pages in zip(string.ascii_lowercase, sizes)
+        for url, page, text in site(rng, "opaque", n_pages)
+    ]
+
+
 def alone(page: str) -> str:
     return main_text(Outline(page, {}), Template([]))
 
@@ -95,6 +106,24 @@ def test_templates_leave_exactly_the_articles(spark):
     assert bag(found) == Counter((None, url, text) for url, _, text in pages)
 
 
+@pytest.mark.parametrize("sizes", [[20] * 12, [181, 20]], ids=["many", "rare"])
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_every_layout_of_a_large_host_has_its_template(spark, monkeypatch, sizes, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    pages = portal(random.Random(11), sizes)
+    pages += [pages[-1]] * 3 + [(None, "<p>no host", "no host"), ("http://opaque/", None, "")]
+    rows = table(spark, [(None, url, page) for url, page, _ in pages], PAGE_COLUMNS)
+    assert bag(extract_main_text(rows)) == Counter((None, url, text) for url, _, text in pages)
+
+
+def test_templates_of_many_layouts_serve_pages_that_they_were_not_deduced_from(spark):
+    pages = portal(random.Random(12), [20] * 12)
+    rows = table(spark, [(n, url, page) for n, (url, page, _) in enumerate(pages)], PAGE_COLUMNS)
+    templates = deduce_templates(rows.where("page_id % 20 > 0"))
+    found = extract_main_text(rows.where("page_id % 20 = 0"), templates)
+    assert bag(found, "url", "text") == Counter((url, text) for url, _, text in pages[::20])
+
+
 def test_a_class_whose_tokens_change_their_order_is_no_template(spark):
     parts = ["<div class='a'>x</div>", "<div class='b'>y</div>"]
     rows = [(n, "http://steady/", "".join(parts) + str(n)) for n in range(6)]
