@@ -32,6 +32,8 @@ LEAST_SCORE = 0.5
 # The model is broadcast, at four bytes for each piece and language.
 MOST_LANGUAGES = 512
 
+# Texts drawn beyond twice a sample's size: the chance that it falls short is then below 1e-13.
+_SPARE_DRAWS = 64
 # The prior odds that a text is in none of the learned languages.
 _FOREIGN_ODDS = 0.001
 # The share of each language's model that all have in common, so that foreign pieces favour none.
@@ -65,17 +67,19 @@ def fit(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of rows that have a language and a letter.
 
-    The priors count all those rows. The piece probabilities are fitted on at most
-    `sample_per_language` distinct whole texts of each language, chosen by their hash.
+    The priors count all those rows. The piece probabilities are fitted on `sample_per_language`
+    distinct whole texts of each language, chosen by their hash, or on all if it has fewer.
     """
     pieces = Pieces.from_rank_file(rank_file)
     usable = labelled.select("lang", "text").where(F.isnotnull("lang") & has_letter(F.col("text")))
-    counts = sorted(usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    counts = sorted(sizes.limit(MOST_LANGUAGES + 1).collect())
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"`lang` has more than {MOST_LANGUAGES} values")
     languages, n_rows = [row[0] for row in counts], np.array([row[1] for row in counts], float)
+    n_texts = [(lang, distinct) for lang, _, distinct in counts]
 
-    words = stored(_word_counts(_sample(usable, counts, sample_per_language)), "word_counts")
+    words = stored(_word_counts(_sample(usable, n_texts, sample_per_language)), "word_counts")
     log_priors = np.log(n_rows / n_rows.sum())
     model = LanguageModel(pieces, languages, log_priors, _uniform(pieces, len(languages)))
     for _ in range(iterations):
@@ -149,9 +153,13 @@ def _predictor(model: LanguageModel) -> Callable[[pa.Array, pa.Array], pa.Array]
     return predict
 
 
-def _sample(usable: DataFrame, counts: list[tuple[str, int]], size: int) -> DataFrame:
-    """Per `language` number, at most `size` distinct texts. About twice as many are shuffled."""
-    rates = [(lang, number, 2 * size / rows) for number, (lang, rows) in enumerate(counts)]
+def _sample(usable: DataFrame, n_texts: list[tuple[str, int]], size: int) -> DataFrame:
+    """Per `language` number, at most `size` distinct texts. About twice as many are shuffled.
+
+    Copies share one lot, so the rate follows from each language's number of distinct texts.
+    """
+    draws = 2 * size + _SPARE_DRAWS
+    rates = [(lang, number, draws / distinct) for number, (lang, distinct) in enumerate(n_texts)]
     rates = small_frame(usable.sparkSession, rates, "lang string, language long, rate double")
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     drawn = usable.join(F.broadcast(rates), "lang").where(lot < F.col("rate"))

@@ -92,6 +92,28 @@ def test_a_foreign_quotation_does_not_cost_a_text_its_language(spark, model):
     assert language_id.identified(documents(spark, [(1, text)]), model, 0.99, ["ka"]).count() == 1
 
 
+@pytest.mark.parametrize("size", [10, 50])
+def test_copies_do_not_change_what_is_learned_of_a_language(spark, size):
+    rng = random.Random(11)
+    rows = [(lang, spoken(rng, lang, 30)) for lang in SYLLABLES for _ in range(30)]
+    rows += [("zö", "nenene")]
+    plain, copied = (
+        fitted(spark, each, sample_per_language=size, iterations=1)
+        for each in (rows, rows + rows[-1:] * 20_000)
+    )
+    assert np.allclose(copied.log_probabilities, plain.log_probabilities)
+    assert np.exp(copied.log_priors) == pytest.approx(np.array([30, 20_031]) / 20_061)
+    unseen = documents(spark, [(n, spoken(rng, "zö", 30)) for n in range(5)])
+    assert language_id.identified(unseen, copied, languages=["zö"]).count() == 5
+
+
+def test_even_a_tiny_sample_is_filled_for_every_language(spark):
+    n_texts = [(f"l{number}", 200) for number in range(40)]
+    rows = [(lang, f"{lang} text {n}") for lang, distinct in n_texts for n in range(distinct)]
+    sample = language_id._sample(table(spark, rows, "lang string, text string"), n_texts, 2)
+    assert bag(sample, "language") == {(number,): 2 for number in range(40)}
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fitted(spark, [("b", "same text"), ("a", "same text")], iterations=1)
     prediction = language_id.predicted(spark, F.lit("same text"), twins)
