@@ -107,8 +107,11 @@ class Table:
         self._commit(self.current(), schema, {"all": folder}, [], {})
         return folder
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows. Small folders are combined on the way, so that they never pile up."""
+    def append(self, rows: DataFrame, *, is_sorted: bool = False, **notes: Any) -> None:
+        """Add rows. Small folders are combined on the way, so that they never pile up.
+
+        `is_sorted` says that each partition already holds one sorted range, which spares a shuffle.
+        """
         before = self.current()
         number = before.notes.get("appends", 0) + 1
         span = 1
@@ -118,7 +121,7 @@ class Table:
         recent = [name for name in parts if name.isdigit() and int(name) > number - span]
         if recent:
             rows = self._scan(self._schema(before), map(parts.pop, recent)).unionByName(rows)
-        parts[str(number)] = self._write(rows)
+        parts[str(number)] = self._write(rows, is_sorted=is_sorted and not recent)
         self._commit(before, rows.schema, parts, before.changes, {**notes, "appends": number})
 
     def add_notes(self, **notes: Any) -> None:
@@ -147,9 +150,11 @@ class Table:
     def _scan(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
-    def _write(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+    def _write(
+        self, rows: DataFrame, partition_by: list[str] | None = None, is_sorted: bool = False
+    ) -> str:
         folder = f"data/{uuid4().hex}"
-        if self._sorted_by:
+        if self._sorted_by and not is_sorted:
             rows = rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by)
         rows.write.parquet(self._resolve(folder), partitionBy=partition_by)
         return folder

@@ -1,11 +1,12 @@
 """Streams that append each row to a stored log exactly once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargelens.concurrency import map_concurrently
 from chargelens.functions.text import names_where
+from chargelens.operators.hot_keys import split_hot_keys
 from chargelens.operators.joins import narrowed_to, near_keys
 from chargelens.plans.staging import with_state_keys
 from chargelens.quality.station_audits import REQUIRED_COLUMNS
@@ -26,12 +27,26 @@ def _fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(record), 256))
 
 
+def _distinct_in_id_order(records: DataFrame) -> DataFrame:
+    """Each record once, in sorted ranges of ids. One shuffle and one sort serve both ends."""
+    # The hash keeps copies together while it lets the records of a hot id span several ranges.
+    order = ["id", F.hash(*STATION_COLUMNS)]
+    copies = Window.partitionBy(*order, *STATION_COLUMNS).orderBy("id")
+    return (
+        records.repartitionByRange(*order)
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1")
+        .select(*STATION_COLUMNS)
+    )
+
+
 class DistinctVersions(StreamJob):
     """Every distinct station record, once, however much later it is delivered again.
 
     A streaming `dropDuplicates` would shuffle all copies of a record to one task and hold whole
-    records as state. Here copies collapse inside each task, and the log itself is the memory: of
-    it only the SHA-256 fingerprints around the batch's ids are read.
+    records as state. Here a hot record's copies collapse inside each task, the others in the
+    shuffle that sorts the log, and the log itself is the memory: of it only the SHA-256
+    fingerprints around the batch's ids are read.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -45,12 +60,17 @@ class DistinctVersions(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(self.log, batch_id):
             return
-        records = batch.distinct().withColumn("fingerprint", _fingerprint())
+        # Adding zero turns -0.0 into 0.0, which it equals and must share a fingerprint with.
+        position = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
+        ordinary, hot = split_hot_keys(batch.withColumns(position), STATION_COLUMNS)
+        records = ordinary.unionByName(hot.distinct())
         if self.log.exists():
             nearby = self.log.read().where(near_keys(batch, "id"))
             known = narrowed_to(nearby, batch, "id").selectExpr("fingerprint AS known")
-            records = records.join(known, F.col("fingerprint") == F.col("known"), "left_anti")
-        self.log.append(records, batch_id=batch_id)
+            marked = records.withColumn("fingerprint", _fingerprint())
+            records = marked.join(known, F.col("fingerprint") == F.col("known"), "left_anti")
+        versions = _distinct_in_id_order(records).withColumn("fingerprint", _fingerprint())
+        self.log.append(versions, is_sorted=True, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().select(*STATION_COLUMNS)

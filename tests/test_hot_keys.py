@@ -10,6 +10,7 @@ QUERIES = [
     "repeated_station_ids",
     "mart_top_cities",
     "snapshot_diff",
+    "stream_distinct_versions",
     "stream_state_totals",
     "stream_status_transitions",
     "nearest_fast_charger",

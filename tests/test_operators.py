@@ -1,7 +1,7 @@
 """The general operators against plain Python, across several partitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from fractions import Fraction
 from itertools import groupby, pairwise
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chargelens.functions.exact import fraction_order
 from chargelens.functions.text import city_key, title_case, zip5
 from chargelens.operators.components import connected_components
+from chargelens.operators.hot_keys import split_hot_keys
 from chargelens.operators.joins import narrowed_to
 from chargelens.operators.latest import greatest_per_key
 from chargelens.operators.ranking import top_n, with_ranks
@@ -103,6 +104,22 @@ def test_narrowing_drops_rows_only_when_the_wanted_are_known_to_be_few(spark):
     assert narrowed_to(spark.range(5), spark.range(3, 10**9), "id").count() == 5
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_set_apart_whole_and_with_few_others(spark, hot_key):
+    keys = [hot_key] * 2_000 + list(range(4_000)) * 2
+    rows = frame(spark, zip(keys), "key long")
+    ordinary, hot = (values(side, "key") for side in split_hot_keys(rows, ["key"]))
+    assert Counter(ordinary + hot) == Counter(keys)
+    assert set(ordinary).isdisjoint(hot)
+    assert hot_key in hot and len(hot) < 3_000
+
+
+@pytest.mark.parametrize("size", [0, 3, 100_000])
+def test_evenly_spread_keys_are_not_hot(spark, size):
+    ordinary, hot = split_hot_keys(spark.range(size), ["id"])
+    assert (ordinary.count(), hot.count()) == (size, 0)
+
+
 def test_a_span_that_ends_before_it_starts_is_empty(spark):
     assert with_years(spark.range(2), "year", 1995, 1994).count() == 0
     assert with_months(spark.range(2), "month", date(1995, 1, 1), date(1994, 12, 1)).count() == 0

@@ -25,6 +25,12 @@ def columns_read(plan):
     return [re.findall(r"(\w+):", schema) for schema in schemas]
 
 
+def shuffles_of(column, plan):
+    """How many of the plan's shuffles carry the column."""
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(f"{column}#" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("name", all_queries())
 def test_no_query_pairs_all_rows_or_leaves_the_jvm(plans, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plans(name))
@@ -58,6 +64,11 @@ def test_top_lists_are_cut_before_the_shuffle(plans):
     assert "row_number(), 20, Partial" in plans("top_cities_per_state")
 
 
+def test_one_shuffle_drops_the_copies_and_sorts_the_version_log(plans):
+    assert shuffles_of("ev_pricing", plans("stream_distinct_versions")) == 1
+    assert shuffles_of("fingerprint", plans("stream_distinct_versions")) == 0
+
+
 def test_all_checks_of_a_model_share_one_scan(spark, sample_folder):
     models = Models.of_folder(spark, sample_folder)
     counts = count_failures(models["fct_stations_by_state"], SUITE["fct_stations_by_state"], models)
