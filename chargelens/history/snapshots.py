station_version_history: shuffle and read the backfill once

Symptom: 19 MB of snapshots caused 78 MB of shuffle writes and 102 MB of shuffle reads.
Evidence: The backfill was shuffled by id and date to pick each day's row (48 MB) and again by id for the windows (20 MB). The sorted write's range sample then read that shuffle and ran the windows a second time.
Fix: A backfill is shuffled by id alone, for both steps; hot ids are first reduced to a row per date. The changed versions are stored briefly before the sorted write, so that its sample does not read the shuffle again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 253 -> 240 s, shuffle 0.81 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 548 -> 435 s, shuffle 4.98 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 218 MB; with hot keys, at 1 GB of input CPU 276 -> 207 s, shuffle 0.70 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargelens.frames import small_frame
+from chargelens.operators.hot_keys import split_hot_keys
 from chargelens.operators.joins import broadcast_if_small
 from chargelens.operators.latest import greatest_per_key
 from chargelens.schemas import STATION_COLUMNS
@@ -47,16 +48,27 @@ def with_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     return rows.withColumn("snapshot_date", F.explode(F.lit(list(dates)).cast("array<date>")))
 
 
-def one_row_per_station(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+def one_row_per_station(
+    snapshots: DataFrame, columns: Sequence[str], partition_by_id: bool = False
+) -> DataFrame:
     """The `columns` of each id's newest row per date.
 
     Ties go to the greatest values in table order, so columns that stand after the last one asked
     for cannot change the answer and are not read.
+
+    With `partition_by_id` the rows are shuffled by id alone, so a window over each id that follows
+    needs no shuffle of its own. Hot ids are still reduced to a row per date beforehand.
     """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, ["id", "snapshot_date"], ["updated_at"])
+
     last = max(STATION_COLUMNS.index(name) for name in (*columns, "updated_at"))
     needed = snapshots.select("snapshot_date", *STATION_COLUMNS[: last + 1])
-    winners = greatest_per_key(needed, ["id", "snapshot_date"], ["updated_at"])
-    return winners.select("snapshot_date", "id", *columns)
+    if partition_by_id:
+        ordinary, hot = split_hot_keys(needed, ["id"])
+        needed = ordinary.unionByName(newest(hot)).repartition("id")
+    return newest(needed).select("snapshot_date", "id", *columns)
 
 
 def through_time(*keys: str) -> WindowSpec:

@@ -15,7 +15,7 @@ from chargelens.history.snapshots import (
 )
 from chargelens.operators.joins import broadcast_if_small, near_keys
 from chargelens.operators.latest import greatest_per_key
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize, temporarily_stored
 from chargelens.storage.tables import KeyedTable
 
 _RAW_TRACKED = ("state", "status_code", "ev_network")
@@ -43,7 +43,9 @@ class StationVersions:
         dates = snapshot_dates(snapshots)
         if not dates:
             return
-        stations = one_row_per_station(snapshots, [*_RAW_TRACKED, *PORT_TIERS.values()])
+        columns = [*_RAW_TRACKED, *PORT_TIERS.values()]
+        # A backfill has no stored versions to bring in, so its windows can share this shuffle.
+        stations = one_row_per_station(snapshots, columns, partition_by_id=not self.table.exists())
         seen = with_neighbour_dates(stations.withColumn("total_ports", all_ports()), dates)
         # Each station's last stored version goes in front of its new rows as one long snapshot.
         stored = self._last_versions(snapshots).withColumns(
@@ -69,13 +71,16 @@ class StationVersions:
                 *TRACKED,
             )
         )
-        self.table.merge(changes, **{APPLIED_NOTE: str(dates[-1])})
+        # A sorted write samples its rows first, which would run the windows a second time.
+        with temporarily_stored(changes, "version-changes") as computed:
+            self.table.merge(computed, **{APPLIED_NOTE: str(dates[-1])})
 
     def _last_versions(self, snapshots: DataFrame) -> DataFrame:
         """All current versions, and the last closed one of each id that returns in `snapshots`."""
         current = self.table.read().where("is_current")
         if not self.table.exists():
-            return current
+            # Known to be empty, it drops out of a union and leaves the partitioning intact.
+            return current.limit(0)
         newcomers = snapshots.select("id").distinct().join(current, "id", "left_anti")
         newcomers = materialize(newcomers, "newcomers")
         closed = self.table.read(near_keys(newcomers, "id")).where("NOT is_current")

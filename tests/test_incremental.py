@@ -10,7 +10,7 @@ from chargelens.jobs import merges
 from chargelens.schemas import EV_REGISTRATIONS
 from chargelens.sources.inputs import Inputs
 from chargelens.storage.tables import DELETED, Table
-from tests.builders import STATES, bag, frame, may, station, values
+from tests.builders import MANY_PARTITIONS, STATES, at, bag, frame, may, settings, station, values
 from tests.sql_results import assert_matches_sql
 from tests.stops import Stop, stop_before_write
 
@@ -43,6 +43,39 @@ def test_snapshot_by_snapshot(spark, inputs, tmp_path, name):
     assert apply(snapshots).current() == finished
 
 
+@pytest.mark.parametrize("copies", [1, 2_000])
+def test_a_backfill_settles_repeated_ids_nulls_and_gaps(spark, tmp_path, copies):
+    def seen(station_id, day, **changed):
+        return station(station_id, snapshot_date=may(day), **changed)
+
+    blank = {name: None for name in station() if name != "id"}
+    repeated = [
+        seen(1, 1, status_code="T", updated_at=None),
+        seen(1, 1, status_code="E"),
+        seen(1, 2, status_code="T", station_name=None),
+        seen(1, 2, status_code="E", station_name=""),
+        seen(1, 4, status_code="T", station_name="z"),
+        seen(1, 4, status_code="P", updated_at=at(days=1)),
+    ]
+    others = [seen(2, 1), seen(2, 4), seen(None, 2), seen(None, 2)]
+    others += [seen(3, 1, **blank), seen(3, 2, **blank), seen(3, 4, **blank | {"state": ""})]
+
+    versions = StationVersions(spark, tmp_path)
+    with settings(spark, MANY_PARTITIONS):
+        for rows in ([], repeated * copies + others):
+            versions.apply(frame(spark, rows, "station_snapshots"))
+
+    assert values(versions.table.read()) == [
+        (None, 1, may(2), may(4), False, "AL", "E", "Volt", 2),
+        (1, 1, may(1), may(4), False, "AL", "E", "Volt", 2),
+        (1, 2, may(4), None, True, "AL", "P", "Volt", 2),
+        (2, 1, may(1), may(2), False, "AL", "E", "Volt", 2),
+        (2, 2, may(4), None, True, "AL", "E", "Volt", 2),
+        (3, 1, may(1), may(4), False, None, None, None, 0),
+        (3, 2, may(4), None, True, "", None, None, 0),
+    ]
+
+
 def test_only_cities_that_differ_are_written(spark, tmp_path):
     def snapshot(day, *cities):
         rows = [station(n, city=city, snapshot_date=may(day)) for n, city in enumerate(cities)]

@@ -69,6 +69,13 @@ def test_one_shuffle_drops_the_copies_and_sorts_the_version_log(plans):
     assert shuffles_of("fingerprint", plans("stream_distinct_versions")) == 0
 
 
+def test_a_backfill_of_versions_shuffles_once_and_no_range_sample_repeats_the_windows(plans):
+    writes = plans("station_version_history").split("== Physical Plan ==")
+    backfill, daily = (plan for plan in writes if "Window" in plan)
+    assert shuffles_of("snapshot_date", backfill) == 1
+    assert "rangepartitioning" not in backfill + daily
+
+
 def test_all_checks_of_a_model_share_one_scan(spark, sample_folder):
     models = Models.of_folder(spark, sample_folder)
     counts = count_failures(models["fct_stations_by_state"], SUITE["fct_stations_by_state"], models)
