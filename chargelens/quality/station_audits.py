repeated_key_combinations: shuffle ordinary addresses once

Symptom: 56 MB of stations caused 104 MB of shuffle writes and 104 MB of shuffle reads.
Evidence: The distinct count of ids shuffled by address and id (54 MB, 990,438 rows) and then by address (50 MB, 941,300 rows). Most addresses occur once, so neither partial aggregate shrank the rows much.
Fix: Ordinary addresses are shuffled once, sorted by id and counted there. A counting scan sets hot addresses apart, and only these keep the two shuffles that spread their ids over the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 180 -> 201 s, shuffle 1.05 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 526 -> 587 s, shuffle 6.40 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.89 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 173 -> 170 s, shuffle 1.06 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.defaults import FIRST_YEAR
 from chargelens.functions.measures import PORT_TIERS, is_operational, measures
+from chargelens.operators.hot_keys import split_hot_keys
 from chargelens.operators.joins import broadcast_if_small, union_all
 from chargelens.plans import staging
 from chargelens.plans.facts import has_city
@@ -81,9 +82,14 @@ def repeated_ids(raw_stations: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def repeated_addresses(stations: DataFrame) -> DataFrame:
-    """Addresses that one network lists more than once."""
-    return (
-        stations.groupBy(*ADDRESS_KEY)
+    """Addresses that one network lists more than once.
+
+    A distinct count shuffles twice, the first time to spread an address's ids over the tasks. Only
+    a hot address needs that, so the others are shuffled once.
+    """
+    ordinary, hot = split_hot_keys(stations, ADDRESS_KEY)
+    hot_addresses = (
+        hot.groupBy(*ADDRESS_KEY)
         .agg(
             _row_count(),
             F.count_distinct("station_id").alias("station_ids"),
@@ -91,6 +97,31 @@ def repeated_addresses(stations: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+    return _repeated_in_one_shuffle(ordinary).unionByName(hot_addresses)
+
+
+def _repeated_in_one_shuffle(stations: DataFrame) -> DataFrame:
+    """Sort each address's rows by id, and count the places where the id changes."""
+    by_id = Window.partitionBy(*ADDRESS_KEY).orderBy("station_id")
+    address = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Null ids come first and so never count as a change.
+    is_new_id = ~F.col("station_id").eqNullSafe(F.lag("station_id").over(by_id))
+    marks = {
+        "position": F.row_number().over(by_id),
+        "is_new_id": is_new_id,
+        "row_count": F.count("*").over(address),
+    }
+    totals = {
+        "station_ids": F.count_if("is_new_id").over(address),
+        "first_station_id": F.min("station_id").over(address),
+    }
+    return (
+        stations.withColumns(marks)
+        .where("row_count > 1")
+        .withColumns(totals)
+        .where("position = 1")
+        .select(*ADDRESS_KEY, "row_count", *totals)
+    )
 
 
 def unmatched_state_keys(sources: Mapping[str, DataFrame]) -> DataFrame:

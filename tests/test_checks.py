@@ -11,6 +11,7 @@ from chargelens.plans.models import MODEL_LAYERS, Models
 from chargelens.quality import checks
 from chargelens.quality.freshness import STATION_LIMITS, freshness
 from chargelens.quality.report import run_checks
+from chargelens.quality.station_audits import repeated_addresses
 from chargelens.quality.suite import SUITE
 from chargelens.storage.tables import Table
 from tests.builders import NOON, frame, station, values, write_inputs
@@ -103,3 +104,28 @@ def test_freshness_limits_are_strict(spark, age, seconds, status):
     rows = frame(spark, [(NOON - age,), (NOON - timedelta(days=99),), (None,)], "seen timestamp")
     graded = freshness("feed", rows, F.col("seen"), STATION_LIMITS, NOON)
     assert values(graded) == [("feed", NOON - age, seconds, status)]
+
+
+@pytest.mark.parametrize("copies", [1, 2_000])
+def test_repeated_addresses_count_nulls_and_repeated_ids_whether_hot_or_not(spark, copies):
+    schema = (
+        "state_abbr string, city string, street_address string, ev_network string, station_id long"
+    )
+    ids_at = {
+        ("AL", None, None, None): [5, None, 3, 5] * copies,
+        ("AL", "", None, None): [None, None],
+        ("AL", "Ashby", None, "Volt"): [2, 2],
+        ("AL", None, "Ashby", "Volt"): [2],
+        ("AL", "ashby", None, "Volt"): [2],
+        ("AL", "Ashby ", None, "Volt"): [2],
+        ("BI", "Ashby", None, "Volt"): [9, -1, 4],
+    }
+    rows = [(*address, station_id) for address, ids in ids_at.items() for station_id in ids]
+
+    assert values(repeated_addresses(frame(spark, rows, schema))) == [
+        ("AL", None, None, None, 4 * copies, 2, 3),
+        ("AL", "", None, None, 2, 0, None),
+        ("AL", "Ashby", None, "Volt", 2, 1, 2),
+        ("BI", "Ashby", None, "Volt", 3, 3, -1),
+    ]
+    assert repeated_addresses(frame(spark, [], schema)).isEmpty()

@@ -8,6 +8,7 @@ from tests.event_log import SHUFFLED, rows_per_task, run_module
 QUERIES = [
     "station_upsert",
     "repeated_station_ids",
+    "repeated_key_combinations",
     "mart_top_cities",
     "snapshot_diff",
     "station_version_history",

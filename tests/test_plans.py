@@ -76,6 +76,10 @@ def test_a_backfill_of_versions_shuffles_once_and_no_range_sample_repeats_the_wi
     assert "rangepartitioning" not in backfill + daily
 
 
+def test_ordinary_addresses_are_shuffled_once(plans):
+    assert shuffles_of("street_address", plans("repeated_key_combinations")) == 1
+
+
 def test_all_checks_of_a_model_share_one_scan(spark, sample_folder):
     models = Models.of_folder(spark, sample_folder)
     counts = count_failures(models["fct_stations_by_state"], SUITE["fct_stations_by_state"], models)
